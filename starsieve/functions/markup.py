@@ -11,6 +11,7 @@ only step in Python; choosing elements and reading them is left to Spark. An ele
 ``family``               a number that it shares with its siblings only
 """
 
+import re
 import sys
 from collections.abc import Callable, Collection, Iterator
 from html.parser import HTMLParser
@@ -53,6 +54,9 @@ _IMPLIED_ENDS = {
     "tr": ({"td", "th", "tr"}, {"table"}),
     **dict.fromkeys(("tbody", "tfoot", "thead"), (_TABLE_PARTS - {"table"}, {"table"})),
 }
+# Where the standard library's parser differs from a browser: it would decode the ``&copy`` in a
+# link's ``&copy=2``, and it rejects unknown ``<![`` sections, which a browser skips as comments.
+_QUERY_AMPERSAND = re.compile(r"&(?=\w+=[^<>]*>)")
 
 
 class _Outline(HTMLParser):
@@ -67,7 +71,7 @@ class _Outline(HTMLParser):
         self.open = [{"tag": "", "number": 0, "nearest": 0}]
 
     def read(self, html: str | None) -> list[dict]:
-        self.feed((html or "").replace("<![", "<!-["))
+        self.feed(_QUERY_AMPERSAND.sub("&amp;", html or "").replace("<![", "<!-["))
         if self.rawdata.startswith("<!--"):
             self.feed("-->")
         self.close()

@@ -54,10 +54,10 @@ class Location:
         system, path = self._hadoop()
         return system.exists(path)
 
-    def make_folder(self) -> None:
-        """Create this folder and its parents."""
+    def modified_at(self) -> float:
+        """When the file was last written, in seconds since the epoch."""
         system, path = self._hadoop()
-        system.mkdirs(path)
+        return system.getFileStatus(path).getModificationTime() / 1000
 
     def glob(self, pattern: str) -> list["Location"]:
         """What matches the pattern below this folder, in name order."""

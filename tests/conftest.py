@@ -9,6 +9,7 @@ from starsieve.session import build_session
 from starsieve.sources.files import Location
 from starsieve.sources.outputs import OutputFolder
 from tests.helpers import Dataset
+from tests.odd_tables import spoil, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,31 @@ def tiny():
     return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd(tiny, tmp_path_factory):
+    """The smallest tables with nulls, odd values and a dominant group of copies mixed in."""
+    return write_tables(Path(tiny.dir), tmp_path_factory.mktemp("odd"), spoil)
+
+
+@pytest.fixture(scope="session", params=["sample", "odd"])
+def data(request):
+    """The sample tables, then the odd ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def altered(tiny, tmp_path_factory):
+    """A function giving the smallest tables with some columns, per table, set to one value."""
+
+    def build(**values):
+        def change(name, rows):
+            return [row | values.get(name, {}) for row in rows]
+
+        return write_tables(Path(tiny.dir), tmp_path_factory.mktemp("altered"), change)
+
+    return build
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """An empty folder."""

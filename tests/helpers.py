@@ -65,6 +65,13 @@ def assert_same_rows(actual, expected) -> None:
         assert not wrong, f"(actual, expected) {wrong} in {wanted}"
 
 
+def assert_surrogate_key(rows, key: str, attributes) -> None:
+    """The key runs from 1 without gaps, and rows share it exactly if they share the attributes."""
+    members = {(row[key], tuple(row[name] for name in attributes)) for row in rows}
+    assert sorted(number for number, _ in members) == list(range(1, len(members) + 1))
+    assert len({values for _, values in members}) == len(members)
+
+
 def tuples(rows: DataFrame) -> list[tuple]:
     """The rows of a result as sorted tuples, nulls last."""
     found = (tuple(row) for row in rows.collect())
