@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starsieve.cars import listings
 from starsieve.cars.snowflake import MODEL
 from starsieve.operators.dimensions import Dimension
-from starsieve.operators.ordering import number_rows
+from starsieve.operators.ordering import next_number, number_rows
+from starsieve.session import run_together
 from starsieve.sources.batches import UpsertTable
 from starsieve.sources.scratch import materialize
 from starsieve.sources.warehouse import Warehouse
@@ -44,11 +45,17 @@ class AdvertWarehouse:
         if changes.isEmpty():
             return
 
-        BRAND.extend(self.warehouse, changes)
-        MODEL.extend(self.warehouse, BRAND.attach_key(self.warehouse, changes))
-        highest = self.facts.read().agg(F.max("listing_sk")).first()[0] or 0
-        unseen = changes.where(is_new).drop("listing_sk").withColumn("first_year", F.lit(year).cast("int"))
-        rows = number_rows(unseen, "listing_sk", start=highest + 1).unionByName(changes.where(~is_new))
+        def add_brands_and_models() -> None:
+            BRAND.extend(self.warehouse, changes)
+            MODEL.extend(self.warehouse, BRAND.attach_key(self.warehouse, changes))
+
+        def number_unseen() -> DataFrame:
+            unseen = changes.where(is_new).withColumn("first_year", F.lit(year).cast("int"))
+            start = next_number(self.facts.read(), "listing_sk")
+            return number_rows(unseen.drop("listing_sk"), "listing_sk", start=start)
+
+        _, inserted = run_together(self.warehouse.spark, [add_brands_and_models, number_unseen])
+        rows = inserted.unionByName(changes.where(~is_new))
         keyed = MODEL.attach_key(self.warehouse, BRAND.attach_key(self.warehouse, rows))
         self.facts.upsert(self.facts.next_batch(), keyed)
 

@@ -39,6 +39,12 @@ def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.enrich(_clean(spark, data_dir), _stored_prices(spark, data_dir), brands)
 
 
+def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the raw table with the listing files in ``data_dir``."""
+    working = OutputFolder(spark, out_dir).warehouse("working")
+    return listings.ingest_listing_files(data_dir, working)
+
+
 def clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the listings' dates, normalise their text, mark duplicates and publish the table."""
     out = OutputFolder(spark, out_dir)

@@ -6,9 +6,8 @@ from starsieve.cars import listings
 from starsieve.functions.dates import calendar_parts
 from starsieve.functions.numbers import MONEY, to_money
 from starsieve.operators.dimensions import Dimension
-from starsieve.operators.duplicates import repeated_keys
 from starsieve.operators.joins import lookup
-from starsieve.operators.keys import broken_primary_keys, dangling_keys, require_none
+from starsieve.operators.keys import require_keys
 from starsieve.operators.ordering import number_rows
 from starsieve.session import run_together
 from starsieve.sources.stores import TableStore
@@ -48,21 +47,23 @@ def _dates(store: TableStore) -> DataFrame:
 def check_keys(store: TableStore) -> None:
     """Raise QualityError if a unique or foreign key of the five tables does not hold."""
     brands, models, locations, dates, facts = map(store.read, SCHEMAS)
-    require_none(
-        {
-            "unique brand_id": broken_primary_keys(brands, "brand_id"),
-            "unique brand": broken_primary_keys(brands, "brand"),
-            "unique model_id": broken_primary_keys(models, "model_id"),
-            "unique model": repeated_keys(models, list(MODEL.attributes)),
-            "unique location_id": broken_primary_keys(locations, "location_id"),
-            "unique date_id": broken_primary_keys(dates, "date_id"),
-            "unique listing_sk": broken_primary_keys(facts, "listing_sk"),
-            "unique listing_id": broken_primary_keys(facts, "listing_id"),
-            "foreign key brand_id": dangling_keys(models, brands, "brand_id"),
-            "foreign key model_id": dangling_keys(facts, models, "model_id"),
-            "foreign key location_id": dangling_keys(facts, locations, "location_id"),
-            "foreign key date_id": dangling_keys(facts, dates, "date_id").dropna(),
-        }
+    require_keys(
+        unique={
+            "brand_id": brands.select("brand_id"),
+            "brand": brands.select("brand"),
+            "model_id": models.select("model_id"),
+            "model": models.select(*MODEL.attributes),
+            "location_id": locations.select("location_id"),
+            "date_id": dates.select("date_id"),
+            "listing_sk": facts.select("listing_sk"),
+            "listing_id": facts.select("listing_id"),
+        },
+        foreign={
+            "brand_id": models.select("brand_id"),
+            "model_id": facts.select("model_id"),
+            "location_id": facts.select("location_id"),
+            "date_id": facts.select("date_id").dropna(),
+        },
     )
 
 

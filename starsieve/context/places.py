@@ -1,13 +1,13 @@
 """Place keys, which make differently spelt names joinable, and the figures known per place."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import all_digits, nan_to_null
-from starsieve.functions.text import empty_to_null, fold_name, trim
+from starsieve.functions.text import fold_name, literal_map, remap_keep, trim
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup
 from starsieve.sources.inputs import read_table
@@ -24,10 +24,43 @@ POVERTY_FILE = "pobreza"
 TOWN_FILE = "municipios"
 
 
-def read_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hand-kept map from a folded spelling to the name to use, per level."""
+class Spellings:
+    """The hand-kept map from a folded ``spelling`` to its ``canonical`` name, per ``place_level``.
+
+    A short map becomes part of the query; one of more than ``inline_limit`` entries is joined.
+    """
+
+    def __init__(self, aliases: DataFrame, inline_limit: int = 500):
+        known = aliases.dropna(subset=["canonical"]).select("place_level", "spelling", "canonical")
+        self.table = first_per_key(known, ["place_level", "spelling"], ["canonical"])
+        entries = sorted(known.take(inline_limit + 1), reverse=True)
+        self._inline = {}
+        for level in (DEPARTMENT, TOWN) if len(entries) <= inline_limit else ():
+            names = {spelling: name for found, spelling, name in entries if found == level}
+            self._inline[level] = literal_map({"": ""} | names)
+
+    def _canonical(self, rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
+        if self._inline:
+            return rows.withColumns({c: remap_keep(c, self._inline[levels[c]]) for c in levels})
+        for column, level in levels.items():
+            names = self.table.where(F.col("place_level") == level)
+            found = lookup(rows, names.select(F.col("spelling").alias(column), "canonical"), column)
+            rows = found.withColumn(column, F.coalesce("canonical", column)).drop("canonical")
+        return rows
+
+    def to_keys(self, rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
+        """Replace the names in some columns, each of the given level, with their place keys.
+
+        A key is the folded name, replaced once by its canonical name if it has one. Empty is null.
+        """
+        folded = rows.withColumns({column: fold_name(column) for column in levels})
+        return self._canonical(folded, levels).replace("", None, list(levels))
+
+
+def read_spellings(spark: SparkSession, data_dir: str) -> Spellings:
+    """The stored spelling map."""
     schema = "spelling string, place_level string, canonical string"
-    return read_table(spark, data_dir, "place_aliases", schema)
+    return Spellings(read_table(spark, data_dir, "place_aliases", schema))
 
 
 def read_staged_figures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,42 +72,6 @@ def read_staged_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "place_figures", schema)
 
 
-def canonical_names(aliases: DataFrame) -> DataFrame:
-    """One ``canonical`` name per level and spelling. Spellings without one keep themselves."""
-    known = aliases.dropna(subset=["canonical"])
-    return known.groupBy("place_level", "spelling").agg(F.min("canonical").alias("canonical"))
-
-
-def with_place_keys(rows: DataFrame, aliases: DataFrame, levels: Mapping[str, str]) -> DataFrame:
-    """Replace the names in some columns, each of the given level, with their place keys.
-
-    A key is the folded name, replaced once by its canonical name if it has one. Empty is null.
-    """
-    names = canonical_names(aliases)
-    for column, level in levels.items():
-        spelt = rows.withColumns({"place_level": F.lit(level), "spelling": fold_name(column)})
-        key = empty_to_null(F.coalesce("canonical", "spelling"))
-        rows = lookup(spelt, names, ["place_level", "spelling"]).withColumn(column, key)
-        rows = rows.drop(*names.columns)
-    return rows
-
-
-def _one_per_place(
-    rows: DataFrame,
-    aliases: DataFrame,
-    key: Sequence[str],
-    precedence: Sequence[Column | str],
-    **figures: Column,
-) -> DataFrame:
-    chosen = rows.select(
-        *key,
-        F.struct(*precedence).alias("precedence"),
-        *(figure.alias(name) for name, figure in figures.items()),
-    )
-    keyed = with_place_keys(chosen, aliases, {column: FIGURE_LEVELS[column] for column in key})
-    return first_per_key(keyed, key, ["precedence"]).drop("precedence")
-
-
 @dataclass(frozen=True)
 class PlaceFigures:
     """Three lookup tables with one row per place key, so that joining them never adds rows."""
@@ -85,38 +82,39 @@ class PlaceFigures:
 
     @classmethod
     def of(
-        cls,
-        development: DataFrame,
-        poverty: DataFrame,
-        towns: DataFrame,
-        aliases: DataFrame,
-        precedence: Sequence[Column | str],
+        cls, raw: Iterable[DataFrame], spellings: Spellings, precedence: Sequence[Column | str]
     ) -> "PlaceFigures":
-        """Key three tables of raw figures. Where a place repeats, the lowest precedence wins."""
-        department, town = ["departamento"], ["departamento", "municipio"]
+        """Key the three tables of raw figures. Where a place repeats, the lowest precedence wins."""
+
+        def per_place(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
+            named = (figure.alias(name) for name, figure in figures.items())
+            chosen = rows.select(*key, *named, F.struct(*precedence).alias("precedence"))
+            keyed = spellings.to_keys(chosen, {column: FIGURE_LEVELS[column] for column in key})
+            return first_per_key(keyed, key, ["precedence"]).drop("precedence")
+
+        development, poverty, towns = raw
         index, rate, people = nan_to_null("idh"), nan_to_null("pobreza_2024"), F.col("poblacion")
         return cls(
-            _one_per_place(
-                development, aliases, department, precedence, idh_depto=index, poblacion_depto=people
-            ),
-            _one_per_place(poverty, aliases, department, precedence, pobreza_monetaria_depto=rate),
-            _one_per_place(towns, aliases, town, precedence, poblacion_mcpio=people),
+            per_place(development, ["departamento"], idh_depto=index, poblacion_depto=people),
+            per_place(poverty, ["departamento"], pobreza_monetaria_depto=rate),
+            per_place(towns, ["departamento", "municipio"], poblacion_mcpio=people),
         )
 
     @classmethod
-    def from_staged(cls, staged: DataFrame, aliases: DataFrame) -> "PlaceFigures":
+    def from_staged(cls, staged: DataFrame, spellings: Spellings) -> "PlaceFigures":
         """Use the staged files, in which the first row of a place wins."""
         population = all_digits(trim(F.regexp_replace("poblacion", r"Población|\.", "")))
         typed = staged.withColumn("poblacion", population)
         files = (typed.where(F.col("fuente") == f) for f in (INDEX_FILE, POVERTY_FILE, TOWN_FILE))
-        return cls.of(*files, aliases, ["row_id"])
+        return cls.of(files, spellings, ["row_id"])
 
     @classmethod
     def from_extracts(
-        cls, development: DataFrame, poverty: DataFrame, towns: DataFrame, aliases: DataFrame
+        cls, development: DataFrame, poverty: DataFrame, towns: DataFrame, spellings: Spellings
     ) -> "PlaceFigures":
         """Use extracts of fetched pages, in which a place's first row on the latest page wins."""
-        return cls.of(development, poverty, towns, aliases, [-F.col("page_id"), "item_no"])
+        raw = development.withColumnRenamed("entidad", "departamento"), poverty, towns
+        return cls.of(raw, spellings, [-F.col("page_id"), "item_no"])
 
     def attach(self, rows: DataFrame, department: str, town: str) -> DataFrame:
         """Add the four figures of the place whose keys are in two columns; 0 for abroad."""

@@ -8,13 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.context.places import (
-    ABROAD,
-    FIGURE_LEVELS,
-    TOWN_FILE,
-    canonical_names,
-    with_place_keys,
-)
+from starsieve.context.places import ABROAD, FIGURE_LEVELS, TOWN_FILE, Spellings
 from starsieve.functions.text import fold_name, remap_strict
 from starsieve.operators.columns import union_all
 from starsieve.operators.duplicates import repeated_keys
@@ -29,26 +23,26 @@ _PLACE = list(FIGURE_LEVELS)
 
 
 def remap_effect(
-    tables: Mapping[str, tuple[DataFrame, Mapping[str, str]]], aliases: DataFrame
+    tables: Mapping[str, tuple[DataFrame, Mapping[str, str]]], spellings: Spellings
 ) -> DataFrame:
     """What folding and the spelling maps do to each name column.
 
     ``tables`` maps a table's name to its rows and the levels of its name columns.
     """
-    spellings = union_all(
+    written = union_all(
         value_inventory(rows, list(levels)).withColumns(
             {"table_name": F.lit(name), "place_level": remap_strict("column_name", levels)}
         )
         for name, (rows, levels) in tables.items()
     )
-    named = spellings.withColumn("spelling", fold_name("raw_value")).where(F.col("spelling") != "")
+    named = written.withColumn("spelling", fold_name("raw_value")).where(F.col("spelling") != "")
     column = ["table_name", "column_name"]
     folded = named.groupBy(*column, "place_level", "spelling").agg(
         F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_raw")
     )
     changed = F.when(F.col("canonical") != F.col("spelling"), F.col("n_rows")).otherwise(0)
     keys = (
-        lookup(folded, canonical_names(aliases), ["place_level", "spelling"])
+        lookup(folded, spellings.table, ["place_level", "spelling"])
         .groupBy(*column, F.coalesce("canonical", "spelling"))
         .agg(
             F.sum("n_rows").alias("n_rows"),
@@ -63,25 +57,25 @@ def remap_effect(
         F.count_if(F.col("n_rows") > 1).alias("n_repeated_keys"),
     )
     every_column = [(name, one) for name, (_, levels) in tables.items() for one in levels]
-    listed = small_frame(aliases.sparkSession, every_column, text_schema(column))
+    listed = small_frame(effects.sparkSession, every_column, text_schema(column))
     return listed.join(effects, column, "left").fillna(0)
 
 
-def rows_per_place(rows: DataFrame, department: str, town: str, aliases: DataFrame) -> DataFrame:
+def rows_per_place(rows: DataFrame, department: str, town: str, spellings: Spellings) -> DataFrame:
     """Count rows, ``n_rows``, by the keys of their department and town."""
     spelt = rows.select(department, town).toDF(*_PLACE).groupBy(*_PLACE).count()
-    keyed = with_place_keys(spelt, aliases, FIGURE_LEVELS)
+    keyed = spellings.to_keys(spelt, FIGURE_LEVELS)
     return keyed.groupBy(*_PLACE).agg(F.sum("count").alias("n_rows"))
 
 
-def key_conflicts(staged: DataFrame, usage: DataFrame, aliases: DataFrame) -> DataFrame:
+def key_conflicts(staged: DataFrame, usage: DataFrame, spellings: Spellings) -> DataFrame:
     """Places listed more than once in a staged file, and the rows a plain join would add.
 
     ``usage`` comes from ``rows_per_place``.
     """
     by_town = F.col("fuente") == TOWN_FILE
     keyed = (
-        with_place_keys(staged, aliases, FIGURE_LEVELS)
+        spellings.to_keys(staged, FIGURE_LEVELS)
         .where(F.col("departamento").isNotNull() & (~by_town | F.col("municipio").isNotNull()))
         .withColumn("municipio", F.when(by_town, F.col("municipio")))
     )
@@ -99,13 +93,13 @@ def key_conflicts(staged: DataFrame, usage: DataFrame, aliases: DataFrame) -> Da
     )
 
 
-def unlisted_towns(staged: DataFrame, usage: DataFrame, aliases: DataFrame) -> DataFrame:
+def unlisted_towns(staged: DataFrame, usage: DataFrame, spellings: Spellings) -> DataFrame:
     """Towns in use that the population file lacks, with the nearest name in their department.
 
     ``usage`` comes from ``rows_per_place``.
     """
     in_file = staged.where(F.col("fuente") == TOWN_FILE).select(*_PLACE)
-    listed = materialize(with_place_keys(in_file, aliases, FIGURE_LEVELS).dropna().distinct())
+    listed = materialize(spellings.to_keys(in_file, FIGURE_LEVELS).dropna().distinct())
     at_home = usage.dropna(subset=_PLACE).where(F.col("departamento") != ABROAD)
     unlisted = materialize(at_home.join(listed, _PLACE, "anti"))
     nearest = best_matches(

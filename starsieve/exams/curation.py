@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.context.places import ABROAD, FIGURE_NAMES, PlaceFigures, with_place_keys
+from starsieve.context.places import ABROAD, FIGURE_NAMES, PlaceFigures, Spellings
 from starsieve.exams import layout
 from starsieve.exams.typed import type_exams
 from starsieve.functions.numbers import percent
 from starsieve.functions.text import empty_to_null, trim
-from starsieve.operators.columns import move_after, present
+from starsieve.operators.columns import compute_once, move_after, present
 from starsieve.operators.profiling import per_column
 from starsieve.operators.quality import AtLeastColumn, HasType, InRange, NotNull, Report, Suite
 from starsieve.sources.outputs import OutputFolder
@@ -58,14 +58,14 @@ EXAM_SUITE = Suite(
 )
 
 
-def curate(raw: DataFrame, figures: PlaceFigures, aliases: DataFrame) -> DataFrame:
+def curate(raw: DataFrame, figures: PlaceFigures, spellings: Spellings) -> DataFrame:
     """Type the exams, turn place names into keys and attach the figures of the residence.
 
     Every row stays. Only the two residence columns are required; others may be absent.
     """
     typed = type_exams(raw, present(raw, KEPT_COLUMNS))
     levels = {name: layout.PLACE_LEVELS[name] for name in present(raw, layout.PLACE_LEVELS)}
-    keyed = with_place_keys(typed, aliases, levels)
+    keyed = spellings.to_keys(typed, levels)
     rows = figures.attach(keyed, layout.HOME_DEPARTMENT, layout.HOME_TOWN)
     rows = move_after(rows, layout.HOME_TOWN, ["poblacion_depto", "poblacion_mcpio"])
     return move_after(rows, "estu_pais_reside", ["idh_depto", "pobreza_monetaria_depto"])
@@ -73,7 +73,8 @@ def curate(raw: DataFrame, figures: PlaceFigures, aliases: DataFrame) -> DataFra
 
 def loadable(curated: DataFrame) -> DataFrame:
     """The rows that break no critical rule: the warehouse's facts."""
-    return curated.where(EXAM_SUITE.passes_critical())
+    judged = compute_once(curated, "is_sound", EXAM_SUITE.passes_critical())
+    return judged.where("is_sound").drop("is_sound")
 
 
 def loadable_scores(raw: DataFrame, columns: Sequence[str]) -> DataFrame:

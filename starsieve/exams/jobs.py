@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.context import upkeep
-from starsieve.context.places import FIGURE_LEVELS, PlaceFigures, read_aliases, read_staged_figures
+from starsieve.context.places import FIGURE_LEVELS, PlaceFigures, read_spellings, read_staged_figures
 from starsieve.exams import charts, cleaning, codes, curation, imputation, layout, reports, star
+from starsieve.exams.ingest import ingest_exam_files
 from starsieve.exams.profile import gap_ranking
 from starsieve.exams.typed import type_exams, typed_value
 from starsieve.operators import profiling
@@ -47,10 +48,10 @@ def _model_input(spark: SparkSession, data_dir: str, *targets: str) -> DataFrame
 
 def read_curated(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The exams with the staged figures of their home place: all columns, or only some more."""
-    aliases = read_aliases(spark, data_dir)
-    figures = PlaceFigures.from_staged(read_staged_figures(spark, data_dir), aliases)
+    spellings = read_spellings(spark, data_dir)
+    figures = PlaceFigures.from_staged(read_staged_figures(spark, data_dir), spellings)
     raw = spread(read_exams(spark, data_dir))
-    return curation.curate(raw.select(*{*_HOME, *columns}) if columns else raw, figures, aliases)
+    return curation.curate(raw.select(*{*_HOME, *columns}) if columns else raw, figures, spellings)
 
 
 def _facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -69,6 +70,11 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str, out: OutputFolder) ->
     return warehouse
 
 
+def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the result files in ``data_dir`` that are not loaded yet to the raw table."""
+    return ingest_exam_files(data_dir, OutputFolder(spark, out_dir))
+
+
 def typed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the analysis columns as numbers, ordered answers, strata and yes/no flags."""
     return cleaning.publish_typed(spread(read_exams(spark, data_dir)), OutputFolder(spark, out_dir))
@@ -152,16 +158,16 @@ def context_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the home towns that the population file lacks, each with the nearest listed name."""
-    aliases = read_aliases(spark, data_dir)
-    usage = upkeep.rows_per_place(read_exams(spark, data_dir), *_HOME, aliases)
-    return upkeep.unlisted_towns(read_staged_figures(spark, data_dir), usage, aliases)
+    spellings = read_spellings(spark, data_dir)
+    usage = upkeep.rows_per_place(read_exams(spark, data_dir), *_HOME, spellings)
+    return upkeep.unlisted_towns(read_staged_figures(spark, data_dir), usage, spellings)
 
 
 def place_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find places listed twice in a file of figures, and the exams a plain join would double."""
-    aliases = read_aliases(spark, data_dir)
-    usage = upkeep.rows_per_place(read_exams(spark, data_dir), *_HOME, aliases)
-    return upkeep.key_conflicts(read_staged_figures(spark, data_dir), usage, aliases)
+    spellings = read_spellings(spark, data_dir)
+    usage = upkeep.rows_per_place(read_exams(spark, data_dir), *_HOME, spellings)
+    return upkeep.key_conflicts(read_staged_figures(spark, data_dir), usage, spellings)
 
 
 def place_remap_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +176,7 @@ def place_remap_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "place_figures": (read_staged_figures(spark, data_dir), FIGURE_LEVELS),
         "exam_results": (read_exams(spark, data_dir), layout.PLACE_LEVELS),
     }
-    return upkeep.remap_effect(tables, read_aliases(spark, data_dir))
+    return upkeep.remap_effect(tables, read_spellings(spark, data_dir))
 
 
 def quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

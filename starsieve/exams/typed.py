@@ -1,5 +1,6 @@
 """Give the all-text exam columns their types. What cannot be read becomes null."""
 
+import functools
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -28,11 +29,12 @@ _ROOM_WORDS = {
 
 
 def _stratum(answer: Column) -> Column:
-    numbered = answer.rlike(rf"\A(?:ESTRATO{SPACE}*)?[1-6]\z")
-    without = answer.rlike(rf"\A(?:SIN{SPACE}*ESTRATO|0)\z")
-    return F.when(numbered, F.substring(answer, -1, 1).cast("int")).when(without, 0)
+    spelling = rf"\A(?:(?:ESTRATO{SPACE}*)?[1-6]|SIN{SPACE}*ESTRATO|0)\z"
+    last_character = F.substring(F.regexp_extract(answer, spelling, 0), -1, 1)
+    return remap_strict(last_character, {"O": 0} | {str(number): number for number in layout.STRATA})
 
 
+@functools.cache
 def typed_value(column: str) -> Column:
     """The typed value of a raw column. Ranges are not checked, and labels stay as given."""
     if column in _WHOLE_NUMBERS:

@@ -11,11 +11,7 @@ only step in Python; choosing elements and reading them is left to Spark. An ele
 ``family``               a number that it shares with its siblings only
 """
 
-import re
-import sys
 from collections.abc import Callable, Collection, Iterator
-from html.parser import HTMLParser
-from urllib.parse import urljoin
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,127 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from starsieve.functions import outline
 from starsieve.functions.text import trim
 
 # Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(outline)
 
 _ELEMENT = (
     "tag string, attributes map<string,string>, text string, link string, "
     "place int, size int, owner int, family int"
 )
 
-# From the HTML standard: elements without content, and elements whose content is not markup.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_RAW_TEXT = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
-# From the HTML standard: blocks that end a paragraph, and elements that a tag cannot close across.
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BLOCKS = _HEADINGS | frozenset(
-    "address article aside blockquote dd details div dl dt fieldset figure footer form header hr "
-    "li main nav ol p pre section table ul".split()
-)
-_CELL_SCOPE = frozenset("caption table td template th".split())
-_TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
-# Omitted end tags: the open elements that a start tag closes, and those that shield them from it.
-_IMPLIED_ENDS = {
-    "li": ({"li"}, _CELL_SCOPE | _BLOCKS - {"address", "div", "p"}),
-    "a": ({"a"}, _CELL_SCOPE | _BLOCKS),
-    **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _CELL_SCOPE | {"dl"})),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-    "tr": ({"td", "th", "tr"}, {"table"}),
-    **dict.fromkeys(("tbody", "tfoot", "thead"), (_TABLE_PARTS - {"table"}, {"table"})),
-}
-# Where the standard library's parser differs from a browser: it would decode the ``&copy`` in a
-# link's ``&copy=2``, and it rejects unknown ``<![`` sections, which a browser skips as comments.
-_QUERY_AMPERSAND = re.compile(r"&(?=\w+=[^<>]*>)")
-
-
-class _Outline(HTMLParser):
-    """Lists the wanted elements of one page, closing those left open as a browser does."""
-
-    CDATA_CONTENT_ELEMENTS = _RAW_TEXT
-
-    def __init__(self, url: str, tags: Collection[str], text_of: Collection[str]):
-        super().__init__()
-        self.url, self.tags, self.text_of = url, tags, text_of
-        self.elements, self.pieces, self.started = [], [], 0
-        self.open = [{"tag": "", "number": 0, "nearest": 0}]
-
-    def read(self, html: str | None) -> list[dict]:
-        self.feed(_QUERY_AMPERSAND.sub("&amp;", html or "").replace("<![", "<!-["))
-        if self.rawdata.startswith("<!--"):
-            self.feed("-->")
-        self.close()
-        self._close_from(1)
-        return self.elements
-
-    def handle_starttag(self, tag, attrs):
-        if tag in _IMPLIED_ENDS:
-            while self._close(*_IMPLIED_ENDS[tag]):
-                pass
-        if tag in _BLOCKS:
-            self._close({"p"}, _CELL_SCOPE | _BLOCKS)
-        parent = self.open[-1]
-        self.started += 1
-        node = {"tag": tag, "number": self.started, "nearest": parent["nearest"]}
-        if tag in self.tags:
-            attributes = {name: value or "" for name, value in reversed(attrs)}
-            self.elements.append(node)
-            node.update(
-                attributes=attributes,
-                link=self._resolve(attributes.get("href", attributes.get("src"))),
-                place=len(self.elements),
-                nearest=len(self.elements),
-                size=0,
-                owner=parent["nearest"],
-                family=parent["number"],
-            )
-        if tag not in _VOID:
-            node["first_piece"] = len(self.pieces)
-            self.open.append(node)
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag in _RAW_TEXT or any(node["tag"] in ("svg", "math") for node in self.open):
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag):
-        if tag in _TABLE_PARTS:
-            self._close({tag}, {"table"})
-        elif tag in _BLOCKS:
-            shields = _CELL_SCOPE | {"ol", "ul"} if tag == "li" else _CELL_SCOPE
-            self._close(_HEADINGS if tag in _HEADINGS else {tag}, shields)
-        else:
-            self._close({tag}, _IMPLIED_ENDS["a"][1])
-
-    def handle_data(self, data):
-        self.pieces.append(data)
-
-    def _resolve(self, address: str | None) -> str | None:
-        try:
-            return None if address is None else urljoin(self.url, address.strip(" \t\n\f\r"))
-        except ValueError:
-            return None
-
-    def _close(self, tags: Collection[str], shields: Collection[str]) -> bool:
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth]["tag"] in tags:
-                self._close_from(depth)
-                return True
-            if self.open[depth]["tag"] in shields:
-                break
-        return False
-
-    def _close_from(self, depth: int) -> None:
-        while len(self.open) > depth:
-            node = self.open.pop()
-            if "place" in node:
-                node["size"] = len(self.elements) - node["place"]
-            if node["tag"] in self.text_of:
-                node["text"] = "".join(self.pieces[node["first_piece"] :])
-            if node["tag"] in _RAW_TEXT:
-                del self.pieces[node["first_piece"] :]
-
 
 def with_elements(
     pages: DataFrame, tags: Collection[str] = (), text_of: Collection[str] = ()
@@ -158,16 +44,16 @@ def with_elements(
     array_type = ArrayType(StructType.fromDDL(_ELEMENT))
     arrow_type = to_arrow_type(array_type)
 
-    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [
-                _Outline(url.as_py(), wanted, text_of).read(html.as_py())
+                outline.outline(url.as_py(), html.as_py() or "", wanted, text_of)
                 for url, html in zip(batch["url"], batch["html"])
             ]
             yield batch.drop_columns("html").append_column("elements", pa.array(found, arrow_type))
 
     schema = StructType([*pages.drop("html").schema, StructField("elements", array_type)])
-    return pages.mapInArrow(outline, schema)
+    return pages.mapInArrow(parse, schema)
 
 
 def attribute(element: Column, name: str) -> Column:

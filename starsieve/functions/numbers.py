@@ -17,7 +17,8 @@ def plain_decimal(text: Column | str) -> Column:
 
 def whole_number(text: Column | str) -> Column:
     """A plain decimal rounded half to even."""
-    return F.rint(plain_decimal(text)).try_cast("bigint")
+    value, rounded = as_column(text), F.rint(plain_decimal(text)).try_cast("bigint")
+    return F.when(value.rlike(r"\A[0-9]{1,18}\z"), value.cast("bigint")).otherwise(rounded)
 
 
 def all_digits(text: Column | str) -> Column:

@@ -3,7 +3,7 @@
 import functools
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column
@@ -26,8 +26,22 @@ def as_column(value: Column | str) -> Column:
 
 
 def trim(text: Column | str) -> Column:
-    """Remove Unicode white space, not only blanks, from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove Unicode white space, not only blanks, from both ends.
+
+    A named column skips that work for the usual value, which starts and ends in visible ASCII.
+    """
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
+    if not isinstance(text, str):
+        return trimmed
+    starts_visibly = f"`{text}` BETWEEN '!' AND '~'"
+    ends_visibly = f"substr(binary(`{text}`), -1) BETWEEN binary('!') AND binary('~')"
+    return F.when(F.expr(f"{starts_visibly} AND {ends_visibly}"), F.col(text)).otherwise(trimmed)
+
+
+def _upper_trimmed_without(accents: Callable[[Column], Column], text: Column | str) -> Column:
+    """Trim and upper-case, and remove accents only from text that is not plain ASCII."""
+    upper = F.upper(trim(text))
+    return F.when(F.length(text) == F.octet_length(text), upper).otherwise(accents(upper))
 
 
 def lower_trimmed(text: Column | str) -> Column:
@@ -40,11 +54,6 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
-def is_blank(text: Column | str) -> Column:
-    """True for null, empty text and nothing but white space."""
-    return F.coalesce(trim(text) == "", F.lit(True))
-
-
 def collapse_spaces(text: Column | str) -> Column:
     """Trim, and reduce each run of white space to one blank."""
     return F.trim(F.regexp_replace(text, f"{SPACE}+", " "))
@@ -62,7 +71,7 @@ def title_case(text: Column | str) -> Column:
 
 def answer_key(text: Column | str) -> Column:
     """Normalise a questionnaire answer: upper case, trimmed, acute vowels made plain."""
-    return F.translate(F.upper(trim(text)), "ÁÉÍÓÚ", "AEIOU")
+    return _upper_trimmed_without(lambda upper: F.translate(upper, "ÁÉÍÓÚ", "AEIOU"), text)
 
 
 @functools.cache
@@ -84,7 +93,7 @@ def strip_accents(text: Column | str) -> Column:
 
 def fold_name(text: Column | str) -> Column:
     """The spelling of a name in upper case, without padding and accents."""
-    return strip_accents(F.upper(trim(text)))
+    return _upper_trimmed_without(strip_accents, text)
 
 
 def words(text: Column | str) -> Column:
@@ -104,13 +113,18 @@ def contains_phrase(text: Column | str, phrases: Iterable[str]) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def remap_strict(value: Column | str, mapping: Mapping) -> Column:
+def literal_map(mapping: Mapping) -> Column:
+    """A short dictionary as a map constant."""
+    return F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))
+
+
+def remap_strict(value: Column | str, mapping: Mapping | Column) -> Column:
     """Translate values through a short fixed map; values it lacks become null."""
-    pairs = F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))
+    pairs = mapping if isinstance(mapping, Column) else literal_map(mapping)
     return F.try_element_at(pairs, as_column(value))
 
 
-def remap_keep(value: Column | str, mapping: Mapping) -> Column:
+def remap_keep(value: Column | str, mapping: Mapping | Column) -> Column:
     """Translate values through a short fixed map; values it lacks or maps to None stay."""
     return F.coalesce(remap_strict(value, mapping), value)
 

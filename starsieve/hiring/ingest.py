@@ -1,9 +1,8 @@
 """Load the semicolon-separated application files into a typed raw table."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starsieve.operators.ordering import number_in_file_order
+from starsieve.operators.ordering import next_number, number_in_file_order
 from starsieve.sources.delimited import SEMICOLON_SEPARATED
 from starsieve.sources.stores import TableStore
 
@@ -32,9 +31,8 @@ def ingest_application_files(source: str | list[str], store: TableStore) -> Data
     ``id`` continues from the highest stored one, in order of file name and then of line.
     """
     store.create(RAW_TABLE, f"id bigint, {FIELDS}")
-    stored = store.read(RAW_TABLE)
-    highest = stored.agg(F.max("id")).first()[0] or 0
-    lines = SEMICOLON_SEPARATED.read(stored.sparkSession, source, _SOURCE_SCHEMA)
+    lines = SEMICOLON_SEPARATED.read(store.spark, source, _SOURCE_SCHEMA)
+    numbered = number_in_file_order(lines, "id", next_number(store.read(RAW_TABLE), "id"))
     names = {header: name for header, (name, _) in SOURCE_COLUMNS.items()}
-    store.append(RAW_TABLE, number_in_file_order(lines, "id", highest + 1).withColumnsRenamed(names))
+    store.append(RAW_TABLE, numbered.withColumnsRenamed(names))
     return store.read(RAW_TABLE)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.hiring import cleaning, reports
-from starsieve.hiring.ingest import FIELDS
+from starsieve.hiring.ingest import FIELDS, ingest_application_files
 from starsieve.operators import profiling
 from starsieve.sources.inputs import read_table
 from starsieve.sources.outputs import OutputFolder
@@ -14,6 +14,11 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "candidates", f"candidate_id bigint, {FIELDS}")
 
 
+def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the application files in ``data_dir`` to the raw table, with running ids."""
+    return ingest_application_files(data_dir, OutputFolder(spark, out_dir).warehouse("working"))
+
+
 def clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the applications, keep the first per email, mark hires and publish the table."""
     out = OutputFolder(spark, out_dir)

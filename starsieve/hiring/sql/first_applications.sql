@@ -17,8 +17,8 @@ SELECT
     END::DATE AS application_date,
     application_date AS date_text,
     coalesce(
-        code_challenge_score BETWEEN 7 AND 'Infinity'::DOUBLE
-        AND technical_interview_score BETWEEN 7 AND 'Infinity'::DOUBLE,
+        code_challenge_score >= 7 AND technical_interview_score >= 7
+        AND NOT isnan(code_challenge_score + technical_interview_score),
         false
     )::INTEGER AS hired,
     count(*) OVER (PARTITION BY lower(email)) AS n_applications,

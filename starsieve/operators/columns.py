@@ -45,14 +45,13 @@ def stack(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per input row and named value, so that one scan serves several breakdowns."""
-    slots = [f"_value_{place}" for place in range(len(values))]
-    wide = rows.select(*keep, *map(_aliased, values.values(), slots))
-    pairs = (part for name, slot in zip(values, slots) for part in (F.lit(name), slot))
-    return wide.select(*keep, F.stack(F.lit(len(slots)), *pairs).alias(name_column, value_column))
+    wide = rows.select(*keep, *(as_column(value).alias(name) for name, value in values.items()))
+    return wide.unpivot(list(keep), list(values), name_column, value_column)
 
 
-def _aliased(value: Column | str, name: str) -> Column:
-    return as_column(value).alias(name)
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but a later filter on the column does not evaluate ``value`` again."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

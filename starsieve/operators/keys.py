@@ -1,4 +1,4 @@
-"""Primary, unique and foreign keys, which Spark tables declare but do not enforce."""
+"""Primary, unique and foreign keys, which Spark tables do not enforce."""
 
 from collections.abc import Mapping
 
@@ -9,19 +9,34 @@ from starsieve.operators.columns import union_all
 from starsieve.operators.quality import QualityError
 
 
-def broken_primary_keys(table: DataFrame, key: str) -> DataFrame:
-    """The values of a key column that are null or repeated."""
-    return table.groupBy(key).count().where(F.isnull(key) | (F.col("count") > 1))
-
-
-def dangling_keys(table: DataFrame, parent: DataFrame, key: str) -> DataFrame:
-    """The values of a foreign key, null included, that the parent table lacks."""
-    return table.select(key).distinct().join(parent.select(key), key, "anti")
-
-
-def require_none(violations: Mapping[str, DataFrame]) -> None:
-    """Run all checks in one query, and raise QualityError naming those that found any row."""
-    labelled = (rows.select(F.lit(name).alias("check")) for name, rows in violations.items())
-    failures = sorted(union_all(labelled).groupBy("check").count().collect())
-    if failures:
-        raise QualityError("; ".join(f"{name}: {count} values" for name, count in failures))
+def _occurrences(name: str, key: DataFrame, defining: bool) -> DataFrame:
+    """The values of any key in one shape: surrogate keys as a number, all others as JSON text."""
+    number, text = F.lit(None).cast("bigint"), F.to_json(F.struct("*"))
+    if [kind for _, kind in key.dtypes] == ["bigint"]:
+        number, text = F.col(key.columns[0]), F.lit(None).cast("string")
+    labelled = key.select(F.lit(name), F.lit(defining), number, text)
+    return labelled.toDF("key", "defining", "number", "text")
+
+
+def require_keys(
+    unique: Mapping[str, DataFrame], foreign: Mapping[str, DataFrame] | None = None
+) -> None:
+    """Raise QualityError unless all keys hold. One aggregation checks them all.
+
+    ``unique`` maps a key's name to its columns in the table that defines it: no value may repeat
+    there, and no surrogate key may be null. ``foreign`` maps some of the same names to columns
+    whose every value must be defined.
+    """
+    parts = [_occurrences(name, key, True) for name, key in unique.items()]
+    parts += [_occurrences(name, key, False) for name, key in (foreign or {}).items()]
+    values = union_all(parts).groupBy("key", "number", "text")
+    definitions = F.count_if("defining")
+    fault = (
+        F.when(definitions == 0, "undefined")
+        .when(F.isnull("number") & F.isnull("text"), "null")
+        .when(definitions > 1, "repeated")
+    )
+    faults = values.agg(fault.alias("fault")).dropna(subset=["fault"]).groupBy("key", "fault")
+    found = [f"{key}: {count} {kind}" for key, kind, count in sorted(faults.count().collect())]
+    if found:
+        raise QualityError(f"Broken keys. {'; '.join(found)}")

@@ -13,9 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsieve.operators.columns import compute_once
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup
-from starsieve.operators.scorers import Scorer
+from starsieve.operators.scorers import Lengths, Scorer
+from starsieve.sources.inputs import estimated_bytes
 from starsieve.sources.scratch import materialize
 
 # The number of rarest grams by which the first guess is chosen.
@@ -24,6 +26,7 @@ _GUESS_GRAMS = 8
 _EXTRA_GRAMS = 3
 # Keeps rounded scores and floating-point error from tightening a bound.
 _SLACK = 1e-5
+_PROBE_BYTES_PER_TASK = 4 * 1024 * 1024
 
 _TEXT = ("text", "text_form")
 _CHOICE = ("choice", "choice_form", "preference")
@@ -45,11 +48,17 @@ class _Search:
         self.choices = self._described(choices.select(*within, "choice", "preference"), "choice")
         distinct_grams = F.array_distinct(_grams(F.col("choice_form")))
         self.index = materialize(self.choices.withColumn("gram", F.explode(distinct_grams)))
-        self.probes = materialize(self._probes())
+        probes = materialize(self._probes())
+        # Probes fan out widely. Small partitions of whole texts keep the pairs that result from
+        # being shuffled, as long as the index can be broadcast.
+        cores = probes.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, estimated_bytes(probes) // _PROBE_BYTES_PER_TASK)
+        self.probes = probes.repartition(tasks, *within, "text")
 
     def _described(self, rows: DataFrame, side: str) -> DataFrame:
         form = F.col(f"{side}_form")
-        shape = F.struct(F.length(form).alias("length"), self.scorer.core_length(form).alias("core"))
+        core = self.scorer.core(form)
+        shape = F.struct(F.length(form).alias("form"), F.length(core).alias("core"))
         with_form = rows.withColumn(f"{side}_form", self.scorer.form(F.col(side)))
         return with_form.withColumn(f"{side}_shape", shape)
 
@@ -96,9 +105,10 @@ class _Search:
         offers = offers.withColumn("length", F.length("choice_form"))
         per_length = first_per_key(offers, [*key, "length"], ["preference"])
         pairs = lookup(tagged(self.texts, "text_form"), per_length, key, "inner")
-        earned = self.scorer.tag_score(F.length("text_form"), F.col("length")).alias("earned")
-        pairs = pairs.select(*self.within, *_TEXT, *_CHOICE, earned).dropna(subset=["earned"])
-        return self._one_per_text(pairs, -F.col("earned")).drop("earned")
+        lengths = F.length("text_form"), "length"
+        earned = self.scorer.tag_score(Lengths(F.least(*lengths), F.greatest(*lengths)))
+        pairs = pairs.select(*self.within, *_TEXT, *_CHOICE, earned.alias("earned"))
+        return self._one_per_text(pairs.dropna(), -F.col("earned")).drop("earned")
 
     def scored(self, pairs: DataFrame, floor: Column) -> DataFrame:
         """The pairs with their ``score``, which is exact from the floor up."""
@@ -113,15 +123,19 @@ class _Search:
 
     def contenders(self, floors: DataFrame) -> DataFrame:
         """All pairs that share enough grams to be able to reach their text's ``floor``."""
-        needed = self.scorer.grams_needed(
-            F.col("text_shape"), F.col("choice_shape"), F.col("floor")
-        )
-        probes = (
+        ends = {
+            f"{end}_{part}": pick(f"text_shape.{part}", f"choice_shape.{part}")
+            for part in ("form", "core")
+            for end, pick in (("short", F.least), ("long", F.greatest))
+        }
+        forms, cores = (Lengths(F.col(f"short_{p}"), F.col(f"long_{p}")) for p in ("form", "core"))
+        per_shape = (
             self.probes.join(floors, [*self.within, "text"])
             .withColumn("choice_shape", F.explode("shapes"))
-            .withColumn("needed", needed)
-            .where(F.col("left") + _EXTRA_GRAMS >= F.col("needed"))
+            .withColumns(ends)
         )
+        needed = self.scorer.grams_needed(forms, cores, F.col("floor"))
+        probes = compute_once(per_shape, "needed", needed).where(f"left + {_EXTRA_GRAMS} >= needed")
         key = [*self.within, "gram", "choice_shape"]
         return (
             lookup(probes, self.index, key, "inner", stored=True)

@@ -10,27 +10,22 @@ from starsieve.sources.inputs import small_frame
 from starsieve.sources.scratch import materialize
 
 
-def _number_in_blocks(rows: DataFrame, block: Column, name: str, start: int) -> DataFrame:
-    """Number rows that come in unbroken runs, the blocks, in the order of ``block``.
+def _stored_with_positions(rows: DataFrame, block: Column, name: str) -> DataFrame:
+    """Store each row's position in its task, so that it cannot shift if an executor is lost."""
+    position = F.monotonically_increasing_id().alias(name)
+    return materialize(rows.select(position, "*", block.alias("_block")))
 
-    Positions within a task are stored first, so they cannot shift if an executor is lost. Adding
-    up one count per block then turns them into global numbers.
-    """
-    placed = materialize(
-        rows.select("*", block.alias("_block"), F.monotonically_increasing_id().alias(name))
-    )
+
+def _close_gaps(placed: DataFrame, name: str, start: int) -> DataFrame:
+    """Turn positions that are consecutive within each block into one sequence over all blocks."""
     sizes = placed.groupBy("_block").agg(F.min(name), F.count("*")).collect()
     shifts = []
-    for label, first_position, size in sorted(sizes):
-        shifts.append((label, start - first_position))
+    for block, first_position, size in sorted(sizes):
+        shifts.append((block, start - first_position))
         start += size
-    if len(shifts) <= 1:
-        shift = F.lit(shifts[0][1] if shifts else 0)
-    else:
-        schema = f"_block {dict(placed.dtypes)['_block']}, _shift bigint"
-        table = small_frame(rows.sparkSession, shifts, schema)
-        placed, shift = lookup(placed, table, "_block"), F.col("_shift")
-    return placed.select((F.col(name) + shift).alias(name), *rows.columns)
+    schema = f"_block {dict(placed.dtypes)['_block']}, _shift bigint"
+    shifted = lookup(placed, small_frame(placed.sparkSession, shifts, schema), "_block")
+    return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_block", "_shift")
 
 
 def number_rows(
@@ -39,17 +34,27 @@ def number_rows(
     """Put in front a column that runs from ``start`` without gaps.
 
     The numbers follow ``order_by`` through a range-partitioned sort. Without it they come in any
-    order and the rows are not shuffled at all.
+    order and the rows are not shuffled at all. Only one count per partition is collected.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    return _number_in_blocks(ordered, F.spark_partition_id(), name, start)
+    placed = _stored_with_positions(ordered, F.spark_partition_id(), name)
+    # The first partition always writes a file, so a lone file holds the positions from 0 on.
+    if len(placed.inputFiles()) == 1:
+        return placed.withColumn(name, F.col(name) + start).drop("_block")
+    return _close_gaps(placed, name, start)
 
 
 def number_in_file_order(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number rows freshly read from files by file name, then by their place in the file."""
     offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
     split = F.concat_ws("\t", "_metadata.file_path", offset)
-    return _number_in_blocks(rows, split, name, start)
+    return _close_gaps(_stored_with_positions(rows, split, name), name, start)
+
+
+def next_number(rows: DataFrame, name: str) -> int:
+    """The number after the highest one in a column; 1 if there is none."""
+    highest = rows.select(name).orderBy(F.desc(name)).first()
+    return (highest[0] or 0) + 1 if highest else 1
 
 
 def top(rows: DataFrame, count: int, order_by: Sequence[Column | str]) -> DataFrame:

@@ -6,6 +6,7 @@ how many grams two texts must share to reach a given score (Ukkonen 1992, the q-
 """
 
 from abc import ABC, abstractmethod
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,13 @@ from starsieve.functions import similarity
 from starsieve.functions.text import words
 
 
+class Lengths(NamedTuple):
+    """The lengths of the two texts of a pair."""
+
+    short: Column
+    long: Column
+
+
 class Scorer(ABC):
     """A score in which higher is better."""
 
@@ -21,36 +29,34 @@ class Scorer(ABC):
         """The text as it is compared."""
         return text
 
-    def core_length(self, form: Column) -> Column:
-        """The length of the form once its words are rearranged as the score does."""
-        return F.length(form)
+    def core(self, form: Column) -> Column:
+        """The form once its words are packed together as the score does."""
+        return form
 
     @abstractmethod
     def score(self, first: Column, second: Column, floor: Column) -> Column:
         """The score of two forms. It need only be right where it reaches ``floor``."""
 
     @abstractmethod
-    def grams_needed(self, first: Column, second: Column, floor: Column) -> Column:
-        """The fewest grams shared by a pair that scores ``floor``, and more than its tag score.
+    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+        """The fewest grams shared by a pair that reaches ``floor`` and beats its tag score.
 
-        ``first`` and ``second`` are structs of ``length`` and ``core`` length. Null means that
-        no such pair has these lengths.
+        Null means that no such pair has these lengths.
         """
 
     def tags(self, form: Column) -> Column | None:
         """An array of tags, if sharing one earns a pair a score however few grams it shares."""
         return None
 
-    def tag_score(self, first_length: Column, second_length: Column) -> Column:
+    def tag_score(self, forms: Lengths) -> Column:
         """The least score of two forms of these lengths that share a tag."""
         return F.lit(None)
 
 
-def _grams_after_edits(first_length: Column, second_length: Column, edits: Column) -> Column:
+def _grams_after_edits(lengths: Lengths, edits: Column) -> Column:
     """An edit spoils at most one character and two pairs of the longer text."""
-    longer = F.greatest(first_length, second_length)
-    surviving = longer - edits + F.greatest(longer + 1 - 2 * edits, F.lit(0))
-    return F.when(F.abs(first_length - second_length) <= edits, surviving)
+    surviving = lengths.long - edits + F.greatest(lengths.long + 1 - 2 * edits, F.lit(0))
+    return F.when(lengths.long - lengths.short <= edits, surviving)
 
 
 class FewestEdits(Scorer):
@@ -59,47 +65,46 @@ class FewestEdits(Scorer):
     def score(self, first: Column, second: Column, floor: Column) -> Column:
         return -F.levenshtein(first, second)
 
-    def grams_needed(self, first: Column, second: Column, floor: Column) -> Column:
-        return _grams_after_edits(first["length"], second["length"], F.floor(-floor))
+    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+        return _grams_after_edits(forms, F.floor(-floor))
 
     def tags(self, form: Column) -> Column:
         return F.array(F.lit(""))
 
-    def tag_score(self, first_length: Column, second_length: Column) -> Column:
-        return -F.greatest(first_length, second_length)
+    def tag_score(self, forms: Lengths) -> Column:
+        return -forms.long
 
 
 class EditSimilarity(Scorer):
     """See ``similarity.edit_similarity``."""
 
-    def core_length(self, form: Column) -> Column:
-        return F.length(F.array_join(words(form), " "))
+    def core(self, form: Column) -> Column:
+        return F.array_join(words(form), " ")
 
     def score(self, first: Column, second: Column, floor: Column) -> Column:
         return similarity.edit_similarity(first, second)
 
-    def grams_needed(self, first: Column, second: Column, floor: Column) -> Column:
-        def reading(size: str) -> Column:
-            edits = F.floor(F.greatest(first[size], second[size]) * (1 - floor / 100))
-            return _grams_after_edits(first[size], second[size], edits)
-
-        return F.least(reading("length"), reading("core"))
+    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+        as_written, reordered = (
+            _grams_after_edits(lengths, F.floor(lengths.long * (1 - floor * 0.01)))
+            for lengths in (forms, cores)
+        )
+        return F.least(as_written, reordered)
 
 
 def _grams_in_subsequence(total_length: Column, ratio: Column) -> Column:
     """Grams shared by two stretches of text whose common subsequence makes up ``ratio`` of them.
 
-    Every character outside the subsequence separates at most one pair of its characters.
+    They share its characters and its pairs of neighbours, of which every character outside the
+    subsequence separates at most one.
     """
-    common = total_length * ratio / 2
-    return F.when(ratio <= 1, common + F.greatest(3 * common - total_length - 1, F.lit(0)))
+    return F.greatest(total_length * ratio * 0.5, total_length * (2 * ratio - 1) - 1)
 
 
-def _part_weight(first_length: Column, second_length: Column) -> Column:
+def _part_weight(forms: Lengths) -> Column:
     """The discount for comparing parts; null where the lengths are too alike for that."""
-    short, long = F.least(first_length, second_length), F.greatest(first_length, second_length)
-    tiny = F.when(long > short * similarity.TINY_PART_RATIO, similarity.TINY_PART_WEIGHT)
-    return tiny.when(long >= short * similarity.PART_RATIO, similarity.PART_WEIGHT)
+    tiny = F.when(forms.long > forms.short * similarity.TINY_PART_RATIO, similarity.TINY_PART_WEIGHT)
+    return tiny.when(forms.long >= forms.short * similarity.PART_RATIO, similarity.PART_WEIGHT)
 
 
 class WeightedSimilarity(Scorer):
@@ -108,24 +113,22 @@ class WeightedSimilarity(Scorer):
     def form(self, text: Column) -> Column:
         return similarity.alphanumeric(text)
 
-    def core_length(self, form: Column) -> Column:
-        return F.length(F.array_join(self.tags(form), " "))
+    def core(self, form: Column) -> Column:
+        return F.array_join(self.tags(form), " ")
 
     def score(self, first: Column, second: Column, floor: Column) -> Column:
         return similarity.weighted_similarity(first, second, floor)
 
-    def grams_needed(self, first: Column, second: Column, floor: Column) -> Column:
-        lengths = first["length"], second["length"]
-        total = lengths[0] + lengths[1]
-        reachable = F.least(*lengths) * 200 >= total * floor
-        as_written = F.when(reachable, _grams_in_subsequence(total, floor / 100))
+    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+        total, share = forms.short + forms.long, floor * 0.01
+        as_written = F.when(2 * forms.short >= total * share, _grams_in_subsequence(total, share))
         # Every discounted reading sets all distinct words of one text against some of the other.
-        ratio = floor / 100 / F.coalesce(_part_weight(*lengths), F.lit(similarity.WORD_WEIGHT))
-        least_total = F.try_divide(2 * F.least(first["core"], second["core"]), 2 - ratio)
-        return F.ceil(F.least(as_written, _grams_in_subsequence(least_total, ratio)))
+        ratio = share / _part_weight(forms).otherwise(similarity.WORD_WEIGHT)
+        discounted = F.when(ratio <= 1, _grams_in_subsequence(2 * cores.short / (2 - ratio), ratio))
+        return F.ceil(F.least(as_written, discounted))
 
     def tags(self, form: Column) -> Column:
         return F.array_distinct(words(form))
 
-    def tag_score(self, first_length: Column, second_length: Column) -> Column:
-        return _part_weight(first_length, second_length) * similarity.WORD_WEIGHT * 100
+    def tag_score(self, forms: Lengths) -> Column:
+        return _part_weight(forms) * similarity.WORD_WEIGHT * 100

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from starsieve.functions.dates import month_label, parse_instant, utc_date
 from starsieve.functions.numbers import money_amount, plain_decimal
 from starsieve.functions.text import empty_to_null, remap_strict
+from starsieve.operators.columns import compute_once
 from starsieve.operators.duplicates import first_per_key, repeated_keys
 from starsieve.operators.joins import lookup
-from starsieve.operators.keys import require_none
+from starsieve.operators.keys import require_keys
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.stores import TableStore
 
@@ -48,14 +49,12 @@ STATUSES = {
 }
 # Of the valid messages of a transaction, the one that is lowest in these columns counts.
 PRECEDENCE = ("ts", "row_id")
+_REQUIRED = ("txn_id", "customer_id", "product_id", "ts")
 
 
 def _fault() -> Column:
     """The first reason for which a raw message is invalid; null if it is valid."""
-    missing = (
-        F.when(empty_to_null(name).isNull(), f"missing_{name}")
-        for name in ("txn_id", "customer_id", "product_id", "ts")
-    )
+    missing = (F.when(empty_to_null(name).isNull(), f"missing_{name}") for name in _REQUIRED)
     return F.coalesce(
         *missing,
         F.when(parse_instant("ts").isNull(), "invalid_ts"),
@@ -64,8 +63,11 @@ def _fault() -> Column:
 
 
 def _valid(messages: DataFrame) -> DataFrame:
-    typed = {"ts": parse_instant("ts"), "status": remap_strict("status", STATUSES)}
-    return messages.where(_fault().isNull()).withColumns(typed)
+    """The messages without a fault, with typed time and status. The cheap tests reach the scan."""
+    filled = " AND ".join(f"{name} <> ''" for name in _REQUIRED)
+    plausible = messages.where(filled).where(F.col("status").isin(*STATUSES))
+    timed = compute_once(plausible, "ts", parse_instant("ts")).dropna(subset=["ts"])
+    return timed.withColumn("status", remap_strict("status", STATUSES))
 
 
 def transactions(messages: DataFrame) -> DataFrame:
@@ -110,12 +112,8 @@ class Lookups:
 
     def require_unique_keys(self) -> None:
         """Raise QualityError if a table repeats a key, since that would multiply facts."""
-        require_none(
-            {
-                f"{name} repeats {key}": repeated_keys(self.read(name), [key]).dropna()
-                for name, key in self.KEYS.items()
-            }
-        )
+        keys = {name: self.read(name).select(key).dropna() for name, key in self.KEYS.items()}
+        require_keys(keys)
 
     def _attach(self, rows: DataFrame, name: str, *values: Column | str) -> DataFrame:
         key = self.KEYS[name]

@@ -3,11 +3,13 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starsieve.operators.profiling import value_shares
+from starsieve.operators.columns import union_all
+from starsieve.operators.profiling import text_volume, value_shares
 from starsieve.retail import facts, reports
 from starsieve.retail.profile import profile_exports
-from starsieve.retail.staging import MESSAGES, read_source
+from starsieve.retail.staging import MESSAGES, read_source, stage_source_files
 from starsieve.sources.inputs import spread
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.scratch import materialize
@@ -35,6 +37,17 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.daily_totals(lookups.enrich(sales))
 
 
+def stage_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, null_mode: str = "keep_na"
+) -> DataFrame:
+    """Stage the five CSV sources in ``data_dir`` as Parquet, and total what was staged."""
+    staged = stage_source_files(data_dir, OutputFolder(spark, out_dir), null_mode)
+    return union_all(
+        text_volume(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in staged.items()
+    )
+
+
 def fact_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one fact per transaction, with country, region, category and dollar amount."""
     out = OutputFolder(spark, out_dir)

@@ -58,17 +58,20 @@ def estimated_customers(facts: DataFrame) -> DataFrame:
 
     Facts are sketched once per month and region; the totals merge those sketches.
     """
-    cells = facts.groupBy("txn_month", "region").agg(
-        F.count("*").alias("n"), F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch")
-    )
-    grains = F.lit(["month_region", "month", "region", "all"])
-    totals = cells.cube("txn_month", "region").agg(
-        grains[F.grouping_id().cast("int")].alias("grain"),
-        F.sum("n").alias("n_facts"),
+    cell = ["txn_month", "region"]
+    sketch = F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("sketch")
+    cells = materialize(facts.groupBy(*cell).agg(F.count("*").alias("n"), sketch))
+    merged = (
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_facts"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_customers"),
     )
-    known = totals.where(F.isnotnull("region") | F.col("grain").isin("month", "all"))
-    return known.select("grain", "txn_month", "region", "n_facts", "approx_customers")
+    grains = F.lit(["month_region", "month", "region"])
+    by_grain = cells.groupingSets([cell, ["txn_month"], ["region"]], *cell)
+    parts = by_grain.agg(grains[F.grouping_id().cast("int")].alias("grain"), *merged)
+    known = parts.where(F.isnotnull("region") | (F.col("grain") == "month"))
+    overall = cells.agg(F.lit("all").alias("grain"), *merged)
+    ordered = known.select("grain", *cell, "n_facts", "approx_customers")
+    return ordered.unionByName(overall, allowMissingColumns=True)
 
 
 def orphan_keys(transactions: DataFrame, lookups: Lookups) -> DataFrame:

@@ -1,13 +1,14 @@
 """Open input tables, and size them up without reading their rows."""
 
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 _BYTES_WORTH_A_TASK = 128 * 1024
-_BYTES_THAT_SPLIT_WELL = 256 * 1024 * 1024
+_BYTES_THAT_SPLIT_WELL = 512 * 1024 * 1024
 
 
 def as_schema(schema: StructType | str) -> StructType:
@@ -20,12 +21,17 @@ def text_schema(columns: Iterable[str]) -> str:
     return ", ".join(f"`{column}` string" for column in columns)
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies: a Parquet file, or a folder of such files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+    """Open an input table. Without a declared schema, that of the files is used."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.parquet(table_path(data_dir, name))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
@@ -40,11 +46,24 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _row_groups(spark: SparkSession, uri: str) -> int:
+    """The number of pieces in which a Parquet file can be read."""
+    java, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    path = java.org.apache.hadoop.fs.Path(java.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRowGroups().size()
+
+
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input that is too small to split, ahead of costly work on each row.
+    """Share out a small Parquet input that has too few row groups, ahead of costly work per row.
 
-    Large inputs already arrive in many splits and pass through without a shuffle.
+    Any other input already arrives in enough splits and passes through without a shuffle.
     """
-    size = estimated_bytes(rows)
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < _BYTES_THAT_SPLIT_WELL else rows
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    if tasks < 2 or size > _BYTES_THAT_SPLIT_WELL:
+        return rows
+    files = [uri for uri in rows.inputFiles() if uri.endswith(".parquet")]
+    too_few = 0 < len(files) < tasks / 2 and sum(_row_groups(spark, uri) for uri in files) < tasks / 2
+    return rows.repartition(tasks) if too_few else rows

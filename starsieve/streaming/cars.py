@@ -8,7 +8,6 @@ from starsieve.cars.pricing import usable_offers
 from starsieve.sources.batches import UpsertTable
 from starsieve.sources.files import Location
 from starsieve.sources.pages import PAGE_SCHEMA
-from starsieve.sources.scratch import materialize
 from starsieve.streaming.feed import Feed
 
 _KEY = ("title", "currency")
@@ -49,9 +48,12 @@ class PriceFeed(Feed):
             "price_clean AS max_price",
             "1L AS n_cards",
         )
-        arrived = materialize(_combined(cards))
-        stored = self.prices.read(before=batch, keys_of=arrived)
-        self.prices.upsert(batch, _combined(arrived.unionByName(stored)))
+        arrived = _combined(cards).persist()
+        try:
+            stored = self.prices.read(before=batch, keys_of=arrived)
+            self.prices.upsert(batch, _combined(arrived.unionByName(stored)))
+        finally:
+            arrived.unpersist()
 
     def result(self) -> DataFrame:
         return self.prices.read().selectExpr(

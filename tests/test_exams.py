@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.context.places import PlaceFigures, read_aliases, read_staged_figures
+from starsieve.context.places import PlaceFigures, Spellings, read_spellings, read_staged_figures
 from starsieve.exams import cleaning, curation, ingest, jobs, layout, star
 from starsieve.operators.columns import MissingColumnsError
 from starsieve.operators.quality import QualityError
 from starsieve.sources.delimited import SEMICOLON_SEPARATED
+from starsieve.sources.inputs import read_table
 from starsieve.sources.scratch import materialize
 from tests.helpers import assert_same_rows, assert_surrogate_key, plan_of, records, tuples
 
@@ -45,6 +46,15 @@ def test_jobs_agree_with_sql(spark, data, job):
     assert_same_rows(job(spark, data.dir), data.expected(STATEMENTS[job]))
 
 
+def test_a_long_spelling_map_is_joined_with_the_same_result(spark, odd):
+    aliases = read_table(spark, odd.dir, "place_aliases")
+    names = jobs.read_exams(spark, odd.dir).select(*layout.PLACE_LEVELS)
+    inline, joined = (Spellings(aliases, n).to_keys(names, layout.PLACE_LEVELS) for n in (500, 5))
+    assert "Join" in plan_of(joined)
+    assert "Join" not in plan_of(inline)
+    assert_same_rows(joined, inline)
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, settings, tiny):
     settings({"spark.sql.maxMetadataStringLength": "10000"})
     plan = plan_of(jobs.department_high_rate(spark, tiny.dir))
@@ -87,9 +97,9 @@ def test_typing_needs_the_full_layout_but_curation_does_not(spark, tiny, out):
     raw = jobs.read_exams(spark, tiny.dir).drop("cole_codigo", "fami_numlibros", "estu_pais_reside")
     with pytest.raises(MissingColumnsError, match="cole_codigo"):
         cleaning.publish_typed(raw, out)
-    aliases = read_aliases(spark, tiny.dir)
-    figures = PlaceFigures.from_staged(read_staged_figures(spark, tiny.dir), aliases)
-    curation.validate(curation.curate(raw, figures, aliases), out)
+    spellings = read_spellings(spark, tiny.dir)
+    figures = PlaceFigures.from_staged(read_staged_figures(spark, tiny.dir), spellings)
+    curation.validate(curation.curate(raw, figures, spellings), out)
     report = out.read_report(curation.VALIDATION_REPORT)
     assert report["shape"] == {"rows": raw.count(), "cols": 39}
     assert [rule["rule_name"] for rule in report["rules"] if rule["skipped"]] == ["type_pais_str"]
@@ -155,5 +165,5 @@ def test_a_damaged_star_fails_its_key_check(spark, tiny, out):
     warehouse = out.warehouse()
     warehouse.refill(star.TOWN.table, warehouse.read(star.TOWN.table).where("id_municipio > 1"))
     warehouse.append(star.PERIOD.table, warehouse.read(star.PERIOD.table))
-    with pytest.raises(QualityError, match=r"foreign key id_municipio.*primary key id_fecha"):
+    with pytest.raises(QualityError, match="id_fecha: 4 repeated; id_municipio: 1 undefined"):
         star.check_keys(warehouse)

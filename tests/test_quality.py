@@ -4,7 +4,7 @@ import pytest
 
 from starsieve.operators import quality
 from starsieve.operators.columns import MissingColumnsError
-from starsieve.operators.keys import broken_primary_keys, dangling_keys, require_none
+from starsieve.operators.keys import require_keys
 from starsieve.operators.quality import QualityError, Suite
 from starsieve.sources.inputs import small_frame
 from tests.helpers import tuples
@@ -92,8 +92,7 @@ def test_offenders_are_limited_but_counted_in_full(rows):
 
 
 def test_broken_keys_are_named(spark, rows):
-    parent = small_frame(spark, [(7,)], "id int")
-    require_none({"sound": broken_primary_keys(rows, "row_id")})
-    checks = {"primary": broken_primary_keys(rows, "id"), "foreign": dangling_keys(rows, parent, "id")}
-    with pytest.raises(QualityError, match="foreign: 2 values; primary: 2 values"):
-        require_none(checks)
+    ids, parent = rows.selectExpr("bigint(id)"), small_frame(spark, [(7,)], "id bigint")
+    require_keys({"pair": rows.select("id", "name"), "id": parent}, {"id": ids.where("id = 7")})
+    with pytest.raises(QualityError, match="own: 1 null; own: 1 repeated; parent: 2 undefined"):
+        require_keys({"own": ids, "parent": parent}, {"parent": ids})

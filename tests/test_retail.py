@@ -53,7 +53,7 @@ def test_estimated_densities_are_within_one_percent_of_the_peak(spark, data):
 
 def test_a_repeated_lookup_key_stops_the_load_before_anything_is_written(spark, out, altered):
     data = altered(exchange_rates={"currency": "USD"})
-    with pytest.raises(QualityError, match="exchange_rates repeats currency"):
+    with pytest.raises(QualityError, match="exchange_rates: 1 repeated"):
         jobs.fact_load(spark, data.dir, out.root.uri)
     assert not out.root.exists()
 
