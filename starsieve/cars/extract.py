@@ -30,9 +30,11 @@ def brand_countries(pages: DataFrame) -> DataFrame:
     """Each brand's country, from headings followed by a list of brands. The last mention wins."""
     parsed = with_elements(fetched(pages, "brand_list"), ["ul"], text_of=["h3", "li"])
     heading = F.col("heading")
-    its_list = find(
-        "ul", where=lambda ul: (ul["family"] == heading["family"]) & (ul["place"] > heading["place"])
-    )
+
+    def follows_heading(element: Column) -> Column:
+        return (element["family"] == heading["family"]) & (element["place"] > heading["place"])
+
+    its_list = find("ul", where=follows_heading)
     sections = parsed.withColumn("heading", F.explode(find_all("h3"))).withColumn("list", its_list)
     items = sections.withColumn("item", F.explode(find_all("li", inside=F.col("list"))))
     mentions = items.select(

@@ -7,7 +7,7 @@ from starsieve.cars.rules import LISTING_SUITE, WAREHOUSE_CONSTRAINTS
 from starsieve.operators import profiling
 from starsieve.operators.quality import Suite
 from starsieve.session import run_together
-from starsieve.sources.inputs import read_table
+from starsieve.sources.inputs import read_table, spread
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.pages import read_pages
 from starsieve.sources.scratch import materialize
@@ -15,6 +15,14 @@ from starsieve.sources.scratch import materialize
 ENRICHED_TABLE = "listings_enriched"
 CURATED_TABLE = "listings_curated"
 SET_ASIDE_TABLE = "listings_set_aside"
+BRAND_QUARTERS = """
+    SELECT brand, calendar_year, calendar_quarter, count(*) AS total_listings
+    FROM fact_listings
+    JOIN dim_model USING (model_id)
+    JOIN dim_brand USING (brand_id)
+    JOIN dim_date USING (date_id)
+    GROUP BY brand, calendar_year, calendar_quarter
+"""
 
 
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +43,9 @@ def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = listings.clean(spread(read_listings(spark, data_dir)))
     brands = brand_country_extract(spark, data_dir)
-    return pricing.enrich(_clean(spark, data_dir), _stored_prices(spark, data_dir), brands)
+    return pricing.enrich(clean, _stored_prices(spark, data_dir), brands)
 
 
 def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,8 +56,8 @@ def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse the listings' dates, normalise their text, mark duplicates and publish the table."""
-    out = OutputFolder(spark, out_dir)
-    return listings.publish_clean(read_listings(spark, data_dir), out.warehouse("working"), out)
+    out, raw = OutputFolder(spark, out_dir), spread(read_listings(spark, data_dir))
+    return listings.publish_clean(raw, out.warehouse("working"), out)
 
 
 def brand_country_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +146,17 @@ def snowflake_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return snowflake.read_snowflake(warehouse)
 
 
+def warehouse_sql(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sql: str = BRAND_QUARTERS
+) -> DataFrame:
+    """Run SQL against the warehouse's tables by name, loading them first if they are not stored."""
+    out = OutputFolder(spark, out_dir)
+    warehouse = out.warehouse()
+    if not warehouse.exists(snowflake.FACT_TABLE) or warehouse.read(snowflake.FACT_TABLE).isEmpty():
+        snowflake_load(spark, data_dir, out.root.uri)
+    return warehouse.sql(sql)
+
+
 def date_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the calendar dimension of the dates on which adverts were posted."""
     dates = snowflake.calendar(_facts(spark, data_dir, "listing_date"))
@@ -160,5 +180,5 @@ def mileage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count adverts by the country of origin of the car's brand."""
-    brands = brand_country_extract(spark, data_dir)
-    return reports.listings_by_country(pricing.with_country(_facts(spark, data_dir, "brand"), brands))
+    facts, brands = _facts(spark, data_dir, "brand"), brand_country_extract(spark, data_dir)
+    return reports.listings_by_country(pricing.with_country(facts, brands))

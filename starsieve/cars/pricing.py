@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starsieve.cars.listings import listing_key
 from starsieve.functions.numbers import digits_within
 from starsieve.functions.text import lower_trimmed
-from starsieve.operators.columns import move_after
+from starsieve.operators.columns import aggregate_first, move_after
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup
 from starsieve.operators.matching import best_matches
@@ -46,7 +46,8 @@ def price_list(offers: DataFrame) -> DataFrame:
 def _closest_titles(
     listings: DataFrame, prices: DataFrame, scorer: Scorer, threshold: float
 ) -> DataFrame:
-    keys = listings.groupBy(listing_key().alias("text")).agg(F.count("*").alias("n_listings"))
+    keyed = listings.select(listing_key().alias("text"))
+    keys = aggregate_first(keyed, ["text"], n_listings=F.count("*"))
     titles = prices.selectExpr("title AS choice", "offer_id AS preference")
     unmatched = materialize(keys.dropna().join(titles, F.col("text") == F.col("choice"), "anti"))
     found = unmatched.join(best_matches(unmatched, titles, scorer, threshold), "text", "left")

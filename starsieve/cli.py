@@ -8,6 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from starsieve import transfer
 from starsieve.cars import jobs as cars
 from starsieve.context import jobs as context
 from starsieve.exams import jobs as exams
@@ -27,6 +28,7 @@ AREAS = {
     "retail": [retail],
     "plans": [exam_warehouse, retail_batch],
     "streaming": [streaming],
+    "transfer": [transfer],
 }
 
 _OPTION_HELP = {
@@ -34,6 +36,13 @@ _OPTION_HELP = {
     "out_dir": "where to publish (default: a fresh folder under spark.checkpoint.dir)",
     "null_mode": "keep_na, or na_is_null to read the text NA as null",
     "sql": "a Spark SQL query on the stored tables",
+    "source": "the files to read, or the store to copy from",
+    "target": "the store to write to: a folder or a JDBC url",
+    "table": "the name of the table",
+    "mode": "append, replace (the default) or truncate",
+    "split_by": "an integer column along which a JDBC source is read in parallel",
+    "separator": "the character between fields (default: a comma)",
+    "schema": "the columns and their types, such as 'id int, name string'",
 }
 
 

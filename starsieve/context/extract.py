@@ -62,7 +62,8 @@ def _chart_labels(script: Column) -> Column:
 
 
 def _chart_series(script: Column, year: int) -> Column:
-    listed = F.regexp_extract(script, rf"""(?s)label\s*:\s*['"]{year}['"].*?data\s*:\s*{_LIST}""", 1)
+    heading = rf"""label\s*:\s*['"]{year}['"]"""
+    listed = F.regexp_extract(script, rf"(?s){heading}.*?data\s*:\s*{_LIST}", 1)
     entries = F.split(F.regexp_replace(listed, _QUOTED, "null"), ",")
     return F.transform(entries, lambda entry: plain_decimal(entry))
 

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import all_digits, nan_to_null
-from starsieve.functions.text import fold_name, literal_map, remap_keep, trim
+from starsieve.functions.text import fold_name, remap_keep, trim
+from starsieve.operators.columns import present
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup
 from starsieve.sources.inputs import read_table
@@ -31,16 +32,21 @@ class Spellings:
     """
 
     def __init__(self, aliases: DataFrame, inline_limit: int = 500):
-        known = aliases.dropna(subset=["canonical"]).select("place_level", "spelling", "canonical")
-        self.table = first_per_key(known, ["place_level", "spelling"], ["canonical"])
-        entries = sorted(known.take(inline_limit + 1), reverse=True)
-        self._inline = {}
-        for level in (DEPARTMENT, TOWN) if len(entries) <= inline_limit else ():
-            names = {spelling: name for found, spelling, name in entries if found == level}
-            self._inline[level] = literal_map({"": ""} | names)
+        self._known = aliases.select("place_level", "spelling", "canonical").dropna()
+        entries = sorted(self._known.take(inline_limit + 1), reverse=True)
+        self._is_short = len(entries) <= inline_limit
+        self._inline = {
+            level: {spelling: name for found, spelling, name in entries if found == level}
+            for level in (DEPARTMENT, TOWN)
+        }
+
+    @property
+    def table(self) -> DataFrame:
+        """One row per level and spelling that has a canonical name."""
+        return first_per_key(self._known, ["place_level", "spelling"], ["canonical"])
 
     def _canonical(self, rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
-        if self._inline:
+        if self._is_short:
             return rows.withColumns({c: remap_keep(c, self._inline[levels[c]]) for c in levels})
         for column, level in levels.items():
             names = self.table.where(F.col("place_level") == level)
@@ -74,31 +80,40 @@ def read_staged_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class PlaceFigures:
-    """Three lookup tables with one row per place key, so that joining them never adds rows."""
+    """Lookup tables with one row per place key, so that joining them never adds rows.
 
-    development: DataFrame
-    poverty: DataFrame
+    ``spellings`` made their keys, and must also make the keys of the rows that are looked up.
+    """
+
+    departments: DataFrame
     towns: DataFrame
+    spellings: Spellings
 
     @classmethod
     def of(
         cls, raw: Iterable[DataFrame], spellings: Spellings, precedence: Sequence[Column | str]
     ) -> "PlaceFigures":
-        """Key the three tables of raw figures. Where a place repeats, the lowest precedence wins."""
+        """Key the raw development, poverty and town figures. The lowest precedence wins."""
+        development, poverty, towns = raw
 
-        def per_place(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
+        def ranked(**figures: Column) -> Column:
             named = (figure.alias(name) for name, figure in figures.items())
-            chosen = rows.select(*key, *named, F.struct(*precedence).alias("precedence"))
-            keyed = spellings.to_keys(chosen, {column: FIGURE_LEVELS[column] for column in key})
-            return first_per_key(keyed, key, ["precedence"]).drop("precedence")
-
-        development, poverty, towns = raw
-        index, rate, people = nan_to_null("idh"), nan_to_null("pobreza_2024"), F.col("poblacion")
-        return cls(
-            per_place(development, ["departamento"], idh_depto=index, poblacion_depto=people),
-            per_place(poverty, ["departamento"], pobreza_monetaria_depto=rate),
-            per_place(towns, ["departamento", "municipio"], poblacion_mcpio=people),
+            return F.struct(F.struct(*precedence).alias("precedence"), *named)
+
+        def winners(rows: DataFrame, *key: str) -> DataFrame:
+            sources = [name for name in rows.columns if name not in key]
+            places = spellings.to_keys(rows, {column: FIGURE_LEVELS[column] for column in key})
+            best = places.groupBy(*key).agg(*(F.min(name).alias(name) for name in sources))
+            return best.select(*key, *(f"{name}.*" for name in sources)).drop("precedence")
+
+        people = F.col("poblacion")
+        index = ranked(idh_depto=nan_to_null("idh"), poblacion_depto=people).alias("index")
+        rate = ranked(pobreza_monetaria_depto=nan_to_null("pobreza_2024")).alias("rate")
+        departments = development.select("departamento", index).unionByName(
+            poverty.select("departamento", rate), allowMissingColumns=True
         )
+        sizes = towns.select(*FIGURE_LEVELS, ranked(poblacion_mcpio=people).alias("size"))
+        return cls(winners(departments, "departamento"), winners(sizes, *FIGURE_LEVELS), spellings)
 
     @classmethod
     def from_staged(cls, staged: DataFrame, spellings: Spellings) -> "PlaceFigures":
@@ -117,12 +132,19 @@ class PlaceFigures:
         return cls.of(raw, spellings, [-F.col("page_id"), "item_no"])
 
     def attach(self, rows: DataFrame, department: str, town: str) -> DataFrame:
-        """Add the four figures of the place whose keys are in two columns; 0 for abroad."""
+        """Add the figures of the place whose keys are in two columns; 0 for abroad.
+
+        Rows without the ``town`` column get only the figures of their department.
+        """
         names = {"departamento": department, "municipio": town}
-        rows = lookup(rows, self.development.withColumnsRenamed(names), department)
-        rows = lookup(rows, self.poverty.withColumnsRenamed(names), department)
-        rows = lookup(rows, self.towns.withColumnsRenamed(names), [department, town])
-        abroad = F.col(department) == ABROAD
-        return rows.withColumns(
-            {name: F.when(abroad, 0).otherwise(F.col(name)) for name in FIGURE_NAMES}
-        )
+        rows = lookup(rows, self.departments.withColumnsRenamed(names), department)
+        if town in rows.columns:
+            rows = lookup(rows, self.towns.withColumnsRenamed(names), [department, town])
+        abroad, figures = F.col(department) == ABROAD, present(rows, FIGURE_NAMES)
+        return rows.withColumns({one: F.when(abroad, 0).otherwise(F.col(one)) for one in figures})
+
+
+def read_figures(spark: SparkSession, data_dir: str) -> PlaceFigures:
+    """The staged figures, keyed with the stored spelling map."""
+    staged, spellings = read_staged_figures(spark, data_dir), read_spellings(spark, data_dir)
+    return PlaceFigures.from_staged(staged, spellings)

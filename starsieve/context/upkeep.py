@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsieve.context.places import ABROAD, FIGURE_LEVELS, TOWN_FILE, Spellings
 from starsieve.functions.text import fold_name, remap_strict
-from starsieve.operators.columns import union_all
+from starsieve.operators.columns import aggregate_first, union_all
 from starsieve.operators.duplicates import repeated_keys
 from starsieve.operators.joins import lookup
 from starsieve.operators.matching import best_matches
@@ -63,9 +63,9 @@ def remap_effect(
 
 def rows_per_place(rows: DataFrame, department: str, town: str, spellings: Spellings) -> DataFrame:
     """Count rows, ``n_rows``, by the keys of their department and town."""
-    spelt = rows.select(department, town).toDF(*_PLACE).groupBy(*_PLACE).count()
-    keyed = spellings.to_keys(spelt, FIGURE_LEVELS)
-    return keyed.groupBy(*_PLACE).agg(F.sum("count").alias("n_rows"))
+    names = rows.select(department, town).toDF(*_PLACE)
+    keyed = spellings.to_keys(aggregate_first(names, _PLACE, n_rows=F.count("*")), FIGURE_LEVELS)
+    return aggregate_first(keyed, _PLACE, n_rows=F.sum("n_rows"))
 
 
 def key_conflicts(staged: DataFrame, usage: DataFrame, spellings: Spellings) -> DataFrame:

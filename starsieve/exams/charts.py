@@ -64,7 +64,8 @@ def score_boxes(typed: DataFrame) -> DataFrame:
     )
     panel = ["factor_name", "score_name"]
     box = [*panel, "label"]
-    counts = materialize(distributions.frequencies(captioned.select(F.inline(F.array(*panels))), box))
+    cases = captioned.select(F.inline(F.array(*panels)))
+    counts = materialize(distributions.frequencies(cases, box))
     overall = counts.groupBy(*panel).agg(distributions.weighted_mean().alias("overall_mean"))
     boxes = distributions.box_statistics(counts.dropna(subset=["label"]), box)
     return lookup(boxes, overall, panel).select(

@@ -5,18 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.context.places import ABROAD, FIGURE_NAMES, PlaceFigures, Spellings
+from starsieve.context.places import PlaceFigures
 from starsieve.exams import layout
 from starsieve.exams.typed import type_exams
-from starsieve.functions.numbers import percent
 from starsieve.functions.text import empty_to_null, trim
 from starsieve.operators.columns import compute_once, move_after, present
-from starsieve.operators.profiling import per_column
-from starsieve.operators.quality import AtLeastColumn, HasType, InRange, NotNull, Report, Suite
+from starsieve.operators.quality import (
+    ACCEPTED,
+    VERDICT,
+    AtLeastColumn,
+    HasType,
+    InRange,
+    NotNull,
+    Report,
+    Suite,
+)
 from starsieve.sources.outputs import OutputFolder
 
 CURATED_TABLE = "exams_curated"
-SET_ASIDE_TABLE = "exams_set_aside"
 VALIDATION_REPORT = "reports/exam_validation"
 
 # The raw columns that the curated table keeps, in its order. The questionnaire is not among them.
@@ -58,19 +64,28 @@ EXAM_SUITE = Suite(
 )
 
 
-def curate(raw: DataFrame, figures: PlaceFigures, spellings: Spellings) -> DataFrame:
-    """Type the exams, turn place names into keys and attach the figures of the residence.
+def locate(rows: DataFrame, figures: PlaceFigures) -> DataFrame:
+    """Turn the place names that the rows have into keys, and add the figures of the residence."""
+    levels = {name: layout.PLACE_LEVELS[name] for name in present(rows, layout.PLACE_LEVELS)}
+    keyed = figures.spellings.to_keys(rows, levels)
+    return figures.attach(keyed, layout.HOME_DEPARTMENT, layout.HOME_TOWN)
+
+
+def curate_typed(typed: DataFrame, figures: PlaceFigures) -> DataFrame:
+    """Drop the questionnaire from typed or cleaned exams, locate them and order the columns.
 
-    Every row stays. Only the two residence columns are required; others may be absent.
+    Every row stays. Only the department of residence is required; other columns may be absent.
     """
-    typed = type_exams(raw, present(raw, KEPT_COLUMNS))
-    levels = {name: layout.PLACE_LEVELS[name] for name in present(raw, layout.PLACE_LEVELS)}
-    keyed = spellings.to_keys(typed, levels)
-    rows = figures.attach(keyed, layout.HOME_DEPARTMENT, layout.HOME_TOWN)
+    rows = locate(typed.select(*present(typed, KEPT_COLUMNS)), figures)
     rows = move_after(rows, layout.HOME_TOWN, ["poblacion_depto", "poblacion_mcpio"])
     return move_after(rows, "estu_pais_reside", ["idh_depto", "pobreza_monetaria_depto"])
 
 
+def curate(raw: DataFrame, figures: PlaceFigures) -> DataFrame:
+    """Type raw exams, without filling any gap, and curate them."""
+    return curate_typed(type_exams(raw, present(raw, KEPT_COLUMNS)), figures)
+
+
 def loadable(curated: DataFrame) -> DataFrame:
     """The rows that break no critical rule: the warehouse's facts."""
     judged = compute_once(curated, "is_sound", EXAM_SUITE.passes_critical())
@@ -84,10 +99,16 @@ def loadable_scores(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     return loadable(typed.withColumn(layout.HOME_DEPARTMENT, department))
 
 
-def set_aside(curated: DataFrame, out: OutputFolder) -> None:
-    """Store the rows that break a critical rule, with the names of those rules in ``faults``."""
-    faulty = curated.where(~EXAM_SUITE.passes_critical())
-    out.write_parquet(SET_ASIDE_TABLE, faulty.withColumn("faults", EXAM_SUITE.critical_faults()))
+def stage(curated: DataFrame, out: OutputFolder) -> None:
+    """Store the exams in one pass, with those that break a critical rule in a partition apart."""
+    judged = EXAM_SUITE.with_verdict(curated)
+    out.warehouse("curated").replace(CURATED_TABLE, judged, partition_by=VERDICT)
+
+
+def staged(out: OutputFolder, verdict: str = ACCEPTED) -> DataFrame:
+    """The stored exams that were accepted, or those set aside with their ``faults``."""
+    rows = out.warehouse("curated").read(CURATED_TABLE).where(F.col(VERDICT) == verdict)
+    return rows.drop(VERDICT, "faults") if verdict == ACCEPTED else rows.drop(VERDICT)
 
 
 def validate(curated: DataFrame, out: OutputFolder) -> Report:
@@ -95,19 +116,3 @@ def validate(curated: DataFrame, out: OutputFolder) -> Report:
     report = Suite.load(EXAM_SUITE.save(out.root / "suites")).run(curated)
     out.write_report(VALIDATION_REPORT, report.as_dict())
     return report
-
-
-def match_rates(curated: DataFrame) -> DataFrame:
-    """For each figure, how many exams have it, lack it, or were taken from abroad."""
-    abroad = F.col(layout.HOME_DEPARTMENT).eqNullSafe(ABROAD)
-    counts = per_column(
-        curated,
-        FIGURE_NAMES,
-        lambda figure: {
-            "n_foreign": F.count_if(abroad),
-            "n_matched": F.count_if(~abroad & F.isnotnull(figure)),
-            "n_missing": F.count_if(~abroad & F.isnull(figure)),
-        },
-    )
-    named = counts.withColumnRenamed("column_name", "figure_name")
-    return named.withColumn("match_pct", percent("n_matched", "n_rows"))

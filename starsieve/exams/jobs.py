@@ -1,19 +1,23 @@
 """Jobs on the exam results."""
 
 import logging
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.context import upkeep
-from starsieve.context.places import FIGURE_LEVELS, PlaceFigures, read_spellings, read_staged_figures
+from starsieve.context.places import (
+    FIGURE_LEVELS,
+    read_figures,
+    read_spellings,
+    read_staged_figures,
+)
 from starsieve.exams import charts, cleaning, codes, curation, imputation, layout, reports, star
 from starsieve.exams.ingest import ingest_exam_files
 from starsieve.exams.profile import gap_ranking
 from starsieve.exams.typed import type_exams, typed_value
 from starsieve.operators import profiling
-from starsieve.session import run_together
+from starsieve.session import tune_for_wide_tables
 from starsieve.sources.inputs import read_table, spread
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.scratch import materialize
@@ -21,6 +25,7 @@ from starsieve.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+ENRICHED_TABLE = "exams_clean_enriched"
 SCHOOL_TYPE_TREND = """
     SELECT periodo, cole_naturaleza, count(*) AS n_students,
            round(avg(punt_global), 2) AS mean_global
@@ -34,7 +39,8 @@ _HOME = (layout.HOME_DEPARTMENT, layout.HOME_TOWN)
 
 
 def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw, all-text exam table."""
+    """The raw, all-text exam table. Opening it tunes the session for so many columns."""
+    tune_for_wide_tables(spark)
     return read_table(spark, data_dir, "exam_results")
 
 
@@ -47,15 +53,16 @@ def _model_input(spark: SparkSession, data_dir: str, *targets: str) -> DataFrame
 
 
 def read_curated(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The exams with the staged figures of their home place: all columns, or only some more."""
-    spellings = read_spellings(spark, data_dir)
-    figures = PlaceFigures.from_staged(read_staged_figures(spark, data_dir), spellings)
+    """The exams with the staged figures of their home place, from all raw columns or some."""
     raw = spread(read_exams(spark, data_dir))
-    return curation.curate(raw.select(*{*_HOME, *columns}) if columns else raw, figures, spellings)
+    return curation.curate(raw.select(*columns) if columns else raw, read_figures(spark, data_dir))
 
 
-def _facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return curation.loadable(read_curated(spark, data_dir, "punt_global", *columns))
+def _tallies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Tally the facts by their home as it is spelt, so that only the tallies need locating."""
+    facts = curation.loadable_scores(read_exams(spark, data_dir), columns)
+    located = curation.locate(reports.tally(facts), read_figures(spark, data_dir))
+    return located.dropna(subset=[layout.HOME_DEPARTMENT])
 
 
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +71,9 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded_warehouse(spark: SparkSession, data_dir: str, out: OutputFolder) -> Warehouse:
-    curated, warehouse = read_curated(spark, data_dir), out.warehouse()
-    load = partial(star.load_star, curation.loadable(curated), warehouse)
-    run_together(spark, [partial(curation.set_aside, curated, out), load])
+    curation.stage(read_curated(spark, data_dir, layout.EXAM_ID, *star.SOURCE_COLUMNS), out)
+    warehouse = out.warehouse()
+    star.load_star(curation.staged(out), warehouse, stored=True)
     return warehouse
 
 
@@ -136,7 +143,7 @@ def index_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare group sizes and mean scores before and after cleaning, to reveal bias."""
-    return cleaning.cleaning_bias(materialize(_typed(spark, data_dir, *layout.ANALYSIS_COLUMNS)))
+    return cleaning.cleaning_bias(materialize(_typed(spark, data_dir, *cleaning.DECISIVE_COLUMNS)))
 
 
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,9 +158,20 @@ def context_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return OutputFolder(spark, out_dir).write_csv(f"exports/{curation.CURATED_TABLE}", curated)
 
 
+def clean_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store the cleaned exams with the figures of their home, cleaning them first if need be."""
+    out = OutputFolder(spark, out_dir)
+    reporting = out.warehouse("reporting")
+    if not reporting.exists(cleaning.CLEAN_TABLE):
+        clean_table(spark, data_dir, out.root.uri)
+    clean, figures = reporting.read(cleaning.CLEAN_TABLE), read_figures(spark, data_dir)
+    return reporting.write(ENRICHED_TABLE, curation.curate_typed(clean, figures), "replace")
+
+
 def context_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many exams find each figure for their home place."""
-    return curation.match_rates(read_curated(spark, data_dir, *_HOME))
+    homes = reports.tally(type_exams(read_exams(spark, data_dir), (*_HOME, "punt_global")))
+    return reports.figure_match_rates(curation.locate(homes, read_figures(spark, data_dir)))
 
 
 def unmatched_towns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +232,12 @@ def subject_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_by_hdi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean subject scores across the development index of home departments."""
-    return reports.means_by_development(_facts(spark, data_dir, *layout.SCORES))
+    return reports.means_by_development(_tallies(spark, data_dir, *layout.SCORES))
 
 
 def scores_by_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare mean scores across the poverty rate of home departments."""
-    return reports.means_by_poverty(_facts(spark, data_dir, *layout.SCORES))
+    return reports.means_by_poverty(_tallies(spark, data_dir, *layout.SCORES))
 
 
 def scores_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,17 +249,17 @@ def scores_by_background(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_high_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count high performers per 1000 inhabitants in each department."""
-    return reports.department_rates(_facts(spark, data_dir))
+    return reports.department_rates(_tallies(spark, data_dir))
 
 
 def department_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten departments with the highest, and the lowest, rate of high performers."""
-    return reports.department_extremes(_facts(spark, data_dir))
+    return reports.department_extremes(_tallies(spark, data_dir))
 
 
 def town_high_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relate each town's rate of high performers to its mean socioeconomic level."""
-    return reports.town_rates(_facts(spark, data_dir, "estu_nse_individual"))
+    return reports.town_rates(_tallies(spark, data_dir, layout.HOME_TOWN, "estu_nse_individual"))
 
 
 def town_top_bottom(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Reports on exam performance.
 
 ``facts`` are exams with their attributes, either loadable curated rows or a stored star as
-``star.read_star`` returns it. Rounding is half away from zero.
+``star.read_star`` returns it. Reports by place start from ``tallies``: sums and counts per home
+place, which can be taken before names are harmonised or figures joined. Rounding is half away
+from zero.
 """
 
 from collections.abc import Iterable
@@ -9,11 +11,13 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.context.places import ABROAD, FIGURE_NAMES
 from starsieve.exams import layout
-from starsieve.functions.numbers import rate_per_1000
+from starsieve.functions.numbers import percent, rate_per_1000
 from starsieve.functions.text import fold_name
-from starsieve.operators.columns import stack
+from starsieve.operators.columns import aggregate_first, present, stack
 from starsieve.operators.ordering import top_and_bottom
+from starsieve.operators.profiling import per_column
 
 HIGH_SCORE = 300
 # A town with this many high performers per 1000 inhabitants has a wrong population figure.
@@ -32,30 +36,39 @@ _HEADINGS = {
 _CORE_SUBJECTS = ("matematicas", "lectura_critica", "naturales", "sociales")
 
 
-def _mean(column: str) -> Column:
-    return F.round(F.avg(column), 2)
+def tally(facts: DataFrame) -> DataFrame:
+    """Students, high performers and the totals behind each mean, per home place.
 
+    The place consists of whichever residence columns and figures the facts have.
+    """
+    place = present(facts, (layout.HOME_DEPARTMENT, layout.HOME_TOWN, *FIGURE_NAMES))
+    totals = {"n_students": F.count("*"), "n_high": F.count_if(F.col("punt_global") >= HIGH_SCORE)}
+    for column in present(facts, (*layout.SCORES, "estu_nse_individual")):
+        totals[f"sum_{column}"] = F.sum(F.col(column).cast("double"))
+        totals[f"n_{column}"] = F.count(column)
+    return aggregate_first(facts, place, **totals)
 
-def _means(headings: Iterable[str]) -> list[Column]:
-    return [_mean(_HEADINGS[heading]).alias(heading) for heading in headings]
 
+def _tallied_mean(column: str) -> Column:
+    return F.round(F.try_divide(F.sum(f"sum_{column}"), F.sum(f"n_{column}")), 2)
 
-def subject_means(facts: DataFrame) -> DataFrame:
-    """One row with the mean score of each subject."""
-    return facts.agg(*_means(("lectura_critica", "matematicas", "sociales", "naturales", "ingles")))
 
+def _tallied_means(headings: Iterable[str]) -> list[Column]:
+    return [_tallied_mean(_HEADINGS[heading]).alias(heading) for heading in headings]
 
-def means_by_development(facts: DataFrame) -> DataFrame:
-    """Mean subject scores per development index of the home department."""
-    index = F.round("idh_depto", 3).alias("idh")
-    return facts.groupBy("idh_depto").agg(index, *_means(_CORE_SUBJECTS))
 
+def _tallied_students() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("n_students", "n_high")]
+
+
+def _mean(column: str) -> Column:
+    return F.round(F.avg(column), 2)
 
-def means_by_poverty(facts: DataFrame) -> DataFrame:
-    """Mean global and subject scores per poverty rate of the home department."""
-    rate = F.round("pobreza_monetaria_depto", 1).alias("pobreza")
-    means = _means(("puntaje_global", *_CORE_SUBJECTS))
-    return facts.groupBy("pobreza_monetaria_depto").agg(rate, *means)
+
+def subject_means(facts: DataFrame) -> DataFrame:
+    """One row with the mean score of each subject."""
+    headings = ("lectura_critica", "matematicas", "sociales", "naturales", "ingles")
+    return facts.agg(*(_mean(_HEADINGS[heading]).alias(heading) for heading in headings))
 
 
 def means_by_background(facts: DataFrame) -> DataFrame:
@@ -69,58 +82,86 @@ def means_by_background(facts: DataFrame) -> DataFrame:
     )
 
 
-def _high_performers() -> Column:
-    return F.count_if(F.col("punt_global") >= HIGH_SCORE).alias("n_high")
+def means_by_development(tallies: DataFrame) -> DataFrame:
+    """Mean subject scores per development index of the home department."""
+    index = F.round("idh_depto", 3).alias("idh")
+    return tallies.groupBy("idh_depto").agg(index, *_tallied_means(_CORE_SUBJECTS))
 
 
-def department_summary(facts: DataFrame) -> DataFrame:
-    """Per home department: its figures, its students and its rate of high performers."""
-    departments = facts.groupBy(
+def means_by_poverty(tallies: DataFrame) -> DataFrame:
+    """Mean global and subject scores per poverty rate of the home department."""
+    rate = F.round("pobreza_monetaria_depto", 1).alias("pobreza")
+    means = _tallied_means(("puntaje_global", *_CORE_SUBJECTS))
+    return tallies.groupBy("pobreza_monetaria_depto").agg(rate, *means)
+
+
+def _per_department(tallies: DataFrame, *more_totals: Column) -> DataFrame:
+    departments = tallies.groupBy(
         F.col(layout.HOME_DEPARTMENT).alias("departamento"),
         F.col("idh_depto").alias("idh"),
         F.col("pobreza_monetaria_depto").alias("pobreza"),
         F.col("poblacion_depto").alias("poblacion"),
     )
-    counts = departments.agg(
-        F.count("*").alias("n_students"),
-        F.count("poblacion_mcpio").alias("n_town_matched"),
-        _high_performers(),
-    )
+    students, high = _tallied_students()
+    counts = departments.agg(students, *more_totals, high)
     return counts.withColumn("rate_per_1000", rate_per_1000("n_high", "poblacion"))
 
 
-def department_rates(facts: DataFrame) -> DataFrame:
+def department_summary(tallies: DataFrame) -> DataFrame:
+    """Per home department: its figures, its students and its rate of high performers."""
+    in_known_town = F.when(F.isnull("poblacion_mcpio"), 0).otherwise(F.col("n_students"))
+    return _per_department(tallies, F.sum(in_known_town).alias("n_town_matched"))
+
+
+def department_rates(tallies: DataFrame) -> DataFrame:
     """High performers per 1000 inhabitants of each department, beside its rounded figures."""
-    summary = department_summary(facts).drop("n_town_matched")
-    return summary.withColumns({"idh": F.round("idh", 3), "pobreza": F.round("pobreza", 2)})
+    rounded = {"idh": F.round("idh", 3), "pobreza": F.round("pobreza", 2)}
+    return _per_department(tallies).withColumns(rounded)
 
 
-def department_extremes(facts: DataFrame) -> DataFrame:
+def department_extremes(tallies: DataFrame) -> DataFrame:
     """The departments with the highest and the lowest rates of high performers."""
-    rates = department_rates(facts).select("departamento", "idh", "pobreza", "rate_per_1000")
+    rates = department_rates(tallies).select("departamento", "idh", "pobreza", "rate_per_1000")
     return top_and_bottom(rates, LIST_LENGTH, "rate_per_1000", "departamento")
 
 
-def town_rates(facts: DataFrame) -> DataFrame:
+def town_rates(tallies: DataFrame) -> DataFrame:
     """Each town's rate of high performers, if plausible, and its mean socioeconomic level."""
-    towns = facts.groupBy(
+    towns = tallies.groupBy(
         F.col(layout.HOME_TOWN).alias("municipio"), F.col("poblacion_mcpio").alias("poblacion")
     )
-    counts = towns.agg(
-        _mean("estu_nse_individual").alias("nse_promedio"),
-        F.count("*").alias("n_students"),
-        _high_performers(),
-    )
+    level = _tallied_mean("estu_nse_individual").alias("nse_promedio")
+    counts = towns.agg(level, *_tallied_students())
     rates = counts.withColumn("rate_per_1000", rate_per_1000("n_high", "poblacion"))
     return rates.where(F.col("rate_per_1000") < IMPLAUSIBLE_TOWN_RATE)
 
 
+def figure_match_rates(tallies: DataFrame) -> DataFrame:
+    """For each figure of a place, how many exams have it, lack it, or were taken from abroad."""
+    abroad = F.col(layout.HOME_DEPARTMENT).eqNullSafe(ABROAD)
+
+    def students(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n_students"))), F.lit(0))
+
+    counts = per_column(
+        tallies,
+        FIGURE_NAMES,
+        lambda figure: {
+            "n_foreign": students(abroad),
+            "n_matched": students(~abroad & F.isnotnull(figure)),
+            "n_missing": students(~abroad & F.isnull(figure)),
+        },
+    )
+    everyone = F.col("n_foreign") + F.col("n_matched") + F.col("n_missing")
+    named = counts.withColumnRenamed("column_name", "figure_name")
+    return named.withColumns({"n_rows": everyone, "match_pct": percent("n_matched", everyone)})
+
+
 def venue_extremes(typed: DataFrame) -> DataFrame:
     """The exam towns with the best and the worst mean global score, over all typed exams."""
-    spellings = typed.groupBy("estu_mcpio_presentacion").agg(
-        F.sum(F.col("punt_global").cast("double")).alias("total"), F.count("punt_global").alias("n")
-    )
-    towns = spellings.groupBy(fold_name("estu_mcpio_presentacion").alias("municipio")).agg(
+    venue, score = "estu_mcpio_presentacion", F.col("punt_global").cast("double")
+    spellings = aggregate_first(typed, [venue], total=F.sum(score), n=F.count(score))
+    towns = spellings.groupBy(fold_name(venue).alias("municipio")).agg(
         F.try_divide(F.sum("total"), F.sum("n")).alias("mean_score"), F.sum("n").alias("n_students")
     )
     named = towns.where(F.col("municipio") != "")

@@ -31,7 +31,8 @@ _ROOM_WORDS = {
 def _stratum(answer: Column) -> Column:
     spelling = rf"\A(?:(?:ESTRATO{SPACE}*)?[1-6]|SIN{SPACE}*ESTRATO|0)\z"
     last_character = F.substring(F.regexp_extract(answer, spelling, 0), -1, 1)
-    return remap_strict(last_character, {"O": 0} | {str(number): number for number in layout.STRATA})
+    digits = {str(number): number for number in layout.STRATA}
+    return remap_strict(last_character, digits | {"SIN ESTRATO"[-1]: 0})
 
 
 @functools.cache

@@ -87,7 +87,8 @@ def _weighted_ratio(first: str, second: str, floor: float) -> float:
         merged = [" ".join(shared + sorted(own.difference(shared))) for own in vocabularies]
         core = len(" ".join(shared))
         contained = 200 * core / (core + min(map(len, merged)))
-        return max(best, WORD_WEIGHT * max(_whole_ratio(*in_order), _whole_ratio(*merged), contained))
+        by_words = max(_whole_ratio(*in_order), _whole_ratio(*merged), contained)
+        return max(best, WORD_WEIGHT * by_words)
     weight = TINY_PART_WEIGHT if len(long) > TINY_PART_RATIO * len(short) else PART_WEIGHT
     readings = [(weight, short, long)]
     if shared:

@@ -1,10 +1,10 @@
 """Text normalisation as built-in expressions. Null stays null throughout."""
 
 import functools
+import json
 import re
 import unicodedata
 from collections.abc import Callable, Iterable, Mapping
-from itertools import chain
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def lower_trimmed(text: Column | str) -> Column:
 
 def empty_to_null(text: Column | str) -> Column:
     """Turn empty text into null."""
-    return F.nullif(as_column(text), F.lit(""))
+    return F.when(as_column(text) != "", as_column(text))
 
 
 def collapse_spaces(text: Column | str) -> Column:
@@ -113,19 +113,15 @@ def contains_phrase(text: Column | str, phrases: Iterable[str]) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
-def literal_map(mapping: Mapping) -> Column:
-    """A short dictionary as a map constant."""
-    return F.create_map(*map(F.lit, chain.from_iterable(mapping.items())))
+def remap_strict(value: Column | str, mapping: Mapping[str, str | int | None]) -> Column:
+    """Translate texts through a short fixed map, to texts or integers; others become null."""
+    kind = "int" if any(isinstance(target, int) for target in mapping.values()) else "string"
+    constant = F.from_json(F.lit(json.dumps(dict(mapping))), f"map<string,{kind}>")
+    return F.try_element_at(constant, as_column(value))
 
 
-def remap_strict(value: Column | str, mapping: Mapping | Column) -> Column:
-    """Translate values through a short fixed map; values it lacks become null."""
-    pairs = mapping if isinstance(mapping, Column) else literal_map(mapping)
-    return F.try_element_at(pairs, as_column(value))
-
-
-def remap_keep(value: Column | str, mapping: Mapping | Column) -> Column:
-    """Translate values through a short fixed map; values it lacks or maps to None stay."""
+def remap_keep(value: Column | str, mapping: Mapping[str, str | None]) -> Column:
+    """Translate texts through a short fixed map; those it lacks or maps to None stay."""
     return F.coalesce(remap_strict(value, mapping), value)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.dates import DAY_FIRST_DATE, ISO_DATE, parse_date
 from starsieve.functions.numbers import nan_to_null
 from starsieve.functions.text import collapse_spaces, remap_keep, title_case
+from starsieve.operators.columns import present
 from starsieve.operators.duplicates import first_per_key
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.stores import TableStore, copy_table
@@ -42,16 +43,20 @@ def first_applications(applications: DataFrame) -> DataFrame:
     return first_per_key(by_email(applications), ["email"], ["candidate_id"])
 
 
-def clean(applications: DataFrame) -> DataFrame:
-    """One tidy row per candidate, with a parsed date and the ``hired`` flag."""
-    return first_applications(applications).withColumns(
-        {
-            **{name: tidy(name) for name in ("first_name", "last_name", "technology")},
-            "country": remap_keep(tidy("country"), _COUNTRY_NAMES),
-            "application_date": parse_date("application_date", (ISO_DATE, DAY_FIRST_DATE)),
-            "hired": hired(),
-        }
-    )
+def clean(applications: DataFrame, *columns: str) -> DataFrame:
+    """One tidy row per candidate, with a parsed date and the ``hired`` flag.
+
+    Naming ``columns`` leaves out all others that the hiring rule does not need.
+    """
+    if columns:
+        applications = applications.select("candidate_id", "email", *SCORES, *columns)
+    cleaned = {
+        **{name: tidy(name) for name in ("first_name", "last_name", "technology")},
+        "country": remap_keep(tidy("country"), _COUNTRY_NAMES),
+        "application_date": parse_date("application_date", (ISO_DATE, DAY_FIRST_DATE)),
+    }
+    changes = {name: cleaned[name] for name in present(applications, cleaned)}
+    return first_applications(applications).withColumns(changes | {"hired": hired()})
 
 
 def publish_clean(

@@ -28,12 +28,14 @@ def clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hires by technology, by year and by seniority."""
-    return reports.hires_by_breakdown(cleaning.clean(read_applications(spark, data_dir)))
+    columns = ("technology", "seniority", "application_date")
+    return reports.hires_by_breakdown(cleaning.clean(read_applications(spark, data_dir), *columns))
 
 
 def country_year_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate hires per year for the four focus countries."""
-    return reports.hires_by_country_and_year(cleaning.clean(read_applications(spark, data_dir)))
+    candidates = cleaning.clean(read_applications(spark, data_dir), "country", "application_date")
+    return reports.hires_by_country_and_year(candidates)
 
 
 def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,9 +35,9 @@ def hires_by_breakdown(candidates: DataFrame) -> DataFrame:
 
 def hires_by_country_and_year(candidates: DataFrame) -> DataFrame:
     """From clean rows: a column of hires per focus country, a row per year, and the grand total."""
-    dated = F.col("application_date").isNotNull()
-    hires = candidates.where((F.col("hired") == 1) & dated & F.col("country").isin(*FOCUS_COUNTRIES))
-    years = hires.groupBy(F.year("application_date").alias("application_year")).agg(
+    hires = candidates.where((F.col("hired") == 1) & F.col("country").isin(*FOCUS_COUNTRIES))
+    dated = hires.where(F.isnotnull("application_date"))
+    years = dated.groupBy(F.year("application_date").alias("application_year")).agg(
         *(F.count_if(F.col("country") == name).alias(name.lower()) for name in FOCUS_COUNTRIES)
     )
     year_total = sum(F.col(name.lower()) for name in FOCUS_COUNTRIES)
@@ -66,8 +66,9 @@ def cleaning_summary(applications: DataFrame) -> DataFrame:
 
 def repeated_applications(applications: DataFrame) -> DataFrame:
     """Every application whose email occurs more than once, and whether cleaning keeps it."""
-    named = cleaning.by_email(applications).select("candidate_id", "email", "first_name", "last_name")
-    return mark_repeats(named, ["email"], "inner", first_id=F.min("candidate_id")).select(
+    named = applications.select("candidate_id", "email", "first_name", "last_name")
+    first_id = F.min("candidate_id")
+    return mark_repeats(cleaning.by_email(named), ["email"], "inner", first_id=first_id).select(
         "candidate_id",
         "email",
         cleaning.tidy("first_name").alias("first_name"),
@@ -91,14 +92,14 @@ def date_forms(applications: DataFrame) -> DataFrame:
 
 def country_spellings(applications: DataFrame) -> DataFrame:
     """The spellings under which candidates name each focus country."""
-    candidates = cleaning.first_applications(applications.select("candidate_id", "email", "country"))
     spellings = (
-        candidates.groupBy("country")
+        cleaning.first_applications(applications.select("candidate_id", "email", "country"))
+        .groupBy("country")
         .count()
         .groupBy(cleaning.tidy("country").alias("spelling"))
         .agg(F.sum("count").alias("n_candidates"))
     )
-    tests = {name: contains_phrase("spelling", phrases) for name, phrases in FOCUS_COUNTRIES.items()}
+    tests = {name: contains_phrase("spelling", FOCUS_COUNTRIES[name]) for name in FOCUS_COUNTRIES}
     tested = stack(spellings, tests, "focus_country", "belongs", spellings.columns)
     return tested.where("belongs").select("focus_country", *spellings.columns)
 

@@ -22,7 +22,8 @@ def follow_links(starts: DataFrame, links: DataFrame, max_steps: int) -> DataFra
     distance = 1
     while distance < max_steps:
         ahead = known.where(is_jump).selectExpr("start AS node", "node AS successor")
-        useful = F.coalesce(F.col("step_no") + distance <= max_steps, F.lit(2 * distance < max_steps))
+        jumps_again = F.lit(2 * distance < max_steps)
+        useful = F.when(is_jump, jumps_again).otherwise(F.col("step_no") + distance <= max_steps)
         moved = lookup(known.where(useful), ahead, "node", "inner", stored=True).select(
             "start", F.col("step_no") + distance, "successor"
         )

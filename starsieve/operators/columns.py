@@ -54,6 +54,16 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def aggregate_first(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+    """Group rows by raw values, so that costly work on those is done once per distinct value.
+
+    The keys come out through a generator. That keeps a later filter on them from being pushed
+    below the aggregation, where it would repeat the work for every row.
+    """
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return groups.select(F.inline(F.array(F.struct(*keys))), *totals)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, repeats included, with columns matched by name."""
     return functools.reduce(lambda first, second: first.unionByName(second), parts)

@@ -70,7 +70,8 @@ def _block_quantiles(
         above = F.max(F.when(covers(F.ceil(position), "n"), F.col("value")))
         return below + (above - below) * F.max(position - F.floor(position))
 
-    return values.groupBy(*by).agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+    named = (interpolated(position).alias(name) for name, position in positions.items())
+    return values.groupBy(*by).agg(*named)
 
 
 def quantiles(

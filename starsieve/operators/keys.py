@@ -10,12 +10,18 @@ from starsieve.operators.quality import QualityError
 
 
 def _occurrences(name: str, key: DataFrame, defining: bool) -> DataFrame:
-    """The values of any key in one shape: surrogate keys as a number, all others as JSON text."""
-    number, text = F.lit(None).cast("bigint"), F.to_json(F.struct("*"))
+    """The values of any key in one shape: a ``block`` or ``text``, and a ``bit`` within it.
+
+    Surrogate keys are consecutive, so blocks of 64 shrink them before the shuffle. Any other key
+    becomes JSON text with a single bit.
+    """
+    block, bit, text = "bigint(NULL)", "1L", "to_json(struct(*))"
     if [kind for _, kind in key.dtypes] == ["bigint"]:
-        number, text = F.col(key.columns[0]), F.lit(None).cast("string")
-    labelled = key.select(F.lit(name), F.lit(defining), number, text)
-    return labelled.toDF("key", "defining", "number", "text")
+        number = f"`{key.columns[0]}`"
+        block, text = f"shiftright({number}, 6)", "string(NULL)"
+        bit = f"shiftleft(1L, int(coalesce({number} & 63, 0)))"
+    shaped = key.selectExpr(f"{block} AS block", f"{text} AS text", f"{bit} AS bit")
+    return shaped.withColumns({"key": F.lit(name), "defining": F.lit(defining)})
 
 
 def require_keys(
@@ -25,18 +31,25 @@ def require_keys(
 
     ``unique`` maps a key's name to its columns in the table that defines it: no value may repeat
     there, and no surrogate key may be null. ``foreign`` maps some of the same names to columns
-    whose every value must be defined.
+    whose every value must be defined. The error counts null and surplus rows, and undefined values.
     """
     parts = [_occurrences(name, key, True) for name, key in unique.items()]
     parts += [_occurrences(name, key, False) for name, key in (foreign or {}).items()]
-    values = union_all(parts).groupBy("key", "number", "text")
-    definitions = F.count_if("defining")
-    fault = (
-        F.when(definitions == 0, "undefined")
-        .when(F.isnull("number") & F.isnull("text"), "null")
-        .when(definitions > 1, "repeated")
-    )
-    faults = values.agg(fault.alias("fault")).dropna(subset=["fault"]).groupBy("key", "fault")
-    found = [f"{key}: {count} {kind}" for key, kind, count in sorted(faults.count().collect())]
+    is_definition, is_null = F.col("defining"), F.isnull("block") & F.isnull("text")
+    definitions = F.sum(is_definition.cast("int"))
+    defined = F.bit_or(F.when(is_definition, F.col("bit")).otherwise(0))
+    faults = {
+        "null": F.when(is_null, definitions),
+        "repeated": F.when(~is_null, definitions - F.bit_count(defined)),
+        "undefined": F.bit_count(F.bit_or("bit")) - F.bit_count(defined),
+    }
+    blocks = union_all(parts).groupBy("key", "block", "text")
+    counted = blocks.agg(*(count.alias(kind) for kind, count in faults.items()))
+    found = [
+        f"{key}: {count} {kind}"
+        for key, *counts in sorted(counted.groupBy("key").sum(*faults).collect())
+        for kind, count in zip(faults, counts)
+        if count
+    ]
     if found:
         raise QualityError(f"Broken keys. {'; '.join(found)}")

@@ -18,9 +18,11 @@ def _stored_with_positions(rows: DataFrame, block: Column, name: str) -> DataFra
 
 def _close_gaps(placed: DataFrame, name: str, start: int) -> DataFrame:
     """Turn positions that are consecutive within each block into one sequence over all blocks."""
-    sizes = placed.groupBy("_block").agg(F.min(name), F.count("*")).collect()
+    blocks = placed.groupBy("_block").agg(F.min(name), F.max(name), F.count("*")).collect()
     shifts = []
-    for block, first_position, size in sorted(sizes):
+    for block, first_position, last_position, size in sorted(blocks):
+        if last_position - first_position + 1 != size:
+            raise ValueError(f"Only some rows of {block} are given, so they cannot be numbered.")
         shifts.append((block, start - first_position))
         start += size
     schema = f"_block {dict(placed.dtypes)['_block']}, _shift bigint"
@@ -44,6 +46,13 @@ def number_rows(
     return _close_gaps(placed, name, start)
 
 
+def number_stored_rows(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of whole Parquet files by their place there, without copying them."""
+    position = F.col("_metadata.row_index").alias(name)
+    placed = rows.select(position, "*", F.col("_metadata.file_path").alias("_block"))
+    return _close_gaps(placed, name, start)
+
+
 def number_in_file_order(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number rows freshly read from files by file name, then by their place in the file."""
     offset = F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0")
@@ -74,7 +83,7 @@ def top_and_bottom(rows: DataFrame, count: int, value: str, tie_break: str) -> D
 
 
 def moving_mean(
-    rows: DataFrame, position: str, value: str, width: int, name: str, block_rows: int = 100_000
+    rows: DataFrame, position: str, value: str, width: int, name: str, block_rows: int = 10_000
 ) -> DataFrame:
     """Add the mean of ``value`` over each row and the ``width - 1`` positions before it.
 

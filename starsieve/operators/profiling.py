@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import nan_to_null, percent
+from starsieve.operators.columns import aggregate_first
 from starsieve.operators.joins import lookup
 
 
@@ -31,7 +32,7 @@ def per_column(
 
 def null_count(value: Column | str) -> Column:
     """Aggregate: the number of rows in which a value is null."""
-    return F.count_if(F.isnull(value))
+    return F.count("*") - F.count(value)
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def text_volume(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def value_inventory(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every distinct value of each text column, null included, with its number of rows."""
     values = rows.unpivot([], list(columns), "column_name", "raw_value")
-    return values.groupBy("column_name", "raw_value").agg(F.count("*").alias("n_rows"))
+    return aggregate_first(values, ["column_name", "raw_value"], n_rows=F.count("*"))
 
 
 def value_shares(rows: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,11 @@ from starsieve.operators.joins import lookup
 from starsieve.sources.files import Location
 from starsieve.sources.inputs import small_frame
 
+# The column that tells, row by row, whether all critical rules hold, and its two values.
+VERDICT = "verdict"
+ACCEPTED = "accepted"
+SET_ASIDE = "set_aside"
+
 
 class QualityError(RuntimeError):
     """Data breaks a rule that must hold before it is used."""
@@ -55,6 +60,11 @@ class Rule:
         """The rows that break the rule."""
         return rows.where(self.violated())
 
+    def findings(self, rows: DataFrame, row_id: str) -> Column:
+        """Aggregate: the number of rows that break the rule and the lowest id among them."""
+        offender = F.when(self.violated(), F.col(row_id))
+        return F.struct(F.count(offender).alias("n"), F.min(offender).alias("first"))
+
     def judge(self, rows: DataFrame, checked: int, unexpected: int) -> Outcome:
         """Turn the counters' values into the rule's outcome."""
         share = 100 * unexpected / checked if checked else None
@@ -110,12 +120,19 @@ class AtLeastColumn(ColumnRule):
 class Unique(ColumnRule):
     """No value occurs twice. Every row of a repeated value violates; nulls are not checked."""
 
-    def _repeated(self, rows: DataFrame) -> DataFrame:
-        return repeated_keys(rows.select(self.column).dropna(), [self.column])
+    def _repeated(self, rows: DataFrame, **totals: Column) -> DataFrame:
+        return repeated_keys(rows.where(F.isnotnull(self.column)), [self.column], **totals)
+
+    @staticmethod
+    def _copies() -> Column:
+        return F.coalesce(F.sum("n_copies"), F.lit(0)).alias("n")
 
     def counters(self, rows: DataFrame) -> tuple[Column, Column]:
-        copies = self._repeated(rows).agg(F.coalesce(F.sum("n_copies"), F.lit(0)))
-        return F.count(self.column), copies.scalar()
+        return F.count(self.column), self._repeated(rows).agg(self._copies()).scalar()
+
+    def findings(self, rows: DataFrame, row_id: str) -> Column:
+        repeated = self._repeated(rows, first=F.min(row_id))
+        return repeated.agg(F.struct(self._copies(), F.min("first").alias("first"))).scalar()
 
     def offenders(self, rows: DataFrame) -> DataFrame:
         return lookup(rows, self._repeated(rows), self.column, "semi")
@@ -223,7 +240,8 @@ class Suite:
     def load(cls, file: Location) -> "Suite":
         """Read a saved suite."""
         saved = json.loads(file.read_text())
-        return cls(saved["name"], tuple(_KINDS[rule.pop("kind")](**rule) for rule in saved["rules"]))
+        rules = tuple(_KINDS[rule.pop("kind")](**rule) for rule in saved["rules"])
+        return cls(saved["name"], rules)
 
     def run(self, rows: DataFrame) -> Report:
         """Check all rules in one aggregation.
@@ -240,16 +258,23 @@ class Suite:
         outcomes = [judged.get(rule.name, Outcome(rule.name, rule.critical)) for rule in self.rules]
         return Report(self.name, n_rows, len(rows.columns), outcomes)
 
-    def critical_faults(self) -> Column:
-        """For one row, the names of the critical row-level rules that it breaks."""
-        broken = (F.when(rule.violated(), rule.name) for rule in self.rules if rule.critical)
-        return F.array_compact(F.array(*broken))
-
     def passes_critical(self) -> Column:
         """True for a row that breaks no critical row-level rule."""
         broken = (rule.violated() for rule in self.rules if rule.critical)
         return ~F.greatest(F.lit(False), F.lit(False), *broken)
 
+    def with_verdict(self, rows: DataFrame) -> DataFrame:
+        """Add the names of the critical rules that each row breaks, ``faults``, and its verdict."""
+        critical = [rule for rule in self.rules if rule.critical]
+        names = [F.when(rule.violated(), rule.name).otherwise("") for rule in critical]
+        sound = self.passes_critical()
+        return rows.withColumns(
+            {
+                "faults": F.when(~sound, F.array_remove(F.array(F.lit(""), *names), "")),
+                VERDICT: F.when(sound, ACCEPTED).otherwise(SET_ASIDE),
+            }
+        )
+
     def first_offenders(self, rows: DataFrame, order_by: str, count: int = 10) -> DataFrame:
         """For each broken row-level rule its first rows, with the rule's full ``n_violations``."""
         found = self.run(rows).outcomes
@@ -267,11 +292,9 @@ class Suite:
 
     def audit(self, rows: DataFrame, row_id: str) -> DataFrame:
         """For every rule, its number of violating rows and the lowest id among them."""
-        return union_all(
-            rule.offenders(rows).agg(
-                F.lit(rule.name).alias("rule_name"),
-                F.count("*").alias("n_violations"),
-                F.min(row_id).alias(f"first_{row_id}"),
-            )
-            for rule in self.rules
+        names = F.lit([rule.name for rule in self.rules])
+        findings = F.array(*(rule.findings(rows, row_id) for rule in self.rules))
+        by_name = rows.agg(F.map_from_arrays(names, findings).alias("findings"))
+        return by_name.select(F.explode("findings")).selectExpr(
+            "key AS rule_name", "value.n AS n_violations", f"value.first AS first_{row_id}"
         )

@@ -103,8 +103,9 @@ def _grams_in_subsequence(total_length: Column, ratio: Column) -> Column:
 
 def _part_weight(forms: Lengths) -> Column:
     """The discount for comparing parts; null where the lengths are too alike for that."""
-    tiny = F.when(forms.long > forms.short * similarity.TINY_PART_RATIO, similarity.TINY_PART_WEIGHT)
-    return tiny.when(forms.long >= forms.short * similarity.PART_RATIO, similarity.PART_WEIGHT)
+    is_tiny = forms.long > forms.short * similarity.TINY_PART_RATIO
+    is_part = forms.long >= forms.short * similarity.PART_RATIO
+    return F.when(is_tiny, similarity.TINY_PART_WEIGHT).when(is_part, similarity.PART_WEIGHT)
 
 
 class WeightedSimilarity(Scorer):

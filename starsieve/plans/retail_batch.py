@@ -17,14 +17,15 @@ def _staged(out: OutputFolder, name: str) -> DataFrame:
 
 
 def _extract(data_dir: str, out: OutputFolder) -> None:
-    tables = {name: staging.read_source(out.spark, data_dir, name) for name in staging.TABLE_SCHEMAS}
-    staging.stage_tables(tables, out)
+    read = partial(staging.read_source, out.spark, data_dir)
+    staging.stage_tables({name: read(name) for name in staging.TABLE_SCHEMAS}, out)
 
 
 def _transform(out: OutputFolder) -> None:
-    lookups = facts.Lookups(partial(_staged, out))
+    messages = _staged(out, staging.MESSAGES)
+    lookups = facts.Lookups(partial(_staged, out)).for_messages(messages)
     lookups.require_unique_keys()
-    sales = facts.transactions(spread(_staged(out, staging.MESSAGES)))
+    sales = facts.transactions(spread(messages), *facts.SALE_COLUMNS)
     fact = out.write_parquet(f"staging/{facts.FACT_TABLE}", lookups.enrich(sales))
     out.write_parquet(f"staging/{facts.DAILY_TABLE}", facts.daily_totals(fact))
 

@@ -1,7 +1,7 @@
 """From transaction messages to one enriched fact per transaction, and daily paid totals."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,8 @@ STATUSES = {
 }
 # Of the valid messages of a transaction, the one that is lowest in these columns counts.
 PRECEDENCE = ("ts", "row_id")
+# What a fact takes from its message besides the id and the time.
+SALE_COLUMNS = ("customer_id", "product_id", "status", "currency", "amount")
 _REQUIRED = ("txn_id", "customer_id", "product_id", "ts")
 
 
@@ -70,13 +72,18 @@ def _valid(messages: DataFrame) -> DataFrame:
     return timed.withColumn("status", remap_strict("status", STATUSES))
 
 
-def transactions(messages: DataFrame) -> DataFrame:
-    """The earliest valid message of each transaction, typed, with its date and month in UTC."""
-    earliest = first_per_key(_valid(messages), ["txn_id"], PRECEDENCE)
+def transactions(messages: DataFrame, *columns: str) -> DataFrame:
+    """The earliest valid message of each transaction, typed, with its date and month in UTC.
+
+    Naming ``columns`` keeps all others, but for the id and the time, out of the shuffle.
+    """
+    valid = _valid(messages)
+    narrow = valid.select("txn_id", *PRECEDENCE, *columns) if columns else valid
     date = utc_date("ts")
-    return earliest.withColumns(
-        {"amount": money_amount("amount"), "txn_date": date, "txn_month": month_label(date)}
-    )
+    typed = {"txn_date": date, "txn_month": month_label(date)}
+    if "amount" in narrow.columns:
+        typed["amount"] = money_amount("amount")
+    return first_per_key(narrow, ["txn_id"], PRECEDENCE).withColumns(typed)
 
 
 def rejected_messages(messages: DataFrame) -> DataFrame:
@@ -102,6 +109,7 @@ class Lookups:
     """
 
     read: Callable[[str], DataFrame]
+    messages: DataFrame | None = None
 
     KEYS = {
         "retail_customers": "customer_id",
@@ -110,6 +118,10 @@ class Lookups:
         "country_regions": "country",
     }
 
+    def for_messages(self, messages: DataFrame) -> "Lookups":
+        """The same tables, with hot keys counted in the raw messages, which are cheap to scan."""
+        return replace(self, messages=messages)
+
     def require_unique_keys(self) -> None:
         """Raise QualityError if a table repeats a key, since that would multiply facts."""
         keys = {name: self.read(name).select(key).dropna() for name, key in self.KEYS.items()}
@@ -117,7 +129,9 @@ class Lookups:
 
     def _attach(self, rows: DataFrame, name: str, *values: Column | str) -> DataFrame:
         key = self.KEYS[name]
-        return lookup(rows, self.read(name).select(key, *values), key, stored=True)
+        table = self.read(name).select(key, *values)
+        is_sent = self.messages is not None and key in self.messages.columns
+        return lookup(rows, table, key, stored=True, skewed_like=self.messages if is_sent else None)
 
     def with_country(self, rows: DataFrame) -> DataFrame:
         """Add the customer's ``country``."""
@@ -142,9 +156,14 @@ class Lookups:
         return enriched.select(*FACT_COLUMNS, *extra)
 
 
+def is_paid() -> Column:
+    """True for a transaction that was neither cancelled nor refunded."""
+    return F.col("status") == "paid"
+
+
 def counted_daily(facts: DataFrame) -> DataFrame:
     """The facts that enter the daily totals: paid, and with a region, country and category."""
-    return facts.where(F.col("status") == "paid").dropna(subset=list(DAILY_KEY))
+    return facts.where(is_paid()).dropna(subset=list(DAILY_KEY))
 
 
 def dollar_total() -> Column:

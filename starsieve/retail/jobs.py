@@ -22,19 +22,21 @@ def read_lookups(spark: SparkSession, data_dir: str) -> facts.Lookups:
     return facts.Lookups(partial(read_source, spark, data_dir))
 
 
-def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, facts.Lookups]:
-    messages = spread(read_source(spark, data_dir, MESSAGES))
-    return facts.transactions(messages), read_lookups(spark, data_dir)
+def _inputs(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, facts.Lookups]:
+    """The transactions, with the given columns or all that a fact needs, and the lookup tables."""
+    messages = read_source(spark, data_dir, MESSAGES)
+    sales = facts.transactions(spread(messages), *(columns or facts.SALE_COLUMNS))
+    return sales, read_lookups(spark, data_dir).for_messages(messages)
 
 
 def _in_dollars(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales, lookups = _inputs(spark, data_dir)
+    sales, lookups = _inputs(spark, data_dir, "currency", "amount")
     return lookups.with_dollars(sales)
 
 
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, lookups = _inputs(spark, data_dir)
-    return facts.daily_totals(lookups.enrich(sales))
+    return facts.daily_totals(lookups.enrich(sales.where(facts.is_paid())))
 
 
 def stage_files(
@@ -76,24 +78,24 @@ def rejected_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the customers, products, currencies and countries that the lookup tables lack."""
-    return reports.orphan_keys(*_inputs(spark, data_dir))
+    return reports.orphan_keys(*_inputs(spark, data_dir, "customer_id", "product_id", "currency"))
 
 
 def currency_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the share of transactions made in each currency."""
-    sales, _ = _inputs(spark, data_dir)
+    sales, _ = _inputs(spark, data_dir, "currency")
     return value_shares(sales, "currency")
 
 
 def top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten leading regions by transaction value in dollars."""
-    sales, lookups = _inputs(spark, data_dir)
+    sales, lookups = _inputs(spark, data_dir, "customer_id", "currency", "amount")
     return reports.top_regions(lookups.with_dollars(lookups.with_region(sales)))
 
 
 def active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count distinct active customers per month and per region, and export the months."""
-    sales, lookups = _inputs(spark, data_dir)
+    sales, lookups = _inputs(spark, data_dir, "customer_id")
     active = materialize(reports.active_customers(lookups.with_region(sales)))
     monthly = reports.monthly_customers(active)
     OutputFolder(spark, out_dir).write_csv("reports/monthly_customers", monthly)
@@ -102,20 +104,20 @@ def active_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate distinct active customers per month and region, with totals."""
-    sales, lookups = _inputs(spark, data_dir)
+    sales, lookups = _inputs(spark, data_dir, "customer_id")
     return reports.estimated_customers(lookups.with_region(sales))
 
 
 def category_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the size of a transaction in dollars for each product category."""
-    sales, lookups = _inputs(spark, data_dir)
+    sales, lookups = _inputs(spark, data_dir, "product_id", "currency", "amount")
     sizes = reports.ticket_sizes(lookups.with_dollars(lookups.with_category(sales)))
     return OutputFolder(spark, out_dir).write_csv("reports/category_tickets", sizes)
 
 
 def rare_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the ten least frequent combinations of country and product category."""
-    sales, lookups = _inputs(spark, data_dir)
+    sales, lookups = _inputs(spark, data_dir, "customer_id", "product_id")
     pairs = reports.rare_pairs(lookups.with_category(lookups.with_country(sales)))
     return OutputFolder(spark, out_dir).write_csv("reports/rare_pairs", pairs)
 
@@ -135,6 +137,11 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.amount_outliers(_in_dollars(spark, data_dir))
 
 
+def amount_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box statistics of amounts before and after conversion to dollars."""
+    return reports.amount_boxes(_in_dollars(spark, data_dir))
+
+
 def amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the distribution of amounts before and after conversion to dollars."""
     return reports.amount_histograms(_in_dollars(spark, data_dir))

@@ -103,10 +103,15 @@ def amount_outliers(facts: DataFrame) -> DataFrame:
 
 
 def _amount_frequencies(facts: DataFrame) -> DataFrame:
-    values = stack(facts, {name: name for name in ("amount", "amount_usd")}, "measure_name", "value")
+    values = facts.unpivot([], ["amount", "amount_usd"], "measure_name", "value")
     return distributions.frequencies(values, ["measure_name"])
 
 
+def amount_boxes(facts: DataFrame) -> DataFrame:
+    """Box statistics of the amounts before and after conversion to dollars."""
+    return distributions.box_statistics(_amount_frequencies(facts), ["measure_name"])
+
+
 def amount_histograms(facts: DataFrame) -> DataFrame:
     """Histograms of the amounts before and after conversion to dollars."""
     return distributions.histogram(_amount_frequencies(facts), ["measure_name"])

@@ -6,12 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+WIDE_TABLE_SETTINGS = {
+    # The JVM only interprets longer methods, which code generated for wide rows would contain.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows are dealt to a few partition folders as they come, instead of being sorted first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
 SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM does not compile longer methods, which wide tables would otherwise produce.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Deliveries and stream batches repeat the same plans, whose compiled code should be kept.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +33,13 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune_for_wide_tables(spark: SparkSession) -> None:
+    """Apply those ``WIDE_TABLE_SETTINGS`` that the session leaves unset. They affect only speed."""
+    for key, value in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit actions that do not depend on each other at once; return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -4,7 +4,7 @@ A batch becomes visible only once it is written completely, and writing a batch
 supersedes the earlier attempt. A load that is repeated after a stop therefore doubles nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +18,12 @@ _BATCH = "_batch"
 
 
 class AppendTable:
-    """The rows of all batches together."""
+    """The rows of all batches together, each batch optionally partitioned by one column."""
 
-    def __init__(self, folder: Location, schema: StructType | str):
+    def __init__(self, folder: Location, schema: StructType | str, partition_by: str | None = None):
         self.folder = folder
         self.schema = as_schema(schema)
+        self.partition_by = partition_by
 
     def batches(self) -> dict[int, str]:
         """The folder of each complete batch, by ascending number."""
@@ -32,7 +33,7 @@ class AppendTable:
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return the stored copy."""
         version = (self.folder / f"{batch:010d}").next_version().uri
-        conform(rows, self.schema).write.parquet(version)
+        conform(rows, self.schema).write.parquet(version, partitionBy=self.partition_by)
         return self.scan([version])
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
@@ -40,7 +41,9 @@ class AppendTable:
         spark = self.folder.spark
         if not folders:
             return small_frame(spark, [], self.schema)
-        return spark.read.schema(self.schema).parquet(*folders)
+        # The option lets partition folders hang below several roots, one for each batch.
+        reader = spark.read.option("ignoreInvalidPartitionPaths", True)
+        return reader.schema(self.schema).parquet(*folders)
 
     def read(self) -> DataFrame:
         """All rows; none if no batch has been written yet."""
@@ -50,8 +53,8 @@ class AppendTable:
 class UpsertTable:
     """One current row per key: each batch holds the rows it inserts or replaces.
 
-    After ``compact_every`` batches the current rows are saved as a snapshot, and reads combine
-    the latest snapshot with the few batches since.
+    After ``compact_every`` batches the current rows are saved as a snapshot in key order, and
+    reads combine the latest snapshot with the few batches since.
     """
 
     def __init__(
@@ -79,32 +82,32 @@ class UpsertTable:
         since = [uri for batch, uri in self._changes.batches().items() if base < batch < before]
         return [snapshots[base]] if base >= 0 else [], since
 
+    def _restriction_to(self, keys_of: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        """A step that keeps the rows with certain keys, skipping row groups outside their range."""
+        leading = F.col(self.key[0])
+        in_range = leading.between(*keys_of.agg(F.min(leading), F.max(leading)).first())
+        wanted = keys_of.select(*self.key).distinct()
+        return lambda rows: rows.where(in_range).join(wanted, self.key, "semi")
+
     def read(self, before: float = float("inf"), keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that were current before a batch.
 
-        With ``keys_of``, only the rows whose key occurs there; the rest is dropped at the scan.
+        With ``keys_of``, only the rows whose key occurs there. Where keys grow with time, such a
+        read does not get slower as older history piles up.
         """
-
-        def scan(table: AppendTable, folders: list[str]) -> DataFrame:
-            rows = table.scan(folders)
-            if keys_of is None:
-                return rows
-            return rows.join(keys_of.select(*self.key), self.key, "left_semi")
-
         snapshot, since = self._folders(before)
-        current = scan(self._changes, since)
+        older, newer = self._snapshots.scan(snapshot), self._changes.scan(since)
+        if keys_of is not None and (snapshot or since):
+            older, newer = map(self._restriction_to(keys_of), (older, newer))
         if len(since) > 1:
             newest = F.max_by(F.struct(*self.schema.names), _BATCH).alias("row")
-            current = current.groupBy(*self.key).agg(newest).select("row.*")
-        current = current.select(*self.schema.names)
-        if not snapshot:
-            return current
-        changed = self._changes.scan(since).select(*self.key)
-        return current.unionByName(scan(self._snapshots, snapshot).join(changed, self.key, "anti"))
+            newer = newer.groupBy(*self.key).agg(newest).select("row.*")
+        current = newer.select(*self.schema.names)
+        return current.unionByName(older.join(current, self.key, "anti")) if snapshot else current
 
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per non-null key, and return the stored batch."""
         stored = self._changes.write(batch, rows.withColumn(_BATCH, F.lit(batch)))
         if (batch + 1) % self.compact_every == 0:
-            self._snapshots.write(batch, self.read())
+            self._snapshots.write(batch, self.read().orderBy(*self.key))
         return stored.drop(_BATCH)

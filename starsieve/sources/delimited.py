@@ -38,8 +38,9 @@ class CsvFormat:
             "ignoreTrailingWhiteSpace": False,
         }
 
-    def _load(self, reader, source: str | list[str], schema: StructType | str) -> DataFrame:
-        reader = reader.schema(schema).options(
+    def _load(self, reader, source: str | list[str], schema: StructType | str | None) -> DataFrame:
+        reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+        reader = reader.options(
             **self._options(),
             multiLine=self.line_breaks,
             enforceSchema=False,
@@ -54,9 +55,9 @@ class CsvFormat:
         )
 
     def read(
-        self, spark: SparkSession, source: str | list[str], schema: StructType | str
+        self, spark: SparkSession, source: str | list[str], schema: StructType | str | None
     ) -> DataFrame:
-        """Read one or more files, folders or globs as one table."""
+        """Read files, folders or globs as one table. Without a schema, an extra pass infers one."""
         return self._load(spark.read, source, schema)
 
     def read_new_files(

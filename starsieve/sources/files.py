@@ -22,7 +22,7 @@ def escape_glob(path: str) -> str:
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder, addressed as Spark addresses it. ``location / name`` goes one level down."""
+    """A file or folder, addressed as Spark does. ``location / name`` goes one level down."""
 
     spark: SparkSession
     uri: str
@@ -40,34 +40,35 @@ class Location:
         """The folder that holds this location."""
         return Location(self.spark, self.uri.rstrip("/").rpartition("/")[0])
 
-    def _hadoop(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.uri)
+    def in_hadoop(self):
+        """Hadoop's file system and path objects for this location."""
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def absolute(self) -> "Location":
         """The same location with its scheme and full path spelt out."""
-        system, path = self._hadoop()
+        system, path = self.in_hadoop()
         return Location(self.spark, system.makeQualified(path).toString())
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
-        system, path = self._hadoop()
+        system, path = self.in_hadoop()
         return system.exists(path)
 
     def modified_at(self) -> float:
         """When the file was last written, in seconds since the epoch."""
-        system, path = self._hadoop()
+        system, path = self.in_hadoop()
         return system.getFileStatus(path).getModificationTime() / 1000
 
     def glob(self, pattern: str) -> list["Location"]:
         """What matches the pattern below this folder, in name order."""
-        system, path = (Location(self.spark, escape_glob(self.uri)) / pattern)._hadoop()
+        system, path = (Location(self.spark, escape_glob(self.uri)) / pattern).in_hadoop()
         found = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
         return [Location(self.spark, uri) for uri in found]
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
-        system, path = self._hadoop()
+        system, path = self.in_hadoop()
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -76,7 +77,7 @@ class Location:
 
     def write_text(self, text: str, replace: bool = True) -> None:
         """Write a small UTF-8 file. Without ``replace``, raise FileExistsError if there is one."""
-        system, path = self._hadoop()
+        system, path = self.in_hadoop()
         try:
             stream = system.create(path, replace)
         except Py4JJavaError as error:

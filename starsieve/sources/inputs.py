@@ -60,10 +60,12 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Any other input already arrives in enough splits and passes through without a shuffle.
     """
+    if rows.isStreaming:
+        return rows
     spark, size = rows.sparkSession, estimated_bytes(rows)
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     if tasks < 2 or size > _BYTES_THAT_SPLIT_WELL:
         return rows
-    files = [uri for uri in rows.inputFiles() if uri.endswith(".parquet")]
-    too_few = 0 < len(files) < tasks / 2 and sum(_row_groups(spark, uri) for uri in files) < tasks / 2
+    files, enough = [uri for uri in rows.inputFiles() if uri.endswith(".parquet")], tasks / 2
+    too_few = 0 < len(files) < enough and sum(_row_groups(spark, uri) for uri in files) < enough
     return rows.repartition(tasks) if too_few else rows

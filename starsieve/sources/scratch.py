@@ -30,9 +30,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them as Parquet in the shared folder and read them back.
 
     Unlike a cache, the copy survives lost executors, lets later steps skip columns, and tells
-    the planner its true size.
+    the planner its true size. It goes to a new folder, which lasts until the application ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "step").uri
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    step = new_folder(spark, "step")
+    rows.write.parquet(step.uri, mode="errorifexists")
+    system, just_written = step.in_hadoop()
+    system.deleteOnExit(just_written)
+    return spark.read.schema(rows.schema).parquet(step.uri)

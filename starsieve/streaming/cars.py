@@ -11,27 +11,17 @@ from starsieve.sources.pages import PAGE_SCHEMA
 from starsieve.streaming.feed import Feed
 
 _KEY = ("title", "currency")
-# ``latest`` sorts as recency does, so the newest card is simply its maximum.
 _SCHEMA = (
-    "title string, currency string, "
-    "latest struct<fetched_at: timestamp, page_id: bigint, lead: int, price_clean: bigint>, "
+    "title string, currency string, latest_price bigint, latest_at timestamp, "
     "min_price bigint, max_price bigint, n_cards bigint"
 )
 
 
-def _combined(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy(*_KEY).agg(
-        F.max("latest").alias("latest"),
-        F.min("min_price").alias("min_price"),
-        F.max("max_price").alias("max_price"),
-        F.sum("n_cards").alias("n_cards"),
-    )
-
-
 class PriceFeed(Feed):
     """The latest, lowest and highest price of each title and currency.
 
     Latest goes by the time of the fetch, so a page stored late never overrides a newer price.
+    The stream's state is one row per title and currency, however many pages have arrived.
     """
 
     source_schema = PAGE_SCHEMA
@@ -40,27 +30,19 @@ class PriceFeed(Feed):
         super().__init__(folder)
         self.prices = UpsertTable(folder / "price_list", _SCHEMA, _KEY)
 
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        cards = usable_offers(offer_cards(rows)).selectExpr(
-            *_KEY,
-            "struct(fetched_at, page_id, -card_no AS lead, price_clean) AS latest",
-            "price_clean AS min_price",
-            "price_clean AS max_price",
-            "1L AS n_cards",
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        recency = F.struct("fetched_at", "page_id", -F.col("card_no"))
+        titles = usable_offers(offer_cards(arriving)).groupBy(*_KEY)
+        return titles.agg(
+            F.max_by("price_clean", recency).alias("latest_price"),
+            F.max("fetched_at").alias("latest_at"),
+            F.min("price_clean").alias("min_price"),
+            F.max("price_clean").alias("max_price"),
+            F.count("*").alias("n_cards"),
         )
-        arrived = _combined(cards).persist()
-        try:
-            stored = self.prices.read(before=batch, keys_of=arrived)
-            self.prices.upsert(batch, _combined(arrived.unionByName(stored)))
-        finally:
-            arrived.unpersist()
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        self.prices.upsert(batch, rows)
 
     def result(self) -> DataFrame:
-        return self.prices.read().selectExpr(
-            *_KEY,
-            "latest.price_clean AS latest_price",
-            "latest.fetched_at AS latest_at",
-            "min_price",
-            "max_price",
-            "n_cards",
-        )
+        return self.prices.read()

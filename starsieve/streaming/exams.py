@@ -1,14 +1,13 @@
 """Validate exam results as their files arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.exams import curation, layout
 from starsieve.exams.typed import typed_value
 from starsieve.functions.text import empty_to_null, trim
-from starsieve.session import run_together
+from starsieve.operators.quality import ACCEPTED, SET_ASIDE, VERDICT
+from starsieve.session import tune_for_wide_tables
 from starsieve.sources.batches import AppendTable
 from starsieve.sources.files import Location
 from starsieve.streaming.feed import Feed
@@ -22,43 +21,53 @@ _COUNTED_RULES = {
 _COUNTS = ("n_rows", *_COUNTED_RULES, "n_quarantined", "n_accepted")
 
 
+def _checked_values(rows: DataFrame) -> DataFrame:
+    """The typed values that the rules look at, beside each whole row as ``raw``."""
+    return rows.select(
+        F.struct("*").alias("raw"),
+        *(typed_value(score).alias(score) for score in ("punt_global", "punt_matematicas")),
+        empty_to_null(trim(layout.HOME_DEPARTMENT)).alias(layout.HOME_DEPARTMENT),
+    )
+
+
 class ExamQualityFeed(Feed):
     """Accepted rows, a quarantine for rows that break a critical rule, and counts per period.
 
-    Both tables hold the rows as they came; the quarantine adds the broken rules as ``faults``.
+    Rows are stored as they came. One pass appends each to the folder of its verdict, and the
+    counts then read only the few columns they need.
     """
 
     source_schema = layout.RAW_SCHEMA
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        self.accepted = AppendTable(folder / "accepted", layout.RAW_SCHEMA)
-        faulty = f"{layout.RAW_SCHEMA}, faults array<string>"
-        self.quarantine = AppendTable(folder / "quarantine", faulty)
+        tune_for_wide_tables(folder.spark)
+        judged = f"{layout.RAW_SCHEMA}, faults array<string>, {VERDICT} string"
+        self.exams = AppendTable(folder / "exams", judged, partition_by=VERDICT)
         counts = ", ".join(f"{name} bigint" for name in _COUNTS)
         self.counts = AppendTable(folder / "counts", f"{layout.PERIOD} string, {counts}")
 
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        judged = curation.EXAM_SUITE.with_verdict(_checked_values(arriving))
+        return judged.select("raw.*", "faults", VERDICT)
+
     def apply(self, rows: DataFrame, batch: int) -> None:
-        checked = rows.select(
-            F.struct("*").alias("raw"),
-            *(typed_value(score).alias(score) for score in ("punt_global", "punt_matematicas")),
-            empty_to_null(trim(layout.HOME_DEPARTMENT)).alias(layout.HOME_DEPARTMENT),
-        )
-        sound = curation.EXAM_SUITE.passes_critical()
-        faults = curation.EXAM_SUITE.critical_faults().alias("faults")
-        counts = checked.groupBy(f"raw.{layout.PERIOD}").agg(
+        stored, verdict = _checked_values(self.exams.write(batch, rows)), F.col("raw")[VERDICT]
+        counts = stored.groupBy(f"raw.{layout.PERIOD}").agg(
             F.count("*").alias("n_rows"),
             *(F.count_if(rule.violated()).alias(name) for name, rule in _COUNTED_RULES.items()),
-            F.count_if(~sound).alias("n_quarantined"),
-            F.count_if(sound).alias("n_accepted"),
+            F.count_if(verdict == SET_ASIDE).alias("n_quarantined"),
+            F.count_if(verdict == ACCEPTED).alias("n_accepted"),
         )
-        parts = {
-            self.accepted: checked.where(sound).select("raw.*"),
-            self.quarantine: checked.where(~sound).select("raw.*", faults),
-            self.counts: counts,
-        }
-        writes = (partial(table.write, batch, part) for table, part in parts.items())
-        run_together(rows.sparkSession, writes)
+        self.counts.write(batch, counts)
+
+    def accepted(self) -> DataFrame:
+        """The rows that have been passed on."""
+        return self.exams.read().where(F.col(VERDICT) == ACCEPTED).drop("faults", VERDICT)
+
+    def quarantine(self) -> DataFrame:
+        """The rows that have been held back, with the rules they break as ``faults``."""
+        return self.exams.read().where(F.col(VERDICT) == SET_ASIDE).drop(VERDICT)
 
     def result(self) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in _COUNTS)

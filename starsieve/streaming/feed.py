@@ -21,9 +21,13 @@ class Feed(ABC):
     def __init__(self, folder: Location):
         self.folder = folder
 
+    def prepare(self, arriving: DataFrame) -> DataFrame:
+        """Transform the stream. If this aggregates, a batch holds the groups that have changed."""
+        return arriving
+
     @abstractmethod
     def apply(self, rows: DataFrame, batch: int) -> None:
-        """Bring the stored tables up to date with one batch."""
+        """Bring the stored tables up to date with one batch of the prepared stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -32,8 +36,9 @@ class Feed(ABC):
     def start(self, source_dir: str, files_per_batch: int = 1000, **trigger) -> StreamingQuery:
         """Follow the source folder. ``trigger`` takes the arguments of Spark's stream trigger."""
         reader = self.folder.spark.readStream.schema(self.source_schema)
-        rows = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        writer = rows.parquet(source_dir).writeStream.foreachBatch(self.apply)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+        prepared = self.prepare(reader.parquet(source_dir))
+        writer = prepared.writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", (self.folder / "progress").uri)
         return (writer.trigger(**trigger) if trigger else writer).start()
 

@@ -18,9 +18,14 @@ from starsieve.streaming.feed import Feed
 _EXACT = "decimal(38,12)"
 _EXACT_LIMIT = 1e15
 
+_CONTRIBUTION = (*facts.DAILY_KEY, "status", "amount_usd")
+
 
 class FactFeed(Feed):
-    """The fact table, with the load position and arrival time of each winning message."""
+    """The fact table, with the load position and arrival time of each winning message.
+
+    A stored fact notes under ``replaces`` what its predecessor, if any, contributed to the totals.
+    """
 
     source_schema = TABLE_SCHEMAS[MESSAGES]
 
@@ -28,24 +33,28 @@ class FactFeed(Feed):
         super().__init__(folder)
         lookups.require_unique_keys()
         self.lookups = lookups
-        schema = f"{facts.FACT_SCHEMA}, row_id bigint, received_at timestamp"
+        contribution = ", ".join(f"{name}: {facts.FACT_COLUMNS[name]}" for name in _CONTRIBUTION)
+        extra = f"row_id bigint, received_at timestamp, replaces struct<{contribution}>"
+        schema = f"{facts.FACT_SCHEMA}, {extra}"
         self.facts = UpsertTable(folder / facts.FACT_TABLE, schema, ["txn_id"])
 
     def upsert_facts(self, messages: DataFrame, batch: int) -> DataFrame:
         """Store the batch's new and improved facts, and return them."""
         rank = F.struct(*facts.PRECEDENCE)
-        stored = self.facts.read(before=batch, keys_of=messages)
-        compared = facts.transactions(messages).join(
-            stored.select("txn_id", rank.alias("stored_rank")), "txn_id", "left"
+        stored = self.facts.read(before=batch, keys_of=messages).select(
+            "txn_id", rank.alias("stored_rank"), F.struct(*_CONTRIBUTION).alias("replaces")
         )
+        compared = facts.transactions(messages).join(stored, "txn_id", "left")
         winners = compared.where(F.isnull("stored_rank") | (rank < F.col("stored_rank")))
-        return self.facts.upsert(batch, self.lookups.enrich(winners, "row_id", "received_at"))
+        lookups = self.lookups.for_messages(messages)
+        enriched = lookups.enrich(winners, "row_id", "received_at", "replaces")
+        return self.facts.upsert(batch, enriched)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         self.upsert_facts(rows, batch)
 
     def result(self) -> DataFrame:
-        return self.facts.read()
+        return self.facts.read().drop("replaces")
 
 
 class DailyTotalsFeed(FactFeed):
@@ -69,7 +78,7 @@ class DailyTotalsFeed(FactFeed):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         winners = self.upsert_facts(rows, batch)
-        replaced = self.facts.read(before=batch, keys_of=winners)
+        replaced = winners.select("replaces.*")
         changes = self._contributions(winners, 1).unionByName(self._contributions(replaced, -1))
         entries = changes.unionByName(self.totals.read(before=batch, keys_of=changes))
         sums = (F.sum(name).alias(name) for name in ("exact_usd", "outsize_usd", "n"))

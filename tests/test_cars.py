@@ -22,6 +22,7 @@ STATEMENTS = {
     jobs.offer_prices: "cars/price_list",
     jobs.constraint_audit: "cars/constraint_audit",
     jobs.date_dimension: "cars/calendar",
+    jobs.warehouse_sql: "cars/brand_quarters",
     jobs.brand_report: "cars/brand_ranking",
     jobs.price_by_feature: "cars/price_by_feature",
     jobs.mileage_by_year: "cars/mileage_by_year",

@@ -1,12 +1,14 @@
 """The exam jobs against SQL, and the star schema against its laws."""
 
+from itertools import takewhile
+
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.context.places import PlaceFigures, Spellings, read_spellings, read_staged_figures
+from starsieve.context.places import Spellings, read_figures
 from starsieve.exams import cleaning, curation, ingest, jobs, layout, star
 from starsieve.operators.columns import MissingColumnsError
-from starsieve.operators.quality import QualityError
+from starsieve.operators.quality import SET_ASIDE, QualityError
 from starsieve.sources.delimited import SEMICOLON_SEPARATED
 from starsieve.sources.inputs import read_table
 from starsieve.sources.scratch import materialize
@@ -63,6 +65,19 @@ def test_a_report_reads_only_the_columns_it_needs(spark, settings, tiny):
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.town_high_rate, jobs.town_top_bottom, jobs.place_remap_report, jobs.place_key_conflicts],
+)
+def test_reports_fold_names_per_spelling_and_not_per_exam(spark, tiny, job):
+    steps = plan_of(job(spark, tiny.dir)).splitlines()
+    scans = [place for place, step in enumerate(steps) if "FileScan" in step and "estu_" in step]
+    assert scans
+    for scan in scans:
+        per_exam = takewhile(lambda step: "Exchange" not in step, steps[scan::-1])
+        assert "translate" not in "".join(per_exam)
+
+
 def test_town_quartiles_are_values_near_their_ranks(spark, data):
     groups = {}
     for exam in records(data.expected("exams/exam_answers")):
@@ -97,9 +112,7 @@ def test_typing_needs_the_full_layout_but_curation_does_not(spark, tiny, out):
     raw = jobs.read_exams(spark, tiny.dir).drop("cole_codigo", "fami_numlibros", "estu_pais_reside")
     with pytest.raises(MissingColumnsError, match="cole_codigo"):
         cleaning.publish_typed(raw, out)
-    spellings = read_spellings(spark, tiny.dir)
-    figures = PlaceFigures.from_staged(read_staged_figures(spark, tiny.dir), spellings)
-    curation.validate(curation.curate(raw, figures, spellings), out)
+    curation.validate(curation.curate(raw, read_figures(spark, tiny.dir)), out)
     report = out.read_report(curation.VALIDATION_REPORT)
     assert report["shape"] == {"rows": raw.count(), "cols": 39}
     assert [rule["rule_name"] for rule in report["rules"] if rule["skipped"]] == ["type_pais_str"]
@@ -110,7 +123,8 @@ def test_the_gate_loads_only_sound_exams(spark, odd, out, altered):
     assert not out.warehouse().exists(star.FACT_TABLE)
     sound = altered(exam_results={"punt_global": "250", layout.HOME_DEPARTMENT: "Sur"})
     assert jobs.quality_gate(spark, sound.dir, out.root.uri).first().load_allowed
-    assert out.warehouse().read(star.FACT_TABLE).count() == jobs.read_exams(spark, sound.dir).count()
+    loaded = out.warehouse().read(star.FACT_TABLE)
+    assert loaded.count() == jobs.read_exams(spark, sound.dir).count()
 
 
 def assert_is_star_of(stored, facts):
@@ -125,7 +139,7 @@ def test_the_star_holds_the_facts_and_loading_twice_doubles_nothing(spark, odd,
     jobs.star_load(spark, odd.dir, out.root.uri)
     facts = odd.expected("exams/exam_facts")
     assert_is_star_of(records(jobs.star_load(spark, odd.dir, out.root.uri)), facts)
-    set_aside = records(out.read_parquet(curation.SET_ASIDE_TABLE))
+    set_aside = records(curation.staged(out, SET_ASIDE))
     assert len(set_aside) + len(facts) == jobs.read_exams(spark, odd.dir).count()
     assert all(row["faults"] for row in set_aside)
 
@@ -150,9 +164,11 @@ def test_periods_are_appended_without_disturbing_what_is_stored(spark, odd, out)
 
 @pytest.mark.parametrize("copies", [1, 2])
 def test_a_period_of_a_full_load_can_be_delivered_anew(spark, tiny, out, copies):
-    facts = materialize(curation.loadable(jobs.read_curated(spark, tiny.dir)).orderBy("punt_global"))
+    sound = curation.loadable(jobs.read_curated(spark, tiny.dir))
+    facts = materialize(sound.orderBy("punt_global"))
     star.load_star(facts, out.warehouse())
-    revised = facts.where("periodo = 20232").withColumn("punt_global", F.explode(F.lit([1] * copies)))
+    new_scores = F.explode(F.lit([1] * copies))
+    revised = facts.where("periodo = 20232").withColumn("punt_global", new_scores)
     star.append_period(revised, out.warehouse())
     star.check_keys(out.warehouse())
     shown = (layout.PERIOD, "punt_global", layout.HOME_TOWN)

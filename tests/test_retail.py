@@ -20,6 +20,7 @@ STATEMENTS = {
     jobs.rolling_rows: "retail/smoothed_rows",
     jobs.weekly_trend: "retail/weekly_trend",
     jobs.amount_outliers: "retail/amount_outliers",
+    jobs.amount_boxes: "retail/amount_boxes",
     jobs.amount_histograms: "retail/amount_histograms",
 }
 
@@ -53,7 +54,7 @@ def test_estimated_densities_are_within_one_percent_of_the_peak(spark, data):
 
 def test_a_repeated_lookup_key_stops_the_load_before_anything_is_written(spark, out, altered):
     data = altered(exchange_rates={"currency": "USD"})
-    with pytest.raises(QualityError, match="exchange_rates: 1 repeated"):
+    with pytest.raises(QualityError, match="exchange_rates: 6 repeated"):
         jobs.fact_load(spark, data.dir, out.root.uri)
     assert not out.root.exists()
 

@@ -79,8 +79,8 @@ def test_every_streamed_exam_is_accepted_or_quarantined_once(spark, odd, folder,
     feed = drain_with_a_crash(lambda: ExamQualityFeed(folder), exams, str(tmp_path / "in"))
     counts = odd.expected("streaming/exam_fault_counts")
     assert_same_rows(feed.result(), counts)
-    quarantined = feed.quarantine.read()
-    assert_same_rows(feed.accepted.read().unionByName(quarantined.drop("faults")), exams)
+    quarantined = feed.quarantine()
+    assert_same_rows(feed.accepted().unionByName(quarantined.drop("faults")), exams)
     assert quarantined.where("size(faults) > 0").count() == sum(counts["n_quarantined"].to_pylist())
 
 
