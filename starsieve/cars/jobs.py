@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.cars import extract, listings, pricing, reports, snowflake
+from starsieve.cars.deliveries import AdvertWarehouse
 from starsieve.cars.rules import LISTING_SUITE, WAREHOUSE_CONSTRAINTS
 from starsieve.operators import profiling
 from starsieve.operators.quality import Suite
@@ -146,6 +147,15 @@ def snowflake_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return snowflake.read_snowflake(warehouse)
 
 
+def warehouse_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str, year: int | None = None
+) -> DataFrame:
+    """Merge the delivery in ``data_dir`` into the stored adverts, which keep their keys."""
+    adverts = AdvertWarehouse(OutputFolder(spark, out_dir).warehouse("adverts"))
+    adverts.merge(_clean(spark, data_dir), year)
+    return adverts.read()
+
+
 def warehouse_sql(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sql: str = BRAND_QUARTERS
 ) -> DataFrame:

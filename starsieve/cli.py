@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
@@ -36,6 +37,7 @@ _OPTION_HELP = {
     "out_dir": "where to publish (default: a fresh folder under spark.checkpoint.dir)",
     "null_mode": "keep_na, or na_is_null to read the text NA as null",
     "sql": "a Spark SQL query on the stored tables",
+    "year": "the year of the delivery, noted on the adverts that it inserts",
     "source": "the files to read, or the store to copy from",
     "target": "the store to write to: a folder or a JDBC url",
     "table": "the name of the table",
@@ -62,6 +64,7 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
             f"--{parameter.name.replace('_', '-')}",
             required=parameter.default is parameter.empty,
             default=argparse.SUPPRESS,
+            type=int if int in get_args(parameter.annotation) else str,
             help=_OPTION_HELP[parameter.name],
         )
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")

@@ -1,6 +1,8 @@
 """The data behind the score charts. All typed exams count, whatever their scores' range."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.exams import layout
@@ -47,25 +49,30 @@ def score_densities(scores: DataFrame) -> DataFrame:
     return distributions.density_curve(_score_frequencies(scores), _SERIES).drop("bandwidth")
 
 
+def _panel_frequencies(typed: DataFrame) -> DataFrame:
+    """The frequency of each score per panel and label, the null label included, from one scan."""
+    school_type = remap_keep("cole_naturaleza", _SCHOOL_TYPE_CAPTIONS)
+    captioned = typed.withColumn("cole_naturaleza", school_type)
+
+    def grouped_among(columns: Iterable[str]) -> Column:
+        return F.coalesce(*(F.when(F.grouping(column) == 0, column) for column in columns))
+
+    panels = [[factor, score] for factor, scores in BOX_PANELS.items() for score in scores]
+    counts = captioned.groupingSets(panels, *BOX_PANELS, *layout.SCORES).agg(
+        grouped_among(BOX_PANELS).alias("factor_name"),
+        grouped_among(layout.SCORES).alias("score_name"),
+        F.count("*").alias("n"),
+    )
+    label = F.coalesce(*(F.col(factor).cast("string") for factor in BOX_PANELS)).alias("label")
+    value = F.coalesce(*layout.SCORES).cast("double").alias("value")
+    return counts.select("factor_name", "score_name", label, value, "n").dropna(subset=["value"])
+
+
 def score_boxes(typed: DataFrame) -> DataFrame:
     """Box statistics per panel and label, with the score's overall mean as a line to compare to."""
-    captioned = typed.withColumn(
-        "cole_naturaleza", remap_keep("cole_naturaleza", _SCHOOL_TYPE_CAPTIONS)
-    )
-    panels = (
-        F.struct(
-            F.lit(factor).alias("factor_name"),
-            F.lit(score).alias("score_name"),
-            F.col(factor).cast("string").alias("label"),
-            F.col(score).alias("value"),
-        )
-        for factor, scores in BOX_PANELS.items()
-        for score in scores
-    )
     panel = ["factor_name", "score_name"]
     box = [*panel, "label"]
-    cases = captioned.select(F.inline(F.array(*panels)))
-    counts = materialize(distributions.frequencies(cases, box))
+    counts = materialize(_panel_frequencies(typed))
     overall = counts.groupBy(*panel).agg(distributions.weighted_mean().alias("overall_mean"))
     boxes = distributions.box_statistics(counts.dropna(subset=["label"]), box)
     return lookup(boxes, overall, panel).select(

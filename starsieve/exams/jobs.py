@@ -70,10 +70,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_exams(spark, data_dir)).select(layout.PERIOD, *scores)
 
 
-def _loaded_warehouse(spark: SparkSession, data_dir: str, out: OutputFolder) -> Warehouse:
+def _staged_facts(spark: SparkSession, data_dir: str, out: OutputFolder) -> DataFrame:
     curation.stage(read_curated(spark, data_dir, layout.EXAM_ID, *star.SOURCE_COLUMNS), out)
+    return curation.staged(out)
+
+
+def _loaded_warehouse(spark: SparkSession, data_dir: str, out: OutputFolder) -> Warehouse:
     warehouse = out.warehouse()
-    star.load_star(curation.staged(out), warehouse, stored=True)
+    star.load_star(_staged_facts(spark, data_dir, out), warehouse, stored=True)
     return warehouse
 
 
@@ -214,6 +218,14 @@ def star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     return star.read_star(_loaded_warehouse(spark, data_dir, OutputFolder(spark, out_dir)))
 
 
+def star_append(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Add the one period in ``data_dir`` to a stored star, and show how its dimensions grew."""
+    out = OutputFolder(spark, out_dir)
+    warehouse = out.warehouse()
+    star.append_period(_staged_facts(spark, data_dir, out), warehouse, stored=True)
+    return star.member_growth(warehouse)
+
+
 def warehouse_sql(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sql: str = SCHOOL_TYPE_TREND
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.hiring import cleaning, reports
-from starsieve.hiring.ingest import FIELDS, ingest_application_files
+from starsieve.hiring.ingest import FIELDS, RAW_TABLE, ingest_application_files
 from starsieve.operators import profiling
 from starsieve.sources.inputs import read_table
 from starsieve.sources.outputs import OutputFolder
@@ -26,6 +26,11 @@ def clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return cleaning.publish_clean(read_applications(spark, data_dir), working, reporting, out)
 
 
+def add_hired_column(spark: SparkSession, out_dir: str, table: str = RAW_TABLE) -> DataFrame:
+    """Give a stored working table the hired flag unless it has it, and fill the flag in."""
+    return cleaning.add_hired_column(OutputFolder(spark, out_dir).warehouse("working"), table)
+
+
 def dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count hires by technology, by year and by seniority."""
     columns = ("technology", "seniority", "application_date")

@@ -14,7 +14,7 @@ _NULL_COUNTS_SHOWN = 10
 
 
 def profile_exports(out: OutputFolder) -> DataFrame:
-    """Report sizes, repeated transactions, unreadable times and nulls; return one row per metric."""
+    """Report sizes, repeated transactions, unreadable times and nulls; return a row per metric."""
     fact = out.read_csv(f"exports/{FACT_TABLE}", FACT_SCHEMA)
     daily = out.read_csv(f"exports/{DAILY_TABLE}", DAILY_SCHEMA)
     columns, transactions, daily_rows = run_together(

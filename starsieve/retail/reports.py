@@ -97,9 +97,9 @@ def amount_outliers(facts: DataFrame) -> DataFrame:
     limits = quartiles.select(*distributions.fences().values()).first()
     low, high = (F.lit(limit).cast("double") for limit in limits)
     amount = F.col("amount_usd")
-    return amounts.where((amount < low) | (amount > high)).withColumns(
-        {"side": F.when(amount < low, "low").otherwise("high"), "fence_low": low, "fence_high": high}
-    )
+    outliers = amounts.where((amount < low) | (amount > high))
+    side = F.when(amount < low, "low").otherwise("high")
+    return outliers.withColumns({"side": side, "fence_low": low, "fence_high": high})
 
 
 def _amount_frequencies(facts: DataFrame) -> DataFrame:

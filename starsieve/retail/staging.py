@@ -44,7 +44,7 @@ def stage_tables(tables: Mapping[str, DataFrame], out: OutputFolder) -> dict[str
 def stage_source_files(
     source_dir: str, out: OutputFolder, null_mode: str = "keep_na"
 ) -> dict[str, DataFrame]:
-    """Stage the five sources ``<name>.csv``, files or folders of files, with all columns as text."""
+    """Stage the five sources ``<name>.csv``, files or folders, with all columns as text."""
     files = CsvFormat(null_tokens=NULL_MODES[null_mode])
     tables = {
         name: files.read(out.spark, f"{source_dir}/{name}.csv", text_schema(columns))

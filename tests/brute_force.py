@@ -72,7 +72,7 @@ def best_match(text, choices, score, threshold):
 
 
 def ridge_predictions(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Predictions for all rows from least squares on centred data plus one penalty row per weight."""
+    """Predictions from least squares on centred data plus one penalty row per weight."""
     known = ~np.isnan(y)
     centre, level = x[known].mean(axis=0), y[known].mean()
     design = np.vstack([x[known] - centre, np.eye(x.shape[1])])

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from starsieve.operators import joins
 from starsieve.session import build_session
 from starsieve.sources.files import Location
 from starsieve.sources.outputs import OutputFolder
@@ -99,3 +100,9 @@ def as_if_large(settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def salted(as_if_large, monkeypatch):
+    """As ``as_if_large``, and a key is hot from twenty rows on."""
+    monkeypatch.setattr(joins, "SLICE_ROWS", 10)

@@ -61,7 +61,7 @@ def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
         assert got.keys() == wanted.keys(), f"columns differ: {got.keys() ^ wanted.keys()}"
-        wrong = {name: (got[name], wanted[name]) for name in got if not _alike(got[name], wanted[name])}
+        wrong = {key: (got[key], wanted[key]) for key in got if not _alike(got[key], wanted[key])}
         assert not wrong, f"(actual, expected) {wrong} in {wanted}"
 
 

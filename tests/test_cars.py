@@ -41,7 +41,8 @@ def key_of(listing):
 
 
 def offers_of(data):
-    return {row["title"]: row for row in records(data.expected("cars/price_list").sort_by("offer_id"))}
+    prices = data.expected("cars/price_list").sort_by("offer_id")
+    return {row["title"]: row for row in records(prices)}
 
 
 @cache
@@ -61,7 +62,8 @@ def enriched(odd):
     offers = offers_of(odd)
     matches = all_pairs_matches(odd, brute_force.weighted_score, 59.5)
     fuzzy = {row["listing_key"]: row["matched_title"] for row in matches}
-    countries = {row["brand"]: row["country"] for row in records(odd.expected("cars/brand_countries"))}
+    brands = records(odd.expected("cars/brand_countries"))
+    countries = {row["brand"]: row["country"] for row in brands}
     rows = records(odd.expected("cars/clean_listings").drop_columns("is_duplicate"))
     for row in rows:
         key = key_of(row)
@@ -156,7 +158,8 @@ def test_listing_files_load_unaltered_and_replace_the_last_load(spark, odd, out,
     raw = jobs.read_listings(spark, odd.dir)
     COMMA_SEPARATED.write(raw, folder.uri)
     listings.ingest_listing_files(folder.uri, out.warehouse())
-    assert_same_rows(listings.ingest_listing_files(folder.uri, out.warehouse()), raw.replace("", None))
+    stored = listings.ingest_listing_files(folder.uri, out.warehouse())
+    assert_same_rows(stored, raw.replace("", None))
 
 
 def test_deliveries_update_adverts_but_not_their_keys(spark, out):

@@ -1,11 +1,12 @@
 """The command line."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
 from starsieve import cli
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -21,6 +22,19 @@ def test_help_lists_every_job_of_an_area(area, capsys):
     assert all(job.__name__ in printed for part in cli.AREAS[area] for job in cli.jobs_in(part))
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    jobs = [job for parts in cli.AREAS.values() for part in parts for job in cli.jobs_in(part)]
+    assert [job.__name__ for job in jobs if f"`{job.__name__}`" not in readme] == []
+
+
+def test_a_delivery_is_merged_under_its_year(spark, tiny, tmp_path):
+    places = ["--data-dir", tiny.dir, "--out-dir", f"{tmp_path}/out", "--save", f"{tmp_path}/facts"]
+    assert cli.main(["cars", "warehouse_upsert", "--year", "2025", *places]) == 0
+    years = spark.read.parquet(f"{tmp_path}/facts").groupBy("first_year").count()
+    assert tuples(years) == [(2025, len(tiny.expected("cars/current_adverts")))]
+
+
 def test_a_result_is_printed_and_saved_whole(spark, tiny, tmp_path, capsys):
     target = str(tmp_path / "mix")
     arguments = ["retail", "currency_mix", "--data-dir", tiny.dir, "--show", "1", "--save", target]

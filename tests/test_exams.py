@@ -176,6 +176,14 @@ def test_a_period_of_a_full_load_can_be_delivered_anew(spark, tiny, out, copies)
     assert tuples(star.read_star(out.warehouse()).select(*shown)) == tuples(wanted.select(*shown))
 
 
+def test_a_period_of_familiar_exams_adds_only_its_own_member(spark, out, altered):
+    for period in ("20251", "20252"):
+        delivery = altered(exam_results={layout.PERIOD: period})
+        growth = jobs.star_append(spark, delivery.dir, out.root.uri)
+    added = growth.where("periodo = 20252 AND n_new > 0").select("dimension_name", "first_new_id")
+    assert tuples(added) == [("fecha", 2)]
+
+
 def test_a_damaged_star_fails_its_key_check(spark, tiny, out):
     jobs.star_load(spark, tiny.dir, out.root.uri)
     warehouse = out.warehouse()

@@ -49,16 +49,16 @@ def test_publishing_twice_doubles_nothing_and_reports_the_repeats(spark, odd, ou
 def test_the_hired_column_is_added_once_and_never_null(spark, out):
     scores = [(1, 7.0, 7.0), (2, 6.9, 9.0), (3, None, 9.0), (4, float("nan"), 9.0)]
     schema = "id int, code_challenge_score double, technical_interview_score double"
-    store = out.warehouse()
-    store.replace("applications", small_frame(spark, scores, schema))
+    out.warehouse("working").replace("applications", small_frame(spark, scores, schema))
     for _ in range(2):
-        flagged = cleaning.add_hired_column(store, "applications")
+        flagged = jobs.add_hired_column(spark, out.root.uri, "applications")
         assert flagged.columns == ["id", *cleaning.SCORES, "hired"]
         assert tuples(flagged.select("id", "hired")) == [(1, 1), (2, 0), (3, 0), (4, 0)]
 
 
 def test_a_column_without_values_has_zero_counts_and_no_statistics(spark):
     schema = ", ".join(f"{name} double" for name in reports.NUMERIC_COLUMNS)
-    profile = tuples(reports.numeric_profile(small_frame(spark, [(None, 5.0, float("nan"))], schema)))
+    applications = small_frame(spark, [(None, 5.0, float("nan"))], schema)
+    profile = tuples(reports.numeric_profile(applications))
     assert profile[0] == ("code_challenge_score", 1, 0, 5.0, None, *[5.0] * 7, 0)
     assert [row[1:] for row in profile[1:]] == [(0, 1, *[None] * 9, 0)] * 2

@@ -5,18 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.operators import joins
 from starsieve.operators.duplicates import first_per_key, last_per_key, mark_repeats
 from starsieve.operators.joins import lookup
 from starsieve.sources.inputs import small_frame
 from tests.helpers import plan_of, tuples
 
 
-@pytest.fixture
-def salted(as_if_large, monkeypatch):
-    monkeypatch.setattr(joins, "SLICE_ROWS", 10)
-
-
 @pytest.fixture
 def skewed(spark):
     draw = random.Random(1)

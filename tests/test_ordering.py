@@ -10,6 +10,7 @@ from starsieve.operators import columns, ordering
 from starsieve.operators.chains import follow_links
 from starsieve.sources.delimited import CsvFormat
 from starsieve.sources.inputs import small_frame
+from starsieve.sources.scratch import materialize
 from tests.helpers import plan_of, tuples
 
 
@@ -22,10 +23,20 @@ def test_numbers_follow_the_order_across_partitions(spark, as_if_large):
 
 
 def test_identical_rows_get_distinct_numbers_without_gaps(spark):
-    rows = spark.range(0, 1000, numPartitions=7).where("id < 200 OR id > 700").selectExpr("1 AS one")
+    uneven = spark.range(0, 1000, numPartitions=7).where("id < 200 OR id > 700")
+    rows = uneven.selectExpr("1 AS one")
     assert tuples(ordering.number_rows(rows, "n")) == [(n, 1) for n in range(1, 500)]
 
 
+def test_stored_rows_are_numbered_in_place_unless_some_are_left_out(spark):
+    stored = materialize(spark.range(0, 100, numPartitions=5))
+    numbered = ordering.number_stored_rows(stored, "n", start=3)
+    assert tuples(numbered) == [(value + 3, value) for value in range(100)]
+    assert set(numbered.inputFiles()) == set(stored.inputFiles())
+    with pytest.raises(ValueError, match="Only some rows"):
+        ordering.number_stored_rows(stored.where("id <> 7"), "n")
+
+
 def test_no_rows_get_no_numbers(spark):
     assert tuples(ordering.number_rows(small_frame(spark, [], "value int"), "n", ["value"])) == []
 
@@ -45,7 +56,8 @@ def test_file_order_is_by_name_then_line_even_if_files_are_split(
 def test_top_and_bottom_skip_nulls_break_ties_and_may_overlap(spark):
     rows = small_frame(spark, [("b", 1), ("a", 1), ("c", 5), ("d", None)], "name string, value int")
     found = ordering.top_and_bottom(rows, 2, "value", "name").drop("value")
-    assert tuples(found) == [("bottom", 1, "a"), ("bottom", 2, "b"), ("top", 1, "c"), ("top", 2, "a")]
+    bottom, top = [("bottom", 1, "a"), ("bottom", 2, "b")], [("top", 1, "c"), ("top", 2, "a")]
+    assert tuples(found) == bottom + top
 
 
 @pytest.mark.parametrize("block_rows", [1, 10, 1000])

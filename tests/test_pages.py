@@ -47,7 +47,7 @@ def test_index_tables_are_read_as_a_browser_shows_them(spark):
           <tr><td>too<td>many<td>cells<td>here
         </TABLE>
         <table class=wikitable><tr><td>second<td>1<td>1</table>"""
-    given = pages(spark, ("/a", "hdi_table", html), ("/b", "hdi_table", None), ("/c", "hdi_table", ""))
+    given = pages(spark, *(("/index", "hdi_table", fetch) for fetch in (html, None, "")))
     assert tuples(context.development_index(given)) == [
         (1, 1, "Nariño", 0.75, 1234567),
         (1, 2, "A & B123", None, None),
@@ -57,10 +57,12 @@ def test_index_tables_are_read_as_a_browser_shows_them(spark):
 def test_portals_lead_to_the_latest_good_fetch_of_their_chart(spark):
     chart = r"""<script src=lib.js></script><!-- <script>labels: ['hidden']</script> --><script>
         draw({labels: ['A, D.F.', "B [x]", 'L\'Isle', 'D',], datasets: [
-          {label: '2022', data: [9, 9, 9, 9]}, {label: '2024', data: [1.5, 'n,d', 3,]}]})</script>"""
+          {label: '2022', data: [9, 9, 9, 9]},
+          {label: '2024', data: [1.5, 'n,d', 3,]}]})</script>"""
 
     def portal(name):
-        return f'<iframe></iframe><IFRAME src="../g/gra-PMDepartamental-{name}?a=1&amp;b=2"></IFRAME>'
+        source = f"../g/gra-PMDepartamental-{name}?a=1&amp;b=2"
+        return f'<iframe></iframe><IFRAME src="{source}"></IFRAME>'
 
     def address(name):
         return f"/g/gra-PMDepartamental-{name}?a=1&b=2"
@@ -117,7 +119,8 @@ def test_a_heading_takes_the_first_list_among_its_siblings(spark):
         <h3>Uno</h3><p>unclosed<div><ul><li>nested</ul></div><p>again<ul><li> ÄLFA <li><li>Beta</ul>
         <h3>Dos</h3><h3>Tres</h3><ul><li><b>Beta</b><script>x</script></ul><ul><li>late</ul>
         <div><h3>Solo</h3></div><ul><li>outside</ul><!-- <h3>x</h3><ul><li>y</ul>"""
-    given = pages(spark, ("/a", "brand_list", "<h3>Old</h3><ul><li>Älfa"), ("/b", "brand_list", html))
+    older = "<h3>Old</h3><ul><li>Älfa"
+    given = pages(spark, ("/a", "brand_list", older), ("/b", "brand_list", html))
     assert tuples(cars.brand_countries(given)) == [("beta", "tres", 2, 3), ("älfa", "uno", 2, 2)]
 
 
@@ -126,7 +129,8 @@ def test_a_card_stays_when_its_parts_are_missing(spark):
         <ARTICLE class='listing-card card'><meta itemprop=condition content=new>
           <meta content=" Uno &amp; Dos " itemprop="name"/><a href="../f?a=1&copy=2"><img></a>
           <span class="x listing-card__price-value"> <span>$</span>9.000&nbsp;</span></ARTICLE>
-        <article class="card listing-card"><meta itemprop=name><a name=top></a><a href=b></article>"""
+        <article class="card listing-card"><meta itemprop=name>
+          <a name=top></a><a href=b></article>"""
     found = cars.offer_cards(pages(spark, ("/l/x/y", "price_list", html)))
     assert tuples(found.drop("page_id", "fetched_at")) == [
         (1, "Uno & Dos", "$9.000", f"{SITE}/l/f?a=1&copy=2"),

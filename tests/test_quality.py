@@ -1,5 +1,7 @@
 """Rule suites and key checks."""
 
+import random
+
 import pytest
 
 from starsieve.operators import quality
@@ -91,6 +93,27 @@ def test_offenders_are_limited_but_counted_in_full(rows):
     assert tuples(Suite("sound", SUITE.rules[:5]).first_offenders(rows.limit(1), "row_id")) == []
 
 
+def test_an_audit_lists_every_rule_with_its_first_offender(rows):
+    found = {rule: rest for rule, *rest in tuples(SUITE.audit(rows, "row_id"))}
+    assert len(found) == len(SUITE.rules)
+    assert [found[rule] for rule in ("has_id", "one_id", "in_range")] == [[1, 3], [2, 1], [2, 2]]
+    assert {row[1:] for row in tuples(SUITE.audit(rows.limit(1), "row_id"))} == {(0, None)}
+
+
+def test_only_critical_rules_decide_a_verdict(rows):
+    judged = SUITE.with_verdict(rows).select("row_id", "faults", "verdict")
+    assert tuples(judged)[1:3] == [(2, None, "accepted"), (3, ["has_id"], "set_aside")]
+
+
+def test_key_faults_equal_those_found_with_sets(spark):
+    draw = random.Random(4)
+    defined, used = ([*draw.choices(range(-200, 200), k=300), -(2**63), 2**63 - 1] for _ in "ab")
+    parent, child = (small_frame(spark, [(n,) for n in ids], "id long") for ids in (defined, used))
+    surplus, undefined = len(defined) - len(set(defined)), len(set(used) - set(defined))
+    with pytest.raises(QualityError, match=f"id: {surplus} repeated; id: {undefined} undefined"):
+        require_keys({"id": parent}, {"id": child})
+
+
 def test_broken_keys_are_named(spark, rows):
     ids, parent = rows.selectExpr("bigint(id)"), small_frame(spark, [(7,)], "id bigint")
     require_keys({"pair": rows.select("id", "name"), "id": parent}, {"id": ids.where("id = 7")})

@@ -45,8 +45,8 @@ def test_estimated_densities_are_within_one_percent_of_the_peak(spark, data):
     assert_same_rows(found.drop_columns("density"), exact.drop_columns("density"))
     for measure in ("amount", "amount_usd"):
         estimate, truth = (
-            [r["density"] for r in records(curve.sort_by("point_no")) if r["measure_name"] == measure]
-            for curve in (found, exact)
+            [point["density"] for point in records(curve) if point["measure_name"] == measure]
+            for curve in (found.sort_by("point_no"), exact.sort_by("point_no"))
         )
         assert min(estimate) >= 0
         assert max(abs(a - b) for a, b in zip(estimate, truth)) <= 0.01 * max(truth)
@@ -64,7 +64,8 @@ def test_facts_and_rejected_rows_add_up_to_the_input(spark, odd, out):
     jobs.rejected_rows(spark, odd.dir, out.root.uri)
     reasons = out.read_report("reports/rejections")
     assert len(reasons) == 7
-    assert kept + sum(reasons.values()) == staging.read_source(spark, odd.dir, staging.MESSAGES).count()
+    messages = staging.read_source(spark, odd.dir, staging.MESSAGES)
+    assert kept + sum(reasons.values()) == messages.count()
     assert out.read_csv(f"exports/{facts.FACT_TABLE}", facts.FACT_SCHEMA).count() == kept
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starsieve.session import WIDE_TABLE_SETTINGS, tune_for_wide_tables
 from starsieve.sources.batches import AppendTable, UpsertTable
 from starsieve.sources.delimited import COMMA_SEPARATED, SEMICOLON_SEPARATED, CsvFormat
 from starsieve.sources.inputs import small_frame
@@ -13,7 +14,7 @@ from starsieve.sources.jdbc import JdbcStore
 from starsieve.sources.scratch import materialize, shared_folder
 from starsieve.sources.stores import copy_table
 from starsieve.sources.warehouse import Warehouse
-from tests.helpers import tuples
+from tests.helpers import plan_of, tuples
 
 # Made-up values that tend to break CSV handling.
 AWKWARD = [" padded ", "007", "NA", 'say "hi"', '"', "a\\", "a;b,c", "a\nb", "a\r\nb", "#x", "é€🚗"]
@@ -57,6 +58,16 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).uri.removeprefix("file:") in file for file in files)
 
 
+def test_tuning_fills_in_only_what_the_session_leaves_unset(spark):
+    session = spark.newSession()
+    chosen, unset = WIDE_TABLE_SETTINGS
+    session.conf.set(chosen, "12345")
+    session.conf.unset(unset)
+    tune_for_wide_tables(session)
+    assert session.conf.get(chosen) == "12345"
+    assert session.conf.get(unset) == WIDE_TABLE_SETTINGS[unset]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
@@ -145,3 +156,12 @@ def test_upserts_read_like_a_dictionary_through_snapshots(spark, folder):
         assert tuples(table.read(before)) == sorted(state.items())
     some = small_frame(spark, [(0,), (3,), (3,), (99,)], "id int")
     assert tuples(table.read(keys_of=some)) == [(0, "set in 1"), (3, "set in 7")]
+
+
+def test_a_read_of_some_keys_pushes_their_range_into_the_scan(spark, settings, folder):
+    settings({"spark.sql.maxMetadataStringLength": "10000"})
+    table = UpsertTable(folder, SCHEMA, ["id"])
+    table.upsert(0, small_frame(spark, [(n, "x") for n in range(10)], SCHEMA))
+    plan = plan_of(table.read(keys_of=small_frame(spark, [(7,), (9,)], "id int")))
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan
+    assert tuples(table.read(keys_of=small_frame(spark, [(None,)], "id int"))) == []

@@ -18,7 +18,7 @@ from tests.helpers import assert_same_rows, tuples
 
 
 def drain_with_a_crash(new_feed, rows, source):
-    """Deliver rows in shuffled files, and crash after the second batch is written but not logged."""
+    """Deliver rows in shuffled files; crash once the second batch is written but not logged."""
     rows.repartition(5).write.parquet(source)
     crashing = new_feed()
     apply = crashing.apply
@@ -44,7 +44,8 @@ def test_the_fact_stream_equals_the_batch_fact(spark, odd, folder, tmp_path):
 
 def test_streamed_totals_equal_the_batch_totals(spark, odd, folder, tmp_path):
     messages, lookups = read_source(spark, odd.dir, MESSAGES), read_lookups(spark, odd.dir)
-    feed = drain_with_a_crash(lambda: DailyTotalsFeed(folder, lookups), messages, str(tmp_path / "in"))
+    source = str(tmp_path / "in")
+    feed = drain_with_a_crash(lambda: DailyTotalsFeed(folder, lookups), messages, source)
     assert_same_rows(feed.result(), odd.expected("retail/daily_totals"))
 
 
@@ -55,7 +56,8 @@ def test_a_late_better_message_withdraws_its_predecessor_exactly(spark, folder,
         "exchange_rates": [("USD", "1")],
         "country_regions": [("NA", "NA")],
     }
-    feed = DailyTotalsFeed(folder, Lookups(lambda n: small_frame(spark, tables[n], TABLE_SCHEMAS[n])))
+    lookups = Lookups(lambda name: small_frame(spark, tables[name], TABLE_SCHEMAS[name]))
+    feed = DailyTotalsFeed(folder, lookups)
 
     def arrive(*messages):
         now = datetime(2026, 1, 1, tzinfo=UTC)
@@ -70,7 +72,8 @@ def test_a_late_better_message_withdraws_its_predecessor_exactly(spark, folder,
     huge, outsize = "99999999999999.9", "1" + "0" * 30
     arrive((5, "a", 9, "0.1", "paid"), (6, "b", 9, huge, "paid"), (7, "c", 9, outsize, "paid"))
     arrive((8, "d", 8, "3", "paid"), (9, "a", 10, "7", "paid"))
-    totals = arrive((1, "b", 9, "1", "refunded"), (10, "c", 1, "2", "paid"), (11, "d", 1, None, "paid"))
+    late = (1, "b", 9, "1", "refunded"), (10, "c", 1, "2", "paid"), (11, "d", 1, None, "paid")
+    totals = arrive(*late)
     assert totals == [(date(2025, 3, 1), 2.0, 2), (date(2025, 3, 9), 0.1, 1)]
 
 
