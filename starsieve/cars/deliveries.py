@@ -51,7 +51,7 @@ class AdvertWarehouse:
 
         def number_unseen() -> DataFrame:
             unseen = changes.where(is_new).withColumn("first_year", F.lit(year).cast("int"))
-            start = next_number(self.facts.read(), "listing_sk")
+            start = next_number(self.facts.read_unmerged(), "listing_sk")
             return number_rows(unseen.drop("listing_sk"), "listing_sk", start=start)
 
         _, inserted = run_together(self.warehouse.spark, [add_brands_and_models, number_unseen])

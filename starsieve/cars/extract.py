@@ -26,23 +26,26 @@ NEXT_LINK_CLASSES = ("pagenav", "btn", "m-next")
 MAX_LIST_PAGES = 50
 
 
-def brand_countries(pages: DataFrame) -> DataFrame:
-    """Each brand's country, from headings followed by a list of brands. The last mention wins."""
-    parsed = with_elements(fetched(pages, "brand_list"), ["ul"], text_of=["h3", "li"])
-    heading = F.col("heading")
+def _section(heading: Column) -> Column:
+    """A heading's text and place, and the items of the first list among its later siblings."""
 
     def follows_heading(element: Column) -> Column:
         return (element["family"] == heading["family"]) & (element["place"] > heading["place"])
 
-    its_list = find("ul", where=follows_heading)
-    sections = parsed.withColumn("heading", F.explode(find_all("h3"))).withColumn("list", its_list)
-    items = sections.withColumn("item", F.explode(find_all("li", inside=F.col("list"))))
-    mentions = items.select(
-        F.lower(text_of(F.col("item"))).alias("brand"),
+    items = find_all("li", inside=find("ul", where=follows_heading))
+    return F.struct(
         F.lower(text_of(heading)).alias("country"),
-        "page_id",
-        "heading.place",
-    ).where(F.col("brand") != "")
+        heading["place"].alias("place"),
+        F.transform(items, lambda item: F.lower(text_of(item))).alias("brands"),
+    )
+
+
+def brand_countries(pages: DataFrame) -> DataFrame:
+    """Each brand's country, from headings followed by a list of brands. The last mention wins."""
+    parsed = with_elements(fetched(pages, "brand_list"), ["ul"], text_of=["h3", "li"])
+    sections = parsed.select("page_id", F.inline(F.transform(find_all("h3"), _section)))
+    brand = F.explode(F.array_remove("brands", "")).alias("brand")
+    mentions = sections.select(brand, "country", "page_id", "place")
     latest = last_per_key(mentions, ["brand"], ["page_id", "place"], n_mentions=F.count("*"))
     return latest.drop("place")
 

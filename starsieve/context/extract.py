@@ -122,19 +122,20 @@ def _listed_towns(pages: DataFrame) -> DataFrame:
 
     def towns_of(department: Column) -> Column:
         lists = find_all("ul", [TOWN_LIST_CLASS], inside=department)
-        links = F.array_distinct(F.flatten(F.transform(lists, links_in)))
-        heading = F.array_repeat(text_of(find("h3", inside=department)), F.size(links))
-        return F.arrays_zip(heading.alias("heading"), links.alias("link_place"))
+        places = F.array_distinct(F.flatten(F.transform(lists, links_in)))
+        anchors = F.transform(places, lambda place: F.element_at("elements", place))
+        heading = F.array_repeat(text_of(find("h3", inside=department)), F.size(places))
+        return F.arrays_zip(heading.alias("heading"), anchors.alias("anchor"))
 
     parsed = with_elements(fetched(pages, "town_directory"), ["div", "ul", "li"], ["h3", "a"])
     towns = F.flatten(F.transform(find_all("div", [DEPARTMENT_CLASS]), towns_of))
-    link = F.element_at("elements", F.col("town.link_place"))
+    anchor = F.col("town.anchor")
     return one_row_each(parsed, towns, "item_no", "town").select(
         "page_id",
         "item_no",
         F.col("town.heading").alias("departamento"),
-        text_of(link).alias("municipio"),
-        link["link"].alias("town_url"),
+        text_of(anchor).alias("municipio"),
+        anchor["link"].alias("town_url"),
     )
 
 

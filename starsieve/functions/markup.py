@@ -30,6 +30,8 @@ _ELEMENT = (
     "tag string, attributes map<string,string>, text string, link string, "
     "place int, size int, owner int, family int"
 )
+# As Python objects, elements take many times the size of their page.
+_PAGES_AT_A_TIME = 200
 
 
 def with_elements(
@@ -46,11 +48,14 @@ def with_elements(
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [
-                outline.outline(url.as_py(), html.as_py() or "", wanted, text_of)
-                for url, html in zip(batch["url"], batch["html"])
-            ]
-            yield batch.drop_columns("html").append_column("elements", pa.array(found, arrow_type))
+            for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
+                few = batch.slice(start, _PAGES_AT_A_TIME)
+                found = [
+                    outline.outline(url, html or "", wanted, text_of)
+                    for url, html in zip(few["url"].to_pylist(), few["html"].to_pylist())
+                ]
+                elements = pa.array(found, arrow_type)
+                yield few.drop_columns("html").append_column("elements", elements)
 
     schema = StructType([*pages.drop("html").schema, StructField("elements", array_type)])
     return pages.mapInArrow(parse, schema)
@@ -82,7 +87,10 @@ def find_all(
 
     if inside is None:
         return F.filter("elements", matches)
-    return F.filter(F.slice("elements", inside["place"] + 1, inside["size"]), matches)
+    # Picking by index costs only what is inside, whereas ``slice`` would unpack the whole page.
+    starts = F.array_repeat(inside["place"], inside["size"])
+    content = F.transform(starts, lambda start, offset: F.get("elements", start + offset))
+    return F.filter(content, matches)
 
 
 def find(

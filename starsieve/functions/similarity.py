@@ -20,6 +20,11 @@ TINY_PART_WEIGHT = 0.6
 PART_RATIO = 1.5
 TINY_PART_RATIO = 8
 
+# A text takes part in many pairs, so a task remembers where its characters are. This is a plain
+# dictionary because a function under ``lru_cache`` cannot travel with the job.
+_MAX_RECENT_TEXTS = 20_000
+_recent_texts: dict[str, dict[str, int]] = {}
+
 
 def _edit_ratio(first: Column, second: Column) -> Column:
     longer = F.greatest(F.length(first), F.length(second))
@@ -38,48 +43,61 @@ def alphanumeric(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(ascii_only, "[^A-Za-z0-9]", " ")))
 
 
-def _common_lengths(pattern: str):
-    """A function giving the longest common subsequence of a pattern and each prefix of a text.
+def _places(text: str, other: str) -> list[int]:
+    """For each character of the other text that this text has, its places here as bits."""
+    if text not in _recent_texts:
+        if len(_recent_texts) >= _MAX_RECENT_TEXTS:
+            _recent_texts.clear()
+        places = _recent_texts[text] = {}
+        for place, character in enumerate(text):
+            places[character] = places.get(character, 0) | 1 << place
+    return list(filter(None, map(_recent_texts[text].get, other)))
+
+
+def _growth(places: list[int], start: int = 0) -> int:
+    """A bit for each place, from ``start`` on, at which the longest common subsequence grows.
 
-    It keeps one bit per character of the pattern (Hyyrö 2004, "Bit-parallel LCS-length").
+    See Hyyrö 2004, "Bit-parallel LCS-length computation revisited".
     """
-    places, size = {}, len(pattern)
-    for place, character in enumerate(pattern):
-        places[character] = places.get(character, 0) | 1 << place
-    every_place = (1 << size) - 1
+    unmatched = -1
+    for occurrences in places:
+        matched = unmatched & (occurrences >> start)
+        unmatched = (unmatched + matched) | (unmatched - matched)
+    return ~unmatched
 
-    def along(text: str) -> list[int]:
-        unmatched, lengths = every_place, [0]
-        for character in text:
-            matched = unmatched & places.get(character, 0)
-            unmatched = ((unmatched + matched) | (unmatched - matched)) & every_place
-            lengths.append(size - unmatched.bit_count())
-        return lengths
 
-    return along
+def _common_length(growth: int, among_first: int) -> int:
+    return (growth & ((1 << among_first) - 1)).bit_count()
 
 
 def _whole_ratio(first: str, second: str) -> float:
-    return 200 * _common_lengths(first)(second)[-1] / (len(first) + len(second))
+    return 200 * _growth(_places(first, second)).bit_count() / (len(first) + len(second))
 
 
 def _part_ratio(part: str, text: str, needed: float) -> float:
-    """The best ratio of a part to a stretch of a text, or 0 if it cannot reach ``needed``."""
-    size, along = len(part), _common_lengths(part)
-    from_start = along(text)
-    if size > len(text) or 200 * from_start[-1] < needed * (size + from_start[-1]):
+    """The best ratio of a part to a stretch of a text. Below ``needed`` it may come out too low."""
+    size, places = len(part), _places(text, part)
+    from_start = _growth(places)
+    most = from_start.bit_count()
+    if size > len(text) or 200 * most < needed * (size + most):
         return 0.0
-    from_end = _common_lengths(part[::-1])(text[: -size - 1 : -1])
-    inside = max(along(text[start : start + size])[-1] for start in range(len(text) - size + 1))
-    at_ends = (200 * max(from_start[n], from_end[n]) / (size + n) for n in range(size))
-    return max(100 * inside / size, *at_ends)
+    inside = start = 0
+    while start + size <= len(text):
+        common = _common_length(_growth(places, start), size)
+        inside = max(inside, common)
+        # Moving the stretch by one place gains at most one character.
+        start += max(inside + 1, int(needed * size / 100)) - common
+    ends = from_start, _growth(_places(text[::-1], part[::-1]))
+    long_enough = range(int(needed * size / (200 - needed)), size)
+    at_ends = [200 * _common_length(end, n) / (size + n) for end in ends for n in long_enough]
+    return max([100 * inside / size, *at_ends])
 
 
 def _weighted_ratio(first: str, second: str, floor: float) -> float:
     if not first or not second:
         return 0.0
     short, long = sorted((first, second), key=len)
-    best = _whole_ratio(long, short)
+    best = _whole_ratio(short, long)
     vocabularies = set(short.split()), set(long.split())
     shared = sorted(set.intersection(*vocabularies))
     in_order = [" ".join(sorted(text.split())) for text in (short, long)]

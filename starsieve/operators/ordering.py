@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.operators.joins import lookup
 from starsieve.sources.inputs import small_frame
 from starsieve.sources.scratch import materialize
 
+# Offsets, one per partition or file, are broadcast up to this many: enough for over 100 TB.
+_MAX_BROADCAST_OFFSETS = 1_000_000
+
 
 def _stored_with_positions(rows: DataFrame, block: Column, name: str) -> DataFrame:
     """Store each row's position in its task, so that it cannot shift if an executor is lost."""
@@ -22,11 +24,14 @@ def _close_gaps(placed: DataFrame, name: str, start: int) -> DataFrame:
     shifts = []
     for block, first_position, last_position, size in sorted(blocks):
         if last_position - first_position + 1 != size:
-            raise ValueError(f"Only some rows of {block} are given, so they cannot be numbered.")
+            raise ValueError("Only some rows of a file are given, so they cannot be numbered.")
         shifts.append((block, start - first_position))
         start += size
     schema = f"_block {dict(placed.dtypes)['_block']}, _shift bigint"
-    shifted = lookup(placed, small_frame(placed.sparkSession, shifts, schema), "_block")
+    offsets = small_frame(placed.sparkSession, shifts, schema)
+    if len(shifts) <= _MAX_BROADCAST_OFFSETS:
+        offsets = F.broadcast(offsets)
+    shifted = placed.join(offsets, "_block", "left")
     return shifted.withColumn(name, F.col(name) + F.col("_shift")).drop("_block", "_shift")
 
 

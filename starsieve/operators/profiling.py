@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.numbers import nan_to_null, percent
 from starsieve.operators.columns import aggregate_first
 from starsieve.operators.joins import lookup
+from starsieve.sources.scratch import materialize
 
 
 def per_column(
@@ -59,9 +60,10 @@ def value_inventory(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_shares(rows: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
     """Count the rows, ``n``, of each non-null label, and give their ``share_pct`` of the group."""
     counts = rows.groupBy(*within, label).agg(F.count(label).alias("n")).where(F.col("n") > 0)
-    totals = counts.groupBy(*within).agg(F.sum("n").alias("_total"))
     if not within:
-        return counts.withColumn("share_pct", percent("n", totals.scalar()))
+        return counts.withColumn("share_pct", percent("n", counts.agg(F.sum("n")).scalar()))
+    counts = materialize(counts)
+    totals = counts.groupBy(*within).agg(F.sum("n").alias("_total"))
     counts = lookup(counts, totals, within, null_safe=True)
     return counts.withColumn("share_pct", percent("n", "_total")).drop("_total")
 

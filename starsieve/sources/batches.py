@@ -105,6 +105,11 @@ class UpsertTable:
         current = newer.select(*self.schema.names)
         return current.unionByName(older.join(current, self.key, "anti")) if snapshot else current
 
+    def read_unmerged(self) -> DataFrame:
+        """The current rows and some that they have replaced: a plain scan without a shuffle."""
+        snapshot, since = self._folders(float("inf"))
+        return self._snapshots.scan(snapshot + since)
+
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Insert or replace rows, at most one per non-null key, and return the stored batch."""
         stored = self._changes.write(batch, rows.withColumn(_BATCH, F.lit(batch)))

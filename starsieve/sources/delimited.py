@@ -21,13 +21,15 @@ class CsvFormat:
 
     ``null_tokens`` are texts that mean null besides the empty field. With ``keep_empty``, a quoted
     empty field is empty text. Files whose values hold no line breaks can set ``line_breaks`` to
-    False, which lets Spark split one large file among tasks.
+    False, which lets Spark split one large file among tasks. A line that does not fit the schema
+    stops a ``strict`` read; otherwise its unreadable fields become null.
     """
 
     separator: str = ","
     null_tokens: tuple[str, ...] = ()
     keep_empty: bool = False
     line_breaks: bool = True
+    strict: bool = True
 
     def _options(self) -> dict:
         return {
@@ -44,6 +46,7 @@ class CsvFormat:
             **self._options(),
             multiLine=self.line_breaks,
             enforceSchema=False,
+            mode="FAILFAST" if self.strict else "PERMISSIVE",
             nullValue=_NO_TOKEN if self.keep_empty else "",
         )
         rows = reader.csv(source)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_BYTES_WORTH_A_TASK = 128 * 1024
+_BYTES_WORTH_A_TASK = 512 * 1024
 _BYTES_THAT_SPLIT_WELL = 512 * 1024 * 1024
 
 
@@ -55,7 +55,7 @@ def _row_groups(spark: SparkSession, uri: str) -> int:
         return reader.getRowGroups().size()
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, bytes_per_task: int = _BYTES_WORTH_A_TASK) -> DataFrame:
     """Share out a small Parquet input that has too few row groups, ahead of costly work per row.
 
     Any other input already arrives in enough splits and passes through without a shuffle.
@@ -63,7 +63,7 @@ def spread(rows: DataFrame) -> DataFrame:
     if rows.isStreaming:
         return rows
     spark, size = rows.sparkSession, estimated_bytes(rows)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
+    tasks = min(spark.sparkContext.defaultParallelism, size // bytes_per_task)
     if tasks < 2 or size > _BYTES_THAT_SPLIT_WELL:
         return rows
     files, enough = [uri for uri in rows.inputFiles() if uri.endswith(".parquet")], tasks / 2

@@ -6,7 +6,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starsieve.sources.delimited import COMMA_SEPARATED, CsvFormat
+from starsieve.sources.delimited import CsvFormat
 from starsieve.sources.files import Location
 from starsieve.sources.scratch import new_folder
 from starsieve.sources.warehouse import Warehouse
@@ -49,8 +49,8 @@ class OutputFolder:
         return lossless.read(self.spark, version, rows.schema)
 
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
-        """The current version of a CSV output as other tools see it: empty text is null."""
-        return COMMA_SEPARATED.read(self.spark, self.latest(name), schema)
+        """The current version of a CSV output, in which empty and unreadable fields are null."""
+        return CsvFormat(strict=False).read(self.spark, self.latest(name), schema)
 
     def write_report(self, name: str, content: dict) -> None:
         """Save a few figures as ``<name>.json`` and log them."""

@@ -7,6 +7,9 @@ from starsieve.sources.inputs import read_table, spread
 
 PAGE_SCHEMA = "page_id bigint, url string, page_kind string, fetched_at timestamp, html string"
 
+# Parsing costs far more per byte than column expressions do.
+_BYTES_PER_TASK = 128 * 1024
+
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored fetches."""
@@ -16,4 +19,4 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetched(pages: DataFrame, which: Column | str) -> DataFrame:
     """The successful fetches of a kind of page, or that meet a condition, ready to be parsed."""
     wanted = F.col("page_kind") == which if isinstance(which, str) else which
-    return spread(pages.where(wanted & F.col("html").isNotNull()).drop("page_kind"))
+    return spread(pages.where(wanted & F.isnotnull("html")).drop("page_kind"), _BYTES_PER_TASK)

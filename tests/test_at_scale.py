@@ -1,4 +1,7 @@
-"""Whole jobs on the paths that only large data takes: no broadcasts, and hot keys salted."""
+"""Whole jobs on the paths that only large data takes.
+
+Hot keys are salted, and nothing is broadcast but the bounded lists of hot keys and of offsets.
+"""
 
 import pytest
 
@@ -23,9 +26,10 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_jobs_agree_with_sql_when_nothing_fits_a_broadcast(spark, salted, odd, job):
+def test_jobs_agree_with_sql_when_no_table_fits_a_broadcast(spark, salted, odd, job):
     result = job(spark, odd.dir)
-    assert "Broadcast" not in plan_of(result)
+    broadcast_joins = [step for step in plan_of(result).splitlines() if "BroadcastHashJoin" in step]
+    assert all("[_key_hash#" in step or "[_block#" in step for step in broadcast_joins)
     assert_same_rows(result, odd.expected(STATEMENTS[job]))
 
 

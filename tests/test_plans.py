@@ -76,11 +76,11 @@ def test_the_exam_warehouse_resumes_without_redoing_stages(spark, data, out, mon
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(star, "check_keys", stop)
         exam_warehouse.run_exam_warehouse(spark, data.dir, out.root.uri)
-    curated = out.latest(curation.CURATED_TABLE)
+    curated = set(curation.staged(out).inputFiles())
 
     summary = exam_warehouse.run_exam_warehouse(spark, data.dir, out.root.uri)
     assert_same_rows(summary, data.expected("plans/department_summary"))
-    assert out.latest(curation.CURATED_TABLE) == curated
+    assert set(curation.staged(out).inputFiles()) == curated != set()
     assert out.read_report(curation.VALIDATION_REPORT)["load_allowed"]
     assert len(out.warehouse().table_names()) == 6
     assert all(out.latest(f"reports/{name}_rates") for name in ("department", "town"))

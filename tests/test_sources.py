@@ -46,8 +46,10 @@ def test_a_byte_order_mark_is_skipped_and_null_tokens_are_a_choice(spark, tmp_pa
     assert tuples(nulled) == [(1, None), (2, None), (3, " NA")]
 
 
-def test_a_header_in_another_order_stops_the_read(spark, tmp_path):
-    (tmp_path / "swapped.csv").write_text("name,id\n1,2\n")
+# Made-up damage: swapped headers, a word for a number, a field too many, a field too few.
+@pytest.mark.parametrize("text", ["name,id\n1,2", "id,name\nx,a", "id,name\n1,a,b", "id,name\n1"])
+def test_a_file_that_does_not_fit_its_schema_stops_the_read(spark, tmp_path, text):
+    (tmp_path / "damaged.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         COMMA_SEPARATED.read(spark, str(tmp_path), SCHEMA).collect()
 
