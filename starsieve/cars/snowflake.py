@@ -67,12 +67,7 @@ def check_keys(store: TableStore) -> None:
     )
 
 
-def load_snowflake(enriched: DataFrame, store: TableStore) -> None:
-    """Fill the five tables from enriched listings, creating those that are missing."""
-    for name, schema in SCHEMAS.items():
-        store.create(name, schema)
-    facts = number_rows(listings.current(enriched), "listing_sk")
-
+def _fill_dimensions(facts: DataFrame, store: TableStore) -> None:
     def fill_brands_and_models() -> None:
         store.refill(BRAND.table, BRAND.members_of(facts))
         store.refill(MODEL.table, MODEL.members_of(BRAND.attach_key(store, facts)))
@@ -85,12 +80,25 @@ def load_snowflake(enriched: DataFrame, store: TableStore) -> None:
             lambda: store.refill(DATE_TABLE, calendar(facts)),
         ],
     )
+
+
+def _fill_facts(facts: DataFrame, store: TableStore) -> None:
     keyed = lookup(facts, _dates(store), "listing_date", stored=True)
     for dimension in (BRAND, MODEL, LOCATION):
         keyed = dimension.attach_key(store, keyed)
     prices = {name: to_money(name) for name in ("price_usd", "price_clean")}
     store.refill(FACT_TABLE, keyed.withColumns(prices))
-    check_keys(store)
+
+
+def load_snowflake(enriched: DataFrame, store: TableStore) -> None:
+    """Fill the five tables from enriched listings, creating any that are missing; check keys."""
+    for name, schema in SCHEMAS.items():
+        store.create(name, schema)
+    facts = number_rows(listings.current(enriched), "listing_sk")
+    with store.together():
+        _fill_dimensions(facts, store)
+        _fill_facts(facts, store)
+        check_keys(store)
 
 
 def read_snowflake(store: TableStore) -> DataFrame:

@@ -26,13 +26,17 @@ _ROOM_WORDS = {
     "SEIS": "6",
     "SEIS O MAS": "6 O MAS",
 }
+# The spellings of the housing strata, without the space between their words.
+_STRATUM_VALUES = {
+    **{f"ESTRATO{number}": number for number in layout.STRATA[1:]},
+    "SINESTRATO": 0,
+    **{str(number): number for number in layout.STRATA},
+}
 
 
 def _stratum(answer: Column) -> Column:
-    spelling = rf"\A(?:(?:ESTRATO{SPACE}*)?[1-6]|SIN{SPACE}*ESTRATO|0)\z"
-    last_character = F.substring(F.regexp_extract(answer, spelling, 0), -1, 1)
-    digits = {str(number): number for number in layout.STRATA}
-    return remap_strict(last_character, digits | {"SIN ESTRATO"[-1]: 0})
+    unspaced = F.regexp_replace(answer, rf"\A(SIN|ESTRATO){SPACE}+", "$1")
+    return remap_strict(unspaced, _STRATUM_VALUES)
 
 
 @functools.cache

@@ -1,55 +1,48 @@
 """Repeatable random samples of an exact size."""
 
+import math
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starsieve.operators.joins import lookup
-from starsieve.sources.scratch import materialize
-
-_COPIES_PER_TASK = 1_000_000
-
-
-def _quotas(distinct: DataFrame, label: str, cap: int) -> DataFrame:
-    """Each label's rows and its share of the cap. Cutting running totals makes them add up."""
-    sizes = distinct.groupBy(label).agg(F.sum("_copies").alias("_size"))
-    by_label = Window.orderBy(label)
-    total = F.sum("_size").over(
-        by_label.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    through = F.sum("_size").over(by_label).cast("decimal(20,0)")
-    taken_after, taken_before = (
-        F.call_function("div", rows * F.least(total, F.lit(cap)), total)
-        for rows in (through, through - F.col("_size"))
-    )
-    return sizes.withColumn("_quota", taken_after - taken_before)
-
-
-def _each_copy(distinct: DataFrame) -> DataFrame:
-    """One row per copy, numbered in ``_copy``. A huge group is expanded by many tasks."""
-    copies = F.col("_copies")
-    starts = F.sequence(F.lit(1).cast("bigint"), copies, F.lit(_COPIES_PER_TASK))
-    chunks = distinct.withColumn("_from", F.explode(starts))
-    huge = chunks.where(copies > _COPIES_PER_TASK)
-    tasks = distinct.sparkSession.sparkContext.defaultParallelism
-    chunks = chunks.where(copies <= _COPIES_PER_TASK).unionByName(huge.repartition(tasks, "_from"))
-    last = F.least(copies, F.col("_from") + _COPIES_PER_TASK - 1)
-    return chunks.withColumn("_copy", F.explode(F.sequence("_from", last)))
-
-
-def stratified_sample(rows: DataFrame, label: str, cap: int, seed: int = 0) -> DataFrame:
-    """Draw ``cap`` rows, or all if there are fewer, keeping the shares of a few classes.
-
-    Rows without a label take no part. Each row, and each copy of a repeated row, gets a lottery
-    number from its content, and the lowest numbers of a class win. The draw is therefore the same
-    however the input is ordered or split. Numbers far too high to win are discarded before
-    ranking (Meng 2013, "Scalable simple random sampling"), so about ``cap`` rows get sorted.
+from starsieve.sources.inputs import small_frame
+
+MAX_CLASSES = 10_000
+
+
+def _quotas(sizes: dict, cap: int) -> Iterator[tuple]:
+    """Each label with its share of the cap, and the lottery number above which none can win."""
+    total, before = sum(sizes.values()), 0
+    for label, size in sorted(sizes.items()):
+        # Cutting the running total makes the quotas add up to the cap.
+        quota = (before + size) * cap // total - before * cap // total
+        # By the Chernoff bound, fewer than the quota stay below this with a chance under 1e-21.
+        yield label, quota, (quota + 10 * math.sqrt(quota) + 100) / size
+        before += size
+
+
+def stratified_sample(
+    rows: DataFrame, label: str, cap: int, identity: Sequence[str], seed: int = 0
+) -> DataFrame:
+    """Draw ``cap`` rows, or all if there are fewer, keeping the shares of the classes.
+
+    Rows without a label take no part. Each row gets a lottery number from the ``identity``
+    columns, which must tell it from all others, and the lowest numbers of a class win. The draw is
+    therefore the same however the rows are ordered or split. Numbers far too high to win are
+    discarded at the scan (Meng 2013, "Scalable simple random sampling"), so only about ``cap``
+    rows are shuffled.
     """
     labelled = rows.dropna(subset=[label])
-    distinct = materialize(labelled.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    tickets = lookup(_each_copy(distinct), _quotas(distinct, label, cap), label)
-    lottery = F.xxhash64(F.lit(seed), *rows.columns, "_copy") / 2.0**64 + 0.5
-    # By the Chernoff bound, fewer than the quota stay below this with a chance under 1e-21.
-    cut_off = (F.col("_quota") + 10 * F.sqrt("_quota") + 100) / F.col("_size")
-    likely = tickets.withColumn("_lottery", lottery).where(F.col("_lottery") <= cut_off)
-    place = F.row_number().over(Window.partitionBy(label).orderBy("_lottery", *rows.columns))
+    sizes = dict(labelled.groupBy(label).count().take(MAX_CLASSES + 1))
+    if len(sizes) > MAX_CLASSES:
+        raise ValueError(f"{label} has more than {MAX_CLASSES} classes.")
+    if sum(sizes.values()) <= cap:
+        return labelled
+
+    schema = f"`{label}` {dict(rows.dtypes)[label]}, _quota bigint, _cut_off double"
+    quotas = small_frame(rows.sparkSession, list(_quotas(sizes, cap)), schema)
+    lottery = F.xxhash64(F.lit(seed), *identity) / 2.0**64 + 0.5
+    likely = labelled.join(F.broadcast(quotas), label).where(lottery <= F.col("_cut_off"))
+    place = F.row_number().over(Window.partitionBy(label).orderBy(lottery, *identity))
     return likely.withColumn("_place", place).where("_place <= _quota").select(*rows.columns)

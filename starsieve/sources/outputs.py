@@ -23,6 +23,8 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, root) if root else new_folder(spark, "output")
+        if not root:
+            log.info("Publishing to %s", self.root.uri)
 
     def latest(self, name: str) -> str:
         """The folder that holds the current version of an output."""

@@ -1,6 +1,7 @@
 """What every store of named tables can do, and copying between stores."""
 
 from abc import ABC, abstractmethod
+from contextlib import AbstractContextManager, nullcontext
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,10 @@ class TableStore(ABC):
     def add_column(self, name: str, column: str, kind: str, default: int | float) -> None:
         """Add a column in which the existing rows hold the default."""
 
+    def together(self) -> AbstractContextManager:
+        """Group the replacing or refilling of tables that belong together, if the store can."""
+        return nullcontext()
+
     def ensure_column(self, name: str, column: str, kind: str, default: int | float) -> bool:
         """Add a column only if the table lacks it, and tell whether it was added."""
         if column.lower() in map(str.lower, self.read(name).columns):

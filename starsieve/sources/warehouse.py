@@ -2,6 +2,9 @@
 
 import hashlib
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -28,6 +31,14 @@ def _quoted(location: Location) -> str:
     return "'" + re.sub(r"['\\]", r"\\\g<0>", location.uri) + "'"
 
 
+class _Draft(NamedTuple):
+    """A table's new content, written but not yet published."""
+
+    version: Location
+    schema: StructType
+    definition: str
+
+
 class Warehouse(TableStore):
     """External tables below one folder, which SQL can address as ``<database>.<table>``.
 
@@ -39,6 +50,7 @@ class Warehouse(TableStore):
     def __init__(self, folder: Location, database: str | None = None):
         self.spark = folder.spark
         self.folder = folder.absolute()
+        self._drafts: dict[str, _Draft] | None = None
         digest = hashlib.sha256(self.folder.uri.encode()).hexdigest()
         self.database = database or f"starsieve_{digest[:16]}"
         self.spark.sql(
@@ -82,6 +94,9 @@ class Warehouse(TableStore):
         return stored is not None
 
     def read(self, name: str) -> DataFrame:
+        if self._drafts and name in self._drafts:
+            draft = self._drafts[name]
+            return self.spark.read.schema(draft.schema).parquet(draft.version.uri)
         return self.spark.table(self._existing(name))
 
     def create(self, name: str, schema: StructType | str, partition_by: str | None = None) -> None:
@@ -103,7 +118,26 @@ class Warehouse(TableStore):
     ) -> None:
         version = (self.folder / name).next_version()
         conform(rows, schema).write.parquet(version.uri, partitionBy=partition_by)
-        self._publish(name, version, _definition(schema, partition_by))
+        definition = _definition(schema, partition_by)
+        if self._drafts is None:
+            self._publish(name, version, definition)
+        else:
+            self._drafts[name] = _Draft(version, schema, definition)
+
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish the tables replaced or refilled in the block only if it ends without an error.
+
+        Until then ``read`` gives their new content, so that it can be checked, and all other
+        readers still get the old one.
+        """
+        drafts = self._drafts = {}
+        try:
+            yield
+        finally:
+            self._drafts = None
+        for name, draft in drafts.items():
+            self._publish(name, draft.version, draft.definition)
 
     def replace_partition(self, name: str, value: int, rows: DataFrame) -> None:
         """Swap the content of one partition for the rows; other partitions are not touched."""

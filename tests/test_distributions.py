@@ -119,15 +119,19 @@ def test_correlations_use_the_rows_that_have_both_values(spark):
 
 @pytest.fixture
 def classes(spark):
-    """A third of the rows are copies of one."""
+    """A third of the rows are copies of one, but for their place."""
     rows = [(n, "common") for n in range(3000)] + [(-1, "common")] * 2000
     rows += [(n, "rare") for n in range(997)] + [(0, "single"), (0, None)]
-    return small_frame(spark, rows, "id int, label string")
+    placed = [(*row, place) for place, row in enumerate(rows)]
+    return small_frame(spark, placed, "id int, label string, place int")
 
 
-def test_a_sample_keeps_class_shares_and_treats_copies_as_rows(classes, monkeypatch):
-    monkeypatch.setattr(sampling, "_COPIES_PER_TASK", 300)
-    drawn = tuples(sampling.stratified_sample(classes, "label", 1200))
+def draw(rows, cap, seed=0):
+    return tuples(sampling.stratified_sample(rows, "label", cap, ["place"], seed).drop("place"))
+
+
+def test_a_sample_keeps_class_shares_and_treats_copies_as_rows(classes):
+    drawn = draw(classes, 1200)
     sizes = Counter(label for _, label in drawn)
     assert len(drawn) == 1200
     for label, size in {"common": 5000, "rare": 997, "single": 1}.items():
@@ -139,10 +143,8 @@ def test_a_sample_keeps_class_shares_and_treats_copies_as_rows(classes, monkeypa
 
 
 def test_a_sample_depends_on_the_seed_but_not_on_the_layout(classes):
-    drawn = tuples(sampling.stratified_sample(classes, "label", 50))
-    assert drawn == tuples(sampling.stratified_sample(classes.repartition(3), "label", 50))
-    assert drawn != tuples(sampling.stratified_sample(classes, "label", 50, seed=1))
+    assert draw(classes, 50) == draw(classes.repartition(3), 50) != draw(classes, 50, seed=1)
 
 
 def test_all_labelled_rows_are_returned_below_the_cap(classes):
-    assert tuples(sampling.stratified_sample(classes, "label", 10_000)) == tuples(classes.dropna())
+    assert draw(classes, 10_000) == tuples(classes.dropna().drop("place"))

@@ -184,6 +184,18 @@ def test_a_period_of_familiar_exams_adds_only_its_own_member(spark, out, altered
     assert tuples(added) == [("fecha", 2)]
 
 
+def test_a_load_that_fails_late_leaves_the_whole_old_star(spark, tiny, odd, out, monkeypatch):
+    before = records(jobs.star_load(spark, tiny.dir, out.root.uri))
+
+    def refuse(*_):
+        raise QualityError
+
+    monkeypatch.setattr(star, "check_keys", refuse)
+    with pytest.raises(QualityError):
+        jobs.star_load(spark, odd.dir, out.root.uri)
+    assert_same_rows(star.read_star(out.warehouse()), before)
+
+
 def test_a_damaged_star_fails_its_key_check(spark, tiny, out):
     jobs.star_load(spark, tiny.dir, out.root.uri)
     warehouse = out.warehouse()

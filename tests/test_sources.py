@@ -120,6 +120,16 @@ def test_a_failed_write_leaves_the_old_rows(spark, store):
     assert tuples(store.read("people")) == [(1, "a")]
 
 
+def test_tables_replaced_together_appear_to_others_only_at_the_end(spark, folder):
+    writer, reader = Warehouse(folder), Warehouse(folder)
+    writer.replace("first", spark.range(1))
+    with writer.together():
+        writer.refill("first", spark.range(2))
+        writer.replace("second", writer.read("first"))
+        assert (reader.read("first").count(), reader.table_names()) == (1, ["first"])
+    assert [reader.read(name).count() for name in reader.table_names()] == [2, 2]
+
+
 def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, folder):
     first = Warehouse(folder / "it's here")
     first.replace("people", small_frame(spark, [(1, "a"), (2, "b")], SCHEMA), partition_by="id")
