@@ -47,11 +47,13 @@ class Spellings:
 
     def _canonical(self, rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
         if self._is_short:
-            return rows.withColumns({c: remap_keep(c, self._inline[levels[c]]) for c in levels})
+            keys = {name: remap_keep(name, self._inline[level]) for name, level in levels.items()}
+            return rows.withColumns({name: empty_to_null(key) for name, key in keys.items()})
         for column, level in levels.items():
             names = self.table.where(F.col("place_level") == level)
             found = lookup(rows, names.select(F.col("spelling").alias(column), "canonical"), column)
-            rows = found.withColumn(column, F.coalesce("canonical", column)).drop("canonical")
+            key = empty_to_null(F.coalesce("canonical", column))
+            rows = found.withColumn(column, key).drop("canonical")
         return rows
 
     def to_keys(self, rows: DataFrame, levels: Mapping[str, str]) -> DataFrame:
@@ -60,7 +62,7 @@ class Spellings:
         A key is the folded name, replaced once by its canonical name if it has one. Empty is null.
         """
         folded = rows.withColumns({column: fold_name(column) for column in levels})
-        return self._canonical(folded, levels).replace("", None, list(levels))
+        return self._canonical(folded, levels)
 
 
 def read_spellings(spark: SparkSession, data_dir: str) -> Spellings:

@@ -1,22 +1,27 @@
 """Give the all-text exam columns their types. What cannot be read becomes null."""
 
 import functools
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.exams import layout
 from starsieve.functions.numbers import plain_decimal, whole_number
-from starsieve.functions.text import SPACE, answer_key, remap_keep, remap_strict, restrict_to
+from starsieve.functions.text import SPACE, answer_key, remap_strict
 
 TYPED_COLUMNS = (layout.EXAM_ID, *layout.ANALYSIS_COLUMNS)
 
 _WHOLE_NUMBERS = {layout.PERIOD, layout.GRADE, *layout.SCORES, *layout.PERCENTILES}
 _DECIMALS = {layout.SOCIOECONOMIC_INDEX, *layout.SOCIOECONOMIC_LEVELS, *layout.PERFORMANCE_LEVELS}
 
-# The spellings of yes and no, and the room counts that students give in words.
+# What the normalised answers stand for: yes and no, housing strata, and rooms counted in words.
 _YES_NO_VALUES = {"SI": 1, "S": 1, "NO": 0, "N": 0}
+_STRATUM_VALUES = {
+    **{f"ESTRATO {number}": number for number in layout.STRATA[1:]},
+    "SIN ESTRATO": 0,
+    **{str(number): number for number in layout.STRATA},
+}
 _ROOM_WORDS = {
     "UNO": "1",
     "DOS": "2",
@@ -26,17 +31,16 @@ _ROOM_WORDS = {
     "SEIS": "6",
     "SEIS O MAS": "6 O MAS",
 }
-# The spellings of the housing strata, without the space between their words.
-_STRATUM_VALUES = {
-    **{f"ESTRATO{number}": number for number in layout.STRATA[1:]},
-    "SINESTRATO": 0,
-    **{str(number): number for number in layout.STRATA},
-}
 
 
-def _stratum(answer: Column) -> Column:
-    unspaced = F.regexp_replace(answer, rf"\A(SIN|ESTRATO){SPACE}+", "$1")
-    return remap_strict(unspaced, _STRATUM_VALUES)
+def _answer(column: str, normalised: Column, values: Mapping[str, str | int]) -> Column:
+    """Look an answer up as the questionnaire prints it, and normalise only other spellings."""
+    printed = {
+        case(answer.replace("MAS", "MÁS").replace("DIAS", "DÍAS")): value
+        for case in (str.capitalize, str.upper)
+        for answer, value in values.items()
+    }
+    return F.coalesce(remap_strict(column, printed), remap_strict(normalised, values))
 
 
 @functools.cache
@@ -47,14 +51,14 @@ def typed_value(column: str) -> Column:
     if column in _DECIMALS:
         return plain_decimal(column)
     if column in layout.YES_NO:
-        return remap_strict(answer_key(column), _YES_NO_VALUES)
+        return _answer(column, answer_key(column), _YES_NO_VALUES)
     if column == layout.STRATUM:
-        return _stratum(answer_key(column))
+        single_spaced = F.regexp_replace(answer_key(column), rf"\A(SIN|ESTRATO){SPACE}*", "$1 ")
+        return _answer(column, single_spaced, _STRATUM_VALUES)
     if column in layout.ORDERED_LABELS:
-        answer = answer_key(column)
-        if column == "fami_cuartoshogar":
-            answer = remap_keep(answer, _ROOM_WORDS)
-        return restrict_to(answer, layout.ORDERED_LABELS[column])
+        in_words = _ROOM_WORDS if column == "fami_cuartoshogar" else {}
+        labels = {label: label for label in layout.ORDERED_LABELS[column]}
+        return _answer(column, answer_key(column), in_words | labels)
     return F.col(column)
 
 

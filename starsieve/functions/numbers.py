@@ -40,7 +40,8 @@ def money_amount(text: Column | str, thousands: str = "") -> Column:
     names the character that only groups digits.
     """
     without_signs = F.translate(text, f"$€{thousands}", "")
-    return plain_decimal(F.replace(without_signs, F.lit(","), F.lit(".")))
+    cleaned = plain_decimal(F.replace(without_signs, F.lit(","), F.lit(".")))
+    return cleaned if thousands else F.coalesce(plain_decimal(text), cleaned)
 
 
 def nan_to_null(number: Column | str) -> Column:

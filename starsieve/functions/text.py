@@ -4,7 +4,7 @@ import functools
 import json
 import re
 import unicodedata
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,12 +38,6 @@ def trim(text: Column | str) -> Column:
     return F.when(F.expr(f"{starts_visibly} AND {ends_visibly}"), F.col(text)).otherwise(trimmed)
 
 
-def _upper_trimmed_without(accents: Callable[[Column], Column], text: Column | str) -> Column:
-    """Trim and upper-case, and remove accents only from text that is not plain ASCII."""
-    upper = F.upper(trim(text))
-    return F.when(F.length(text) == F.octet_length(text), upper).otherwise(accents(upper))
-
-
 def lower_trimmed(text: Column | str) -> Column:
     """Trim and lower-case; accents and inner spaces stay."""
     return F.lower(trim(text))
@@ -71,7 +65,7 @@ def title_case(text: Column | str) -> Column:
 
 def answer_key(text: Column | str) -> Column:
     """Normalise a questionnaire answer: upper case, trimmed, acute vowels made plain."""
-    return _upper_trimmed_without(lambda upper: F.translate(upper, "ÁÉÍÓÚ", "AEIOU"), text)
+    return F.translate(F.upper(trim(as_column(text))), "ÁÉÍÓÚ", "AEIOU")
 
 
 @functools.cache
@@ -93,7 +87,8 @@ def strip_accents(text: Column | str) -> Column:
 
 def fold_name(text: Column | str) -> Column:
     """The spelling of a name in upper case, without padding and accents."""
-    return _upper_trimmed_without(strip_accents, text)
+    upper, is_ascii = F.upper(trim(text)), F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, upper).otherwise(strip_accents(upper))
 
 
 def words(text: Column | str) -> Column:
@@ -123,8 +118,3 @@ def remap_strict(value: Column | str, mapping: Mapping[str, str | int | None]) -
 def remap_keep(value: Column | str, mapping: Mapping[str, str | None]) -> Column:
     """Translate texts through a short fixed map; those it lacks or maps to None stay."""
     return F.coalesce(remap_strict(value, mapping), value)
-
-
-def restrict_to(value: Column | str, labels: Iterable[str]) -> Column:
-    """Keep the values that belong to a closed list of labels; others become null."""
-    return remap_strict(value, {label: label for label in labels})

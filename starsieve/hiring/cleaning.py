@@ -23,8 +23,9 @@ _COUNTRY_NAMES = {
 
 
 def tidy(column: str) -> Column:
-    """Free text with single blanks and in title case."""
-    return title_case(collapse_spaces(column))
+    """Free text with single blanks and in title case. Most of it is so already."""
+    is_tidy = F.col(column).rlike(r"\A\p{Lu}\p{Ll}*+(?: \p{Lu}\p{Ll}*+){0,5}\z")
+    return F.when(is_tidy, F.col(column)).otherwise(title_case(collapse_spaces(column)))
 
 
 def hired() -> Column:
