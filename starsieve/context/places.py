@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.functions.numbers import all_digits, nan_to_null
-from starsieve.functions.text import fold_name, remap_keep, trim
+from starsieve.functions.text import empty_to_null, fold_name, remap_keep, trim
 from starsieve.operators.columns import present
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup

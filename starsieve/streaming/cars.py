@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from starsieve.cars.extract import offer_cards
 from starsieve.cars.pricing import usable_offers
+from starsieve.session import temporary_setting
 from starsieve.sources.batches import UpsertTable
 from starsieve.sources.files import Location
 from starsieve.sources.pages import PAGE_SCHEMA
@@ -21,15 +23,22 @@ class PriceFeed(Feed):
     """The latest, lowest and highest price of each title and currency.
 
     Latest goes by the time of the fetch, so a page stored late never overrides a newer price.
-    The stream's state is one row per title and currency, however many pages have arrived.
+    The stream's state is one row per title and currency, however many pages have arrived. The
+    first start fixes its number of partitions: ``state_partitions``, or else one per core.
     """
 
     source_schema = PAGE_SCHEMA
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, state_partitions: int | None = None):
         super().__init__(folder)
+        self.state_partitions = state_partitions or folder.spark.sparkContext.defaultParallelism
         self.prices = UpsertTable(folder / "price_list", _SCHEMA, _KEY)
 
+    def start(self, source_dir: str, files_per_batch: int = 1000, **trigger) -> StreamingQuery:
+        spark = self.folder.spark
+        with temporary_setting(spark, "spark.sql.shuffle.partitions", self.state_partitions):
+            return super().start(source_dir, files_per_batch, **trigger)
+
     def prepare(self, arriving: DataFrame) -> DataFrame:
         recency = F.struct("fetched_at", "page_id", -F.col("card_no"))
         titles = usable_offers(offer_cards(arriving)).groupBy(*_KEY)

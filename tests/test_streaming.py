@@ -89,5 +89,8 @@ def test_every_streamed_exam_is_accepted_or_quarantined_once(spark, odd, folder,
 
 def test_streamed_prices_go_by_fetch_time_not_arrival(spark, sample, folder, tmp_path):
     pages = read_pages(spark, sample.dir)
-    feed = drain_with_a_crash(lambda: PriceFeed(folder), pages, str(tmp_path / "in"))
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    feed = drain_with_a_crash(lambda: PriceFeed(folder, 3), pages, str(tmp_path / "in"))
+    assert len(folder.glob("progress/state/0/[0-9]*")) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
     assert_same_rows(feed.result(), sample.expected("streaming/latest_prices"))
