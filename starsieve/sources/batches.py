@@ -17,6 +17,17 @@ from starsieve.sources.stores import conform
 _BATCH = "_batch"
 
 
+def _folder_name(batch: int) -> str:
+    return f"{batch:010d}"
+
+
+def _folders_from(first: int) -> str:
+    """A glob for the folders of a batch and all later ones, so that earlier ones are not opened."""
+    name = _folder_name(first)
+    later = [f"{name[:at]}[{int(digit) + 1}-9]*" for at, digit in enumerate(name) if digit != "9"]
+    return "{" + ",".join([name, *later]) + "}"
+
+
 class AppendTable:
     """The rows of all batches together, each batch optionally partitioned by one column."""
 
@@ -25,14 +36,14 @@ class AppendTable:
         self.schema = as_schema(schema)
         self.partition_by = partition_by
 
-    def batches(self) -> dict[int, str]:
-        """The folder of each complete batch, by ascending number."""
-        marks = self.folder.glob(f"[0-9]*/{VERSION_GLOB}/{COMPLETE_MARK}")
+    def batches(self, first: int = 0) -> dict[int, str]:
+        """The folder of each complete batch from a number on, by ascending number."""
+        marks = self.folder.glob(f"{_folders_from(first)}/{VERSION_GLOB}/{COMPLETE_MARK}")
         return {int(mark.parent.parent.name): mark.parent.uri for mark in marks}
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store the rows of one batch and return the stored copy."""
-        version = (self.folder / f"{batch:010d}").next_version().uri
+        version = (self.folder / _folder_name(batch)).next_version().uri
         conform(rows, self.schema).write.parquet(version, partitionBy=self.partition_by)
         return self.scan([version])
 
@@ -79,7 +90,7 @@ class UpsertTable:
         """The latest snapshot below a batch number, if any, and the batches that follow it."""
         snapshots = self._snapshots.batches()
         base = max((batch for batch in snapshots if batch < before), default=-1)
-        since = [uri for batch, uri in self._changes.batches().items() if base < batch < before]
+        since = [uri for batch, uri in self._changes.batches(base + 1).items() if batch < before]
         return [snapshots[base]] if base >= 0 else [], since
 
     def _restriction_to(self, keys_of: DataFrame) -> Callable[[DataFrame], DataFrame]:

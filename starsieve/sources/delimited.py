@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# A Unicode non-character. Declaring it the null token stops Spark from nulling quoted empty text.
+# A Unicode non-character, for options that cannot be switched off. As the null token it stops Spark
+# from nulling quoted empty text, and as the escape's escape from dropping quoted NUL characters.
 _NO_TOKEN = "\uffff"
 
 
@@ -48,6 +49,7 @@ class CsvFormat:
             enforceSchema=False,
             mode="FAILFAST" if self.strict else "PERMISSIVE",
             nullValue=_NO_TOKEN if self.keep_empty else "",
+            charToEscapeQuoteEscaping=_NO_TOKEN,
         )
         rows = reader.csv(source)
         if not self.null_tokens:

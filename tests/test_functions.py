@@ -1,4 +1,4 @@
-"""Column expressions on awkward values."""
+"""Column expressions on awkward values, all made up for these tests."""
 
 from datetime import UTC, date, datetime
 from decimal import Decimal

@@ -114,6 +114,22 @@ def test_towns_get_the_population_on_their_own_page(spark):
     ]
 
 
+def test_very_long_pages_are_read_to_their_end(spark):
+    numbers = range(1, 20_001)
+    table = "".join(f"<tr><td>D{n}<td>0,5<td>{n}" for n in numbers)
+    links = "".join(f"<li><a href=t{n}>T{n}</a>" for n in numbers)
+    directory = f"<div class=departamento_slide><h3>D</h3><ul class=municipiosDepartamento>{links}"
+    given = pages(
+        spark,
+        ("/index", "hdi_table", f"<table class=wikitable>{table}"),
+        ("/towns", "town_directory", directory),
+    )
+    departments = context.development_index(given).select("item_no", "poblacion")
+    towns = context.town_populations(given).select("item_no", "municipio")
+    assert tuples(departments) == [(n, n) for n in numbers]
+    assert tuples(towns) == [(n, f"T{n}") for n in numbers]
+
+
 def test_a_heading_takes_the_first_list_among_its_siblings(spark):
     html = """<ul><li>menu</ul>
         <h3>Uno</h3><p>unclosed<div><ul><li>nested</ul></div><p>again<ul><li> ÄLFA <li><li>Beta</ul>

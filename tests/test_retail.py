@@ -69,8 +69,16 @@ def test_facts_and_rejected_rows_add_up_to_the_input(spark, odd, out):
     assert out.read_csv(f"exports/{facts.FACT_TABLE}", facts.FACT_SCHEMA).count() == kept
 
 
+@pytest.mark.parametrize("ts", ["0001-01-01 00:00:00", "1582-10-10T12:00:00Z", "9999/12/31 23:59"])
+def test_sales_at_the_edges_of_the_calendar_are_stored_and_exported(spark, altered, ts):
+    data = altered(retail_transactions={"ts": ts})
+    for job in (jobs.fact_load, jobs.profile_summary):
+        assert_same_rows(job(spark, data.dir), data.expected(STATEMENTS[job]))
+
+
 def test_the_profile_notices_a_damaged_export(spark, tiny, out):
     fact = jobs.fact_load(spark, tiny.dir)
+    # Made-up damage: three repeated facts whose time is a word.
     damaged = fact.limit(3).withColumn("ts", fact.status)
     doubled = fact.withColumn("ts", fact.ts.cast("string")).unionByName(damaged)
     out.write_csv(f"exports/{facts.FACT_TABLE}", doubled)

@@ -1,6 +1,7 @@
 """Files, table stores and batch tables."""
 
 import uuid
+from itertools import product
 from types import SimpleNamespace
 
 import pytest
@@ -28,6 +29,16 @@ def test_text_survives_csv_and_only_empty_becomes_null(spark, folder):
     assert tuples(found) == list(enumerate([*AWKWARD, None, None]))
 
 
+def test_all_short_texts_of_special_characters_survive_at_both_ends_of_a_line(spark, out, folder):
+    characters = ["", *'",;\\#\r\n\t \x00\ufeff\u2028a']
+    texts = sorted({"".join(three) for three in product(characters, repeat=3)} - {""})
+    schema = "first string, last string"
+    rows = small_frame(spark, [(text, text) for text in (*texts, None)], schema)
+    SEMICOLON_SEPARATED.write(rows, folder.uri)
+    assert tuples(SEMICOLON_SEPARATED.read(spark, folder.uri, schema)) == tuples(rows)
+    assert tuples(out.write_csv("texts", rows)) == tuples(rows)
+
+
 def test_an_export_keeps_empty_text_and_supersedes_the_last_one(spark, out):
     given = list(enumerate([*AWKWARD, None, ""]))
     assert tuples(out.write_csv("names", small_frame(spark, given, SCHEMA))) == given
@@ -157,6 +168,15 @@ def test_a_batch_counts_once_and_only_when_complete(spark, folder):
     assert tuples(table.read()) == [(0, "a"), (1, "b")]
 
 
+def test_batches_are_listed_from_any_number_on(folder):
+    numbers = [0, 8, 9, 10, 19, 99, 100, 109, 1000]
+    for number in numbers:
+        (folder / f"{number:010d}/v000001/_SUCCESS").write_text("")
+    for first in (*numbers, 11, 1001):
+        listed = AppendTable(folder, SCHEMA).batches(first)
+        assert list(listed) == [number for number in numbers if number >= first]
+
+
 def test_upserts_read_like_a_dictionary_through_snapshots(spark, folder):
     table = UpsertTable(folder, SCHEMA, ["id"], compact_every=3)
     states = [{}]
