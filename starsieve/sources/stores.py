@@ -4,26 +4,32 @@ from abc import ABC, abstractmethod
 from contextlib import AbstractContextManager, nullcontext
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from starsieve.sources.inputs import as_schema
 
 WriteMode = Literal["append", "replace", "truncate"]
 
 
+def default_of(field: StructField) -> str | None:
+    """The SQL text of a table column's default, if it has one."""
+    return field.metadata.get("CURRENT_DEFAULT")
+
+
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
-    """Select the schema's columns by name, in its order and with its types."""
+    """Select the schema's columns by name, in its order, with its types and its defaults."""
     given = {field.name: field.dataType for field in rows.schema}
-    return rows.select(
-        *(
-            field.name
-            if given.get(field.name) == field.dataType
-            else F.col(field.name).cast(field.dataType)
-            for field in as_schema(schema)
-        )
-    )
+
+    def value(field: StructField) -> Column | str:
+        if given.get(field.name) == field.dataType:
+            return field.name
+        default = None if field.name in given else default_of(field)
+        source = F.col(field.name) if default is None else F.expr(default)
+        return source.cast(field.dataType).alias(field.name)
+
+    return rows.select(*map(value, as_schema(schema)))
 
 
 class TableStore(ABC):

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from starsieve.sources.files import Location
 from starsieve.sources.inputs import as_schema
-from starsieve.sources.stores import TableStore, conform
+from starsieve.sources.stores import TableStore, conform, default_of
 
 _DEFINITION = "_definition.sql"
 
@@ -20,7 +20,7 @@ def _definition(schema: StructType, partition_by: str | None) -> str:
     """The part of a CREATE TABLE statement that lists columns, defaults and partitioning."""
     columns = []
     for field in schema:
-        default = field.metadata.get("CURRENT_DEFAULT")
+        default = default_of(field)
         declared = f"`{field.name}` {field.dataType.simpleString()}"
         columns.append(declared if default is None else f"{declared} DEFAULT {default}")
     layout = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""

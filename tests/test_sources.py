@@ -123,6 +123,14 @@ def test_a_table_gains_a_column_once_and_is_refilled_from_itself(spark, store):
     assert tuples(store.read("people")) == [(1, "a", 10), (2, "b", 20)]
 
 
+def test_rows_appended_without_an_added_column_get_its_default(spark, folder):
+    store = Warehouse(folder)
+    store.replace("people", small_frame(spark, [(1, "a")], SCHEMA))
+    store.add_column("people", "flag", "int", 7)
+    store.append("people", small_frame(spark, [(2, "b")], SCHEMA))
+    assert tuples(store.read("people")) == [(1, "a", 7), (2, "b", 7)]
+
+
 def test_a_failed_write_leaves_the_old_rows(spark, store):
     store.replace("people", small_frame(spark, [(1, "a")], SCHEMA))
     failing = spark.range(2).selectExpr("int(id)", "string(raise_error('broken')) AS name")
