@@ -77,6 +77,10 @@ class Location:
 
     def write_text(self, text: str, replace: bool = True) -> None:
         """Write a small UTF-8 file. Without ``replace``, raise FileExistsError if there is one."""
+        self.write_bytes(text.encode(), replace)
+
+    def write_bytes(self, content: bytes, replace: bool = True) -> None:
+        """Write a small file. Without ``replace``, raise FileExistsError if there is one."""
         system, path = self.in_hadoop()
         try:
             stream = system.create(path, replace)
@@ -85,7 +89,7 @@ class Location:
                 raise FileExistsError(self.uri) from error
             raise
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
