@@ -1,13 +1,14 @@
 """Fit a cumulative-link model: P(grade > k) = sigmoid(weights . x - thresholds[k])."""
 
-import numpy as np
-
-_STEPS = 400
-_LEARNING_RATE = 1.0
+from collections import deque
+from collections.abc import Callable
 
+import numpy as np
 
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+_MAX_STEPS = 300
+_TOLERANCE = 1e-7
+# The absolute value in the penalty is rounded off within this distance of zero.
+_SMOOTHING = 0.05
 
 
 def fit_cumulative_link(
@@ -22,30 +23,63 @@ def fit_cumulative_link(
 
     The first three arrays are the entries of a sparse matrix. ``levels`` gives each row's grade as
     0, 1, ..., all of which must occur. The thresholds are fitted as the first one and the
-    logarithms of the gaps, which keeps them in order, by proximal AdaGrad on all rows.
+    logarithms of the gaps, which keeps them in order.
     """
-    shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-    odds = np.log(shares / (1 - shares))
-    parameters = np.concatenate((np.zeros(feature_count), odds[:1], np.log(np.diff(odds))))
-    weights, spacing = parameters[:feature_count], parameters[feature_count:]
-    squares = np.ones(len(parameters))
+    sizes = np.bincount(levels)
 
-    def thresholds() -> np.ndarray:
-        return np.cumsum([spacing[0], *np.exp(spacing[1:])])
+    def unpack(parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights, first, log_gaps = np.split(parameters, [feature_count, feature_count + 1])
+        return weights, np.concatenate((first, np.exp(log_gaps.clip(-30, 6))))
 
-    for _ in range(_STEPS):
+    def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, steps = unpack(parameters)
+        bounds, gaps = np.array([-np.inf, *np.cumsum(steps), np.inf]), steps[1:]
         scores = np.bincount(rows, values * weights[features], len(levels))
-        bounds = np.array([-np.inf, *thresholds(), np.inf])
-        below, above = _sigmoid(bounds[levels] - scores), _sigmoid(scores - bounds[levels + 1])
-        narrowness = (1 / np.expm1(np.diff(bounds).clip(max=500)))[levels]
-        as_upper = np.bincount(levels, above + narrowness)[:-1]
-        as_lower = np.bincount(levels, below + narrowness)[1:]
-        by_spacing = np.cumsum((as_lower - as_upper)[::-1])[::-1] * [1, *np.exp(spacing[1:])]
+        # A grade's probability factors into: above its lower bound, below its upper, and the gap.
+        too_low = np.logaddexp(0, bounds[levels] - scores)
+        too_high = np.logaddexp(0, scores - bounds[levels + 1])
+        magnitudes = np.hypot(weights, _SMOOTHING)
+        loss = too_low.sum() + too_high.sum() - sizes[1:-1] @ np.log(-np.expm1(-gaps))
+
+        below, above = -np.expm1(-too_low), -np.expm1(-too_high)
         by_weight = np.bincount(features, values * (above - below)[rows], feature_count)
-        gradient = np.concatenate((by_weight, by_spacing))
+        by_threshold = np.bincount(levels, below)[1:] - np.bincount(levels, above)[:-1]
+        by_step = np.cumsum(by_threshold[::-1])[::-1]
+        by_step[1:] = (by_step[1:] - sizes[1:-1] / np.expm1(gaps)) * gaps
+        gradient = np.concatenate((by_weight + penalty * weights / magnitudes, by_step))
+        return loss + penalty * magnitudes.sum(), gradient
+
+    at_most = np.cumsum(sizes)[:-1]
+    odds = np.log(at_most / (len(levels) - at_most))
+    start = np.concatenate((np.zeros(feature_count), odds[:1], np.log(np.diff(odds))))
+    weights, steps = unpack(_minimize(loss_and_gradient, start))
+    return weights, np.cumsum(steps)
+
+
+def _minimize(objective: Callable, point: np.ndarray) -> np.ndarray:
+    """Limited-memory BFGS with a halving line search (Nocedal 1980)."""
+    history = deque(maxlen=10)
+    loss, gradient = objective(point)
+    for _ in range(_MAX_STEPS):
+        move, shares = -gradient, []
+        for moved, change in reversed(history):
+            shares.append(moved @ move / (moved @ change))
+            move -= shares[-1] * change
+        if history:
+            move *= np.dot(*history[-1]) / np.sum(history[-1][1] ** 2)
+        else:
+            move /= max(np.linalg.norm(move), 1)
+        for moved, change in history:
+            move += (shares.pop() - change @ move / (moved @ change)) * moved
 
-        squares = 0.9 * squares + gradient**2 + 1
-        rates = _LEARNING_RATE / np.sqrt(squares)
-        parameters -= rates * gradient
-        weights -= weights.clip(-penalty * rates[:feature_count], penalty * rates[:feature_count])
-    return weights, thresholds()
+        while -(gradient @ move) > _TOLERANCE * loss:
+            new_loss, new_gradient = objective(point + move)
+            if new_loss <= loss + 1e-4 * gradient @ move:
+                break
+            move /= 2
+        else:
+            return point
+        if move @ (new_gradient - gradient) > 0:
+            history.append((move, new_gradient - gradient))
+        point, loss, gradient = point + move, new_loss, new_gradient
+    return point

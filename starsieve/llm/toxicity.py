@@ -20,8 +20,10 @@ from starsieve.sources.scratch import materialize
 
 # The last length stands for the whole word.
 STEM_LENGTHS = (3, 4, 5, 6, 1 << 31)
-# A feature's value is its damped count, scaled down gently in texts of more words than this.
-_TYPICAL_WORDS = 300
+# A feature's value is the root of its count per so many words. Every text counts as somewhat
+# longer than it is, so that one word does not decide a very short one.
+_PER_WORDS = 300
+_ADDED_WORDS = 30
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,7 @@ def train_severity(
         len(features),
         penalty,
     )
-    return SeverityModel(grades, thresholds, features[weights != 0], weights[weights != 0])
+    return SeverityModel(grades, thresholds, features, weights)
 
 
 def grade_severity(documents: DataFrame, model: SeverityModel, reject_at: float = 0.5) -> DataFrame:
@@ -134,8 +136,8 @@ def _feature_values(texts: pa.Array, features: np.ndarray) -> tuple:
     rows = arrays.owner_of(places % max(hashes.shape[1], 1), offsets)
     cells, counts = np.unique((rows << 32 | columns)[novel.ravel()[places]], return_counts=True)
     rows = cells >> 32
-    length = np.maximum(np.diff(offsets)[rows] / _TYPICAL_WORDS, 1)
-    return rows, cells & 0xFFFFFFFF, np.sqrt(counts / length)
+    rates = counts * _PER_WORDS / (np.diff(offsets)[rows] + _ADDED_WORDS)
+    return rows, cells & 0xFFFFFFFF, np.sqrt(rates)
 
 
 def _telling_features(examples: DataFrame, toxic_share: float, count: int) -> np.ndarray:
