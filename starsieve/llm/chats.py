@@ -7,6 +7,8 @@ from itertools import permutations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.llm.expressions import with_value
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -57,14 +59,14 @@ def format_chats(
     text. No group grows without bound: a conversation gives one row for each ``segment`` of
     ``segment_turns`` turn numbers, so all but enormous ones give a single row.
 
-    Null roles and texts are empty, null turn numbers come last in segment 0, and ties go by role,
+    Null roles and texts are empty, null turn numbers come first, and ties go by role,
     then text. Repeated rows are repeated turns, and rows without an id form one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     segment = F.greatest(F.floor(F.col("turn") / segment_turns), F.lit(0)).alias("segment")
     chats = turns.select("conv_id", "turn", role, text).groupBy("conv_id", segment).agg(
-        F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text"))).alias("turns")
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
 
     def role_at(place: Column) -> Column:
@@ -126,7 +128,7 @@ def read_turns(formatted: str = "formatted", template: ChatTemplate = ChatTempla
                 lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")),
             )
 
-        return _once(F.split(message, re.escape(template.role_close)), named)
+        return with_value(F.split(message, re.escape(template.role_close)), named)
 
     messages = F.array_remove(F.split(formatted, re.escape(template.end)), "")
     return F.flatten(F.transform(messages, turns_of))
@@ -142,7 +144,7 @@ def read_loss_texts(
         part = F.substring(wide, 4 * span["start"] + 1, 4 * span["length"])
         return template.unescape(F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), part), "UTF-32"))
 
-    return _once(
+    return with_value(
         F.encode(formatted, "UTF-32"), lambda wide: F.transform(spans, lambda span: cut(wide, span))
     )
 
@@ -173,11 +175,6 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
-def _once(value: Column, use) -> Column:
-    """Evaluate a value once, however often ``use`` refers to it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _sums_before(sizes: Column) -> Column:
     """For each element the sum of those before it, and then the sum of all."""
     return F.aggregate(

@@ -97,7 +97,7 @@ def _join(points: DataFrame, threshold: float, grid_axes: int, sample_rows: int)
     ordered = number_rows(placed, "rank", ["space", cells, "node"], start=0)
     ordered = ordered.withColumn("block", F.expr(f"rank DIV {BLOCK_ROWS}"))
 
-    pairs = _near_blocks(ordered, axes.shape[1], epsilon)
+    pairs = near_blocks(ordered, axes.shape[1], epsilon)
     meetings = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     tiles = lookup(ordered, meetings, ["space", "block"], "inner").groupBy("space", "left", "right")
     as_table, leaf_rows = table_maker(points, _LINKED), LEAF_ROWS
@@ -129,7 +129,7 @@ def _principal_axes(points: DataFrame, count: int, sample_rows: int) -> np.ndarr
     return np.linalg.svd(units - units.mean(axis=0), full_matrices=False).Vh[:count].T
 
 
-def _near_blocks(ordered: DataFrame, axes: int, epsilon: float) -> DataFrame:
+def near_blocks(ordered: DataFrame, axes: int, epsilon: float) -> DataFrame:
     """The blocks ``left <= right`` of each space that may hold a link, found from the top down."""
 
     def boxes(rows: DataFrame, interval: str, low: str, high: str) -> DataFrame:
@@ -159,7 +159,7 @@ def _near_blocks(ordered: DataFrame, axes: int, epsilon: float) -> DataFrame:
     return pairs
 
 
-def _near_leaves(
+def near_leaves(
     positions: np.ndarray, left: slice, right: slice, epsilon: float, leaf_rows: int
 ) -> Iterator[tuple[slice, slice]]:
     """Halve two equal or disjoint intervals down to the pairs of leaves that may hold a link."""
@@ -179,7 +179,7 @@ def _near_leaves(
     for first in halves(left):
         for second in halves(right):
             if first.start <= second.start:
-                yield from _near_leaves(positions, first, second, epsilon, leaf_rows)
+                yield from near_leaves(positions, first, second, epsilon, leaf_rows)
 
 
 def _join_blocks(tile: pa.Table, threshold: float, epsilon: float, leaf_rows: int) -> tuple:
@@ -193,7 +193,7 @@ def _join_blocks(tile: pa.Table, threshold: float, epsilon: float, leaf_rows: in
 
     partners, forests = np.zeros(len(tile), np.int64), [np.empty((2, 0), np.int64)]
     blocks = slice(*bounds[:2]), slice(*bounds[-2:])
-    for left, right in _near_leaves(positions, *blocks, epsilon, leaf_rows):
+    for left, right in near_leaves(positions, *blocks, epsilon, leaf_rows):
         linked = units[left] @ units[right].T >= threshold
         if left == right:
             linked = np.triu(linked, 1)

@@ -7,10 +7,10 @@ from starsieve.llm import packing, toxicity
 from starsieve.llm.chunks import tokenizer_file
 from starsieve.llm.decontamination import flag_contamination
 from starsieve.llm.embeddings import embedding_groups
+from starsieve.llm.expressions import text_bytes
 from starsieve.llm.licenses import scan_licenses
 from starsieve.llm.repeats import remove_repeats
 from starsieve.llm.simhash import simhash_groups
-from starsieve.llm.tasks import text_bytes
 from starsieve.llm.token_counts import count_tokens
 from starsieve.sources.inputs import read_table, spread
 

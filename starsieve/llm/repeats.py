@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsieve.llm import arrays
+from starsieve.llm.expressions import text_bytes
 from starsieve.llm.fragments import NO_OWNER, Fragments, anchored_runs, excerpts
 from starsieve.llm.suffixes import first_owners
-from starsieve.llm.tasks import table_maker, text_bytes
+from starsieve.llm.tasks import table_maker
 
 BLOCK_BYTES = 6 << 20
 # Fragments of an anchor that occurs more often are spread over all buckets, window by window.

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.arrays import portions, ranges, run_offsets
 from starsieve.llm.components import connected_components, smallest_reachable
-from starsieve.llm.tasks import lower_ascii, map_batches
+from starsieve.llm.expressions import lower_ascii
+from starsieve.llm.tasks import map_batches
 from starsieve.operators.joins import lookup
 from starsieve.sources.scratch import materialize
 
@@ -67,11 +68,24 @@ def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: i
     Rows that share an id count as one document, and rows without one are left out. Columns other
     than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
+    prints = fingerprints(documents.where("doc_id IS NOT NULL"), shingle_words)
+    return fingerprint_groups(prints, max_distance)
+
+
+def fingerprint_groups(
+    prints: DataFrame, max_distance: int = 4, key_bytes: int | None = None
+) -> DataFrame:
+    """Add ``component_id`` to a table of ``doc_id`` and ``fingerprint``.
+
+    Shards are keyed by ``key_bytes`` bytes, which affects only speed: by default two, or three
+    once the average shard would outgrow ``PART_ROWS``.
+    """
     if not 0 <= max_distance < 8:
         raise ValueError("Fingerprints share a byte for certain only up to a distance of 7.")
-    prints = materialize(fingerprints(documents.where("doc_id IS NOT NULL"), shingle_words))
+    prints = materialize(prints)
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    components = connected_components(_links(nodes, max_distance))
+    key_bytes = key_bytes or (2 if nodes.count() <= PART_ROWS * 256**2 else 3)
+    components = connected_components(_links(nodes, max_distance, min(key_bytes, 7 - max_distance)))
     named = lookup(nodes, components, "node", stored=True).select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")
     )
@@ -89,11 +103,9 @@ def drop_near_duplicates(
     return lookup(documents, groups.where("doc_id != component_id").select("doc_id"), "doc_id", "anti")
 
 
-def _links(nodes: DataFrame, max_distance: int) -> DataFrame:
+def _links(nodes: DataFrame, max_distance: int, key_bytes: int) -> DataFrame:
     """Enough links among distinct fingerprints to connect all that are within the distance."""
-    needed = 8 - max_distance
-    key_bytes = min(needed - 1, 2 if nodes.count() <= PART_ROWS * 256**2 else 3)
-    tallied = needed - key_bytes
+    tallied = 8 - max_distance - key_bytes
     shards = F.array(*map(_shard, combinations(range(8 - tallied), key_bytes)))
     entries = nodes.select(F.struct("fingerprint", "node").alias("entry"), F.inline(shards))
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starsieve.llm.arrays import portions
+from starsieve.llm.expressions import text_bytes
 from starsieve.sources.inputs import as_schema
 from starsieve.workers import ship_package
 
@@ -17,16 +18,6 @@ from starsieve.workers import ship_package
 BATCH_BYTES = 1 << 21
 
 
-def text_bytes(column: str = "text") -> Column:
-    """A text as UTF-8 bytes; null is empty."""
-    return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias("text")
-
-
-def lower_ascii(text: Column) -> Column:
-    """A text with A to Z in lower case and all other characters as they are."""
-    return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-
-
 def table_maker(rows: DataFrame, schema: StructType | str) -> Callable[[Sequence], pa.Table]:
     """A function for tasks on these rows, which turns columns into a table of the schema."""
     spark = rows.sparkSession

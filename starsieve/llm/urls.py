@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.llm.tasks import lower_ascii
+from starsieve.llm.expressions import lower_ascii, with_value
 
 GRAM_LENGTHS = (3, 4, 5)
 MAX_SLOTS = 1 << 18
@@ -61,6 +61,18 @@ def _grams() -> Column:
     return F.array_distinct(F.concat(*every))
 
 
+def _margin(model: UrlModel) -> Column:
+    """The weighted sum for a URL. ``hash`` picks the slot that HashingTF picks in training."""
+
+    def add_up(weights: Column) -> Column:
+        slots = F.transform(_grams(), lambda gram: F.pmod(F.hash(gram), len(model.weights)))
+        return F.aggregate(slots, F.lit(model.intercept), lambda total, slot: total + weights[slot])
+
+    # One text folds into an array constant, where a literal per weight would bloat the plan.
+    listed = F.lit(",".join(map(repr, model.weights)))
+    return with_value(F.split(listed, ",").cast("array<double>"), add_up)
+
+
 def train_url_model(labelled: DataFrame, slots: int = 1 << 14, penalty: float = 0.001) -> UrlModel:
     """Fit the classifier to all rows of a table of ``url`` and boolean ``blocked``.
 
@@ -103,16 +115,8 @@ def judge_urls(
     ]
     decisive = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
 
-    # One text folds into an array constant, where a literal per weight would bloat the plan.
-    weights = F.split(F.lit(",".join(map(repr, model.weights))), ",").cast("array<double>")
-    # ``hash`` puts a number into the same slot as HashingTF does in training.
-    margin = F.aggregate(
-        _grams(),
-        F.lit(model.intercept),
-        lambda total, gram: total + F.get(weights, F.pmod(F.hash(gram), len(model.weights))),
-    )
     scored = pages.withColumns(url_parts()).withColumns(
-        {"rule": decisive, "block_probability": 1 / (1 + F.exp(-margin))}
+        {"rule": decisive, "block_probability": 1 / (1 + F.exp(-_margin(model)))}
     )
     predicted = F.when(F.col("block_probability") >= block_at, "block").otherwise("allow")
     return scored.withColumns(
