@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from starsieve.cars import listings
 from starsieve.cars.snowflake import MODEL
 from starsieve.operators.dimensions import Dimension
-from starsieve.operators.ordering import next_number, number_rows
+from starsieve.operators.ordering import number_rows
 from starsieve.session import run_together
-from starsieve.sources.batches import UpsertTable
 from starsieve.sources.scratch import materialize
+from starsieve.sources.upserts import UpsertTable
 from starsieve.sources.warehouse import Warehouse
 
 BRAND = Dimension("dim_brand", "brand_id", {"brand": "string"})
@@ -42,8 +42,10 @@ class AdvertWarehouse:
         is_new = F.isnull("listing_sk")
         compared = offered.join(stored, "listing_id", "left")
         changes = materialize(compared.where(is_new | (F.col("row_id") > F.col("stored_row_id"))))
-        if changes.isEmpty():
+        n_changes, n_new = changes.agg(F.count("*"), F.count_if(is_new)).first()
+        if not n_changes:
             return
+        last_key = self.facts.notes().get("last_key", 0)
 
         def add_brands_and_models() -> None:
             BRAND.extend(self.warehouse, changes)
@@ -51,13 +53,12 @@ class AdvertWarehouse:
 
         def number_unseen() -> DataFrame:
             unseen = changes.where(is_new).withColumn("first_year", F.lit(year).cast("int"))
-            start = next_number(self.facts.read_unmerged(), "listing_sk")
-            return number_rows(unseen.drop("listing_sk"), "listing_sk", start=start)
+            return number_rows(unseen.drop("listing_sk"), "listing_sk", start=last_key + 1)
 
         _, inserted = run_together(self.warehouse.spark, [add_brands_and_models, number_unseen])
         rows = inserted.unionByName(changes.where(~is_new))
         keyed = MODEL.attach_key(self.warehouse, BRAND.attach_key(self.warehouse, rows))
-        self.facts.upsert(self.facts.next_batch(), keyed)
+        self.facts.upsert(self.facts.next_batch(), keyed, last_key=last_key + n_new)
 
     def read(self) -> DataFrame:
         """The current facts with their brand and model."""

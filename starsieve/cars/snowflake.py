@@ -92,10 +92,10 @@ def _fill_facts(facts: DataFrame, store: TableStore) -> None:
 
 def load_snowflake(enriched: DataFrame, store: TableStore) -> None:
     """Fill the five tables from enriched listings, creating any that are missing; check keys."""
-    for name, schema in SCHEMAS.items():
-        store.create(name, schema)
     facts = number_rows(listings.current(enriched), "listing_sk")
     with store.together():
+        for name, schema in SCHEMAS.items():
+            store.create(name, schema)
         _fill_dimensions(facts, store)
         _fill_facts(facts, store)
         check_keys(store)
@@ -103,6 +103,7 @@ def load_snowflake(enriched: DataFrame, store: TableStore) -> None:
 
 def read_snowflake(store: TableStore) -> DataFrame:
     """The stored facts with the values of their dimensions; the brand is reached by the model."""
+    store = store.snapshot()
     rows = LOCATION.attach_attributes(store, store.read(FACT_TABLE)).drop("country")
     rows = BRAND.attach_attributes(store, MODEL.attach_attributes(store, rows))
     return lookup(rows, _dates(store), "date_id", stored=True).select(
@@ -111,3 +112,11 @@ def read_snowflake(store: TableStore) -> DataFrame:
         *("seller_type", "fuel", "transmission", "model_year", "mileage_km"),
         *("price_usd", "price_clean", "currency"),
     )
+
+
+def read_for_reports(store: TableStore) -> DataFrame:
+    """The stored facts with their model's brand and their location's country."""
+    store = store.snapshot()
+    facts = store.read(FACT_TABLE)
+    models = BRAND.attach_attributes(store, store.read(MODEL.table)).select(MODEL.key, "brand")
+    return lookup(LOCATION.attach_attributes(store, facts), models, MODEL.key, skewed_like=facts)

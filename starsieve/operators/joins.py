@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from starsieve.sources.inputs import estimated_bytes, small_frame
 from starsieve.sources.scratch import materialize
@@ -12,15 +13,40 @@ from starsieve.sources.scratch import materialize
 SLICE_ROWS = 10_000
 # Any key beyond the most frequent ones holds less than 1 / MAX_HOT_KEYS of the rows.
 MAX_HOT_KEYS = 1_000
+_CLEAR_MARGIN = 256
 
 
 def _broadcast_limit(table: DataFrame) -> int:
     return table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(table) <= _broadcast_limit(table)
+def bytes_as_rows(table: DataFrame) -> int:
+    """What a table takes in memory: 8 bytes per row and field, and all text and nested data."""
+
+    def extra(field: StructField) -> Column:
+        value = table[f"`{field.name}`"]
+        if isinstance(field.dataType, StringType | BinaryType):
+            return F.octet_length(value)
+        is_nested = isinstance(field.dataType, ArrayType | MapType | StructType)
+        return F.octet_length(value.cast("string")) if is_nested else F.lit(0)
+
+    width = sum((F.coalesce(extra(field), F.lit(0)) + 8 for field in table.schema), F.lit(8))
+    return table.agg(F.sum(width)).first()[0] or 0
+
+
+def _sized(table: DataFrame, stored: bool) -> tuple[DataFrame, bool]:
+    """The table, and whether its rows are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Parquet can be far smaller than the rows it holds, so the planner's estimate decides only the
+    clear cases. Any other table is measured, a derived one after it is written out.
+    """
+    limit = _broadcast_limit(table)
+    if limit <= 0 or estimated_bytes(table) * _CLEAR_MARGIN <= limit:
+        return table, limit > 0
+    table = table if stored else materialize(table)
+    on_disk = estimated_bytes(table)
+    clear = on_disk * _CLEAR_MARGIN <= limit
+    return table, clear or on_disk <= limit and bytes_as_rows(table) <= limit
 
 
 def lookup(
@@ -36,24 +62,24 @@ def lookup(
     """Join a table to rows whose keys may be heavily skewed, adding the table's other columns.
 
     A table that passes the size check is broadcast, and the rows are not shuffled. A derived
-    table that seems too large is first written out to learn its true size; ``stored`` says that
+    table that may be too large is first written out to learn its true size; ``stored`` says that
     it is read straight from files, which makes this needless. With a table that is too large,
     both sides are shuffled, and each hot key is spread over several tasks. Hot keys are counted
     in ``skewed_like`` if given: a table with similar keys that is cheaper to scan than the rows.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
+    Keys of different types are compared as the wider one.
     """
     if how not in ("left", "inner", "semi", "anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = [on] if isinstance(on, str) else list(on)
-    small = fits_broadcast(table)
-    if not small and not stored and _broadcast_limit(table) > 0:
-        table = materialize(table)
-        small = fits_broadcast(table)
+    table, small = _sized(table, stored)
     if not small:
-        hot = _hot_keys(rows if skewed_like is None else skewed_like, keys)
+        compared_as = rows.select(*keys).union(table.select(*keys)).schema
+        key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in compared_as))
+        hot = _hot_keys(rows if skewed_like is None else skewed_like, key_hash)
         if hot is not None:
-            rows, table = _salt(rows, table, keys, hot)
+            rows, table = _salt(rows, table, key_hash, hot)
             keys.append("_salt")
 
     twins = {key: f"_table_{key}" for key in keys}
@@ -62,14 +88,14 @@ def lookup(
         F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
         for key, twin in twins.items()
     ]
-    joined = rows.join(F.broadcast(table) if small else table, equal, how)
+    joined = rows.join(F.broadcast(table) if small else table.hint("merge"), equal, how)
     return joined.drop("_salt", *twins.values())
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
     """The hashes of the hot keys, each with its number of slices; None if no key is hot."""
     spark = rows.sparkSession
-    counts = rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") >= 2 * SLICE_ROWS)
+    counts = rows.groupBy(key_hash).count().where(F.col("count") >= 2 * SLICE_ROWS)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = [
         (key_hash, min(count // SLICE_ROWS, 4 * tasks))
@@ -79,18 +105,16 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 
 
 def _salt(
-    rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame
+    rows: DataFrame, table: DataFrame, key_hash: Column, hot: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """Give each row one slice of its key, and the table a copy of that key for every slice.
 
     The slice follows from the partition a row is in. A recomputed task sees the same rows and
     so picks the same slices, which a random salt would not.
     """
-    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        raise TypeError(f"The keys {keys} must have the same types on both sides of a lookup.")
 
     def with_slices(side: DataFrame) -> DataFrame:
-        return side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key_hash"), "left")
+        return side.join(F.broadcast(hot), key_hash == F.col("_key_hash"), "left")
 
     slices = F.coalesce("_slices", F.lit(1))
     rows = with_slices(rows).withColumn("_salt", F.spark_partition_id() % slices)

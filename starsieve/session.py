@@ -7,14 +7,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-WIDE_TABLE_SETTINGS = {
+SETTINGS = {
     # The JVM only interprets longer methods, which code generated for wide rows would contain.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Rows are dealt to a few partition folders as they come, instead of being sorted first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
-}
-SETTINGS = {
-    **WIDE_TABLE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -34,13 +31,6 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Apply those ``WIDE_TABLE_SETTINGS`` that the session leaves unset. They affect only speed."""
-    for key, value in WIDE_TABLE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
     """Change a session setting for the length of a block."""

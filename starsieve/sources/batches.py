@@ -1,21 +1,18 @@
-"""Tables that grow by numbered batches, so that a load costs what it changes.
+"""A table that grows by numbered batches.
 
 A batch becomes visible only once it is written completely, and writing a batch number again
 supersedes the earlier attempt. A load that is repeated after a stop therefore doubles nothing.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starsieve.sources.files import COMPLETE_MARK, VERSION_GLOB, Location
 from starsieve.sources.inputs import as_schema, small_frame
 from starsieve.sources.stores import conform
 
-_BATCH = "_batch"
-
 
 def _folder_name(batch: int) -> str:
     return f"{batch:010d}"
@@ -45,85 +42,16 @@ class AppendTable:
         """Store the rows of one batch and return the stored copy."""
         version = (self.folder / _folder_name(batch)).next_version().uri
         conform(rows, self.schema).write.parquet(version, partitionBy=self.partition_by)
-        return self.scan([version])
+        return self._scan([version])
+
+    def read(self, first: int = 0) -> DataFrame:
+        """The rows of all batches, or of those that a consumer has not taken yet."""
+        return self._scan(list(self.batches(first).values()))
 
-    def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows in some of the batch folders."""
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
         spark = self.folder.spark
         if not folders:
             return small_frame(spark, [], self.schema)
         # The option lets partition folders hang below several roots, one for each batch.
         reader = spark.read.option("ignoreInvalidPartitionPaths", True)
         return reader.schema(self.schema).parquet(*folders)
-
-    def read(self) -> DataFrame:
-        """All rows; none if no batch has been written yet."""
-        return self.scan(list(self.batches().values()))
-
-
-class UpsertTable:
-    """One current row per key: each batch holds the rows it inserts or replaces.
-
-    After ``compact_every`` batches the current rows are saved as a snapshot in key order, and
-    reads combine the latest snapshot with the few batches since.
-    """
-
-    def __init__(
-        self,
-        folder: Location,
-        schema: StructType | str,
-        key: Sequence[str],
-        compact_every: int = 32,
-    ):
-        self.schema = as_schema(schema)
-        self.key = list(key)
-        self.compact_every = compact_every
-        stamped = StructType([*self.schema, StructField(_BATCH, LongType())])
-        self._changes = AppendTable(folder / "changes", stamped)
-        self._snapshots = AppendTable(folder / "snapshots", self.schema)
-
-    def next_batch(self) -> int:
-        """The number that follows the last complete batch."""
-        return max(self._changes.batches(), default=-1) + 1
-
-    def _folders(self, before: float) -> tuple[list[str], list[str]]:
-        """The latest snapshot below a batch number, if any, and the batches that follow it."""
-        snapshots = self._snapshots.batches()
-        base = max((batch for batch in snapshots if batch < before), default=-1)
-        since = [uri for batch, uri in self._changes.batches(base + 1).items() if batch < before]
-        return [snapshots[base]] if base >= 0 else [], since
-
-    def _restriction_to(self, keys_of: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        """A step that keeps the rows with certain keys, skipping row groups outside their range."""
-        leading = F.col(self.key[0])
-        in_range = leading.between(*keys_of.agg(F.min(leading), F.max(leading)).first())
-        wanted = keys_of.select(*self.key).distinct()
-        return lambda rows: rows.where(in_range).join(wanted, self.key, "semi")
-
-    def read(self, before: float = float("inf"), keys_of: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those that were current before a batch.
-
-        With ``keys_of``, only the rows whose key occurs there. Where keys grow with time, such a
-        read does not get slower as older history piles up.
-        """
-        snapshot, since = self._folders(before)
-        older, newer = self._snapshots.scan(snapshot), self._changes.scan(since)
-        if keys_of is not None and (snapshot or since):
-            older, newer = map(self._restriction_to(keys_of), (older, newer))
-        if len(since) > 1:
-            newest = F.max_by(F.struct(*self.schema.names), _BATCH).alias("row")
-            newer = newer.groupBy(*self.key).agg(newest).select("row.*")
-        current = newer.select(*self.schema.names)
-        return current.unionByName(older.join(current, self.key, "anti")) if snapshot else current
-
-    def read_unmerged(self) -> DataFrame:
-        """The current rows and some that they have replaced: a plain scan without a shuffle."""
-        snapshot, since = self._folders(float("inf"))
-        return self._snapshots.scan(snapshot + since)
-
-    def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows, at most one per non-null key, and return the stored batch."""
-        stored = self._changes.write(batch, rows.withColumn(_BATCH, F.lit(batch)))
-        if (batch + 1) % self.compact_every == 0:
-            self._snapshots.write(batch, self.read().orderBy(*self.key))
-        return stored.drop(_BATCH)

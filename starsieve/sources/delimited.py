@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsieve.sources.inputs import arriving_files
+
 # A Unicode non-character, for options that cannot be switched off. As the null token it stops Spark
 # from nulling quoted empty text, and as the escape's escape from dropping quoted NUL characters.
 _NO_TOKEN = "\uffff"
@@ -69,7 +71,7 @@ class CsvFormat:
         self, spark: SparkSession, folder: str, schema: StructType | str
     ) -> DataFrame:
         """Read the files in a folder and its subfolders as a stream, each file once."""
-        return self._load(spark.readStream.option("recursiveFileLookup", True), folder, schema)
+        return self._load(arriving_files(spark), folder, schema)
 
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
         """Write rows to a new folder, one file per task. Null and empty text stay distinct."""

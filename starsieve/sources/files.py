@@ -60,12 +60,26 @@ class Location:
         system, path = self.in_hadoop()
         return system.getFileStatus(path).getModificationTime() / 1000
 
+    def _matches(self, pattern: str):
+        system, path = (Location(self.spark, escape_glob(self.uri)) / pattern).in_hadoop()
+        return system.globStatus(path) or ()
+
     def glob(self, pattern: str) -> list["Location"]:
         """What matches the pattern below this folder, in name order."""
-        system, path = (Location(self.spark, escape_glob(self.uri)) / pattern).in_hadoop()
-        found = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
+        found = sorted(status.getPath().toString() for status in self._matches(pattern))
         return [Location(self.spark, uri) for uri in found]
 
+    def last_match(self, pattern: str) -> "Location | None":
+        """The last of ``glob``, without fetching the others."""
+        found = self._matches(pattern)
+        return Location(self.spark, found[-1].getPath().toString()) if found else None
+
+    def move_to(self, target: "Location") -> None:
+        """Rename a file in one step. Raise FileExistsError rather than replace another."""
+        system, path = self.in_hadoop()
+        if target.exists() or not system.rename(path, target.in_hadoop()[1]):
+            raise FileExistsError(target.uri)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         system, path = self.in_hadoop()
@@ -93,12 +107,12 @@ class Location:
         finally:
             stream.close()
 
-    def latest_version(self, mark: str = COMPLETE_MARK) -> "Location | None":
+    def latest_version(self) -> "Location | None":
         """The newest version in this folder that holds the file marking it complete."""
-        marks = self.glob(f"{VERSION_GLOB}/{mark}")
-        return marks[-1].parent if marks else None
+        mark = self.last_match(f"{VERSION_GLOB}/{COMPLETE_MARK}")
+        return mark and mark.parent
 
     def next_version(self) -> "Location":
         """Where to write the next version, past any that a failed write left behind."""
-        taken = [int(version.name[1:]) for version in self.glob(VERSION_GLOB)]
-        return self / f"v{max(taken, default=0) + 1:06d}"
+        last = self.last_match(VERSION_GLOB)
+        return self / f"v{int(last.name[1:]) + 1 if last else 1:06d}"

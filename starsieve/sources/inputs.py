@@ -5,6 +5,7 @@ from contextlib import closing
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 _BYTES_WORTH_A_TASK = 512 * 1024
@@ -34,6 +35,14 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
+def arriving_files(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that appear below a folder, whatever time they were last modified.
+
+    By default Spark passes over a file that is a week older than the newest one it has seen.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge=f"{10_000 * 365}d")
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A short list of constants or aggregates as a DataFrame whose size the planner knows."""
     schema = as_schema(schema)

@@ -2,10 +2,13 @@
 
 import json
 import logging
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from starsieve.session import run_together
 from starsieve.sources.delimited import CsvFormat
 from starsieve.sources.files import Location
 from starsieve.sources.scratch import new_folder
@@ -50,6 +53,11 @@ class OutputFolder:
         lossless.write(rows, version)
         return lossless.read(self.spark, version, rows.schema)
 
+    def write_reports(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Publish tables side by side as CSV ``reports/<name>``; return the stored copies."""
+        writes = (partial(self.write_csv, f"reports/{name}", rows) for name, rows in tables.items())
+        return dict(zip(tables, run_together(self.spark, writes)))
+
     def read_csv(self, name: str, schema: StructType | str) -> DataFrame:
         """The current version of a CSV output, in which empty and unreadable fields are null."""
         return CsvFormat(strict=False).read(self.spark, self.latest(name), schema)

@@ -66,9 +66,13 @@ class TableStore(ABC):
         """Add a column in which the existing rows hold the default."""
 
     def together(self) -> AbstractContextManager:
-        """Group the replacing or refilling of tables that belong together, if the store can."""
+        """Publish the changes made in a block in one step, if the store can."""
         return nullcontext()
 
+    def snapshot(self) -> "TableStore":
+        """The tables as they are now, for reading several together, if the store can."""
+        return self
+
     def ensure_column(self, name: str, column: str, kind: str, default: int | float) -> bool:
         """Add a column only if the table lacks it, and tell whether it was added."""
         if column.lower() in map(str.lower, self.read(name).columns):

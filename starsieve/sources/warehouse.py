@@ -1,173 +1,171 @@
-"""A database of Parquet tables in Spark's catalog."""
+"""A database of Parquet tables, any number of which can be changed in one step."""
 
-import hashlib
-import re
 from collections.abc import Iterator
-from contextlib import contextmanager
-from typing import NamedTuple
+from contextlib import ExitStack, contextmanager
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from starsieve.sources.files import Location
-from starsieve.sources.inputs import as_schema
-from starsieve.sources.stores import TableStore, conform, default_of
+from starsieve.sources.files import VERSION_GLOB, Location
+from starsieve.sources.inputs import as_schema, small_frame
+from starsieve.sources.journal import Journal
+from starsieve.sources.stores import TableStore, conform
 
-_DEFINITION = "_definition.sql"
+# The threads of one application take turns to commit, and to name tables for SQL.
+_turns = Lock()
 
 
-def _definition(schema: StructType, partition_by: str | None) -> str:
-    """The part of a CREATE TABLE statement that lists columns, defaults and partitioning."""
-    columns = []
-    for field in schema:
-        default = default_of(field)
-        declared = f"`{field.name}` {field.dataType.simpleString()}"
-        columns.append(declared if default is None else f"{declared} DEFAULT {default}")
-    layout = f" PARTITIONED BY (`{partition_by}`)" if partition_by else ""
-    return f"({', '.join(columns)}) USING parquet{layout}"
+@dataclass(frozen=True)
+class _Table:
+    """A table's definition, and the folders that hold its rows: below its own, or full URIs."""
 
+    columns: dict
+    partition_by: str | None = None
+    folders: list[str] = field(default_factory=list)
+    notes: dict[str, int] = field(default_factory=dict)
 
-def _quoted(location: Location) -> str:
-    return "'" + re.sub(r"['\\]", r"\\\g<0>", location.uri) + "'"
-
-
-class _Draft(NamedTuple):
-    """A table's new content, written but not yet published."""
-
-    version: Location
-    schema: StructType
-    definition: str
+    @property
+    def schema(self) -> StructType:
+        """The columns as Spark knows them."""
+        return StructType.fromJson(self.columns)
 
 
 class Warehouse(TableStore):
-    """External tables below one folder, which SQL can address as ``<database>.<table>``.
+    """Tables below one folder, which one application writes at a time and any may read.
 
-    Replacing a table's content writes a new version of its folder and then points the catalog at
-    it, so a failed load leaves the old table readable. A version counts once the table's
-    definition lies in it, which also lets a session without a lasting metastore find the tables.
+    Files are never changed. Every write goes to a new folder, and takes effect when the next
+    manifest, which lists the folders of all tables, is committed. A load that fails at any point
+    therefore leaves all tables as they were.
     """
 
-    def __init__(self, folder: Location, database: str | None = None):
+    def __init__(self, folder: Location):
         self.spark = folder.spark
         self.folder = folder.absolute()
-        self._drafts: dict[str, _Draft] | None = None
-        digest = hashlib.sha256(self.folder.uri.encode()).hexdigest()
-        self.database = database or f"starsieve_{digest[:16]}"
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self.folder)}"
-        )
-
-    def qualified(self, name: str) -> str:
-        """The name under which SQL finds a table."""
-        return f"`{self.database}`.`{name}`"
-
-    def _attach(self, name: str, version: Location, definition: str) -> None:
-        table = self.qualified(name)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.sql(f"CREATE TABLE {table} {definition} LOCATION {_quoted(version)}")
-        if "PARTITIONED BY" in definition:
-            self.spark.catalog.recoverPartitions(table)
-
-    def _publish(self, name: str, version: Location, definition: str) -> None:
-        (version / _DEFINITION).write_text(definition)
-        self._attach(name, version, definition)
-
-    def _stored_definition(self, name: str) -> Location | None:
-        version = (self.folder / name).latest_version(mark=_DEFINITION)
-        return version and version / _DEFINITION
-
-    def _existing(self, name: str) -> str:
-        if not self.exists(name):
-            raise LookupError(f"There is no table {name} in {self.folder.uri}.")
-        return self.qualified(name)
+        self._manifests = Journal(self.folder / "_manifests")
+        self._pinned: dict[str, _Table] | None = None
+
+    def _manifest(self, number: int) -> dict[str, _Table]:
+        return {name: _Table(**table) for name, table in self._manifests.read(number).items()}
 
-    def _partition_column(self, name: str) -> str | None:
-        layout = re.search(r"PARTITIONED BY \(`(.+)`\)$", self._stored_definition(name).read_text())
-        return layout and layout[1]
+    def _tables(self) -> dict[str, _Table]:
+        if self._pinned is not None:
+            return self._pinned
+        return self._manifest(self._manifests.last_number())
+
+    def _table(self, name: str) -> _Table:
+        if (table := self._tables().get(name)) is None:
+            raise LookupError(f"There is no table {name} in {self.folder.uri}.")
+        return table
+
+    def _change(self, changes: dict[str, _Table]) -> None:
+        if self._pinned is not None:
+            self._pinned.update(changes)
+            return
+        with _turns:
+            last = self._manifests.last_number()
+            tables = self._manifest(last) | changes
+            self._manifests.commit(last + 1, {name: asdict(one) for name, one in tables.items()})
+
+    def _store(self, name: str, table: _Table, rows: DataFrame, kept: list[str]) -> None:
+        """Make a table consist of the rows and some of its present folders."""
+        version = (self.folder / name).next_version()
+        conform(rows, table.schema).write.parquet(version.uri, partitionBy=table.partition_by)
+        added = [version.name]
+        if table.partition_by:
+            added = [f"{version.name}/{partition.name}" for partition in version.glob("*=*")]
+        self._change({name: replace(table, folders=kept + added, notes={})})
 
     def exists(self, name: str) -> bool:
-        if self.spark.catalog.tableExists(self.qualified(name)):
-            return True
-        stored = self._stored_definition(name)
-        if stored:
-            self._attach(name, stored.parent, stored.read_text())
-        return stored is not None
+        return name in self._tables()
 
     def read(self, name: str) -> DataFrame:
-        if self._drafts and name in self._drafts:
-            draft = self._drafts[name]
-            return self.spark.read.schema(draft.schema).parquet(draft.version.uri)
-        return self.spark.table(self._existing(name))
+        table, root = self._table(name), self.folder / name
+        if not table.folders:
+            return small_frame(self.spark, [], table.schema)
+        reader = self.spark.read.schema(table.schema)
+        if table.partition_by:
+            reader = reader.options(basePath=root.uri, ignoreInvalidPartitionPaths=True)
+        return reader.parquet(*(one if ":/" in one else (root / one).uri for one in table.folders))
 
     def create(self, name: str, schema: StructType | str, partition_by: str | None = None) -> None:
         if not self.exists(name):
-            definition = _definition(as_schema(schema), partition_by)
-            self._publish(name, (self.folder / name).next_version(), definition)
+            self._change({name: _Table(as_schema(schema).jsonValue(), partition_by)})
 
     def append(self, name: str, rows: DataFrame) -> None:
-        conform(rows, self.read(name).schema).write.insertInto(self.qualified(name))
+        table = self._table(name)
+        self._store(name, table, rows, table.folders)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._rewrite(name, rows, rows.schema, partition_by)
+        self._store(name, _Table(rows.schema.jsonValue(), partition_by), rows, [])
+
+    def adopt(self, name: str, schema: StructType | str, files: Location) -> None:
+        """Define a table anew as Parquet files that lie elsewhere and will not change."""
+        self._change({name: _Table(as_schema(schema).jsonValue(), None, [files.absolute().uri])})
 
     def refill(self, name: str, rows: DataFrame) -> None:
-        self._rewrite(name, rows, self.read(name).schema, self._partition_column(name))
+        self._store(name, self._table(name), rows, [])
 
-    def _rewrite(
-        self, name: str, rows: DataFrame, schema: StructType, partition_by: str | None
-    ) -> None:
-        version = (self.folder / name).next_version()
-        conform(rows, schema).write.parquet(version.uri, partitionBy=partition_by)
-        definition = _definition(schema, partition_by)
-        if self._drafts is None:
-            self._publish(name, version, definition)
-        else:
-            self._drafts[name] = _Draft(version, schema, definition)
+    def replace_partition(self, name: str, value: int, rows: DataFrame) -> None:
+        """Swap the content of one partition for the rows; other partitions are not touched."""
+        table = self._table(name)
+        kept = [folder for folder in table.folders if not folder.endswith(f"={value}")]
+        self._store(name, table, rows.withColumn(table.partition_by, F.lit(value)), kept)
+
+    def add_column(self, name: str, column: str, kind: str, default: int | float) -> None:
+        table = self._table(name)
+        defaults = dict.fromkeys(("CURRENT_DEFAULT", "EXISTS_DEFAULT"), str(default))
+        schema = table.schema.add(column, DataType.fromDDL(kind), metadata=defaults)
+        self._change({name: replace(table, columns=schema.jsonValue())})
+
+    def notes(self, name: str) -> dict[str, int]:
+        """The figures noted for a table since its rows last changed."""
+        return self._table(name).notes
+
+    def note(self, name: str, **figures: int) -> None:
+        """Keep figures on a table's present rows, such as their highest id, in the manifest."""
+        table = self._table(name)
+        self._change({name: replace(table, notes=table.notes | figures)})
 
     @contextmanager
     def together(self) -> Iterator[None]:
-        """Publish the tables replaced or refilled in the block only if it ends without an error.
+        """Publish all changes of the block in one manifest, if it ends without an error.
 
-        Until then ``read`` gives their new content, so that it can be checked, and all other
-        readers still get the old one.
+        Until then ``read`` gives the new content, so that it can be checked, and all other readers
+        get the old one.
         """
-        drafts = self._drafts = {}
+        outer, before = self._pinned, self._tables()
+        after = self._pinned = dict(before)
         try:
             yield
         finally:
-            self._drafts = None
-        for name, draft in drafts.items():
-            self._publish(name, draft.version, draft.definition)
-
-    def replace_partition(self, name: str, value: int, rows: DataFrame) -> None:
-        """Swap the content of one partition for the rows; other partitions are not touched."""
-        content = conform(rows, self.read(name).schema)
-        column = self._partition_column(name)
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.qualified(name)} PARTITION (`{column}` = {int(value)}) "
-            "SELECT * FROM {content}",
-            content=content.drop(column),
-        )
+            self._pinned = outer
+        self._change({name: table for name, table in after.items() if table != before.get(name)})
 
-    def add_column(self, name: str, column: str, kind: str, default: int | float) -> None:
-        table = self._existing(name)
-        self.spark.sql(f"ALTER TABLE {table} ADD COLUMN `{column}` {kind} DEFAULT {default}")
-        definition = _definition(self.read(name).schema, self._partition_column(name))
-        self._stored_definition(name).write_text(definition)
+    def snapshot(self) -> "Warehouse":
+        frozen = copy(self)
+        frozen._pinned = dict(self._tables())
+        return frozen
 
     def table_names(self) -> list[str]:
         """The names of the stored tables."""
-        marks = self.folder.glob(f"*/*/{_DEFINITION}")
-        return sorted({mark.parent.parent.name for mark in marks})
+        return sorted(self._tables())
+
+    def expired_folders(self) -> list[str]:
+        """The versions that no table uses any more. They may be deleted while no job runs."""
+        tables = self._tables().items()
+        used = {(name, part.split("/")[0]) for name, table in tables for part in table.folders}
+        versions = self.folder.glob(f"*/{VERSION_GLOB}")
+        return [one.uri for one in versions if (one.parent.name, one.name) not in used]
 
     def sql(self, statement: str, parameters: dict | None = None) -> DataFrame:
-        """Run SQL in which the stored tables go by their bare names."""
-        for name in self.table_names():
-            self._existing(name)
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
+        """Run a query in which the tables, all as of one moment, go by their names."""
+        frozen = self.snapshot()
+        with _turns, ExitStack() as views:
+            for name in frozen.table_names():
+                frozen.read(name).createTempView(f"`{name}`")
+                views.callback(self.spark.catalog.dropTempView, name)
             return self.spark.sql(statement, args=parameters)
-        finally:
-            catalog.setCurrentDatabase(previous)

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from starsieve.cars.extract import offer_cards
 from starsieve.cars.pricing import usable_offers
 from starsieve.session import temporary_setting
-from starsieve.sources.batches import UpsertTable
 from starsieve.sources.files import Location
 from starsieve.sources.pages import PAGE_SCHEMA
+from starsieve.sources.upserts import UpsertTable
 from starsieve.streaming.feed import Feed
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _KEY = ("title", "currency")
 _SCHEMA = (
     "title string, currency string, latest_price bigint, latest_at timestamp, "
@@ -24,19 +25,19 @@ class PriceFeed(Feed):
 
     Latest goes by the time of the fetch, so a page stored late never overrides a newer price.
     The stream's state is one row per title and currency, however many pages have arrived. The
-    first start fixes its number of partitions: ``state_partitions``, or else one per core.
+    first start fixes its number of partitions: ``state_partitions``, or else the session's
+    number of shuffle partitions, which does not depend on the executors present at the time.
     """
 
     source_schema = PAGE_SCHEMA
 
     def __init__(self, folder: Location, state_partitions: int | None = None):
         super().__init__(folder)
-        self.state_partitions = state_partitions or folder.spark.sparkContext.defaultParallelism
+        self.state_partitions = state_partitions or folder.spark.conf.get(_PARTITIONS)
         self.prices = UpsertTable(folder / "price_list", _SCHEMA, _KEY)
 
     def start(self, source_dir: str, files_per_batch: int = 1000, **trigger) -> StreamingQuery:
-        spark = self.folder.spark
-        with temporary_setting(spark, "spark.sql.shuffle.partitions", self.state_partitions):
+        with temporary_setting(self.folder.spark, _PARTITIONS, self.state_partitions):
             return super().start(source_dir, files_per_batch, **trigger)
 
     def prepare(self, arriving: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from starsieve.exams import curation, layout
 from starsieve.exams.typed import typed_value
 from starsieve.functions.text import empty_to_null, trim
 from starsieve.operators.quality import ACCEPTED, SET_ASIDE, VERDICT
-from starsieve.session import tune_for_wide_tables
 from starsieve.sources.batches import AppendTable
 from starsieve.sources.files import Location
+from starsieve.sources.upserts import UpsertTable
 from starsieve.streaming.feed import Feed
 
 _COUNTED_RULES = {
@@ -41,11 +41,10 @@ class ExamQualityFeed(Feed):
 
     def __init__(self, folder: Location):
         super().__init__(folder)
-        tune_for_wide_tables(folder.spark)
         judged = f"{layout.RAW_SCHEMA}, faults array<string>, {VERDICT} string"
         self.exams = AppendTable(folder / "exams", judged, partition_by=VERDICT)
-        counts = ", ".join(f"{name} bigint" for name in _COUNTS)
-        self.counts = AppendTable(folder / "counts", f"{layout.PERIOD} string, {counts}")
+        counts = ", ".join([f"{layout.PERIOD} string", *(f"{name} bigint" for name in _COUNTS)])
+        self.counts = UpsertTable(folder / "counts", counts, [layout.PERIOD])
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         judged = curation.EXAM_SUITE.with_verdict(_checked_values(arriving))
@@ -59,7 +58,8 @@ class ExamQualityFeed(Feed):
             F.count_if(verdict == SET_ASIDE).alias("n_quarantined"),
             F.count_if(verdict == ACCEPTED).alias("n_accepted"),
         )
-        self.counts.write(batch, counts)
+        so_far = counts.unionByName(self.counts.read(before=batch)).groupBy(layout.PERIOD)
+        self.counts.upsert(batch, so_far.agg(*(F.sum(name).alias(name) for name in _COUNTS)))
 
     def accepted(self) -> DataFrame:
         """The rows that have been passed on."""
@@ -70,5 +70,4 @@ class ExamQualityFeed(Feed):
         return self.exams.read().where(F.col(VERDICT) == SET_ASIDE).drop(VERDICT)
 
     def result(self) -> DataFrame:
-        totals = (F.sum(name).alias(name) for name in _COUNTS)
-        return self.counts.read().groupBy(layout.PERIOD).agg(*totals)
+        return self.counts.read()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starsieve.sources.files import Location
+from starsieve.sources.inputs import arriving_files
 
 
 class Feed(ABC):
@@ -35,9 +36,8 @@ class Feed(ABC):
 
     def start(self, source_dir: str, files_per_batch: int = 1000, **trigger) -> StreamingQuery:
         """Follow the source folder. ``trigger`` takes the arguments of Spark's stream trigger."""
-        reader = self.folder.spark.readStream.schema(self.source_schema)
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        prepared = self.prepare(reader.parquet(source_dir))
+        reader = arriving_files(self.folder.spark).option("maxFilesPerTrigger", files_per_batch)
+        prepared = self.prepare(reader.schema(self.source_schema).parquet(source_dir))
         writer = prepared.writeStream.outputMode("update").foreachBatch(self.apply)
         writer = writer.option("checkpointLocation", (self.folder / "progress").uri)
         return (writer.trigger(**trigger) if trigger else writer).start()

@@ -9,15 +9,11 @@ from pyspark.sql import functions as F
 
 from starsieve.retail import facts
 from starsieve.retail.staging import MESSAGES, TABLE_SCHEMAS
-from starsieve.sources.batches import UpsertTable
 from starsieve.sources.files import Location
+from starsieve.sources.upserts import UpsertTable
 from starsieve.streaming.feed import Feed
 
-# Totals are kept as decimals, so that withdrawing an amount undoes exactly what adding it did.
-# Amounts too large for that are added up separately.
-_EXACT = "decimal(38,12)"
-_EXACT_LIMIT = 1e15
-
+_EXACT = "decimal(38,18)"
 _CONTRIBUTION = (*facts.DAILY_KEY, "status", "amount_usd")
 
 
@@ -58,33 +54,40 @@ class FactFeed(Feed):
 
 
 class DailyTotalsFeed(FactFeed):
-    """The fact table and its daily paid totals. A batch rewrites only the totals it changes."""
+    """The fact table and its daily paid totals. A batch rewrites only the totals it changes.
+
+    Every amount is booked as a decimal number of its own unit: dollars, millions, millions of
+    millions and so on. Withdrawing it therefore undoes exactly what adding it did, at any size.
+    """
+
+    _ACCOUNT = (*facts.DAILY_KEY, "unit")
 
     def __init__(self, folder: Location, lookups: facts.Lookups):
         super().__init__(folder, lookups)
-        schema = f"{facts.DAILY_KEY_SCHEMA}, exact_usd {_EXACT}, outsize_usd double, n bigint"
-        self.totals = UpsertTable(folder / facts.DAILY_TABLE, schema, facts.DAILY_KEY)
+        schema = f"{facts.DAILY_KEY_SCHEMA}, unit double, units {_EXACT}, n bigint"
+        self.totals = UpsertTable(folder / facts.DAILY_TABLE, schema, self._ACCOUNT)
 
     @staticmethod
-    def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-        amount = F.coalesce("amount_usd", F.lit(0.0)) * sign
-        fits = F.abs(amount) < _EXACT_LIMIT
+    def _bookings(rows: DataFrame, sign: int) -> DataFrame:
+        amount = F.coalesce("amount_usd", F.lit(0.0))
+        is_finite = F.abs(amount) < float("inf")
+        unit = F.pow(1e6, F.floor(F.log10(F.greatest(F.abs(amount), F.lit(1))) / 6))
         return facts.counted_daily(rows).select(
             *facts.DAILY_KEY,
-            F.when(fits, amount).otherwise(0.0).cast(_EXACT).alias("exact_usd"),
-            F.when(fits, 0.0).otherwise(amount).alias("outsize_usd"),
+            F.when(is_finite, unit).otherwise(amount).alias("unit"),
+            (sign * F.when(is_finite, amount / unit).otherwise(1)).cast(_EXACT).alias("units"),
             F.lit(sign).cast("bigint").alias("n"),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         winners = self.upsert_facts(rows, batch)
         replaced = winners.select("replaces.*")
-        changes = self._contributions(winners, 1).unionByName(self._contributions(replaced, -1))
+        changes = self._bookings(winners, 1).unionByName(self._bookings(replaced, -1))
         entries = changes.unionByName(self.totals.read(before=batch, keys_of=changes))
-        sums = (F.sum(name).alias(name) for name in ("exact_usd", "outsize_usd", "n"))
-        self.totals.upsert(batch, entries.groupBy(*facts.DAILY_KEY).agg(*sums))
+        sums = (F.sum(name).alias(name) for name in ("units", "n"))
+        self.totals.upsert(batch, entries.groupBy(*self._ACCOUNT).agg(*sums))
 
     def result(self) -> DataFrame:
-        total = F.col("exact_usd").cast("double") + F.col("outsize_usd")
-        occupied = self.totals.read().where(F.col("n") > 0)
-        return occupied.select(*facts.DAILY_KEY, total.alias("total_usd"), "n")
+        dollars = F.col("units").cast("double") * F.col("unit")
+        groups = self.totals.read().where(F.col("n") > 0).groupBy(*facts.DAILY_KEY)
+        return groups.agg(F.sum(dollars).alias("total_usd"), F.sum("n").alias("n"))

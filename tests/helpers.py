@@ -1,6 +1,8 @@
 """Compare results, and build small inputs."""
 
 import math
+import os
+import time
 from pathlib import Path
 
 import duckdb
@@ -87,3 +89,8 @@ def apply(spark, function, values, kind="string") -> list:
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def backdate(file: Path) -> None:
+    """Make a file seem a year old, as a backfill that keeps modification times does."""
+    os.utime(file, (time.time() - 366 * 24 * 3600,) * 2)

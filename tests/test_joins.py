@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starsieve.operators.duplicates import first_per_key, last_per_key, mark_repeats
 from starsieve.operators.joins import lookup
-from starsieve.sources.inputs import small_frame
+from starsieve.sources.inputs import estimated_bytes, small_frame
+from starsieve.sources.scratch import materialize
 from tests.helpers import plan_of, tuples
 
 
@@ -46,10 +47,21 @@ def test_identical_rows_of_a_hot_key_are_shared_among_tasks(spark, as_if_large):
     assert max(sizes) < 900_000 / 5
 
 
-def test_keys_of_different_types_are_refused_rather_than_salted_apart(spark, salted):
-    rows = small_frame(spark, [(1,)] * 50, "key int")
-    with pytest.raises(TypeError, match="same types"):
-        lookup(rows, small_frame(spark, [(1, 1)], "key bigint, value int"), "key")
+@pytest.mark.parametrize("is_large", [False, True])
+def test_keys_of_different_types_match_alike_at_every_size(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("salted")
+    rows = small_frame(spark, [(1,)] * 50, "key int").repartition(4)
+    found = lookup(rows, small_frame(spark, [(1, 7)], "key bigint, value int"), "key")
+    assert tuples(found) == [(1, 7)] * 50
+    assert ("_salt" in plan_of(found)) == is_large
+
+
+def test_a_table_that_is_small_only_as_parquet_is_not_broadcast(spark):
+    table = materialize(spark.range(30_000).withColumn("text", F.lit("x" * 1000)))
+    found = lookup(spark.range(3_000_000), table, "id", stored=True)
+    assert estimated_bytes(table) < 1 << 20
+    assert "Broadcast" not in plan_of(found)
 
 
 def test_one_whole_row_is_kept_per_key_and_null_is_a_key(spark):

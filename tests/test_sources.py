@@ -2,18 +2,21 @@
 
 import uuid
 from itertools import product
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.session import WIDE_TABLE_SETTINGS, tune_for_wide_tables
-from starsieve.sources.batches import AppendTable, UpsertTable
+from starsieve.exams.jobs import read_exams
+from starsieve.sources.batches import AppendTable
 from starsieve.sources.delimited import COMMA_SEPARATED, SEMICOLON_SEPARATED, CsvFormat
+from starsieve.sources.files import Location
 from starsieve.sources.inputs import small_frame
 from starsieve.sources.jdbc import JdbcStore
 from starsieve.sources.scratch import materialize, shared_folder
 from starsieve.sources.stores import copy_table
+from starsieve.sources.upserts import UpsertTable
 from starsieve.sources.warehouse import Warehouse
 from tests.helpers import plan_of, tuples
 
@@ -71,14 +74,12 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).uri.removeprefix("file:") in file for file in files)
 
 
-def test_tuning_fills_in_only_what_the_session_leaves_unset(spark):
+def test_opening_the_exams_leaves_the_session_as_it_is(spark, tiny):
     session = spark.newSession()
-    chosen, unset = WIDE_TABLE_SETTINGS
-    session.conf.set(chosen, "12345")
-    session.conf.unset(unset)
-    tune_for_wide_tables(session)
-    assert session.conf.get(chosen) == "12345"
-    assert session.conf.get(unset) == WIDE_TABLE_SETTINGS[unset]
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    read_exams(session, tiny.dir)
+    assert session.conf.getAll == before
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -149,7 +150,7 @@ def test_tables_replaced_together_appear_to_others_only_at_the_end(spark, folder
     assert [reader.read(name).count() for name in reader.table_names()] == [2, 2]
 
 
-def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, folder):
+def test_tables_are_found_again_by_a_session_that_never_saw_them(spark, folder):
     first = Warehouse(folder / "it's here")
     first.replace("people", small_frame(spark, [(1, "a"), (2, "b")], SCHEMA), partition_by="id")
     first.replace_partition("people", 2, small_frame(spark, [(2, "c"), (2, "d")], SCHEMA))
@@ -157,13 +158,13 @@ def test_tables_are_found_again_by_a_catalog_that_never_saw_them(spark, folder):
     first.add_column("plain", "flag", "int", 7)
     first.create("empty", SCHEMA)
 
-    again = Warehouse(folder / "it's here", database=f"again_{uuid.uuid4().hex}")
+    again = Warehouse(Location(spark.newSession(), folder.uri) / "it's here")
     assert again.table_names() == ["empty", "people", "plain"]
     assert tuples(again.read("plain")) == [(1, "a", 7)]
     assert tuples(again.read("empty")) == []
     found = again.sql("SELECT id, name FROM people WHERE name <> :name", {"name": "d"})
     assert tuples(found) == [(1, "a"), (2, "c")]
-    assert spark.catalog.currentDatabase() == "default"
+    assert not again.spark.catalog.tableExists("people")
 
 
 def test_a_batch_counts_once_and_only_when_complete(spark, folder):
@@ -205,3 +206,41 @@ def test_a_read_of_some_keys_pushes_their_range_into_the_scan(spark, settings, f
     plan = plan_of(table.read(keys_of=small_frame(spark, [(7,), (9,)], "id int")))
     assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in plan
     assert tuples(table.read(keys_of=small_frame(spark, [(None,)], "id int"))) == []
+
+
+def test_a_small_batch_with_one_old_key_touches_only_its_ranges(spark, folder):
+    table = UpsertTable(folder, SCHEMA, ["id"], compact_every=3, range_rows=100)
+    table.upsert(0, spark.range(2000).selectExpr("id", "'first' AS name"))
+    loaded = set(table.read().inputFiles())
+    assert len(loaded) >= 20
+
+    for batch in (1, 2, 3):
+        changes = small_frame(spark, [(7, f"late {batch}"), (5000 + batch, "new")], SCHEMA)
+        assert len(loaded & set(table.read(keys_of=changes).inputFiles())) <= 2
+        table.upsert(batch, changes, last_key=batch)
+    current = set(table.read().inputFiles())
+    assert len(loaded - current) == 2
+    wanted = dict.fromkeys(range(2000), "first") | dict.fromkeys(range(5001, 5004), "new")
+    assert tuples(table.read()) == sorted((wanted | {7: "late 3"}).items())
+    assert table.notes() == {"last_key": 3}
+
+    expired = [Path(uri.removeprefix("file:")) for uri in table.expired_folders()]
+    needed = [Path(uri.removeprefix("file://")) for uri in current]
+    assert expired and not any(file.is_relative_to(old) for file in needed for old in expired)
+
+
+def test_ranges_split_on_dates_with_null_and_dominant_keys(spark, folder):
+    table = UpsertTable(folder, "day date, n bigint, batch int", ["day", "n"], 2, range_rows=20)
+    day = "CASE WHEN id % 10 > 0 THEN date_add(DATE '2025-01-01', int(id * sign(id % 3))) END"
+    rows = spark.range(300).selectExpr(f"{day} AS day", "id AS n")
+    for batch, condition in enumerate(["n < 200", "n >= 100", "n % 50 = 0"]):
+        table.upsert(batch, rows.where(condition).withColumn("batch", F.lit(batch)))
+    wanted = rows.selectExpr("*", "CASE WHEN n % 50 = 0 THEN 2 ELSE int(n >= 100) END")
+    assert tuples(table.read()) == tuples(wanted)
+
+
+def test_only_versions_that_no_table_uses_are_expired(spark, folder):
+    store = Warehouse(folder)
+    for write in (store.replace, store.replace, store.append):
+        write("numbers", spark.range(2))
+    assert store.expired_folders() == [(store.folder / "numbers/v000001").uri]

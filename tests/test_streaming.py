@@ -49,7 +49,9 @@ def test_streamed_totals_equal_the_batch_totals(spark, odd, folder, tmp_path):
     assert_same_rows(feed.result(), odd.expected("retail/daily_totals"))
 
 
-def test_a_late_better_message_withdraws_its_predecessor_exactly(spark, folder, tmp_path):
+@pytest.fixture
+def arrive(spark, folder, tmp_path):
+    """A function that streams (row id, transaction, day, amount, status) and gives the totals."""
     tables = {
         "retail_customers": [("c", None, "NA")],
         "retail_products": [("p", "tools", None)],
@@ -69,6 +71,17 @@ def test_a_late_better_message_withdraws_its_predecessor_exactly(spark, folder,
         small_frame(spark, rows, TABLE_SCHEMAS[MESSAGES]).write.parquet(source, "append")
         return tuples(feed.drain(source).select("txn_date", "total_usd", "n"))
 
+    return arrive
+
+
+def test_withdrawn_amounts_of_any_size_leave_no_residue(arrive):
+    amounts = ["5", "1" + "0" * 30, "1234567890123456", "1" + "0" * 400]
+    assert arrive(*((9 + n, str(n), 9, amount, "paid") for n, amount in enumerate(amounts)))
+    arrive((1, "1", 9, "1", "refunded"), (3, "3", 9, "1", "refunded"))
+    assert arrive((2, "2", 9, "1", "refunded")) == [(date(2025, 3, 9), 5.0, 1)]
+
+
+def test_a_late_better_message_withdraws_its_predecessor_exactly(arrive):
     huge, outsize = "99999999999999.9", "1" + "0" * 30
     arrive((5, "a", 9, "0.1", "paid"), (6, "b", 9, huge, "paid"), (7, "c", 9, outsize, "paid"))
     arrive((8, "d", 8, "3", "paid"), (9, "a", 10, "7", "paid"))
