@@ -13,6 +13,7 @@ from starsieve.functions.markup import (
     find_all,
     one_row_each,
     text_of,
+    whole_text,
     with_elements,
 )
 from starsieve.functions.numbers import all_digits, plain_decimal
@@ -80,7 +81,7 @@ def portal_charts(pages: DataFrame) -> DataFrame:
     targets = pages.where(html.isNotNull()).select(
         "page_id", "url", F.when(html.contains("labels"), html).alias("html")
     )
-    script = find("script", where=lambda tag: tag["text"].contains("labels"))["text"]
+    script = whole_text(find("script", where=lambda tag: whole_text(tag).contains("labels")))
     charts = (
         with_elements(targets, text_of=["script"])
         .withColumn("script", script)
@@ -143,8 +144,8 @@ def _stated_populations(pages: DataFrame) -> DataFrame:
     html = F.col("html")
     may_hold_box = (F.col("page_kind") == "town_detail") | html.contains(FACT_BOX_CLASSES[1])
     targets = pages.withColumn("html", F.when(may_hold_box, html).when(html.isNotNull(), ""))
-    box = find("div", FACT_BOX_CLASSES, where=lambda tag: tag["text"].ilike("%habitantes%"))
-    digits = F.regexp_replace(box["text"], rf"(?i:habitantes)|Población|\.|{SPACE}", "")
+    box = find("div", FACT_BOX_CLASSES, where=lambda tag: whole_text(tag).ilike("%habitantes%"))
+    digits = F.regexp_replace(whole_text(box), rf"(?i:habitantes)|Población|\.|{SPACE}", "")
     stated = with_elements(fetched(targets, F.lit(True)), text_of=["div"]).select(
         F.col("url").alias("town_url"), "page_id", all_digits(digits).alias("poblacion")
     )

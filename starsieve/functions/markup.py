@@ -4,7 +4,7 @@
 only step in Python; choosing elements and reading them is left to Spark. An element has:
 
 ``tag``, ``attributes``  its lower-cased name, and a map of decoded attribute values
-``text``                 its untrimmed text without tags, if that was asked for
+``text_start``, ``_end`` where its text lies in ``page_text``, if that was asked for
 ``link``                 its ``href`` or ``src``, resolved against the page's url
 ``place``, ``size``      its place in the array from 1, and how many of the next are inside it
 ``owner``                the place of the nearest listed element around it, 0 if there is none
@@ -14,20 +14,17 @@ only step in Python; choosing elements and reading them is left to Spark. An ele
 from collections.abc import Callable, Collection, Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from starsieve.functions import outline
+from starsieve.functions.outline import Outline
 from starsieve.functions.text import trim
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(outline)
+from starsieve.workers import ship_package
 
 _ELEMENT = (
-    "tag string, attributes map<string,string>, text string, link string, "
+    "tag string, attributes map<string,string>, link string, text_start int, text_end int, "
     "place int, size int, owner int, family int"
 )
 # As Python objects, elements take many times the size of their page.
@@ -37,11 +34,12 @@ _PAGES_AT_A_TIME = 200
 def with_elements(
     pages: DataFrame, tags: Collection[str] = (), text_of: Collection[str] = ()
 ) -> DataFrame:
-    """Replace the ``html`` of pages that have a ``url`` with the array ``elements``.
+    """Replace the ``html`` of pages that have a ``url`` with ``elements`` and ``page_text``.
 
-    It lists the elements named in ``tags`` and, with their text, those named in ``text_of``.
-    Comments and scripts hold no elements, and null html gives an empty array.
+    The array lists the elements named in ``tags`` and, with their text, those named in ``text_of``.
+    Comments, scripts and templates hold no elements, and null html gives an empty array.
     """
+    ship_package(pages.sparkSession)
     wanted, text_of = frozenset((*tags, *text_of)), frozenset(text_of)
     array_type = ArrayType(StructType.fromDDL(_ELEMENT))
     arrow_type = to_arrow_type(array_type)
@@ -51,14 +49,16 @@ def with_elements(
             for start in range(0, batch.num_rows, _PAGES_AT_A_TIME):
                 few = batch.slice(start, _PAGES_AT_A_TIME)
                 found = [
-                    outline.outline(url, html or "", wanted, text_of)
+                    Outline(url, html or "", wanted, text_of)
                     for url, html in zip(few["url"].to_pylist(), few["html"].to_pylist())
                 ]
-                elements = pa.array(found, arrow_type)
-                yield few.drop_columns("html").append_column("elements", elements)
+                elements = pa.array([page.elements for page in found], arrow_type)
+                texts = pa.array([page.text for page in found], pa.binary())
+                rest = few.drop_columns("html")
+                yield rest.append_column("elements", elements).append_column("page_text", texts)
 
-    schema = StructType([*pages.drop("html").schema, StructField("elements", array_type)])
-    return pages.mapInArrow(parse, schema)
+    kept = StructType([*pages.drop("html").schema])
+    return pages.mapInArrow(parse, kept.add("elements", array_type).add("page_text", "binary"))
 
 
 def attribute(element: Column, name: str) -> Column:
@@ -66,9 +66,15 @@ def attribute(element: Column, name: str) -> Column:
     return F.try_element_at(element["attributes"], F.lit(name))
 
 
+def whole_text(element: Column) -> Column:
+    """The element's text without tags."""
+    start, end = element["text_start"], element["text_end"]
+    return F.substring("page_text", start + 1, end - start).cast("string")
+
+
 def text_of(element: Column) -> Column:
     """The element's text, trimmed."""
-    return trim(element["text"])
+    return trim(whole_text(element))
 
 
 def find_all(

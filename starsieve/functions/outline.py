@@ -1,13 +1,16 @@
 """List the elements of one HTML page, closing those left open as a browser does."""
 
 import re
+from collections import defaultdict
 from collections.abc import Collection
 from html import unescape
+from html.entities import html5
+from typing import NamedTuple
 from urllib.parse import urljoin
 
 # From the HTML standard: elements without content, and elements whose content is not markup.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-_RAW_TEXT = "script|style|title|textarea|iframe|noembed|noframes|xmp"
+_RAW_TEXT = frozenset("script style title textarea iframe noembed noframes xmp".split())
 # From the HTML standard: blocks, which end a paragraph, and the parts of a table.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
@@ -17,40 +20,51 @@ _BLOCKS = _HEADINGS | frozenset(
 _TABLE_PARTS = frozenset("table tbody td tfoot th thead tr".split())
 _CELLS = frozenset("caption table td template th".split())
 _CELLS_AND_BLOCKS = _CELLS | _BLOCKS
+_TABLES = frozenset(("table", "template"))
+# From the HTML standard: tags that end SVG and MathML, and the elements of those that hold HTML.
+_NEVER_FOREIGN = _HEADINGS | frozenset(
+    "b big blockquote body br center code dd div dl dt em embed head hr i img li listing menu meta "
+    "nobr ol p pre ruby s small span strike strong sub sup table tt u ul var".split()
+)
+_HOLDING_HTML = frozenset("desc foreignobject mi mn mo ms mtext title".split())
 
 # The open elements that a tag closes, and the elements in between that would shield them.
 _CLOSED_BY_START = {
     "a": ({"a"}, _CELLS_AND_BLOCKS),
     "li": ({"li"}, _CELLS_AND_BLOCKS - {"address", "div", "p"}),
-    "tr": ({"td", "th", "tr"}, {"table"}),
+    "tr": ({"td", "th", "tr"}, _TABLES),
     **dict.fromkeys(("dd", "dt"), ({"dd", "dt"}, _CELLS | {"dl"})),
-    **dict.fromkeys(("td", "th"), ({"td", "th"}, {"table"})),
-    **dict.fromkeys(("tbody", "tfoot", "thead"), (_TABLE_PARTS - {"table"}, {"table"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th"}, _TABLES)),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (_TABLE_PARTS - {"table"}, _TABLES)),
 }
 _CLOSED_BY_END = {
     **{tag: ({tag}, _CELLS) for tag in _BLOCKS},
-    **{tag: ({tag}, {"table"}) for tag in _TABLE_PARTS},
+    **{tag: ({tag}, _TABLES) for tag in _TABLE_PARTS},
     **dict.fromkeys(_HEADINGS, (_HEADINGS, _CELLS)),
     "li": ({"li"}, _CELLS | {"ol", "ul"}),
+    "template": ({"template"}, ()),
 }
 
-_INSIDE_TAG = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?"""
 _TOKEN = re.compile(
-    rf"""([^<]++|<(?![a-z!?/]))
-    | <({_RAW_TEXT})(?=[\s/>]){_INSIDE_TAG}((?:[^<]++|<(?!/\2[\s/>]))*+)
-    | <(/?)([a-z][^\s/>]*+){_INSIDE_TAG}
+    r"""([^<]++|<(?![a-z!?/]))
+    | <(/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
     | <!--(?:-?>|.*?(?:--!?>|\Z))
     | <[^>]*+>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
+_END_OF_RAW_TEXT = {tag: re.compile(rf"(?ai)</{tag}[\s/>]|\Z") for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-# In an attribute, the ``&copy`` of ``&copy=2`` is no entity.
-_ATTRIBUTE_ENTITY = re.compile(r"&(?:#\w+;?|\w+;)")
+# In an attribute, a name is an entity only as a whole, and the ``&copy`` of ``&copy=2`` is none.
+_ATTRIBUTE_ENTITY = re.compile(r"(?ai)&(?:#\w+;?|([a-z0-9]++(?:;|(?!=))))")
+
+
+def _decoded(entity: re.Match) -> str:
+    return html5.get(entity[1], entity[0]) if entity[1] else unescape(entity[0])
 
 
 def _attributes(inside_tag: str) -> dict[str, str]:
     return {
-        name.lower(): _ATTRIBUTE_ENTITY.sub(lambda entity: unescape(entity[0]), "".join(value))
+        name.lower(): _ATTRIBUTE_ENTITY.sub(_decoded, "".join(value))
         for name, *value in reversed(_ATTRIBUTE.findall(inside_tag))
     }
 
@@ -63,49 +77,101 @@ def _link(url: str, attributes: dict[str, str]) -> str | None:
         return None
 
 
-def outline(url: str, html: str, tags: Collection[str], text_of: Collection[str]) -> list[dict]:
-    """The page's elements with one of the tags, in the form that ``markup`` describes."""
-    elements, pieces = [], []
-    stack = [{"tag": "", "number": 0, "nearest": 0}]
-
-    def close_from(depth: int) -> None:
-        for node in stack[depth:]:
-            node["size"] = len(elements) - node["nearest"]
-            if node["tag"] in text_of:
-                node.setdefault("text", "".join(map(unescape, pieces[node["first_piece"] :])))
-        del stack[depth:]
-
-    def close(targets: Collection[str], shields: Collection[str]) -> bool:
-        for depth in range(len(stack) - 1, 0, -1):
-            if stack[depth]["tag"] in targets:
-                close_from(depth)
-                return True
-            if stack[depth]["tag"] in shields:
-                break
-        return False
-
-    for number, token in enumerate(_TOKEN.findall(html), 1):
-        text, raw_tag, inside_raw_tag, raw_text, is_end, tag, inside_tag = token
-        tag = (tag or raw_tag).lower()
-        if text:
-            pieces.append(text)
-        elif is_end:
-            close(*_CLOSED_BY_END.get(tag) or ((tag,), _CELLS_AND_BLOCKS))
-        elif tag:
-            while tag in _CLOSED_BY_START and close(*_CLOSED_BY_START[tag]):
-                pass
-            if tag in _BLOCKS:
-                close(("p",), _CELLS_AND_BLOCKS)
-            family, owner = stack[-1]["number"], stack[-1]["nearest"]
-            node = {"tag": tag, "number": number, "nearest": owner, "first_piece": len(pieces)}
-            if tag in tags:
-                elements.append(node)
-                attributes = _attributes(inside_tag or inside_raw_tag)
-                node.update(attributes=attributes, link=_link(url, attributes), size=0)
-                node.update(place=len(elements), nearest=len(elements), owner=owner, family=family)
-            if raw_tag and tag in text_of:
-                node["text"] = raw_text
-            if tag not in _VOID:
-                stack.append(node)
-    close_from(1)
-    return elements
+class _Open(NamedTuple):
+    """An element that has not been closed yet, and what holds for its content."""
+
+    tag: str
+    number: int = 0
+    listed: dict | None = None
+    nearest_listed: int = 0
+    keeps_text: bool = False
+    is_hidden: bool = False
+    is_foreign: bool = False
+
+
+class Outline:
+    """A page's ``elements`` with one of the tags, as ``markup`` describes them, and their ``text``.
+
+    Elements point into the one text, so its size does not depend on how deeply they are nested.
+    """
+
+    def __init__(self, url: str, html: str, tags: Collection[str], text_of: Collection[str]):
+        self.elements, self.text = [], bytearray()
+        self._url, self._tags, self._text_of = url, tags, text_of
+        self._stack, self._depths = [_Open("")], defaultdict(list)
+        position, raw_texts = 0, []
+        while token := _TOKEN.match(html, position):
+            (text, is_end, tag, inside_tag), position = token.groups(), token.end()
+            parent, tag = self._stack[-1], tag and tag.lower()
+            if text and parent.keeps_text:
+                self.text += unescape(text).encode()
+            elif is_end:
+                self._close(*_CLOSED_BY_END.get(tag) or ((tag,), _CELLS_AND_BLOCKS))
+            elif tag:
+                opened = self._open(tag, inside_tag, position)
+                if tag in _RAW_TEXT and not parent.is_foreign:
+                    start, position = position, _END_OF_RAW_TEXT[tag].search(html, position).start()
+                    if opened.listed and tag in text_of:
+                        raw_texts.append((opened.listed, html[start:position].encode()))
+        self._close_from(1)
+        for element, content in raw_texts:
+            element.update(text_start=len(self.text), text_end=len(self.text) + len(content))
+            self.text += content
+
+    def _open(self, tag: str, inside_tag: str, number: int) -> _Open:
+        while self._stack[-1].is_foreign and tag in _NEVER_FOREIGN:
+            self._close_from(len(self._stack) - 1)
+        is_foreign = self._stack[-1].is_foreign or tag in ("svg", "math")
+        if not is_foreign:
+            self._close_before(tag)
+
+        parent, listed = self._stack[-1], None
+        if tag in self._tags and not parent.is_hidden:
+            attributes = _attributes(inside_tag)
+            listed = {"tag": tag, "attributes": attributes, "link": _link(self._url, attributes)}
+            listed.update(place=len(self.elements) + 1, text_start=len(self.text))
+            listed.update(owner=parent.nearest_listed, family=parent.number)
+            self.elements.append(listed)
+        is_hidden = parent.is_hidden or tag == "template"
+        opened = _Open(
+            tag,
+            number,
+            listed,
+            listed["place"] if listed else parent.nearest_listed,
+            (parent.keeps_text or tag in self._text_of) and not is_hidden,
+            is_hidden,
+            is_foreign and tag not in _HOLDING_HTML,
+        )
+        self._depths[tag].append(len(self._stack))
+        self._stack.append(opened)
+        if inside_tag.endswith("/") if is_foreign else tag in _VOID:
+            self._close_from(len(self._stack) - 1)
+        return opened
+
+    def _close_before(self, tag: str) -> None:
+        """Close what cannot contain an element with this tag."""
+        while tag in _CLOSED_BY_START and self._close(*_CLOSED_BY_START[tag]):
+            pass
+        if tag in _BLOCKS:
+            self._close(("p",), _CELLS_AND_BLOCKS)
+        if tag in _HEADINGS and self._stack[-1].tag in _HEADINGS:
+            self._close_from(len(self._stack) - 1)
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
+
+    def _close(self, targets: Collection[str], shields: Collection[str]) -> bool:
+        depth = len(self._stack) - 1
+        if self._stack[depth].tag not in targets:
+            depth = self._innermost(targets)
+            if not depth or depth < self._innermost(shields):
+                return False
+        self._close_from(depth)
+        return True
+
+    def _close_from(self, depth: int) -> None:
+        while len(self._stack) > depth:
+            tag, _, listed, *_ = self._stack.pop()
+            self._depths[tag].pop()
+            if listed:
+                listed.update(size=len(self.elements) - listed["place"], text_end=len(self.text))

@@ -7,6 +7,7 @@ import pytest
 from starsieve.cars import extract as cars
 from starsieve.context import extract as context
 from starsieve.context import jobs
+from starsieve.functions.markup import with_elements
 from starsieve.sources.inputs import small_frame
 from starsieve.sources.pages import PAGE_SCHEMA
 from tests.helpers import assert_same_rows, tuples
@@ -177,3 +178,33 @@ def test_walks_tell_why_they_end(spark):
         (5, 2, 2, None),
         (5, 3, 3, "limit"),
     ]
+
+
+def test_drawings_templates_and_bare_entities_are_read_as_a_browser_does(spark):
+    def card(title):
+        name = f'<meta itemprop=name content="{title}">'
+        return f'<article class="card listing-card">{name}</article>'
+
+    html = (
+        f"<svg><title/><style/></svg>{card('A &amp B')}"
+        f"<template><div>{card('hidden')}</template>"
+        f"<math><script/><p>{card('x&copy=1 &notit; &copy')}<title/>{card('in the title')}"
+    )
+    cards = cars.offer_cards(pages(spark, ("/list", "price_list", html)))
+    assert tuples(cards.select("card_no", "title")) == [(1, "A & B"), (2, "x&copy=1 &notit; ©")]
+
+
+def test_a_heading_closes_an_open_heading(spark):
+    brands = cars.brand_countries(
+        pages(spark, ("/b", "brand_list", "<h3>A<h3>B</h3><ul><li>x</ul>"))
+    )
+    assert tuples(brands.select("brand", "country", "n_mentions")) == [("x", "b", 2)]
+
+
+def test_a_deeply_nested_page_yields_its_text_once(spark):
+    html = "<div>0123456789</i><li>" * 8000 + "<div class='col-6 col-md-4 py-4'>7 habitantes"
+    directory = "<div class=departamento_slide><ul class=municipiosDepartamento><li><a href=/t>T"
+    given = pages(spark, ("/t", "town_detail", html), ("/d", "town_directory", directory))
+    parsed = with_elements(given, text_of=["div"]).toArrow()
+    assert parsed.nbytes < 3 * len(html)
+    assert tuples(context.town_populations(given).select("poblacion")) == [(7,)]
