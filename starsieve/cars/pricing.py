@@ -14,10 +14,11 @@ from starsieve.functions.text import lower_trimmed
 from starsieve.operators.columns import aggregate_first, move_after
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup
-from starsieve.operators.matching import best_matches
+from starsieve.operators.matching import best_matches, remembered_matches
 from starsieve.operators.scorers import EditSimilarity, Scorer, WeightedSimilarity
 from starsieve.session import run_together
 from starsieve.sources.scratch import materialize
+from starsieve.sources.stores import TableStore
 
 EDIT_THRESHOLD = 60.0
 # The least weighted score that rounds to 60.
@@ -43,14 +44,24 @@ def price_list(offers: DataFrame) -> DataFrame:
     return first_per_key(usable, ["title"], ["offer_id"], n_offers=F.count("*"))
 
 
+def card_price_list(cards: DataFrame) -> DataFrame:
+    """The ``price_list`` of scraped offer cards, which count in order of page and place on it."""
+    return price_list(cards.withColumn("offer_id", F.struct("page_id", "card_no")))
+
+
 def _closest_titles(
-    listings: DataFrame, prices: DataFrame, scorer: Scorer, threshold: float
+    listings: DataFrame,
+    prices: DataFrame,
+    scorer: Scorer,
+    threshold: float,
+    memory: TableStore | None = None,
 ) -> DataFrame:
     keyed = listings.select(listing_key().alias("text"))
     keys = aggregate_first(keyed, ["text"], n_listings=F.count("*"))
     titles = prices.selectExpr("title AS choice", "offer_id AS preference")
     unmatched = materialize(keys.dropna().join(titles, F.col("text") == F.col("choice"), "anti"))
-    found = unmatched.join(best_matches(unmatched, titles, scorer, threshold), "text", "left")
+    search = partial(remembered_matches, memory=memory) if memory else best_matches
+    found = unmatched.join(search(unmatched, titles, scorer, threshold), "text", "left")
     return found.selectExpr("text AS listing_key", "n_listings", "choice AS matched_title", "score")
 
 
@@ -59,9 +70,11 @@ def edit_matches(listings: DataFrame, prices: DataFrame) -> DataFrame:
     return _closest_titles(listings, prices, EditSimilarity(), EDIT_THRESHOLD)
 
 
-def weighted_matches(listings: DataFrame, prices: DataFrame) -> DataFrame:
+def weighted_matches(
+    listings: DataFrame, prices: DataFrame, memory: TableStore | None = None
+) -> DataFrame:
     """For each key of clean listings that is no title, the best title by the weighted score."""
-    return _closest_titles(listings, prices, WeightedSimilarity(), WEIGHTED_THRESHOLD)
+    return _closest_titles(listings, prices, WeightedSimilarity(), WEIGHTED_THRESHOLD, memory)
 
 
 def with_country(listings: DataFrame, brands: DataFrame) -> DataFrame:
@@ -69,10 +82,12 @@ def with_country(listings: DataFrame, brands: DataFrame) -> DataFrame:
     return lookup(listings, brands.select("brand", "country"), "brand")
 
 
-def with_new_price(listings: DataFrame, prices: DataFrame) -> DataFrame:
+def with_new_price(
+    listings: DataFrame, prices: DataFrame, memory: TableStore | None = None
+) -> DataFrame:
     """Add to clean listings their matched title, its price and how the match was made."""
     exact = prices.selectExpr("title AS listing_key", "'exact' AS match_kind", "title")
-    fuzzy = weighted_matches(listings, prices).selectExpr(
+    fuzzy = weighted_matches(listings, prices, memory).selectExpr(
         "listing_key", "'fuzzy' AS match_kind", "matched_title AS title"
     )
     amounts = prices.select("title", "price_clean", "currency")
@@ -82,8 +97,13 @@ def with_new_price(listings: DataFrame, prices: DataFrame) -> DataFrame:
     return priced.withColumnRenamed("title", "matched_title").fillna("none", ["match_kind"])
 
 
-def enrich(listings: DataFrame, prices: DataFrame, brands: DataFrame) -> DataFrame:
-    """Clean listings with their brand's country and their new price. Rows never multiply."""
-    steps = partial(with_new_price, listings, prices), partial(materialize, brands)
+def enrich(
+    listings: DataFrame, prices: DataFrame, brands: DataFrame, memory: TableStore | None = None
+) -> DataFrame:
+    """Clean listings with their brand's country and their new price. Rows never multiply.
+
+    Fuzzy matches kept in ``memory`` spare the next run all but its new keys and titles.
+    """
+    steps = partial(with_new_price, listings, prices, memory), partial(materialize, brands)
     priced, stored_brands = run_together(listings.sparkSession, steps)
     return move_after(with_country(priced, stored_brands), listings.columns[-1], ["country"])

@@ -1,16 +1,13 @@
 """How alike two texts are, from 0 to 100."""
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import sort_words
-
-# Task code travels with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from starsieve.functions.text import sort_words, words
+from starsieve.workers import ship_package
 
 # The weighted score: its discounts for comparing reordered words and parts of a text, and the
 # ratios of the two lengths from which parts are compared and beyond which they count little.
@@ -20,11 +17,6 @@ TINY_PART_WEIGHT = 0.6
 PART_RATIO = 1.5
 TINY_PART_RATIO = 8
 
-# A text takes part in many pairs, so a task remembers where its characters are. This is a plain
-# dictionary because a function under ``lru_cache`` cannot travel with the job.
-_MAX_RECENT_TEXTS = 20_000
-_recent_texts: dict[str, dict[str, int]] = {}
-
 
 def _edit_ratio(first: Column, second: Column) -> Column:
     longer = F.greatest(F.length(first), F.length(second))
@@ -43,91 +35,89 @@ def alphanumeric(text: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(ascii_only, "[^A-Za-z0-9]", " ")))
 
 
-def _places(text: str, other: str) -> list[int]:
-    """For each character of the other text that this text has, its places here as bits."""
-    if text not in _recent_texts:
-        if len(_recent_texts) >= _MAX_RECENT_TEXTS:
-            _recent_texts.clear()
-        places = _recent_texts[text] = {}
-        for place, character in enumerate(text):
-            places[character] = places.get(character, 0) | 1 << place
-    return list(filter(None, map(_recent_texts[text].get, other)))
+def _padded_bytes(texts: pa.Array) -> np.ndarray:
+    return texts.to_numpy(zero_copy_only=False).astype("S").view(np.uint8).reshape(len(texts), -1)
 
 
-def _growth(places: list[int], start: int = 0) -> int:
-    """A bit for each place, from ``start`` on, at which the longest common subsequence grows.
+def _best_ratios(parts: np.ndarray, texts: np.ndarray, sliding: bool) -> np.ndarray:
+    """Compare equally long parts with whole texts, or with each stretch that they slide over.
 
-    See Hyyrö 2004, "Bit-parallel LCS-length computation revisited".
+    All pairs and stretches advance together through the recurrence of Hyyrö 2004, "Bit-parallel
+    LCS-length computation revisited". Parts beyond a machine word use Python's integers.
     """
-    unmatched = -1
-    for occurrences in places:
-        matched = unmatched & (occurrences >> start)
-        unmatched = (unmatched + matched) | (unmatched - matched)
-    return ~unmatched
-
-
-def _common_length(growth: int, among_first: int) -> int:
-    return (growth & ((1 << among_first) - 1)).bit_count()
-
-
-def _whole_ratio(first: str, second: str) -> float:
-    return 200 * _growth(_places(first, second)).bit_count() / (len(first) + len(second))
-
-
-def _part_ratio(part: str, text: str, needed: float) -> float:
-    """The best ratio of a part to a stretch of a text. Below ``needed`` it may come out too low."""
-    size, places = len(part), _places(text, part)
-    from_start = _growth(places)
-    most = from_start.bit_count()
-    if size > len(text) or 200 * most < needed * (size + most):
-        return 0.0
-    inside = start = 0
-    while start + size <= len(text):
-        common = _common_length(_growth(places, start), size)
-        inside = max(inside, common)
-        # Moving the stretch by one place gains at most one character.
-        start += max(inside + 1, int(needed * size / 100)) - common
-    ends = from_start, _growth(_places(text[::-1], part[::-1]))
-    long_enough = range(int(needed * size / (200 - needed)), size)
-    at_ends = [200 * _common_length(end, n) / (size + n) for end in ends for n in long_enough]
-    return max([100 * inside / size, *at_ends])
-
-
-def _weighted_ratio(first: str, second: str, floor: float) -> float:
-    if not first or not second:
-        return 0.0
-    short, long = sorted((first, second), key=len)
-    best = _whole_ratio(short, long)
-    vocabularies = set(short.split()), set(long.split())
-    shared = sorted(set.intersection(*vocabularies))
-    in_order = [" ".join(sorted(text.split())) for text in (short, long)]
-    if len(long) < PART_RATIO * len(short):
-        merged = [" ".join(shared + sorted(own.difference(shared))) for own in vocabularies]
-        core = len(" ".join(shared))
-        contained = 200 * core / (core + min(map(len, merged)))
-        by_words = max(_whole_ratio(*in_order), _whole_ratio(*merged), contained)
-        return max(best, WORD_WEIGHT * by_words)
-    weight = TINY_PART_WEIGHT if len(long) > TINY_PART_RATIO * len(short) else PART_WEIGHT
-    readings = [(weight, short, long)]
-    if shared:
-        best = max(best, WORD_WEIGHT * weight * 100)
-    else:
-        readings += [(WORD_WEIGHT * weight, *pair) for pair in (in_order, in_order[::-1])]
-    for discount, part, text in readings:
-        best = max(best, discount * _part_ratio(part, text, max(best, floor) / discount))
-    return best
-
-
-def weighted_similarity(first: Column, second: Column, floor: Column) -> Column:
+    size, lengths = parts.shape[1], np.count_nonzero(texts, axis=1)[:, None]
+    overhang, steps = (size - 1, size) if sliding else (0, texts.shape[1])
+    texts = np.pad(texts, ((0, 0), (overhang, overhang)))
+    places = np.zeros(texts.shape, np.uint64 if size <= 64 else object)
+    for place in range(size):
+        places[texts == parts[:, [place]]] |= 1 << place
+
+    starts, everywhere = np.arange(texts.shape[1] - steps + 1) - overhang, (1 << size) - 1
+    unmatched = np.full((len(parts), len(starts)), everywhere, places.dtype)
+    for step in range(steps):
+        matched = unmatched & places[:, step : step + len(starts)]
+        unmatched = ((unmatched + matched) | (unmatched - matched)) & everywhere
+    common = size - np.bitwise_count(unmatched).astype(np.int64)
+    covered = (starts + steps).clip(0, lengths) - starts.clip(0, lengths)
+    return (200 * common / (size + covered)).max(axis=1)
+
+
+def _best_reading(readings: pa.Array) -> pa.Array:
+    """For each list of ``_reading``, the highest weighted share of a longest common subsequence."""
+    parts, texts, *options = readings.flatten().flatten()
+    sliding, weights = (option.to_numpy(zero_copy_only=False) for option in options)
+    sizes, lengths = (pc.binary_length(column).to_numpy() for column in (parts, texts))
+    shapes = (sizes.astype(np.int64) << 8 | np.frexp(lengths)[1] << 1 | sliding) * (lengths > 0)
+    owners, best = readings.value_parent_indices().to_numpy(), np.zeros(len(readings))
+    for shape in np.unique(shapes[shapes >> 8 > 0]):
+        alike = np.flatnonzero(shapes == shape)
+        pairs = _padded_bytes(parts.take(alike)), _padded_bytes(texts.take(alike))
+        np.maximum.at(best, owners[alike], weights[alike] * _best_ratios(*pairs, shape & 1))
+    return pa.array(best)
+
+
+def _reading(part: Column, text: Column, sliding: bool, weight: Column | float) -> Column:
+    fields = {"part": part, "text": text, "sliding": F.lit(sliding), "weight": F.lit(weight)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def weighted_similarity(first: Column, second: Column) -> Column:
     """A score for two ``alphanumeric`` texts that tolerates typos, word order and extra words.
 
     It is the best of several discounted readings: the texts as they are; their sorted and shared
     words; and, for texts of very different length, the shorter against its best stretch of the
-    longer. Scores are rounded to 6 decimals. Those below ``floor`` may come out too low.
+    longer. Spark prepares the readings and array code compares them. Scores have 6 decimals.
     """
-
-    @F.pandas_udf("double")
-    def score(firsts: pd.Series, seconds: pd.Series, floors: pd.Series) -> pd.Series:
-        return pd.Series(map(_weighted_ratio, firsts, seconds, floors), dtype="float64")
-
-    return F.round(score(first, second, floor), 6)
+    ship_package(SparkSession.active())
+    in_order = F.length(first) <= F.length(second)
+    short = F.when(in_order, first).otherwise(second)
+    long = F.when(in_order, second).otherwise(first)
+    alike = F.length(long) < PART_RATIO * F.length(short)
+    shared = F.sort_array(F.array_intersect(words(first), words(second)))
+    ordered = sort_words(first), sort_words(second)
+    merged = [
+        F.array_join(
+            F.array_union(shared, F.sort_array(words(text))), " "
+        ) for text in (first, second)
+    ]
+    is_tiny = F.length(long) > TINY_PART_RATIO * F.length(short)
+    weight = F.when(is_tiny, TINY_PART_WEIGHT).otherwise(PART_WEIGHT)
+
+    by_words = (_reading(*pair, False, WORD_WEIGHT) for pair in (ordered, merged))
+    by_sorted_parts = (
+        F.when(
+            (F.size(shared) == 0) & (F.length(part) <= F.length(text)),
+            _reading(part, text, True, WORD_WEIGHT * weight),
+        )
+        for part, text in (ordered, ordered[::-1])
+    )
+    as_written = _reading(short, long, False, 1.0)
+    readings = F.when(alike, F.array(as_written, *by_words)).otherwise(
+        F.array_compact(F.array(as_written, _reading(short, long, True, weight), *by_sorted_parts))
+    )
+
+    # The shared words on their own are contained in both texts, which needs no comparison.
+    core = F.length(F.array_join(shared, " "))
+    contained = F.when(alike, 200 * core / (core + F.least(*map(F.length, merged))))
+    by_shared = F.when(core > 0, WORD_WEIGHT * contained.otherwise(weight * 100))
+    return F.round(F.greatest(F.arrow_udf(_best_reading, "double")(readings), by_shared), 6)

@@ -1,152 +1,204 @@
 """Find each text's best match among many choices, exactly, without scoring all pairs.
 
-The search is a filter-and-verify similarity join in two steps. First each text is scored against
-one or two promising choices, which gives a floor that the true best match must reach. Then the
-scorer says how many grams a choice needs to share to reach that floor. Such a choice is bound to
-hold some of the text's rarest grams (prefix filtering; Chaudhuri, Ganti and Kaushik 2006), so an
-equi-join on those finds it. The better the first guess, the fewer grams are joined; a poor guess
-costs time but never changes the result.
+The search is a filter-and-verify similarity join. First each text is scored against one or two
+promising choices. That gives a floor which an earlier choice must reach and a later one must beat.
+The scorer says how many grams a choice of a given length needs to share for that, and such a choice
+is bound to hold some of the text's rarest grams (prefix filtering; Chaudhuri, Ganti and Kaushik
+2006). Of single characters, pairs and triples, those with the shortest index lists are joined; the
+higher the floor, the longer the grams that are safe. A text whose guess cannot be beaten joins
+nothing. A poor guess costs time but never changes the result.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.columns import compute_once
+from starsieve.operators.columns import compute_once, union_all
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup
+from starsieve.operators.ordering import number_rows
 from starsieve.operators.scorers import Lengths, Scorer
+from starsieve.session import run_together
 from starsieve.sources.inputs import estimated_bytes
 from starsieve.sources.scratch import materialize
+from starsieve.sources.stores import TableStore
 
-# The number of rarest grams by which the first guess is chosen.
-_GUESS_GRAMS = 8
+_GRAM_PATTERNS = {1: "(?s)(?<=.)(.)(?=.)", 2: "(?s)(?=(..)).", 3: "(?s)(?=(.[^ ].))."}
+# The number of rarest triples by which the first guess is chosen.
+_GUESS_GRAMS = 5
 # Joining this many grams more than necessary lets the search demand as many more hits.
-_EXTRA_GRAMS = 3
+_EXTRA_GRAMS = 1
 # Keeps rounded scores and floating-point error from tightening a bound.
 _SLACK = 1e-5
-_PROBE_BYTES_PER_TASK = 4 * 1024 * 1024
-
-_TEXT = ("text", "text_form")
-_CHOICE = ("choice", "choice_form", "preference")
-
-
-def _grams(form: Column) -> Column:
-    padded = F.concat(F.lit(" "), form, F.lit(" "))
-    pairs = F.regexp_extract_all(padded, F.lit("(?s)(?=(..))."), 1)
-    return F.concat(pairs, F.regexp_extract_all(form, F.lit("(?s)."), 0))
-
-
-class _Search:
-    """The steps of one search. Every table also carries the ``within`` columns."""
-
-    def __init__(self, texts: DataFrame, choices: DataFrame, scorer: Scorer, within: Sequence[str]):
-        self.scorer = scorer
-        self.within = list(within)
-        self.texts = self._described(texts.select(*within, "text"), "text")
-        self.choices = self._described(choices.select(*within, "choice", "preference"), "choice")
-        distinct_grams = F.array_distinct(_grams(F.col("choice_form")))
-        self.index = materialize(self.choices.withColumn("gram", F.explode(distinct_grams)))
-        probes = materialize(self._probes())
-        # Probes fan out widely. Small partitions of whole texts keep the pairs that result from
+# Less than any two scores differ by, and more than floating-point error.
+_LEAD = 1e-10
+_TEXT_BYTES_PER_TASK = 4 * 1024 * 1024
+_REPEATS = ("once", "twice", "thrice")
+
+
+def _grams(size: int) -> Column:
+    """The hashed grams of ``form`` (see ``scorers``), distinct from those of any other group."""
+    padded = F.concat(F.lit(" "), "form", F.lit(" "))
+    grams = F.regexp_extract_all(padded, F.lit(_GRAM_PATTERNS[size]))
+    return F.transform(grams, lambda gram: F.xxhash64("group", gram))
+
+
+def _letters() -> Column:
+    """Bit sets of the classes of characters that ``form`` has at least once, twice and thrice."""
+
+    def add(seen: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 37)
+        gained = bit, seen["once"].bitwiseAND(bit), seen["twice"].bitwiseAND(bit)
+        grown = (seen[name].bitwiseOR(new).alias(name) for name, new in zip(_REPEATS, gained))
+        return F.struct(*grown)
+
+    none = F.struct(*(F.lit(0).cast("long").alias(name) for name in _REPEATS))
+    return F.aggregate(F.regexp_extract_all("form", F.lit("(?s)."), 0), none, add)
+
+
+def _letters_lacking(side: str, other: str) -> Column:
+    """How many characters of one side, at least, have no counterpart on the other."""
+    return sum(F.expr(f"bit_count({side}.{name} & ~{other}.{name})") for name in _REPEATS)
+
+
+class Search:
+    """The steps of one search. Joins carry integer ids, and choices are numbered by preference."""
+
+    def __init__(
+        self, texts: DataFrame, choices: DataFrame, scorer: Scorer, within: Sequence[str] = ()
+    ):
+        self.scorer, spark = scorer, texts.sparkSession
+        texts = self._described(texts, "text", within)
+        choices = self._described(choices, "choice", within)
+        self.choices = number_rows(choices, "choice_id", ["preference"])
+        # Tiers of ids that double in size tell which lists hold only later choices than a guess.
+        first_in_tier = F.expr("shiftleft(1L, length(bin(choice_id)) - 1)").alias("first_id")
+        shape = F.struct("length", "core", first_in_tier).alias("shape")
+        every_gram = F.array_distinct(F.concat(*map(_grams, _GRAM_PATTERNS)))
+        entry = "choice_id", shape, F.col("letters").alias("offered")
+        index = self.choices.select(*entry, F.explode(every_gram).alias("gram"))
+        shapes = self.choices.groupBy("group").agg(F.collect_set(shape).alias("shapes"))
+        numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
+        stored = (partial(materialize, rows) for rows in (index, shapes, numbered))
+        self.index, self.shapes, self.texts = run_together(spark, stored)
+
+        # Texts fan out widely. Small partitions of whole texts keep the pairs that result from
         # being shuffled, as long as the index can be broadcast.
-        cores = probes.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, estimated_bytes(probes) // _PROBE_BYTES_PER_TASK)
-        self.probes = probes.repartition(tasks, *within, "text")
-
-    def _described(self, rows: DataFrame, side: str) -> DataFrame:
-        form = F.col(f"{side}_form")
-        core = self.scorer.core(form)
-        shape = F.struct(F.length(form).alias("form"), F.length(core).alias("core"))
-        with_form = rows.withColumn(f"{side}_form", self.scorer.form(F.col(side)))
-        return with_form.withColumn(f"{side}_shape", shape)
-
-    def _probes(self) -> DataFrame:
-        """The grams of each text that some choice has, ranked from rare to common.
-
-        ``left`` counts the text's grams from this one on, and ``shapes`` lists the lengths of the
-        choices that have the gram.
-        """
-        holders = self.index.groupBy(*self.within, "gram").agg(
-            F.count("*").alias("holders"), F.collect_set("choice_shape").alias("shapes")
-        )
-        grams = self.texts.withColumn("gram", F.explode(_grams(F.col("text_form"))))
-        grams = grams.groupBy(*grams.columns).agg(F.count("*").alias("copies"))
-        rare_first = Window.partitionBy(*self.within, "text").orderBy("holders", "gram")
-        whole_text = rare_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        before = F.sum("copies").over(rare_first) - F.col("copies")
-        return lookup(grams, holders, [*self.within, "gram"], "inner").withColumns(
+        profiles = materialize(self._profiles())
+        cores = spark.sparkContext.defaultParallelism
+        tasks = max(cores, estimated_bytes(profiles) // _TEXT_BYTES_PER_TASK)
+        self.profiles = profiles.repartition(tasks, "text_id")
+
+    def _described(self, rows: DataFrame, side: str, within: Sequence[str]) -> DataFrame:
+        rows = rows.dropna(subset=[side, *within]).withColumn("form", self.scorer.form(F.col(side)))
+        return rows.withColumns(
             {
-                "rarity_rank": F.row_number().over(rare_first),
-                "left": F.sum("copies").over(whole_text) - before,
+                "group": F.xxhash64(F.lit(0), *within),
+                "length": F.length("form"),
+                "core": F.length(self.scorer.core(F.col("form"))),
+                "letters": _letters(),
             }
         )
 
-    def _one_per_text(self, pairs: DataFrame, *order: Column | str) -> DataFrame:
-        return first_per_key(pairs, [*self.within, *_TEXT], [*order, "preference"])
+    def _profiles(self) -> DataFrame:
+        """Each text with, per size, its grams that some choice has, from rare to common."""
+        holders = self.index.groupBy("gram").agg(F.count("*").alias("holders"))
+        by_size = F.posexplode(F.array(*map(_grams, _GRAM_PATTERNS))).alias("place", "grams")
+        grams = self.texts.select("text_id", by_size).withColumn("gram", F.explode("grams"))
+        held = lookup(grams.drop("grams"), holders, "gram", "inner")
+
+        def rare_first(size: int) -> Column:
+            own = F.when(F.col("place") == size - 1, F.struct("holders", "gram"))
+            return F.sort_array(F.collect_list(own)).alias(f"grams_{size}")
+
+        ranked = held.groupBy("text_id").agg(*map(rare_first, _GRAM_PATTERNS))
+        return self.texts.join(ranked, "text_id", "left")
 
     def _by_rare_grams(self) -> DataFrame:
-        """For each text, the choice with most of its rarest grams and the closest length."""
-        rarest = self.probes.where(F.col("rarity_rank") <= _GUESS_GRAMS)
-        hits = lookup(rarest, self.index, [*self.within, "gram"], "inner", stored=True)
-        pairs = hits.groupBy(*self.within, *_TEXT, *_CHOICE).count()
-        length_gap = F.abs(F.length("text_form") - F.length("choice_form"))
-        return self._one_per_text(pairs, -F.col("count"), length_gap).drop("count")
+        """For each text, the first choice with most of its rarest triples and a like length."""
+        triple = F.explode(F.slice("grams_3.gram", 1, _GUESS_GRAMS))
+        rarest = self.profiles.withColumn("gram", triple)
+        hits = lookup(rarest, self.index, "gram", "inner", stored=True)
+        gap = F.abs(F.col("length") - F.col("shape.length")).alias("gap")
+        pairs = hits.groupBy("text_id", "form", "choice_id", gap).count()
+        return first_per_key(pairs, ["text_id"], [-F.col("count"), "gap", "choice_id"])
 
     def _by_tags(self) -> DataFrame:
-        """For each text, the preferred choice among those with the highest tag score."""
-
-        def tagged(rows: DataFrame, form: str) -> DataFrame:
-            return rows.withColumn("tag", F.explode(self.scorer.tags(F.col(form))))
-
-        key = [*self.within, "tag"]
-        offers = tagged(self.choices.select(*self.within, *_CHOICE), "choice_form")
-        offers = offers.withColumn("length", F.length("choice_form"))
-        per_length = first_per_key(offers, [*key, "length"], ["preference"])
-        pairs = lookup(tagged(self.texts, "text_form"), per_length, key, "inner")
-        lengths = F.length("text_form"), "length"
-        earned = self.scorer.tag_score(Lengths(F.least(*lengths), F.greatest(*lengths)))
-        pairs = pairs.select(*self.within, *_TEXT, *_CHOICE, earned.alias("earned"))
-        return self._one_per_text(pairs.dropna(), -F.col("earned")).drop("earned")
-
-    def scored(self, pairs: DataFrame, floor: Column) -> DataFrame:
-        """The pairs with their ``score``, which is exact from the floor up."""
-        score = self.scorer.score(F.col("text_form"), F.col("choice_form"), floor)
-        return pairs.select(*self.within, *_TEXT, *_CHOICE, score.alias("score"))
+        """For each text, the first choice among those with the highest tag score."""
+        tags = F.transform(self.scorer.tags(F.col("form")), lambda tag: F.xxhash64("group", tag))
+        offers = self.choices.withColumns({"tag": F.explode(tags), "other": F.col("length")})
+        per_length = offers.groupBy("tag", "other").agg(F.min("choice_id").alias("choice_id"))
+        pairs = lookup(self.profiles.withColumn("tag", F.explode(tags)), per_length, "tag", "inner")
+        earned = self.scorer.tag_score(Lengths.of("length", "other"))
+        pairs = pairs.select("text_id", "form", "choice_id", earned.alias("earned")).dropna()
+        return first_per_key(pairs, ["text_id"], [-F.col("earned"), "choice_id"])
 
     def guesses(self) -> DataFrame:
         """One or two promising choices for each text."""
-        if self.scorer.tags(F.col("text_form")) is None:
-            return self._by_rare_grams()
-        return self._by_rare_grams().unionByName(self._by_tags())
-
-    def contenders(self, floors: DataFrame) -> DataFrame:
-        """All pairs that share enough grams to be able to reach their text's ``floor``."""
-        ends = {
-            f"{end}_{part}": pick(f"text_shape.{part}", f"choice_shape.{part}")
-            for part in ("form", "core")
-            for end, pick in (("short", F.least), ("long", F.greatest))
+        ways = [self._by_rare_grams]
+        if self.scorer.tags(F.col("form")) is not None:
+            ways.append(self._by_tags)
+        return union_all(way().select("text_id", "form", "choice_id") for way in ways)
+
+    def scored(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with their ``choice`` and ``score``."""
+        choices = self.choices.selectExpr("choice_id", "choice", "form AS choice_form")
+        score = self.scorer.score(F.col("form"), F.col("choice_form")).alias("score")
+        pairs = lookup(pairs, choices, "choice_id", "inner", stored=True)
+        return pairs.select("text_id", "choice_id", "choice", score)
+
+    def hits(self, guessed: DataFrame, threshold: float) -> DataFrame:
+        """The join of each text's rarest grams with the choices that could displace its guess."""
+        is_later = F.col("shape.first_id") > F.col("guess")
+        to_displace = F.col("score") + F.when(is_later, _LEAD).otherwise(-_SLACK)
+        floor = F.greatest(to_displace, F.lit(threshold - _SLACK))
+        guesses = guessed.selectExpr("text_id", "choice_id AS guess", "score")
+        texts = self.profiles.join(guesses, "text_id", "left")
+        per_shape = lookup(texts, self.shapes, "group", "inner", stored=True)
+        per_shape = per_shape.withColumn("shape", F.explode("shapes")).withColumn("floor", floor)
+        forms, cores = (Lengths.of(name, f"shape.{name}") for name in ("length", "core"))
+        needed = {
+            n: self.scorer.grams_needed(n, forms, cores, F.col("floor")) for n in _GRAM_PATTERNS
         }
-        forms, cores = (Lengths(F.col(f"short_{p}"), F.col(f"long_{p}")) for p in ("form", "core"))
-        per_shape = (
-            self.probes.join(floors, [*self.within, "text"])
-            .withColumn("choice_shape", F.explode("shapes"))
-            .withColumns(ends)
+        needed[3] -= F.regexp_count("form", F.lit(" "))
+        possible = compute_once(per_shape, "needed_1", needed[1]).dropna(subset=["needed_1"])
+        possible = possible.withColumns({"needed_2": needed[2], "needed_3": needed[3]})
+        probes = compute_once(possible, "plan", F.least(*map(self._plan, _GRAM_PATTERNS))).select(
+            *("text_id", "form", "length", "letters", "shape", "needed_1", "plan.least_hits"),
+            F.explode("plan.grams").alias("gram"),
         )
-        needed = self.scorer.grams_needed(forms, cores, F.col("floor"))
-        probes = compute_once(per_shape, "needed", needed).where(f"left + {_EXTRA_GRAMS} >= needed")
-        key = [*self.within, "gram", "choice_shape"]
-        return (
-            lookup(probes, self.index, key, "inner", stored=True)
-            .groupBy(*self.within, *_TEXT, *_CHOICE, "floor", "needed")
-            .agg(F.sum("copies").alias("hits"))
-            .where(F.col("hits") >= F.least("needed", F.lit(_EXTRA_GRAMS + 1)))
+        return lookup(probes, self.index, ["gram", "shape"], "inner", stored=True)
+
+    @staticmethod
+    def _plan(size: int) -> Column:
+        """What joining on grams of a size would cost and take; null if that could miss a pair."""
+        grams, needed = F.col(f"grams_{size}"), F.col(f"needed_{size}")
+        certain = F.greatest(needed, F.lit(1))
+        spare = F.size(grams) - certain
+        taken = F.when(spare >= 0, spare + 1 + _EXTRA_GRAMS).otherwise(0)
+        prefix = F.slice(grams, 1, taken.cast("int"))
+        cost = F.aggregate(prefix["holders"], F.lit(0).cast("long"), lambda total, n: total + n)
+        least_hits = F.least(certain, F.lit(1 + _EXTRA_GRAMS)).alias("least_hits")
+        plan = F.struct(cost.alias("cost"), least_hits, prefix["gram"].alias("grams"))
+        return plan if size == 1 else F.when(needed > 0, plan)
+
+    @staticmethod
+    def contenders(hits: DataFrame) -> DataFrame:
+        """The pairs that have enough characters in common and were hit often enough."""
+        common = F.least(
+            F.col("length") - _letters_lacking("letters", "offered"),
+            F.col("shape.length") - _letters_lacking("offered", "letters"),
         )
+        plausible = hits.where(common >= F.col("needed_1"))
+        pairs = plausible.groupBy("text_id", "form", "choice_id", "least_hits")
+        return pairs.count().where("count >= least_hits")
 
-    def best(self, scored: DataFrame) -> DataFrame:
+    @staticmethod
+    def best(scored: DataFrame) -> DataFrame:
         """The highest-scoring pair of each text."""
-        return self._one_per_text(scored, -F.col("score"))
+        return first_per_key(scored, ["text_id"], [-F.col("score"), "choice_id"])
 
 
 def best_matches(
@@ -158,13 +210,40 @@ def best_matches(
 ) -> DataFrame:
     """For each text the best ``choice`` and its ``score``, if that reaches the threshold.
 
-    ``texts`` holds distinct, non-null values in ``text``, and ``choices`` such values in
-    ``choice``. Ties go to the choice with the lowest ``preference``. Only choices that agree with
-    the text in the ``within`` columns are considered. Both inputs are read more than once.
+    ``texts`` holds distinct values in ``text``, and ``choices`` such values in ``choice``; nulls
+    match nothing. Ties go to the choice with the lowest ``preference``. Only choices that agree
+    with the text in the ``within`` columns are considered.
+    """
+    choices = choices.select(*within, "choice", "preference")
+    search = Search(texts.select(*within, "text"), choices, scorer, within)
+    guessed = materialize(search.best(search.scored(search.guesses())))
+    contenders = search.contenders(search.hits(guessed, threshold))
+    best = search.best(guessed.unionByName(search.scored(contenders)))
+    matches = search.texts.join(best.where(F.col("score") >= threshold), "text_id")
+    return matches.select(*within, "text", "choice", "score")
+
+
+def remembered_matches(
+    texts: DataFrame, choices: DataFrame, scorer: Scorer, threshold: float, memory: TableStore
+) -> DataFrame:
+    """As ``best_matches``, but search only what has changed since the last call with this store.
+
+    A known text whose match is still on offer is compared with the new choices alone. The store
+    serves one scorer and threshold.
     """
-    search = _Search(texts, choices, scorer, within)
-    guessed = materialize(search.best(search.scored(search.guesses(), F.lit(threshold - _SLACK))))
-    floor = F.greatest("score", F.lit(threshold)) - _SLACK
-    contenders = search.contenders(guessed.select(*within, "text", floor.alias("floor")))
-    best = search.best(guessed.unionByName(search.scored(contenders, F.col("floor"))))
-    return best.where(F.col("score") >= threshold).select(*within, "text", "choice", "score")
+    choices, found, unknown = materialize(choices.select("choice", "preference")), [], texts
+    if memory.exists("matches"):
+        offered_before = memory.read("choices")
+        withdrawn = offered_before.subtract(choices).select("choice")
+        known = memory.read("matches").join(texts, "text", "semi")
+        known = materialize(lookup(known, withdrawn, "choice", "anti"))
+        added = choices.subtract(offered_before)
+        found = [known.dropna(), best_matches(known, added, scorer, threshold)]
+        unknown = texts.join(known, "text", "anti")
+    found = union_all([*found, best_matches(unknown, choices, scorer, threshold)])
+    ranked = lookup(materialize(found), choices, "choice", stored=True)
+    best = first_per_key(ranked, ["text"], [-F.col("score"), "preference"]).drop("preference")
+    with memory.together():
+        memory.replace("matches", texts.select("text").join(best, "text", "left"))
+        memory.replace("choices", choices)
+    return memory.read("matches").dropna()

@@ -1,8 +1,8 @@
 """Scores for fuzzy matching, each with the bounds that let the search skip hopeless pairs.
 
-The grams of a text are its characters and, after padding it with a blank at both ends, its pairs
-of adjacent characters, repeats included. Reordering words does not change them. Each scorer says
-how many grams two texts must share to reach a given score (Ukkonen 1992, the q-gram lemma).
+A text's grams of size 1 are its characters. Those of sizes 2 and 3 are taken after padding it with
+a blank at both ends, except triples with a blank in the middle, so reordering words changes none.
+Each scorer says how many two texts must share to reach a score (Ukkonen 1992, the q-gram lemma).
 """
 
 from abc import ABC, abstractmethod
@@ -21,6 +21,11 @@ class Lengths(NamedTuple):
     short: Column
     long: Column
 
+    @classmethod
+    def of(cls, one: str, other: str) -> "Lengths":
+        """The lengths in two columns, whichever is the shorter."""
+        return cls(F.least(one, other), F.greatest(one, other))
+
 
 class Scorer(ABC):
     """A score in which higher is better."""
@@ -34,14 +39,14 @@ class Scorer(ABC):
         return form
 
     @abstractmethod
-    def score(self, first: Column, second: Column, floor: Column) -> Column:
-        """The score of two forms. It need only be right where it reaches ``floor``."""
+    def score(self, first: Column, second: Column) -> Column:
+        """The score of two forms."""
 
     @abstractmethod
-    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+    def grams_needed(self, size: int, forms: Lengths, cores: Lengths, floor: Column) -> Column:
         """The fewest grams shared by a pair that reaches ``floor`` and beats its tag score.
 
-        Null means that no such pair has these lengths.
+        Triples around a blank are counted here. Null means that no such pair has these lengths.
         """
 
     def tags(self, form: Column) -> Column | None:
@@ -53,20 +58,20 @@ class Scorer(ABC):
         return F.lit(None)
 
 
-def _grams_after_edits(lengths: Lengths, edits: Column) -> Column:
-    """An edit spoils at most one character and two pairs of the longer text."""
-    surviving = lengths.long - edits + F.greatest(lengths.long + 1 - 2 * edits, F.lit(0))
+def _grams_after_edits(size: int, lengths: Lengths, edits: Column) -> Column:
+    """An edit spoils at most ``size`` grams of the longer text."""
+    surviving = lengths.long + int(size == 2) - size * edits
     return F.when(lengths.long - lengths.short <= edits, surviving)
 
 
 class FewestEdits(Scorer):
     """Minus the edit distance. Even texts that share nothing are only a rewrite apart."""
 
-    def score(self, first: Column, second: Column, floor: Column) -> Column:
+    def score(self, first: Column, second: Column) -> Column:
         return -F.levenshtein(first, second)
 
-    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
-        return _grams_after_edits(forms, F.floor(-floor))
+    def grams_needed(self, size: int, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+        return _grams_after_edits(size, forms, F.floor(-floor))
 
     def tags(self, form: Column) -> Column:
         return F.array(F.lit(""))
@@ -81,24 +86,23 @@ class EditSimilarity(Scorer):
     def core(self, form: Column) -> Column:
         return F.array_join(words(form), " ")
 
-    def score(self, first: Column, second: Column, floor: Column) -> Column:
+    def score(self, first: Column, second: Column) -> Column:
         return similarity.edit_similarity(first, second)
 
-    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+    def grams_needed(self, size: int, forms: Lengths, cores: Lengths, floor: Column) -> Column:
         as_written, reordered = (
-            _grams_after_edits(lengths, F.floor(lengths.long * (1 - floor * 0.01)))
+            _grams_after_edits(size, lengths, F.floor(lengths.long * (1 - floor * 0.01)))
             for lengths in (forms, cores)
         )
         return F.least(as_written, reordered)
 
 
-def _grams_in_subsequence(total_length: Column, ratio: Column) -> Column:
+def _grams_in_subsequence(size: int, total_length: Column, ratio: Column) -> Column:
     """Grams shared by two stretches of text whose common subsequence makes up ``ratio`` of them.
 
-    They share its characters and its pairs of neighbours, of which every character outside the
-    subsequence separates at most one.
+    They share its grams, of which each character outside it tears at most ``size - 1`` apart.
     """
-    return F.greatest(total_length * ratio * 0.5, total_length * (2 * ratio - 1) - 1)
+    return total_length * (ratio * 0.5 - (size - 1) * (1 - ratio)) - (size - 1)
 
 
 def _part_weight(forms: Lengths) -> Column:
@@ -117,16 +121,17 @@ class WeightedSimilarity(Scorer):
     def core(self, form: Column) -> Column:
         return F.array_join(self.tags(form), " ")
 
-    def score(self, first: Column, second: Column, floor: Column) -> Column:
-        return similarity.weighted_similarity(first, second, floor)
+    def score(self, first: Column, second: Column) -> Column:
+        return similarity.weighted_similarity(first, second)
 
-    def grams_needed(self, forms: Lengths, cores: Lengths, floor: Column) -> Column:
+    def grams_needed(self, size: int, forms: Lengths, cores: Lengths, floor: Column) -> Column:
         total, share = forms.short + forms.long, floor * 0.01
-        as_written = F.when(2 * forms.short >= total * share, _grams_in_subsequence(total, share))
+        whole = F.when(2 * forms.short >= total * share, _grams_in_subsequence(size, total, share))
         # Every discounted reading sets all distinct words of one text against some of the other.
         ratio = share / _part_weight(forms).otherwise(similarity.WORD_WEIGHT)
-        discounted = F.when(ratio <= 1, _grams_in_subsequence(2 * cores.short / (2 - ratio), ratio))
-        return F.ceil(F.least(as_written, discounted))
+        shortest = 2 * cores.short / (2 - ratio)
+        discounted = F.when(ratio <= 1, _grams_in_subsequence(size, shortest, ratio))
+        return F.ceil(F.least(whole, discounted))
 
     def tags(self, form: Column) -> Column:
         return F.array_distinct(words(form))

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starsieve.operators import matching
 from starsieve.operators.matching import best_matches
 from starsieve.operators.scorers import EditSimilarity, FewestEdits, WeightedSimilarity
 from starsieve.sources.inputs import small_frame
@@ -54,12 +55,11 @@ def test_the_search_equals_brute_force(spark, scorer, score, threshold, letters)
 
 @pytest.mark.parametrize(("scorer", "score", "_"), SCORERS.values(), ids=SCORERS)
 def test_every_pair_scores_as_defined(spark, scorer, score, _):
-    texts = [*made_up_texts(3, 40, "abcde"), *ODD_TEXTS]
+    long = " ".join(made_up_texts(6, 40, "abcde"))
+    texts = [*made_up_texts(3, 40, "abcde"), *ODD_TEXTS, "b" * 64, long[:66], long[9:120]]
     pairs = sorted((first, second) for first in texts for second in texts)
     forms = scorer.form(F.col("a")), scorer.form(F.col("b"))
-    scored = small_frame(spark, pairs, "a string, b string").withColumn(
-        "score", scorer.score(*forms, F.lit(0.0))
-    )
+    scored = small_frame(spark, pairs, "a string, b string").select("*", scorer.score(*forms))
     assert tuples(scored) == [(*pair, pytest.approx(score(*pair), abs=1.5e-6)) for pair in pairs]
 
 
@@ -87,3 +87,27 @@ def test_the_search_is_exact_without_broadcasts(spark, as_if_large):
 
 def test_nothing_matches_without_choices(spark):
     assert tuples(search(spark, ["abc"], [], WeightedSimilarity(), 59.5)) == []
+
+
+def test_remembered_matches_follow_changes_and_search_only_those(spark, out, monkeypatch):
+    scorer, score, threshold = SCORERS["weighted"]
+    all_texts, all_choices = made_up_texts(7, 60, "abcde"), made_up_texts(8, 60, "abcde")
+    searched = []
+
+    def noting(texts, choices, *options):
+        searched.append((texts.count(), choices.count()))
+        return best_matches(texts, choices, *options)
+
+    monkeypatch.setattr(matching, "best_matches", noting)
+    for texts, places in [(all_texts[:40], range(3, 40)), (all_texts[2:45], range(37))]:
+        offers = [(place, all_choices[place]) for place in places]
+        found = matching.remembered_matches(
+            small_frame(spark, [(text,) for text in texts], "text string"),
+            small_frame(spark, offers, "preference int, choice string"),
+            *(scorer, threshold, out.warehouse()),
+        )
+        choices = [choice for _, choice in offers]
+        best = [(text, *brute_force.best_match(text, choices, score, threshold)) for text in texts]
+        assert tuples(found) == sorted(row for row in best if row[1] is not None)
+    _, (known, added), (unknown, _) = searched
+    assert added == 3 and known + unknown == 43 and unknown < 15
