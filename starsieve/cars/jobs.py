@@ -2,20 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starsieve.cars import extract, listings, pricing, reports, snowflake
+from starsieve.cars import extract, listings, pricing, publishing, reports, snowflake
 from starsieve.cars.deliveries import AdvertWarehouse
 from starsieve.cars.rules import LISTING_SUITE, WAREHOUSE_CONSTRAINTS
 from starsieve.operators import profiling
-from starsieve.operators.quality import Suite
-from starsieve.session import run_together
 from starsieve.sources.inputs import read_table, spread
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.pages import read_pages
 from starsieve.sources.scratch import materialize
 
-ENRICHED_TABLE = "listings_enriched"
-CURATED_TABLE = "listings_curated"
-SET_ASIDE_TABLE = "listings_set_aside"
 BRAND_QUARTERS = """
     SELECT brand, calendar_year, calendar_quarter, count(*) AS total_listings
     FROM fact_listings
@@ -43,16 +38,27 @@ def _stored_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(offer_prices(spark, data_dir))
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """The priced listings. A named output folder also keeps the fuzzy matches for the next run."""
     clean = listings.clean(spread(read_listings(spark, data_dir)))
     brands = brand_country_extract(spark, data_dir)
-    return pricing.enrich(clean, _stored_prices(spark, data_dir), brands)
+    memory = OutputFolder(spark, out_dir).warehouse("offer_matches") if out_dir else None
+    return pricing.enrich(clean, _stored_prices(spark, data_dir), brands, memory)
 
 
-def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _with_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None) -> OutputFolder:
+    out = OutputFolder(spark, out_dir)
+    if not out.warehouse().exists(snowflake.FACT_TABLE):
+        publishing.load_warehouse(materialize(_enriched(spark, data_dir, out_dir)), out)
+    return out
+
+
+def ingest_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Replace the raw table with the listing files in ``data_dir``."""
     working = OutputFolder(spark, out_dir).warehouse("working")
-    return listings.ingest_listing_files(data_dir, working)
+    return listings.ingest_listing_files(data_dir, working, line_breaks)
 
 
 def clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,11 +100,8 @@ def weighted_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_enrich(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the listings with their brand's country and the price of the same car new."""
-    out = OutputFolder(spark, out_dir)
-    stored = out.warehouse("working").write(ENRICHED_TABLE, _enriched(spark, data_dir), "replace")
-    out.write_csv(f"staging/{ENRICHED_TABLE}", stored)
-    out.write_report("reports/price_matches", dict(stored.groupBy("match_kind").count().collect()))
-    return stored
+    enriched = _enriched(spark, data_dir, out_dir)
+    return publishing.publish_enriched(enriched, OutputFolder(spark, out_dir))
 
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,17 +112,8 @@ def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the curated listings and report on their rules. Failures block nothing."""
-    out = OutputFolder(spark, out_dir)
-    stored = out.warehouse("working").write(CURATED_TABLE, _enriched(spark, data_dir), "replace")
-    report, *_ = run_together(
-        spark,
-        [
-            lambda: Suite.load(LISTING_SUITE.save(out.root / "suites")).run(stored),
-            lambda: out.write_csv(f"exports/{CURATED_TABLE}", stored),
-            lambda: out.write_csv("reports/listing_nulls", profiling.null_profile(stored)),
-        ],
-    )
-    out.write_report("reports/listing_validation", report.as_dict())
+    enriched = _enriched(spark, data_dir, out_dir)
+    report = publishing.publish_curated(enriched, OutputFolder(spark, out_dir))
     return report.as_frame(spark).drop("critical", "observed_value")
 
 
@@ -140,11 +134,9 @@ def constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snowflake_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the used-car warehouse, setting aside listings without an id, a brand or a model."""
-    out, enriched = OutputFolder(spark, out_dir), _enriched(spark, data_dir)
-    warehouse = out.warehouse()
-    out.write_parquet(SET_ASIDE_TABLE, enriched.where(~listings.is_identified()))
-    snowflake.load_snowflake(enriched, warehouse)
-    return snowflake.read_snowflake(warehouse)
+    out = OutputFolder(spark, out_dir)
+    publishing.load_warehouse(materialize(_enriched(spark, data_dir, out_dir)), out)
+    return snowflake.read_snowflake(out.warehouse())
 
 
 def warehouse_upsert(
@@ -160,11 +152,14 @@ def warehouse_sql(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sql: str = BRAND_QUARTERS
 ) -> DataFrame:
     """Run SQL against the warehouse's tables by name, loading them first if they are not stored."""
-    out = OutputFolder(spark, out_dir)
-    warehouse = out.warehouse()
-    if not warehouse.exists(snowflake.FACT_TABLE) or warehouse.read(snowflake.FACT_TABLE).isEmpty():
-        snowflake_load(spark, data_dir, out.root.uri)
-    return warehouse.sql(sql)
+    return _with_warehouse(spark, data_dir, out_dir).warehouse().sql(sql)
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the standing reports from the stored warehouse, loading it first if need be."""
+    out = _with_warehouse(spark, data_dir, out_dir)
+    overview = reports.market_overview(snowflake.read_for_reports(out.warehouse()))
+    return out.write_csv("reports/car_market", overview)
 
 
 def date_dimension(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starsieve.functions.dates import parse_date
 from starsieve.functions.text import lower_trimmed
 from starsieve.operators.duplicates import last_per_key, mark_repeats
-from starsieve.sources.delimited import COMMA_SEPARATED
+from starsieve.sources.delimited import CsvFormat
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.stores import TableStore
 
@@ -21,9 +21,12 @@ RAW_SCHEMA = (
 _TEXT_COLUMNS = ("brand", "model", "city", "state", "fuel", "transmission", "seller_type")
 
 
-def ingest_listing_files(source: str | list[str], store: TableStore) -> DataFrame:
+def ingest_listing_files(
+    source: str | list[str], store: TableStore, line_breaks: bool = True
+) -> DataFrame:
     """Replace the raw table with the content of comma-separated files, and return it."""
-    return store.write(RAW_TABLE, COMMA_SEPARATED.read(store.spark, source, RAW_SCHEMA), "replace")
+    rows = CsvFormat(line_breaks=line_breaks).read(store.spark, source, RAW_SCHEMA)
+    return store.write(RAW_TABLE, rows, "replace")
 
 
 def _dated(raw: DataFrame) -> DataFrame:

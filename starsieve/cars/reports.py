@@ -19,6 +19,10 @@ def _mean_price() -> Column:
     return exact_mean(to_money("price_usd"), 2).cast(MONEY).alias("avg_price_usd")
 
 
+def _mean_mileage() -> Column:
+    return exact_mean("mileage_km", 0).cast("bigint").alias("avg_mileage")
+
+
 def brand_ranking(facts: DataFrame) -> DataFrame:
     """All brands ranked by their number of adverts, with their mean asking price."""
     brands = facts.groupBy("brand").agg(_listing_count(), _mean_price())
@@ -35,10 +39,22 @@ def price_by_feature(facts: DataFrame) -> DataFrame:
 
 def mileage_by_year(facts: DataFrame) -> DataFrame:
     """Adverts and mean mileage per model year."""
-    mileage = exact_mean("mileage_km", 0).cast("bigint").alias("avg_mileage")
-    return facts.groupBy("model_year").agg(_listing_count(), mileage)
+    return facts.groupBy("model_year").agg(_listing_count(), _mean_mileage())
 
 
 def listings_by_country(facts: DataFrame) -> DataFrame:
     """Adverts per country of origin of the brand."""
     return facts.groupBy("country").agg(_listing_count())
+
+
+def market_overview(facts: DataFrame) -> DataFrame:
+    """All of the above from one scan: a row per ``breakdown`` and ``label``, without ranks."""
+    priced, breakdown = ("brand", "fuel", "transmission"), F.col("breakdown")
+    labels = {name: F.col(name).cast("string") for name in (*priced, "model_year", "country")}
+    cases = stack(facts, labels, "breakdown", "label", ["price_usd", "mileage_km"]).withColumns(
+        {
+            "price_usd": F.when(breakdown.isin(*priced), F.col("price_usd")),
+            "mileage_km": F.when(breakdown == "model_year", F.col("mileage_km")),
+        }
+    )
+    return cases.groupBy(breakdown, "label").agg(_listing_count(), _mean_price(), _mean_mileage())

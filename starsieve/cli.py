@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from types import ModuleType
 from typing import get_args
 
@@ -15,7 +15,7 @@ from starsieve.context import jobs as context
 from starsieve.exams import jobs as exams
 from starsieve.hiring import jobs as hiring
 from starsieve.operators.quality import QualityError
-from starsieve.plans import exam_warehouse, retail_batch
+from starsieve.plans import car_warehouse, exam_warehouse, hiring_reporting, retail_batch
 from starsieve.plans.stages import RunInProgressError
 from starsieve.retail import jobs as retail
 from starsieve.session import build_session
@@ -27,13 +27,15 @@ AREAS = {
     "hiring": [hiring],
     "cars": [cars],
     "retail": [retail],
-    "plans": [exam_warehouse, retail_batch],
+    "plans": [exam_warehouse, hiring_reporting, car_warehouse, retail_batch],
     "streaming": [streaming],
     "transfer": [transfer],
 }
 
 _OPTION_HELP = {
     "data_dir": "the folder of input tables or source files",
+    "source_dir": "the folder of CSV source files",
+    "line_breaks": "whether values may hold line breaks (default); if not, tasks can share a file",
     "out_dir": "where to publish (default: a fresh folder under spark.checkpoint.dir)",
     "null_mode": "keep_na, or na_is_null to read the text NA as null",
     "sql": "a Spark SQL query on the stored tables",
@@ -60,22 +62,25 @@ def _add_job(commands, job: Callable[..., DataFrame]) -> None:
     command = commands.add_parser(job.__name__, help=summary, description=summary)
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
+        reading = {"type": int if int in get_args(parameter.annotation) else str}
+        if parameter.annotation is bool:
+            reading = {"action": argparse.BooleanOptionalAction}
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             required=parameter.default is parameter.empty,
             default=argparse.SUPPRESS,
-            type=int if int in get_args(parameter.annotation) else str,
-            help=_OPTION_HELP[parameter.name],
+            help=_OPTION_HELP.get(parameter.name),
+            **reading,
         )
     command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
     command.add_argument("--save", help="a new folder for the whole result, as Parquet")
     command.set_defaults(job=job)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Sequence[ModuleType]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starsieve", description="Run a data job on Spark.")
-    areas = parser.add_subparsers(required=True, metavar=f"{{{','.join(AREAS)}}}")
-    for area, modules in AREAS.items():
+    areas = parser.add_subparsers(required=True, metavar=f"{{{','.join(offered)}}}")
+    for area, modules in offered.items():
         commands = areas.add_parser(area).add_subparsers(required=True, metavar="job")
         for module in modules:
             for job in jobs_in(module):
@@ -83,9 +88,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None, offered: Mapping[str, Sequence[ModuleType]] = AREAS
+) -> int:
     """Run one job and print the start of its result. The exit status is 1 if the job refuses."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(offered).parse_args(arguments))
     job, shown, target = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("starsieve")
@@ -101,4 +108,4 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(target)
         result = spark.read.parquet(target)
     result.show(shown, truncate=False)
-    return 0
+    return int("load_allowed" in result.columns and not result.where("NOT load_allowed").isEmpty())

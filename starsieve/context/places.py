@@ -134,7 +134,7 @@ class PlaceFigures:
         return cls.of(raw, spellings, [-F.col("page_id"), "item_no"])
 
     def attach(self, rows: DataFrame, department: str, town: str) -> DataFrame:
-        """Add the figures of the place whose keys are in two columns; 0 for abroad.
+        """Add the figures of the place whose keys are in two columns.
 
         Rows without the ``town`` column get only the figures of their department.
         """
@@ -142,8 +142,13 @@ class PlaceFigures:
         rows = lookup(rows, self.departments.withColumnsRenamed(names), department)
         if town in rows.columns:
             rows = lookup(rows, self.towns.withColumnsRenamed(names), [department, town])
-        abroad, figures = F.col(department) == ABROAD, present(rows, FIGURE_NAMES)
-        return rows.withColumns({one: F.when(abroad, 0).otherwise(F.col(one)) for one in figures})
+        return rows
+
+
+def zero_abroad(rows: DataFrame, department: str) -> DataFrame:
+    """Set the figures of the rows from abroad to 0."""
+    abroad, figures = F.col(department) == ABROAD, present(rows, FIGURE_NAMES)
+    return rows.withColumns({one: F.when(abroad, 0).otherwise(F.col(one)) for one in figures})
 
 
 def read_figures(spark: SparkSession, data_dir: str) -> PlaceFigures:

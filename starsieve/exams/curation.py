@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.context.places import PlaceFigures
+from starsieve.context.places import PlaceFigures, zero_abroad
 from starsieve.exams import layout
 from starsieve.exams.typed import type_exams
 from starsieve.functions.text import empty_to_null, trim
@@ -64,13 +64,18 @@ EXAM_SUITE = Suite(
 )
 
 
-def locate(rows: DataFrame, figures: PlaceFigures) -> DataFrame:
+def with_home_figures(rows: DataFrame, figures: PlaceFigures) -> DataFrame:
     """Turn the place names that the rows have into keys, and add the figures of the residence."""
     levels = {name: layout.PLACE_LEVELS[name] for name in present(rows, layout.PLACE_LEVELS)}
     keyed = figures.spellings.to_keys(rows, levels)
     return figures.attach(keyed, layout.HOME_DEPARTMENT, layout.HOME_TOWN)
 
 
+def locate(rows: DataFrame, figures: PlaceFigures) -> DataFrame:
+    """As ``with_home_figures``, with figures of 0 for those who live abroad."""
+    return zero_abroad(with_home_figures(rows, figures), layout.HOME_DEPARTMENT)
+
+
 def curate_typed(typed: DataFrame, figures: PlaceFigures) -> DataFrame:
     """Drop the questionnaire from typed or cleaned exams, locate them and order the columns.
 

@@ -13,11 +13,12 @@ from starsieve.context.places import (
     read_staged_figures,
 )
 from starsieve.exams import charts, cleaning, codes, curation, imputation, layout, reports, star
+from starsieve.exams.factors import FACTORS, with_results
 from starsieve.exams.ingest import ingest_exam_files
-from starsieve.exams.profile import gap_ranking
+from starsieve.exams.profile import enriched_gaps, gap_ranking
+from starsieve.exams.standing import as_measures, write_reports
 from starsieve.exams.typed import type_exams, typed_value
-from starsieve.operators import profiling
-from starsieve.session import tune_for_wide_tables
+from starsieve.operators import profiling, variance
 from starsieve.sources.inputs import read_table, spread
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.scratch import materialize
@@ -39,8 +40,7 @@ _HOME = (layout.HOME_DEPARTMENT, layout.HOME_TOWN)
 
 
 def read_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw, all-text exam table. Opening it tunes the session for so many columns."""
-    tune_for_wide_tables(spark)
+    """The raw, all-text exam table."""
     return read_table(spark, data_dir, "exam_results")
 
 
@@ -81,9 +81,21 @@ def _loaded_warehouse(spark: SparkSession, data_dir: str, out: OutputFolder) ->
     return warehouse
 
 
-def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _stored_warehouse(spark: SparkSession, data_dir: str, out: OutputFolder) -> Warehouse:
+    is_stored = out.warehouse().exists(star.FACT_TABLE)
+    return out.warehouse() if is_stored else _loaded_warehouse(spark, data_dir, out)
+
+
+def _factors(spark: SparkSession, data_dir: str, *results: str) -> DataFrame:
+    raw = spread(read_exams(spark, data_dir))
+    return with_results(raw, read_spellings(spark, data_dir), results)
+
+
+def ingest_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Append the result files in ``data_dir`` that are not loaded yet to the raw table."""
-    return ingest_exam_files(data_dir, OutputFolder(spark, out_dir))
+    return ingest_exam_files(data_dir, OutputFolder(spark, out_dir), line_breaks)
 
 
 def typed_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -230,10 +242,31 @@ def warehouse_sql(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sql: str = SCHOOL_TYPE_TREND
 ) -> DataFrame:
     """Run SQL against the star's tables by name, loading the star first if it is not stored."""
+    return _stored_warehouse(spark, data_dir, OutputFolder(spark, out_dir)).sql(sql)
+
+
+def warehouse_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the standing reports from the stored star, loading it first if it is not stored."""
     out = OutputFolder(spark, out_dir)
-    if not out.warehouse().exists(star.FACT_TABLE):
-        _loaded_warehouse(spark, data_dir, out)
-    return out.warehouse().sql(sql)
+    return as_measures(write_reports(_stored_warehouse(spark, data_dir, out), out))
+
+
+def enriched_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the gaps of the cleaned, enriched exams, before and after zeroing figures abroad."""
+    typed = _typed(spark, data_dir, *layout.ANALYSIS_COLUMNS)
+    return enriched_gaps(typed, read_figures(spark, data_dir))
+
+
+def factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how large and how significant the score gaps between groups of students are."""
+    exams = _factors(spark, data_dir, *layout.SCORES)
+    return variance.factor_effects(exams, FACTORS, layout.SCORES)
+
+
+def percentile_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find which circumstances explain the global percentile once the others are accounted for."""
+    target = "percentil_global"
+    return variance.explained_shares(_factors(spark, data_dir, target), FACTORS, target)
 
 
 def subject_means(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
-"""Profiles of the raw exams, for those who maintain the cleaning rules."""
+"""Profiles of the exams, for those who maintain the cleaning rules."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.context.places import ABROAD, FIGURE_NAMES, PlaceFigures
+from starsieve.exams import cleaning, curation, imputation, layout
 from starsieve.exams.typed import TYPED_COLUMNS, typed_value
-from starsieve.functions.numbers import percent
+from starsieve.functions.numbers import percent, rounded_percent
+from starsieve.operators.columns import compute_once
 from starsieve.operators.ordering import top
 from starsieve.operators.profiling import null_count, per_column
 
@@ -19,3 +22,28 @@ def gap_ranking(raw: DataFrame) -> DataFrame:
     ranked = top(counts.where("n_null > 0"), len(TYPED_COLUMNS), [F.desc("n_null"), "column_name"])
     share = percent("n_null", "n_rows").alias("null_pct")
     return ranked.select("column_name", "n_null", "n_raw_null", share, "rank_no")
+
+
+def enriched_gaps(typed: DataFrame, figures: PlaceFigures) -> DataFrame:
+    """The gaps of the cleaned, enriched exams, before and after those abroad get figures of 0.
+
+    Cleaning leaves no null, so only blank place names and unmatched figures can be gaps. Which rows
+    survive it does not depend on predicted values, so no model is fitted.
+    """
+    kept = compute_once(typed, "kept", cleaning.survives(typed)).where("kept")
+    places = kept.select(*layout.PLACE_LEVELS).fillna(imputation.UNKNOWN_LABEL)
+    rows = curation.with_home_figures(places, figures)
+
+    def gaps(column: str) -> dict[str, Column]:
+        zeroed = F.col(layout.HOME_DEPARTMENT).eqNullSafe(ABROAD) & F.lit(column in FIGURE_NAMES)
+        return {
+            "before": F.count_if(F.isnull(column)),
+            "after": F.count_if(F.isnull(column) & ~zeroed),
+        }
+
+    def reported(state: str) -> tuple[Column, Column]:
+        share = rounded_percent(state, "n_rows")
+        return F.col(state).alias(f"n_null_{state}"), share.alias(f"null_pct_{state}")
+
+    counts = per_column(rows, rows.columns, gaps).where(F.col("before") > 0)
+    return counts.select("column_name", *reported("before"), *reported("after"))

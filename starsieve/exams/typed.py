@@ -43,6 +43,11 @@ def _answer(column: str, normalised: Column, values: Mapping[str, str | int]) ->
     return F.coalesce(remap_strict(column, printed), remap_strict(normalised, values))
 
 
+def yes_or_no(column: str) -> Column:
+    """1 for a yes, 0 for a no, and null for any other answer."""
+    return _answer(column, answer_key(column), _YES_NO_VALUES)
+
+
 @functools.cache
 def typed_value(column: str) -> Column:
     """The typed value of a raw column. Ranges are not checked, and labels stay as given."""
@@ -51,7 +56,7 @@ def typed_value(column: str) -> Column:
     if column in _DECIMALS:
         return plain_decimal(column)
     if column in layout.YES_NO:
-        return _answer(column, answer_key(column), _YES_NO_VALUES)
+        return yes_or_no(column)
     if column == layout.STRATUM:
         single_spaced = F.regexp_replace(answer_key(column), rf"\A(SIN|ESTRATO){SPACE}*", "$1 ")
         return _answer(column, single_spaced, _STRATUM_VALUES)

@@ -59,6 +59,14 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(as_column(part) * 100.0, as_column(whole))
 
 
+def rounded_percent(part: Column | str, whole: Column | str) -> Column:
+    """100 × part / whole for two counts, the exact quotient rounded half-even to 2 decimals."""
+    scaled, whole = as_column(part) * 10_000, F.nullif(as_column(whole), F.lit(0))
+    lower = F.call_function("div", scaled, whole)
+    rounds_up = 2 * (scaled % whole) + lower % 2 > whole
+    return (lower + rounds_up.cast("int")) / 100
+
+
 def rate_per_1000(count: Column | str, population: Column | str) -> Column:
     """Cases per 1000 inhabitants to 3 decimals; null for a zero or unknown population."""
     return F.round(F.try_divide(as_column(count) * 1000.0, as_column(population)), 3)

@@ -39,33 +39,38 @@ def by_email(applications: DataFrame) -> DataFrame:
     return applications.withColumn("email", F.lower("email"))
 
 
-def first_applications(applications: DataFrame) -> DataFrame:
+def first_applications(applications: DataFrame, order: str = "candidate_id") -> DataFrame:
     """The earliest application of each email; those without an email count as one candidate."""
-    return first_per_key(by_email(applications), ["email"], ["candidate_id"])
+    return first_per_key(by_email(applications), ["email"], [order])
 
 
-def clean(applications: DataFrame, *columns: str) -> DataFrame:
+def clean(applications: DataFrame, *columns: str, order: str = "candidate_id") -> DataFrame:
     """One tidy row per candidate, with a parsed date and the ``hired`` flag.
 
-    Naming ``columns`` leaves out all others that the hiring rule does not need.
+    Naming ``columns`` leaves out all others that the hiring rule does not need. The column
+    ``order`` numbers the applications as they were loaded.
     """
     if columns:
-        applications = applications.select("candidate_id", "email", *SCORES, *columns)
+        applications = applications.select(order, "email", *SCORES, *columns)
     cleaned = {
         **{name: tidy(name) for name in ("first_name", "last_name", "technology")},
         "country": remap_keep(tidy("country"), _COUNTRY_NAMES),
         "application_date": parse_date("application_date", (ISO_DATE, DAY_FIRST_DATE)),
     }
     changes = {name: cleaned[name] for name in present(applications, cleaned)}
-    return first_applications(applications).withColumns(changes | {"hired": hired()})
+    return first_applications(applications, order).withColumns(changes | {"hired": hired()})
 
 
 def publish_clean(
-    applications: DataFrame, working: TableStore, reporting: TableStore, out: OutputFolder
+    applications: DataFrame,
+    working: TableStore,
+    reporting: TableStore,
+    out: OutputFolder,
+    order: str = "candidate_id",
 ) -> DataFrame:
     """Refill the working table with the clean rows and replace the reporting table with it."""
     received = applications.count()
-    working.write(CLEAN_TABLE, clean(applications), "truncate")
+    working.write(CLEAN_TABLE, clean(applications, order=order), "truncate")
     kept = copy_table(working, reporting, CLEAN_TABLE, "replace")
     out.write_report("reports/hiring_cleaning", {"kept": kept, "repeats_removed": received - kept})
     return reporting.read(CLEAN_TABLE)

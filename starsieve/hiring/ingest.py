@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from starsieve.operators.ordering import next_number, number_in_file_order
-from starsieve.sources.delimited import SEMICOLON_SEPARATED
-from starsieve.sources.stores import TableStore
+from starsieve.sources.delimited import CsvFormat
+from starsieve.sources.stores import TableStore, WriteMode
 
 RAW_TABLE = "applications_raw"
 
@@ -25,14 +25,16 @@ _SOURCE_SCHEMA = ", ".join(f"`{header}` {kind}" for header, (_, kind) in SOURCE_
 FIELDS = ", ".join(f"{name} {kind}" for name, kind in SOURCE_COLUMNS.values())
 
 
-def ingest_application_files(source: str | list[str], store: TableStore) -> DataFrame:
-    """Append files to the raw table and return it.
+def ingest_application_files(
+    source: str | list[str], store: TableStore, line_breaks: bool = True, mode: WriteMode = "append"
+) -> DataFrame:
+    """Load files into the raw table and return it.
 
-    ``id`` continues from the highest stored one, in order of file name and then of line.
+    ``id`` continues from the highest one that stays, in order of file name and then of line.
     """
     store.create(RAW_TABLE, f"id bigint, {FIELDS}")
-    lines = SEMICOLON_SEPARATED.read(store.spark, source, _SOURCE_SCHEMA)
-    numbered = number_in_file_order(lines, "id", next_number(store.read(RAW_TABLE), "id"))
+    lines = CsvFormat(";", line_breaks=line_breaks).read(store.spark, source, _SOURCE_SCHEMA)
+    start = next_number(store.read(RAW_TABLE), "id") if mode == "append" else 1
     names = {header: name for header, (name, _) in SOURCE_COLUMNS.items()}
-    store.append(RAW_TABLE, numbered.withColumnsRenamed(names))
-    return store.read(RAW_TABLE)
+    numbered = number_in_file_order(lines, "id", start)
+    return store.write(RAW_TABLE, numbered.withColumnsRenamed(names), mode)

@@ -14,9 +14,12 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "candidates", f"candidate_id bigint, {FIELDS}")
 
 
-def ingest_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Append the application files in ``data_dir`` to the raw table, with running ids."""
-    return ingest_application_files(data_dir, OutputFolder(spark, out_dir).warehouse("working"))
+    working = OutputFolder(spark, out_dir).warehouse("working")
+    return ingest_application_files(data_dir, working, line_breaks)
 
 
 def clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -36,9 +36,16 @@ def null_count(value: Column | str) -> Column:
     return F.count("*") - F.count(value)
 
 
+def without_nan(rows: DataFrame) -> DataFrame:
+    """The rows with null for every NaN."""
+    inexact = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    return rows.withColumns({name: nan_to_null(name) for name in inexact})
+
+
 def null_profile(rows: DataFrame) -> DataFrame:
-    """The number and percentage of nulls in every column."""
-    counts = per_column(rows, rows.columns, lambda column: {"n_null": null_count(column)})
+    """The number and percentage of nulls in every column. NaN counts as null."""
+    known = without_nan(rows)
+    counts = per_column(known, rows.columns, lambda column: {"n_null": null_count(column)})
     return counts.withColumn("null_pct", percent("n_null", "n_rows"))
 
 

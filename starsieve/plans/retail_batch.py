@@ -4,10 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starsieve.operators.ordering import number_in_file_order
+from starsieve.operators.profiling import value_shares
 from starsieve.plans.stages import run_stages
 from starsieve.retail import facts, reports, staging
 from starsieve.retail.profile import profile_exports
 from starsieve.session import run_together
+from starsieve.sources.files import Location
 from starsieve.sources.inputs import spread
 from starsieve.sources.outputs import OutputFolder
 
@@ -31,10 +34,14 @@ def _transform(out: OutputFolder) -> None:
 
 
 def _load(out: OutputFolder) -> None:
+    """Make the staged files the warehouse's tables, both at once, and export them."""
     warehouse = out.warehouse()
-    names = (facts.FACT_TABLE, facts.DAILY_TABLE)
-    loads = (partial(facts.publish, name, _staged(out, name), warehouse, out) for name in names)
-    run_together(out.spark, loads)
+    schemas = {facts.FACT_TABLE: facts.FACT_SCHEMA, facts.DAILY_TABLE: facts.DAILY_SCHEMA}
+    with warehouse.together():
+        for name, schema in schemas.items():
+            warehouse.adopt(name, schema, Location(out.spark, out.latest(f"staging/{name}")))
+    exports = (partial(out.write_csv, f"exports/{name}", warehouse.read(name)) for name in schemas)
+    run_together(out.spark, exports)
 
 
 def _profile(out: OutputFolder) -> None:
@@ -44,8 +51,19 @@ def _profile(out: OutputFolder) -> None:
         "category_tickets": reports.ticket_sizes(fact),
         "rare_pairs": reports.rare_pairs(fact),
     }
-    writes = [partial(out.write_csv, f"reports/{name}", rows) for name, rows in tables.items()]
-    run_together(out.spark, [*writes, partial(profile_exports, out)])
+    run_together(out.spark, [partial(out.write_reports, tables), partial(profile_exports, out)])
+
+
+def _report(out: OutputFolder) -> None:
+    fact, daily = map(out.warehouse().snapshot().read, (facts.FACT_TABLE, facts.DAILY_TABLE))
+    out.write_reports(
+        {
+            "currency_mix": value_shares(fact, "currency"),
+            "top_regions": reports.top_regions(fact),
+            "regional_customers": reports.active_customers(fact).where("breakdown = 'region'"),
+            "weekly_trend": reports.weekly_trend(daily),
+        }
+    )
 
 
 def run_retail_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -61,3 +79,30 @@ def run_retail_batch(spark: SparkSession, data_dir: str, out_dir: str | None = N
         },
     )
     return out.warehouse().read(facts.DAILY_TABLE)
+
+
+def run_retail_files(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Take the five CSV sources to the warehouse and all its reports; return the stored fact.
+
+    Messages of one transaction and time rank by file name, then by their place in the file.
+    """
+    out = OutputFolder(spark, out_dir)
+
+    def extract() -> None:
+        sources = staging.read_source_files(spark, source_dir, line_breaks=line_breaks)
+        messages = number_in_file_order(sources[staging.MESSAGES], "row_id")
+        staging.stage_tables(sources | {staging.MESSAGES: messages}, out)
+
+    run_stages(
+        out.root / "runs" / "retail_files",
+        {
+            "extract": extract,
+            "transform": partial(_transform, out),
+            "load": partial(_load, out),
+            "profile": partial(_profile, out),
+            "report": partial(_report, out),
+        },
+    )
+    return out.warehouse().read(facts.FACT_TABLE)

@@ -9,7 +9,7 @@ from starsieve.operators.columns import union_all
 from starsieve.operators.profiling import text_volume, value_shares
 from starsieve.retail import facts, reports
 from starsieve.retail.profile import profile_exports
-from starsieve.retail.staging import MESSAGES, read_source, stage_source_files
+from starsieve.retail.staging import MESSAGES, read_source, read_source_files, stage_tables
 from starsieve.sources.inputs import spread
 from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.scratch import materialize
@@ -40,10 +40,15 @@ def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, null_mode: str = "keep_na"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    null_mode: str = "keep_na",
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Stage the five CSV sources in ``data_dir`` as Parquet, and total what was staged."""
-    staged = stage_source_files(data_dir, OutputFolder(spark, out_dir), null_mode)
+    sources = read_source_files(spark, data_dir, null_mode, line_breaks)
+    staged = stage_tables(sources, OutputFolder(spark, out_dir))
     return union_all(
         text_volume(rows).select(F.lit(name).alias("table_name"), "*")
         for name, rows in staged.items()

@@ -1,9 +1,11 @@
 """Profile the exported retail tables as their consumers read them."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsieve.operators.profiling import null_profile
+from starsieve.operators.profiling import without_nan
 from starsieve.retail.facts import DAILY_SCHEMA, DAILY_TABLE, FACT_SCHEMA, FACT_TABLE
 from starsieve.session import run_together
 from starsieve.sources.inputs import small_frame
@@ -17,11 +19,17 @@ def profile_exports(out: OutputFolder) -> DataFrame:
     """Report sizes, repeated transactions, unreadable times and nulls; return a row per metric."""
     fact = out.read_csv(f"exports/{FACT_TABLE}", FACT_SCHEMA)
     daily = out.read_csv(f"exports/{DAILY_TABLE}", DAILY_SCHEMA)
-    columns, transactions, daily_rows = run_together(
-        out.spark, [null_profile(fact).collect, fact.select("txn_id").distinct().count, daily.count]
-    )
-    fact_rows = columns[0].n_rows
-    nulls = {row.column_name: row.n_null for row in sorted(columns, key=lambda row: -row.n_null)}
+    # One pass: each row's nulls as a bit set, grouped by transaction and then by those sets.
+    gaps = sum(F.isnull(name).cast("int") * (1 << place) for place, name in enumerate(fact.columns))
+    patterns = without_nan(fact).select("txn_id", gaps.alias("gaps"))
+    groups = patterns.groupingSets([["txn_id"], ["gaps"]], "txn_id", "gaps").count()
+    tallies = groups.groupBy("gaps").agg(F.count("*").alias("groups"), F.sum("count").alias("rows"))
+    tallies, daily_rows = run_together(out.spark, [tallies.collect, daily.count])
+    transactions = sum(row.groups for row in tallies if row.gaps is None)
+    rows = {row.gaps: row.rows for row in tallies if row.gaps is not None}
+    fact_rows, nulls = sum(rows.values()), Counter()
+    for place, name in enumerate(fact.columns):
+        nulls[name] = sum(count for pattern, count in rows.items() if pattern >> place & 1)
     faults = {"duplicates_txn_id": fact_rows - transactions, "invalid_ts": nulls["ts"]}
 
     listed = small_frame(out.spark, list(nulls.items()), "column_name string, n_null bigint")
@@ -32,7 +40,7 @@ def profile_exports(out: OutputFolder) -> DataFrame:
             "fact_shape": [fact_rows, len(fact.columns)],
             "daily_shape": [daily_rows, len(daily.columns)],
             **faults,
-            "top_nulls": dict(list(nulls.items())[:_NULL_COUNTS_SHOWN]),
+            "top_nulls": dict(nulls.most_common(_NULL_COUNTS_SHOWN)),
         },
     )
     metrics = {"fact_rows": fact_rows, "daily_rows": daily_rows, **faults}

@@ -41,13 +41,12 @@ def stage_tables(tables: Mapping[str, DataFrame], out: OutputFolder) -> dict[str
     return dict(zip(tables, run_together(out.spark, writes)))
 
 
-def stage_source_files(
-    source_dir: str, out: OutputFolder, null_mode: str = "keep_na"
+def read_source_files(
+    spark: SparkSession, source_dir: str, null_mode: str = "keep_na", line_breaks: bool = True
 ) -> dict[str, DataFrame]:
-    """Stage the five sources ``<name>.csv``, files or folders, with all columns as text."""
-    files = CsvFormat(null_tokens=NULL_MODES[null_mode])
-    tables = {
-        name: files.read(out.spark, f"{source_dir}/{name}.csv", text_schema(columns))
+    """Open the five sources ``<name>.csv``, files or folders, with all columns as text."""
+    files = CsvFormat(null_tokens=NULL_MODES[null_mode], line_breaks=line_breaks)
+    return {
+        name: files.read(spark, f"{source_dir}/{name}.csv", text_schema(columns))
         for name, columns in SOURCE_COLUMNS.items()
     }
-    return stage_tables(tables, out)

@@ -43,9 +43,10 @@ def csv_files(
     mode: WriteMode = "replace",
     separator: str = ",",
     schema: str | None = None,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Load delimited files with a header into a table, inferring types unless they are given."""
-    rows = CsvFormat(separator).read(spark, source, schema)
+    rows = CsvFormat(separator, line_breaks=line_breaks).read(spark, source, schema)
     return _store(spark, target).write(table, rows, mode)
 
 

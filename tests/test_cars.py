@@ -7,7 +7,7 @@ from functools import cache
 
 import pytest
 
-from starsieve.cars import jobs, listings, snowflake
+from starsieve.cars import jobs, listings, publishing, snowflake
 from starsieve.cars.deliveries import AdvertWarehouse
 from starsieve.sources.delimited import COMMA_SEPARATED
 from starsieve.sources.inputs import small_frame
@@ -23,6 +23,7 @@ STATEMENTS = {
     jobs.constraint_audit: "cars/constraint_audit",
     jobs.date_dimension: "cars/calendar",
     jobs.warehouse_sql: "cars/brand_quarters",
+    jobs.warehouse_reports: "cars/market_overview",
     jobs.brand_report: "cars/brand_ranking",
     jobs.price_by_feature: "cars/price_by_feature",
     jobs.mileage_by_year: "cars/mileage_by_year",
@@ -95,7 +96,10 @@ def test_every_listing_is_enriched_once(spark, odd, out, enriched):
     kinds = Counter(row["match_kind"] for row in enriched)
     assert kinds.keys() == {"exact", "fuzzy", "none"}
     assert out.read_report("reports/price_matches") == kinds
-    assert {row.match_kind: row.n for row in jobs.match_rate(spark, odd.dir).collect()} == kinds
+    shares = [
+        (kind, n, pytest.approx(100 * n / len(enriched))) for kind, n in sorted(kinds.items())
+    ]
+    assert tuples(jobs.match_rate(spark, odd.dir)) == shares
 
 
 def test_the_suite_and_its_offenders(spark, odd, enriched):
@@ -110,9 +114,17 @@ def test_the_suite_and_its_offenders(spark, odd, enriched):
     ]
     broken["unique_listing_id"] = [row for row in enriched if ids[row["listing_id"]] > 1]
 
-    outcomes = jobs.quality_suite(spark, odd.dir).select("rule_name", "unexpected_count", "success")
-    counts = [(rule, len(rows), not rows) for rule, rows in broken.items()]
-    assert tuples(outcomes) == sorted([*counts, ("row_count_1_300", None, len(enriched) <= 300)])
+    skipping_nulls = {
+        "min_price_clean_0": "price_clean",
+        "range_model_year_1980_2030": "model_year",
+        "unique_listing_id": "listing_id",
+    }
+    outcomes = [("row_count_1_300", len(enriched), None, None, len(enriched) <= 300)]
+    for rule, rows in broken.items():
+        checked = sum(row[skipping_nulls.get(rule, "row_id")] is not None for row in enriched)
+        share = pytest.approx(100 * len(rows) / checked)
+        outcomes.append((rule, checked, len(rows), share, not rows))
+    assert tuples(jobs.quality_suite(spark, odd.dir)) == sorted(outcomes)
 
     shown = ("row_id", "listing_id", "model", "model_year", "price_clean", "currency")
     offenders = [
@@ -151,7 +163,7 @@ def test_the_snowflake_holds_the_current_adverts_and_reloads_cleanly(spark, odd,
     assert found == wanted
     assert_same_rows(out.warehouse().read(snowflake.DATE_TABLE), odd.expected("cars/calendar"))
     unidentified = [row for row in enriched if None in (row["listing_id"], row["listing_key"])]
-    assert out.read_parquet(jobs.SET_ASIDE_TABLE).count() == len(unidentified)
+    assert out.read_parquet(publishing.SET_ASIDE_TABLE).count() == len(unidentified)
 
 
 def test_listing_files_load_unaltered_and_replace_the_last_load(spark, odd, out, folder):

@@ -3,10 +3,13 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from starsieve import cli
-from tests.helpers import assert_same_rows, tuples
+from starsieve.cars.jobs import read_listings
+from starsieve.sources.delimited import COMMA_SEPARATED
+from tests.helpers import assert_same_rows, backdate, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -48,6 +51,22 @@ def test_refused_data_gives_a_failing_exit_status(altered):
     assert cli.main(["retail", "fact_load", "--data-dir", data.dir]) == 1
 
 
+def test_a_refused_gate_gives_a_failing_exit_status(altered):
+    data = altered(exam_results={"punt_global": "501"})
+    assert cli.main(["exams", "quality_gate", "--data-dir", data.dir]) == 1
+
+
+def test_a_file_without_line_breaks_is_read_by_several_tasks(spark, tiny, tmp_path, settings):
+    listings, out = read_listings(spark, tiny.dir).dropna(), tmp_path / "out"
+    COMMA_SEPARATED.write(
+        listings.where("to_json(struct(*)) NOT RLIKE r'\\\\[nr]'").coalesce(1), f"{tmp_path}/in"
+    )
+    settings({"spark.sql.files.maxPartitionBytes": "4k"})
+    places = ["--data-dir", f"{tmp_path}/in", "--out-dir", str(out)]
+    assert cli.main(["cars", "ingest_files", "--no-line-breaks", *places]) == 0
+    assert len(list(out.rglob("part-*.parquet"))) > 3
+
+
 @pytest.mark.parametrize(
     ("job", "table", "statement"),
     [
@@ -57,11 +76,16 @@ def test_refused_data_gives_a_failing_exit_status(altered):
         ("car_prices", "scraped_pages", "streaming/latest_prices"),
     ],
 )
-def test_a_streaming_job_takes_in_each_file_once(spark, tiny, tmp_path, job, table, statement):
+def test_a_stream_takes_each_file_once_however_old(spark, tiny, tmp_path, job, table, statement):
     data = shutil.copytree(tiny.dir, tmp_path / "data", ignore=shutil.ignore_patterns(f"{table}.*"))
     data.chmod(0o755)
-    spark.read.parquet(f"{tiny.dir}/{table}.parquet").write.parquet(f"{data}/{table}.parquet")
+    rows, arrivals = pq.read_table(f"{tiny.dir}/{table}.parquet"), data / f"{table}.parquet"
+    arrivals.mkdir()
     arguments = ["streaming", job, "--data-dir", str(data), "--out-dir", str(tmp_path / "out")]
+    pq.write_table(rows[: len(rows) // 2], arrivals / "prompt.parquet")
+    cli.main(arguments)
+    pq.write_table(rows[len(rows) // 2 :], arrivals / "late.parquet")
+    backdate(arrivals / "late.parquet")
     cli.main(arguments)
     cli.main([*arguments, "--save", str(tmp_path / "result")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "result")), tiny.expected(statement))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starsieve.exams.codes import category_counts
 from starsieve.operators import distributions, profiling, sampling
 from starsieve.operators.imputation import medians, most_frequent, nearest_code
 from starsieve.sources.inputs import small_frame
@@ -99,8 +100,9 @@ def test_sketched_quartiles_lie_close_to_their_ranks(spark):
 
 def test_medians_and_modes_of_odd_columns(spark):
     rows = small_frame(spark, [(9, None), (9, None), (2, None), (2, None)], "a int, b int")
-    assert medians(rows, ["a", "b"]) == {"a": 5.5}
-    assert (most_frequent(rows, "a"), most_frequent(rows, "b")) == (2, None)
+    counts = category_counts(rows, ["a", "b"])
+    assert medians(counts) == {"a": 5.5}
+    assert (most_frequent(counts, "a"), most_frequent(counts, "b")) == (2, None)
 
 
 def test_predictions_go_to_the_nearest_code_in_range(spark):

@@ -10,13 +10,16 @@ from starsieve.exams import cleaning, curation, ingest, jobs, layout, star
 from starsieve.operators.columns import MissingColumnsError
 from starsieve.operators.quality import SET_ASIDE, QualityError
 from starsieve.sources.delimited import SEMICOLON_SEPARATED
+from starsieve.sources.files import Location
 from starsieve.sources.inputs import read_table
+from starsieve.sources.outputs import OutputFolder
 from starsieve.sources.scratch import materialize
 from tests.helpers import assert_same_rows, assert_surrogate_key, plan_of, records, tuples
 
 STATEMENTS = {
     jobs.typed_table: "exams/typed_exams",
     jobs.cleaning_report: "exams/cleaning_balance",
+    jobs.enriched_null_profile: "exams/enriched_gaps",
     jobs.null_profile: "exams/gap_ranking",
     jobs.value_inventory: "exams/value_inventory",
     jobs.ordinal_codes: "exams/code_book",
@@ -203,3 +206,42 @@ def test_a_damaged_star_fails_its_key_check(spark, tiny, out):
     warehouse.append(star.PERIOD.table, warehouse.read(star.PERIOD.table))
     with pytest.raises(QualityError, match="id_fecha: 4 repeated; id_municipio: 1 undefined"):
         star.check_keys(warehouse)
+
+
+@pytest.mark.parametrize("load", [star.load_star, star.append_period])
+def test_a_stop_at_any_step_of_publishing_leaves_the_whole_old_star(
+    spark, tiny, out, monkeypatch, load
+):
+    facts = materialize(curation.loadable(jobs.read_curated(spark, tiny.dir)))
+    revised = facts.where("periodo = 20232").withColumn(layout.HOME_TOWN, F.lit("ELSEWHERE"))
+    warehouse = out.warehouse()
+    elsewhere = OutputFolder(spark.newSession(), out.root.uri).warehouse()
+    star.load_star(facts, warehouse)
+    before, manifests = tuples(star.read_star(warehouse)), warehouse.folder / "_manifests"
+
+    def stop(*_):
+        raise OSError
+
+    for owner, step in [(star, "check_keys"), (Location, "write_text"), (Location, "move_to")]:
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(owner, step, stop)
+            load(revised, warehouse)
+        assert [tuples(star.read_star(one)) for one in (warehouse, elsewhere)] == [before] * 2
+    load(revised, warehouse)
+    assert len(manifests.glob("*.json")) == 2
+    towns = star.read_star(elsewhere).where("periodo = 20232").groupBy(layout.HOME_TOWN).count()
+    assert tuples(towns) == [("ELSEWHERE", revised.count())]
+
+
+def test_the_standing_reports_need_only_the_stored_star(spark, data, out):
+    wanted = data.expected("exams/standing_measures")
+    for data_dir in (data.dir, "no such folder"):
+        assert_same_rows(jobs.warehouse_reports(spark, data_dir, out.root.uri), wanted)
+    assert out.latest("reports/exam_department_extremes")
+
+
+def test_the_enriched_profile_counts_the_nulls_of_the_enriched_table(spark, tiny):
+    enriched = jobs.clean_enrich(spark, tiny.dir).toArrow()
+    profile = jobs.enriched_null_profile(spark, tiny.dir)
+    counted = dict(profile.select("column_name", "n_null_after").collect())
+    assert all(enriched[name].null_count == counted.get(name, 0) for name in enriched.column_names)

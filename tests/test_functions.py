@@ -115,3 +115,13 @@ def test_an_exact_mean_sends_halves_away_from_zero(spark):
 def test_a_rate_is_null_without_inhabitants(spark):
     rate = partial(numbers.rate_per_1000, F.lit(1))
     assert apply(spark, rate, [16000, 0, None], "bigint") == [0.063, None, None]
+
+
+def test_percentages_round_their_exact_quotient_half_to_even(spark):
+    shares = apply(
+        spark,
+        lambda part: numbers.rounded_percent(part, F.lit(40_000)),
+        [1, 2, 3, 6, 5, 58],
+        "bigint",
+    )
+    assert shares == [0.0, 0.0, 0.01, 0.02, 0.01, 0.14]

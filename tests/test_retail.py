@@ -98,7 +98,7 @@ def test_staging_alters_nothing_but_null_tokens(spark, odd, out, folder, mode, n
     }
     for name, rows in sources.items():
         COMMA_SEPARATED.write(rows, (folder / f"{name}.csv").uri)
-    staging.stage_source_files(folder.uri, out)
-    staging.stage_source_files(folder.uri, out, mode)
+    staging.stage_tables(staging.read_source_files(out.spark, folder.uri), out)
+    staging.stage_tables(staging.read_source_files(out.spark, folder.uri, mode), out)
     for name, rows in sources.items():
         assert_same_rows(out.read_parquet(f"staging/{name}"), rows.replace(nulled, None))
