@@ -65,9 +65,8 @@ def format_chats(
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     segment = F.greatest(F.floor(F.col("turn") / segment_turns), F.lit(0)).alias("segment")
-    chats = turns.select("conv_id", "turn", role, text).groupBy("conv_id", segment).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
+    chats = turns.groupBy("conv_id", segment).agg(in_order.alias("turns"))
 
     def role_at(place: Column) -> Column:
         return F.get("turns", place)["role"]
@@ -99,7 +98,8 @@ def format_chats(
 
     def span(piece: Column, offset: Column) -> Column:
         start = offset + len(template.begin) + F.length(piece["before"])
-        return F.when(piece["learnt"], F.struct(start.alias("start"), F.length(piece["body"]).alias("length")))
+        place = F.struct(start.alias("start"), F.length(piece["body"]).alias("length"))
+        return F.when(piece["learnt"], place)
 
     places = F.sequence(F.lit(0), F.size("turns"))
     bounds = F.filter(places, lambda place: ~role_at(place).eqNullSafe(role_at(place - 1)))
@@ -108,10 +108,11 @@ def format_chats(
     chats = chats.withColumn("bounds", bounds)
     chats = chats.withColumn("pieces", F.flatten(F.transform(messages, pieces_of)))
     offsets = _sums_before(F.transform("pieces", lambda piece: F.length(written(piece))))
+    messages_text = F.array_join(F.transform("pieces", written), "")
     return chats.select(
         "conv_id",
         "segment",
-        F.concat(F.lit(template.begin), F.array_join(F.transform("pieces", written), "")).alias("formatted"),
+        F.concat(F.lit(template.begin), messages_text).alias("formatted"),
         F.array_compact(F.zip_with("pieces", offsets, span)).alias("loss_spans"),
         count.alias("n_messages"),
     )
@@ -160,7 +161,8 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
     learnt = F.array_join(read_loss_texts(template=template), "")
     part = F.struct("segment", F.array_join(lines, "").alias("lines"), learnt.alias("learnt"))
-    whole = formatted.withColumn("turns", read_turns(template=template)).groupBy("conv_id").agg(
+    parsed = formatted.withColumn("turns", read_turns(template=template))
+    whole = parsed.groupBy("conv_id").agg(
         F.sum(F.size("turns")).alias("n_turns"),
         F.sort_array(F.collect_list(part)).alias("parts"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
@@ -178,5 +180,7 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
 def _sums_before(sizes: Column) -> Column:
     """For each element the sum of those before it, and then the sum of all."""
     return F.aggregate(
-        sizes, F.array(F.lit(0)), lambda sums, size: F.array_append(sums, F.element_at(sums, -1) + size)
+        sizes, F.array(F.lit(0)), lambda sums, size: F.array_append(
+            sums, F.element_at(sums, -1) + size
+        )
     )

@@ -30,7 +30,7 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray,
 
 
 def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
-    """Give every ``node`` that is linked to an ``other`` its ``component``: the smallest it reaches.
+    """Give every ``node`` linked to an ``other`` its ``component``: the smallest that it reaches.
 
     In each step a node merges into whichever of itself and its neighbours has the lowest hash,
     which shrinks the graph by a constant factor. Neighbours are aggregated, never listed, and the
@@ -41,7 +41,9 @@ def connected_components(links: DataFrame, depth: int = 0) -> DataFrame:
         return materialize(_resolve(links))
 
     ends = links.select(F.explode(F.array("node", "other")).alias("member"), "node", "other")
-    ranked = (F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in links.columns)
+    ranked = (
+        F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in links.columns
+    )
     leaders = materialize(ends.groupBy("member").agg(F.min(F.least(*ranked))["id"].alias("leader")))
     for end in links.columns:
         led = lookup(links, leaders.withColumnRenamed("member", end), end, stored=True)

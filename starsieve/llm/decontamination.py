@@ -16,11 +16,14 @@ from pyspark.sql import functions as F
 from starsieve.llm import arrays
 from starsieve.llm.tasks import map_texts
 from starsieve.llm.words import Words
+from starsieve.operators.columns import union_all
 from starsieve.operators.joins import lookup
 from starsieve.sources.scratch import materialize
 
 # The filter of the benchmark's seeds has at most 2 ** this many 64-bit cells: 64 MB.
 MAX_FILTER_BITS = 23
+# A hit is compared with at most this many different surroundings of its seed in the benchmark.
+MAX_CONTEXTS = 64
 _SEEDS = "id bigint, seed bigint, place int, n_words int, around array<int>"
 
 
@@ -58,31 +61,24 @@ def find_overlaps(
     occur whole and unchanged. One that is shorter than every mask, null or empty matches nothing.
 
     Texts are not shuffled. A Bloom filter of bounded size, which has no false negatives, keeps
-    nearly all seeds of clean text out of the join.
+    nearly all seeds of clean text out of the join. A seed that many items share, as in a common
+    preamble, is not paired with each of them but settled through masks that fit exactly.
     """
     items = _seeds_of(benchmark, "item_id", seeds)
     length = F.least("n_words", F.lit(seeds.window)).alias("length")
-    index = materialize(
-        items.groupBy("seed", length, F.col("around").alias("expected")).agg(F.min("id").alias("item_id"))
-    )
+    index = materialize(items.groupBy("seed", length, "around").agg(F.min("id").alias("item_id")))
     cells = documents.sparkSession.sparkContext.broadcast(_bloom_filter(index))
     probes = materialize(_seeds_of(documents, "doc_id", seeds, cells))
-    hits = lookup(probes, index, "seed", "inner", stored=True)
 
-    def cost(found: Column, expected: Column) -> Column:
-        outside = (found == 0) | (expected == 0)
-        return F.when(outside, seeds.window).otherwise((found != expected).cast("int"))
-
-    def fits(shift: Column) -> Column:
-        costs = F.slice("costs", shift + seeds.lead + 1, F.col("length"))
-        allowed = F.when(F.col("length") == seeds.window, seeds.substitutions).otherwise(0)
-        return F.aggregate(costs, F.lit(0), lambda total, one: total + one) <= allowed
-
-    compared = hits.withColumn("costs", F.zip_with("around", "expected", cost))
-    shifts = F.filter(F.sequence(F.lit(-seeds.lead), F.lit(0)), fits)
-    windows = compared.withColumn("shift", F.explode(shifts))
-    first_word = (F.col("place") + F.col("shift")).alias("first_word")
-    return windows.groupBy(F.col("id").alias("doc_id"), first_word).agg(F.min("item_id").alias("item_id"))
+    contexts = index.groupBy("seed", "length").count()
+    crowded, found = contexts.where(F.col("count") > MAX_CONTEXTS).drop("count"), []
+    if not crowded.isEmpty():
+        own_index = lookup(index, crowded, crowded.columns, "semi")
+        found.append(_by_exact_masks(lookup(probes, crowded, "seed", "inner"), own_index, seeds))
+        index = lookup(index, crowded, crowded.columns, "anti")
+    found.append(_by_comparison(probes, index, seeds))
+    windows = union_all(found).groupBy(F.col("id").alias("doc_id"), "first_word")
+    return windows.agg(F.min("item_id").alias("item_id"))
 
 
 def flag_contamination(
@@ -94,7 +90,8 @@ def flag_contamination(
     or null. Null and empty texts are clean, as is everything against an empty benchmark. Rows that
     share an id, or have none, share their verdict. Other columns are ignored.
     """
-    found = find_overlaps(documents, benchmark, seeds).groupBy("doc_id").agg(
+    overlaps = find_overlaps(documents, benchmark, seeds)
+    found = overlaps.groupBy("doc_id").agg(
         F.count("*").alias("n_overlaps"),
         F.min("item_id").alias("item_id"),
         F.min("first_word").alias("first_word"),
@@ -112,6 +109,49 @@ def drop_contaminated(
     return lookup(documents, found, "doc_id", "anti", null_safe=True)
 
 
+def _shifts(seeds: SpacedSeeds) -> Column:
+    """Where the windows that contain a seed begin, counted from the seed."""
+    return F.sequence(F.lit(-seeds.lead), F.lit(0))
+
+
+def _by_comparison(probes: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Pair equal seeds, and count the differing words in each window around them."""
+
+    def cost(found: Column, expected: Column) -> Column:
+        outside = (found == 0) | (expected == 0)
+        return F.when(outside, seeds.window).otherwise((found != expected).cast("int"))
+
+    def fits(shift: Column) -> Column:
+        costs = F.slice("costs", shift + seeds.lead + 1, F.col("length"))
+        allowed = F.when(F.col("length") == seeds.window, seeds.substitutions).otherwise(0)
+        return F.aggregate(costs, F.lit(0), lambda total, one: total + one) <= allowed
+
+    expected = index.withColumnRenamed("around", "expected")
+    hits = lookup(probes, expected, "seed", "inner", stored=True)
+    compared = hits.withColumn("costs", F.zip_with("around", "expected", cost))
+    windows = compared.withColumn("shift", F.explode(F.filter(_shifts(seeds), fits)))
+    return windows.selectExpr("id", "place + shift AS first_word", "item_id")
+
+
+def _by_exact_masks(probes: DataFrame, index: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Blank out each choice of substituted words in the windows around seeds, and join the rest."""
+    choices = map(list, combinations(range(seeds.window), seeds.substitutions))
+    is_full = F.size("words") == seeds.window
+    ignorable = F.when(is_full, F.lit(list(choices))).otherwise(F.lit([[-1]]))
+    window = F.slice("around", F.col("shift") + seeds.lead + 1, F.col("length"))
+    kept = F.transform("words", lambda word, at: F.when(~F.array_contains("ignored", at), word))
+
+    def masked(rows: DataFrame, *identity: str) -> DataFrame:
+        windows = rows.withColumn("shift", F.explode(_shifts(seeds))).withColumn("words", window)
+        inside = windows.where(~F.array_contains("words", 0)).selectExpr(*identity, "words")
+        variants = inside.distinct().withColumn("ignored", F.explode(ignorable))
+        return variants.withColumn("words", kept).drop("ignored")
+
+    items = masked(index, "item_id").groupBy("words").agg(F.min("item_id").alias("item_id"))
+    windows = masked(probes, "id", "place + shift AS first_word")
+    return lookup(windows, items, "words", "inner").drop("words")
+
+
 def _bloom_filter(index: DataFrame) -> np.ndarray:
     """A seed's top bits choose a cell, and its three lowest groups of six bits are set in it."""
     bits = min(MAX_FILTER_BITS, index.count().bit_length() + 2)
@@ -140,7 +180,8 @@ def _seeds_of(rows: DataFrame, key: str, seeds: SpacedSeeds, cells=None) -> Data
         hashes = words.hashes()
         for mask in seeds.masks:
             count = max(len(hashes) - len(mask) + 1, 0)
-            keys = arrays.chain(hashes[at : at + count] for at, sign in enumerate(mask) if sign == "#")
+            hashed = [at for at, sign in enumerate(mask) if sign == "#"]
+            keys = arrays.chain(hashes[at : at + count] for at in hashed)
             places = np.arange(count) if cells is None else _passing(keys, cells.value)
             owners = arrays.owner_of(places, words.offsets)
             inside = places + len(mask) <= words.offsets[owners + 1]
@@ -151,6 +192,7 @@ def _seeds_of(rows: DataFrame, key: str, seeds: SpacedSeeds, cells=None) -> Data
         nearby = places[:, None] + np.arange(-seeds.lead, seeds.window)
         around = hashes.take(nearby, mode="clip").astype(np.int32) | 1
         around[(nearby < first[:, None]) | (nearby >= stop[:, None])] = 0
-        return ids.take(owners), keys.view(np.int64), places - first, stop - first, arrays.list_column(around)
+        keys, around = keys.view(np.int64), arrays.list_column(around)
+        return ids.take(owners), keys, places - first, stop - first, around
 
     return map_texts(rows, key, extract, _SEEDS)

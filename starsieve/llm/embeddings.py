@@ -57,8 +57,9 @@ def embedding_groups(
         F.xxhash64("label", F.size("embedding")).alias("space"),
         "embedding",
     )
+    copies = rows.where(F.isnotnull("digest")).groupBy("digest", "space")
     points = materialize(
-        rows.where(F.isnotnull("digest")).groupBy("digest", "space").agg(
+        copies.agg(
             F.min("vec_id").alias("node"),
             F.count("*").alias("copies"),
             F.first("embedding").alias("embedding"),
@@ -154,8 +155,9 @@ def near_blocks(ordered: DataFrame, axes: int, epsilon: float) -> DataFrame:
         for side in ("left", "right"):
             parts = level.toDF("space", side, f"{side}_low", f"{side}_high")
             parts = parts.withColumn("whole", F.expr(f"`{side}` DIV {FAN_OUT}"))
-            pairs = pairs.withColumnRenamed(side, "whole").join(parts, ["space", "whole"]).drop("whole")
-        pairs = pairs.where(near & (F.col("left") <= F.col("right"))).select("space", "left", "right")
+            pairs = pairs.withColumnRenamed(side, "whole")
+            pairs = pairs.join(parts, ["space", "whole"]).drop("whole")
+        pairs = pairs.where(near).where("left <= right").select("space", "left", "right")
     return pairs
 
 

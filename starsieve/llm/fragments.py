@@ -115,6 +115,7 @@ class Fragments:
         starts, single = arrays.ranges(offsets[:-1], pieces), np.repeat(chosen, pieces)
         lengths = np.where(single, self.window, np.repeat(np.diff(offsets), pieces))
         keys = np.repeat(self.keys, pieces)
-        keys[single] = as_key(arrays.span_hashes(data, starts[single], starts[single] + self.window))
+        hashes = arrays.span_hashes(data, starts[single], starts[single] + self.window)
+        keys[single] = as_key(hashes)
         owners = np.repeat(self.owners, pieces)
         return Fragments(excerpts(data, starts, lengths), keys, owners, self.window)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsieve.llm import packing, toxicity
+from starsieve.llm.chats import format_chats
 from starsieve.llm.chunks import tokenizer_file
 from starsieve.llm.decontamination import flag_contamination
 from starsieve.llm.embeddings import embedding_groups
@@ -12,6 +13,7 @@ from starsieve.llm.licenses import scan_licenses
 from starsieve.llm.repeats import remove_repeats
 from starsieve.llm.simhash import simhash_groups
 from starsieve.llm.token_counts import count_tokens
+from starsieve.llm.urls import judge_urls, train_url_model
 from starsieve.sources.inputs import read_table, spread
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -32,6 +34,17 @@ def read_severity_model(spark: SparkSession, data_dir: str) -> toxicity.Severity
     return toxicity.train_severity(read_table(spark, data_dir, "documents"), labels)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block the URL of every page, by a classifier trained on ``url_labels``."""
+    model = train_url_model(read_table(spark, data_dir, "url_labels"))
+    return judge_urls(read_table(spark, data_dir, "pages").select("page_id", "url"), model)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as a training text with its loss mask."""
+    return format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every document whether it holds a passage of the benchmark."""
     benchmark = read_table(spark, data_dir, "benchmark")
@@ -76,10 +89,11 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """List which piece of which document fills each training sequence, with a checksum of its ids."""
+    """List which piece of which document fills each training sequence, with its checksum."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
     pieces = packing.decompose(read_documents(spark, data_dir), tokenizer, END_OF_DOCUMENT_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    digests = pieces.select("doc_id", "start", "length", checksum, "doc_tokens")
     return packing.bucket_by_length(digests).select(
         *digests.columns, "sequence_id", F.lit(0).cast("long").alias("offset"), "batch_no"
     )

@@ -62,8 +62,11 @@ def scan_licenses(
         raise ValueError(f"Templates are broadcast, so at most {MAX_TEMPLATE_CHARS} characters.")
     _index_of(tuple(templates))
     shared = documents.sparkSession.sparkContext.broadcast(tuple(templates))
-    found = per_text(documents, lambda texts: _index_of(shared.value).scan(texts, min_coverage), _MATCHES)
-    return documents.withColumn("licenses", found)
+
+    def scan(texts: pa.Array) -> pa.Array:
+        return _index_of(shared.value).scan(texts, min_coverage)
+
+    return documents.withColumn("licenses", per_text(documents, scan, _MATCHES))
 
 
 def winnow(grams: np.ndarray) -> np.ndarray:
@@ -109,7 +112,8 @@ class _Index:
         self.names = [template.license_id for template in templates]
         self.words = [_word_hashes(template.text) for template in templates]
         self.essential = [set(_word_hashes(template.essential).tolist()) for template in templates]
-        if not templates or not all(GRAM_WORDS <= len(own) <= _MAX_TEMPLATE_WORDS for own in self.words):
+        lengths = [len(words) for words in self.words]
+        if min(lengths, default=0) < GRAM_WORDS or max(lengths) > _MAX_TEMPLATE_WORDS:
             raise ValueError(f"Give templates of {GRAM_WORDS} to {_MAX_TEMPLATE_WORDS} words.")
         chosen = [winnow(_grams(words)) for words in self.words]
         prints = np.concatenate([_grams(words)[own] for words, own in zip(self.words, chosen)])
@@ -127,8 +131,8 @@ class _Index:
         for row, template, band in self._candidates(hashes, words.offsets, min_coverage):
             text, wanted = hashes[words.offsets[row] : words.offsets[row + 1]], self.words[template]
             for score, matched, first, stop in align(wanted, text, band):
-                coverage = matched / len(wanted)
-                if coverage >= min_coverage and self.essential[template] <= set(text[first:stop].tolist()):
+                coverage, essential = matched / len(wanted), self.essential[template]
+                if coverage >= min_coverage and essential <= set(text[first:stop].tolist()):
                     found.append((-score, -coverage, template, row, first, stop))
 
         notices, taken = [[] for _ in range(len(texts))], np.zeros(len(hashes), bool)
@@ -136,8 +140,10 @@ class _Index:
             claimed = taken[words.offsets[row] :][first:stop]
             if not claimed.any():
                 claimed[:] = True
-                notices[row].append((self.names[template], -coverage, *words.span(row, first, stop)))
-        return pa.array([sorted(own, key=lambda notice: notice[2]) for own in notices], pa.list_(_MATCH))
+                start, end = words.span(row, first, stop)
+                notices[row].append((self.names[template], -coverage, start, end))
+        in_order = [sorted(own, key=lambda notice: notice[2]) for own in notices]
+        return pa.array(in_order, pa.list_(_MATCH))
 
     def _candidates(
         self, hashes: np.ndarray, offsets: np.ndarray, min_coverage: float
@@ -150,7 +156,8 @@ class _Index:
         listed = np.diff(self.offsets)[prints]
         postings, places = arrays.ranges(self.offsets[prints], listed), np.repeat(places, listed)
         rows = arrays.owner_of(places, offsets)
-        hits = np.stack((places - offsets[rows] - self.places[postings], self.templates[postings], rows))
+        diagonals = places - offsets[rows] - self.places[postings]
+        hits = np.stack((diagonals, self.templates[postings], rows))
         hits = hits[:, places + GRAM_WORDS <= offsets[rows + 1]]
         diagonals, templates, rows = hits = hits[:, np.lexsort(hits)]
         apart = (np.abs(np.diff(hits, prepend=hits[:, :1])) > [[BAND], [0], [0]]).any(axis=0)

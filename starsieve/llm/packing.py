@@ -72,12 +72,16 @@ def bucket_by_length(pieces: DataFrame, batch_tokens: int = 4096) -> DataFrame:
     earlier = F.sum("n").over(Window.partitionBy("length").orderBy("task")) - F.col("n")
     shifts = runs.select("length", "task", (earlier - F.col("first")).alias("shift"))
     buckets = runs.groupBy("length").sum("n").collect()
-    in_longer = sum(F.when(F.col("length") < length, n).otherwise(0).cast("long") for length, n in buckets)
+    in_longer = sum(
+        F.when(F.col("length") < length, n).otherwise(0).cast("long") for length, n in buckets
+    )
 
     rank = F.col("place") + F.col("shift")
     per_batch = F.greatest(F.floor(batch_tokens / F.col("length")), F.lit(1))
     return lookup(placed, shifts, ["length", "task"]).select(
-        "piece.*", (rank + in_longer).alias("sequence_id"), F.floor(rank / per_batch).alias("batch_no")
+        "piece.*", (
+            rank + in_longer
+        ).alias("sequence_id"), F.floor(rank / per_batch).alias("batch_no")
     )
 
 

@@ -29,10 +29,10 @@ from starsieve.llm.fragments import NO_OWNER, Fragments, anchored_runs, excerpts
 from starsieve.llm.suffixes import first_owners
 from starsieve.llm.tasks import table_maker
 
-BLOCK_BYTES = 6 << 20
 # Fragments of an anchor that occurs more often are spread over all buckets, window by window.
 HOT_OCCURRENCES = 20_000
 _SMALLEST_BLOCK_BYTES = 1 << 18
+_MAX_TASKS = 100_000
 _SHARD_BYTES = (1 << 16) - 1
 _SINGLE, _SHARED, _HOT = range(3)
 
@@ -48,19 +48,23 @@ def remove_repeats(
     *,
     whole_characters: bool = True,
     anchor_bytes: int | None = None,
+    block_bytes: int = 6 << 20,
     spans: str = "removed",
 ) -> DataFrame:
     """Cut from each text every byte in a ``min_bytes`` string that a smaller ``doc_id`` also has.
 
     Returns all rows and columns with the remaining ``text``, and in the column named by ``spans``
-    (replacing any such column) the maximal byte ranges that were cut. Strings are judged on the input
-    and never reach across documents. Repeats within one document or one id are no reason to cut, a
-    null id counts as the largest, a null text stays null and an empty table stays empty. The input
-    is read twice and must not change.
+    (replacing any such column) the maximal byte ranges that were cut. Strings are judged on the
+    input and never reach across documents. Repeats within one document or one id are no reason to
+    cut, a null id counts as the largest, a null text stays null and an empty table stays empty. The
+    input is read twice and must not change.
 
     With ``whole_characters``, a character that is only partly covered stays. Without, ``text``
-    comes back as bytes. ``anchor_bytes`` does not affect the result: longer anchors are unique
-    more often, which pays in a huge corpus, but their fragments overlap more.
+    comes back as bytes.
+
+    Two settings affect only the cost, and should both grow with a corpus of terabytes. Longer
+    anchors are unique more often, but their fragments overlap more. Larger blocks pack their
+    questions into fewer rows, but a task needs up to forty times ``block_bytes`` of memory.
     """
     anchor = anchor_bytes or max(2 * min_bytes // 5, min_bytes - 30, 1)
     if not 0 < anchor <= min_bytes <= 1000:
@@ -74,14 +78,16 @@ def remove_repeats(
     owner = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_OWNER))
     rows = documents.select(owner.alias("owner"), text_bytes(), rest.alias("rest"))
 
-    layout = _Layout(min_bytes, anchor, _block_count(rows), HOT_OCCURRENCES)
+    layout = _Layout(min_bytes, anchor, _block_count(rows, block_bytes), HOT_OCCURRENCES)
     block = F.pmod(F.xxhash64("owner", F.length("text")), F.lit(layout.parts)).cast("int")
     blocks = rows.withColumn("block", block)
 
     def in_blocks(answers: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
         as_table = table_maker(rows, schema)
         both = layout.deal(blocks, "block").cogroup(layout.deal(answers, "block"))
-        return both.applyInArrow(lambda own, told: as_table(work(_Block(own, layout), told)), schema)
+        return both.applyInArrow(
+            lambda own, told: as_table(work(_Block(own, layout), told)), schema
+        )
 
     anchors = layout.apply(blocks, "block", lambda own: _Block(own, layout).anchors(), _ANCHORS)
     kinds = layout.apply(anchors, "bucket", layout.classify_anchors, _ANSWERS)
@@ -101,11 +107,11 @@ def remove_repeats(
     return cut.select(*kept, F.col("removed").alias(spans))
 
 
-def _block_count(rows: DataFrame) -> int:
-    """As many blocks as keep each within ``BLOCK_BYTES``, or more if that uses idle cores."""
+def _block_count(rows: DataFrame, block_bytes: int) -> int:
+    """As many blocks as keep each within ``block_bytes``, or more if that uses idle cores."""
     size = rows.agg(F.sum(F.length("text") + 64)).first()[0] or 0
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(size // BLOCK_BYTES + 1, min(cores, size // _SMALLEST_BLOCK_BYTES))
+    return max(size // block_bytes + 1, min(cores, size // _SMALLEST_BLOCK_BYTES))
 
 
 def _unpack(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -124,8 +130,9 @@ class _Layout:
     hot_occurrences: int
 
     def deal(self, rows: DataFrame, part: str) -> GroupedData:
-        """Give each block or bucket a task of its own."""
-        return rows.repartitionById(self.parts, part).toDF(*rows.columns).groupBy(part)
+        """Share the blocks or buckets out evenly among tasks."""
+        tasks = min(self.parts, _MAX_TASKS)
+        return rows.repartitionById(tasks, part).toDF(*rows.columns).groupBy(part)
 
     def apply(self, rows: DataFrame, part: str, work: Callable, schema: str) -> DataFrame:
         """Turn the rows of each block or bucket into the columns of new rows."""
@@ -147,9 +154,11 @@ class _Layout:
     def find_repeats(self, asked: pa.Table) -> tuple:
         """Say of each window of each fragment whether an earlier document holds it."""
         keys, rows = _unpack(asked["keys"], np.uint32)
-        lengths, owners = _unpack(asked["lengths"], np.uint16), _unpack(asked["owners"], np.int64)
-        texts = arrays.binary_column(_unpack(asked["texts"], np.uint8)[0], arrays.offsets_of(lengths[0]))
-        received = Fragments(texts, keys, owners[0], self.window)
+        owners, _ = _unpack(asked["owners"], np.int64)
+        lengths, _ = _unpack(asked["lengths"], np.uint16)
+        data, _ = _unpack(asked["texts"], np.uint8)
+        texts = arrays.binary_column(data, arrays.offsets_of(lengths))
+        received = Fragments(texts, keys, owners, self.window)
         unique, for_all = received.distinct()
         answer = for_all(self._repeated_windows(unique))
         cuts = arrays.offsets_of(received.window_counts())[rows]
@@ -176,7 +185,8 @@ class _Block:
     """
 
     def __init__(self, rows: pa.Table, layout: _Layout):
-        self.rows, self.layout = rows.sort_by([("owner", "ascending"), ("text", "ascending")]), layout
+        self.layout = layout
+        self.rows = rows.sort_by([("owner", "ascending"), ("text", "ascending")])
         self.data, self.offsets = arrays.flat_bytes(self.rows["text"])
         runs = anchored_runs(self.data, self.offsets, layout.window, layout.anchor)
         self.starts, self.counts, hashes = runs
@@ -207,7 +217,8 @@ class _Block:
         if whole_characters:
             starts, ends = self._shrink(starts, ends)
 
-        stretches = np.diff(np.column_stack((starts, ends)).ravel(), prepend=0, append=len(self.data))
+        borders = np.column_stack((starts, ends)).ravel()
+        stretches = np.diff(borders, prepend=0, append=len(self.data))
         remaining = self.data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         per_text = np.searchsorted(starts, self.offsets)
         offsets = self.offsets - arrays.offsets_of(ends - starts)[per_text]
@@ -234,7 +245,8 @@ class _Block:
         runs = np.flatnonzero(kinds[self.key_of_run] != _SINGLE)
         texts = excerpts(self.data, self.starts[runs], self.counts[runs] + window - 1)
         owners = self.rows["owner"].to_numpy()[arrays.owner_of(self.starts[runs], self.offsets)]
-        unique, for_runs = Fragments(texts, self.keys[self.key_of_run[runs]], owners, window).distinct()
+        keys = self.keys[self.key_of_run[runs]]
+        unique, for_runs = Fragments(texts, keys, owners, window).distinct()
         hot = np.isin(unique.keys, self.keys[kinds == _HOT])
         if not hot.any():
             return runs, unique, for_runs

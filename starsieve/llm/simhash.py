@@ -43,7 +43,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     hashes = F.transform(
         starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words)))
     )
-    shingles = split.select("doc_id", F.explode_outer(F.when(F.size("words") > 0, hashes)).alias("h"))
+    each_hash = F.explode_outer(F.when(F.size("words") > 0, hashes))
+    shingles = split.select("doc_id", each_hash.alias("h"))
 
     # Each sum counts two bits at once, one in either half of a long.
     sums = (F.sum(F.shiftright("h", bit).bitwiseAND(1 << 32 | 1)) for bit in range(32))
@@ -60,7 +61,9 @@ def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
     return votes.select("doc_id", fingerprint.alias("fingerprint"))
 
 
-def simhash_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
+def simhash_groups(
+    documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
+) -> DataFrame:
     """Give each ``doc_id`` its ``fingerprint`` and ``component_id``, the smallest id it reaches.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits; no link is missed.
@@ -100,7 +103,8 @@ def drop_near_duplicates(
     Rows without an id stay, and so do all rows of an id that stays.
     """
     groups = simhash_groups(documents, shingle_words, max_distance)
-    return lookup(documents, groups.where("doc_id != component_id").select("doc_id"), "doc_id", "anti")
+    surplus = groups.where("doc_id != component_id").select("doc_id")
+    return lookup(documents, surplus, "doc_id", "anti")
 
 
 def _links(nodes: DataFrame, max_distance: int, key_bytes: int) -> DataFrame:

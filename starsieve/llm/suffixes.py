@@ -66,7 +66,7 @@ def common_prefixes(transform: np.ndarray, bound: int) -> np.ndarray:
 
 
 def first_owners(text: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the least owner of any position at which the same ``length`` bytes start."""
+    """For each position, the least owner of any at which the same ``length`` bytes start."""
     order = suffix_array(text, length)
     classes = np.flatnonzero(common_prefixes(text[order - 1], length) < length)
     least = np.empty_like(owners)

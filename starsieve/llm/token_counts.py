@@ -30,7 +30,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         counts, codes, offsets = _counter(tokenizer.value)(texts)
         return pa.array(np.diff(offsets_of(np.array(counts, np.int64)[codes])[offsets]))
 
-    return documents.withColumn("n_tokens", per_text(documents, count, "bigint", chunks.BATCH_BYTES))
+    n_tokens = per_text(documents, count, "bigint", chunks.BATCH_BYTES)
+    return documents.withColumn("n_tokens", n_tokens)
 
 
 def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> int:
@@ -63,7 +64,9 @@ def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> in
 
 def _check_supported(settings: dict) -> None:
     model = settings["model"]
-    by_bytes = any(step["type"] == "ByteLevel" for step in chunks.steps_of(settings, "pre_tokenizer"))
+    by_bytes = any(
+        step["type"] == "ByteLevel" for step in chunks.steps_of(settings, "pre_tokenizer")
+    )
     variants = any(map(model.get, ("dropout", "ignore_merges", "continuing_subword_prefix")))
     options = ("lstrip", "rstrip", "single_word", "normalized")
     loose_tokens = any(token[option] for token in settings["added_tokens"] for option in options)

@@ -38,7 +38,8 @@ class SeverityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """The weighted sum of each text's features."""
         rows, features, values = _feature_values(texts, self.features)
-        return pa.array(np.bincount(rows, values * self.weights[features], len(texts)), pa.float64())
+        sums = np.bincount(rows, values * self.weights[features], len(texts))
+        return pa.array(sums, pa.float64())
 
 
 def train_severity(
@@ -57,7 +58,8 @@ def train_severity(
     Labels with a null are ignored, and of several for an id the highest counts. With fewer than
     two different grades the model gives every text the one it saw, or 0.
     """
-    known = labels.select("doc_id", "grade").dropna().groupBy("doc_id").agg(F.max("grade").alias("grade"))
+    known = labels.select("doc_id", "grade").dropna()
+    known = known.groupBy("doc_id").agg(F.max("grade").alias("grade"))
     chosen = F.broadcast(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
     labelled = documents.select("doc_id", "text").join(chosen, "doc_id")
     examples = materialize(labelled.groupBy("doc_id", "grade").agg(F.max("text").alias("text")))
@@ -156,5 +158,5 @@ def _telling_features(examples: DataFrame, toxic_share: float, count: int) -> np
     tallies = map_texts(examples, "grade", tally, "feature bigint, texts bigint, toxic bigint")
     excess = (F.sum("toxic") - toxic_share * F.sum("texts")) / F.sqrt(F.sum("texts"))
     ranked = tallies.groupBy("feature").agg(excess.alias("excess"), F.sum("toxic").alias("toxic"))
-    best = ranked.where("toxic > 1").orderBy(F.desc("excess"), F.desc("toxic"), "feature").limit(count)
-    return np.sort(np.array([row.feature for row in best.collect()], np.int64).view(np.uint64))
+    best = ranked.where("toxic > 1").orderBy(F.desc("excess"), F.desc("toxic"), "feature")
+    return np.sort(np.array([row.feature for row in best.take(count)], np.int64).view(np.uint64))

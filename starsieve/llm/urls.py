@@ -104,11 +104,17 @@ def judge_urls(
     """
     host, path = F.col("host"), F.col("path")
     by_precedence = sorted(
-        rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict), reverse=True
+        rules, key=lambda rule: (
+            len(rule.host + rule.path),
+            len(rule.host),
+            rule.verdict,
+        ), reverse=True
     )
     fitting = [
         F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path),
+            F.concat(F.lit("."), host).endswith(
+                f".{rule.host.lower()}"
+            ) & path.startswith(rule.path),
             F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
         )
         for rule in by_precedence
