@@ -37,7 +37,8 @@ def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     cut = remove_repeats(docs, min_bytes=50, spans=spans)
     untouched = F.size(cut[f"`{spans}`"]) == 0
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(F.length("text")))
+        n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
+        cut = cut.withColumn("n_chars", n_chars)
     return cut.where(untouched | (F.col("text") != "")).drop(spans)
 
 
