@@ -39,13 +39,18 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 def steps_of(settings: dict, stage: str) -> list[dict]:
     """The steps of a tokenizer's ``normalizer`` or ``pre_tokenizer``."""
     step = settings.get(stage)
-    return step.get(f"{stage}s", [step]) if step else []
+    return step.get(stage.replace("_", "") + "s", [step]) if step else []
 
 
 def _splits_at_words(settings: dict) -> bool:
     """Whether a tokenizer is known to treat the chunks of a text independently of each other."""
     squeeze = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    by_words = {"type": "Split", "pattern": {"Regex": _WORD_SPLIT}, "behavior": "Removed", "invert": True}
+    by_words = {
+        "type": "Split",
+        "pattern": {"Regex": _WORD_SPLIT},
+        "behavior": "Removed",
+        "invert": True,
+    }
     first, *others = steps_of(settings, "pre_tokenizer") or [{"type": None}]
     by_bytes = first["type"] == "ByteLevel" and first.get("use_regex", True)
     return (
