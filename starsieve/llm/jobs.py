@@ -28,9 +28,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_severity_model(spark: SparkSession, data_dir: str) -> toxicity.SeverityModel:
-    """Train on ``labels``, graded 0 if not toxic, 1 if toxic and 2 if also of low quality."""
-    grade = F.col("toxic") * F.when(F.col("quality") == 0, 2).otherwise(1)
-    labels = read_table(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
+    """Train on the documents that ``labels`` give a grade, or just 0 or 1, in ``toxic``."""
+    labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "toxic AS grade")
     return toxicity.train_severity(read_table(spark, data_dir, "documents"), labels)
 
 

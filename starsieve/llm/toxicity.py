@@ -24,6 +24,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 1 << 31)
 # longer than it is, so that one word does not decide a very short one.
 _PER_WORDS = 300
 _ADDED_WORDS = 30
+# A feature is abusive in itself if at least this share of the examples with it are toxic.
+_ABUSIVE_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,7 @@ def train_severity(
     max_examples: int = 20_000,
     max_features: int = 1_000,
     penalty: float = 0.5,
+    toxic_grades: int = 3,
 ) -> SeverityModel:
     """Learn from the documents that ``labels`` (``doc_id``, integer ``grade``) cover.
 
@@ -55,6 +58,9 @@ def train_severity(
     chosen by a hash of the id. Spark picks the ``max_features`` features that go most clearly with
     a grade above 0, and only their values are collected for the fit.
 
+    If the labels say only 0 or 1, the toxic examples are divided evenly into ``toxic_grades`` by
+    how densely they hold the features that hardly occur in harmless ones.
+
     Labels with a null are ignored, and of several for an id the highest counts. With fewer than
     two different grades the model gives every text the one it saw, or 0.
     """
@@ -79,14 +85,12 @@ def train_severity(
     schema = "grade bigint, features array<bigint>, values array<double>"
     matrix = map_texts(examples, "grade", describe, schema).toArrow()
     observed, columns, values = (column.combine_chunks() for column in matrix.columns)
-    weights, thresholds = fit_cumulative_link(
-        columns.value_parent_indices().to_numpy(),
-        columns.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-        np.searchsorted(grades, observed.to_numpy()),
-        len(features),
-        penalty,
-    )
+    entries = columns.value_parent_indices(), columns.flatten(), values.flatten()
+    observed, *entries = (column.to_numpy() for column in (observed, *entries))
+    if grades.tolist() == [0, 1]:
+        observed = _by_intensity(observed, *entries, toxic_grades)
+    grades, levels = np.unique(observed, return_inverse=True)
+    weights, thresholds = fit_cumulative_link(*entries, levels, len(features), penalty)
     return SeverityModel(grades, thresholds, features, weights)
 
 
@@ -122,6 +126,16 @@ def drop_toxic(documents: DataFrame, model: SeverityModel, reject_at: float = 0.
     return graded.where(~F.col("toxic")).select("row.*")
 
 
+def _by_intensity(
+    toxic: np.ndarray, rows: np.ndarray, features: np.ndarray, values: np.ndarray, count: int
+) -> np.ndarray:
+    """Turn labels of 1 into grades from 1 to ``count`` by the summed values of abusive features."""
+    is_abusive = np.bincount(features, toxic[rows]) >= _ABUSIVE_SHARE * np.bincount(features)
+    intensity = np.bincount(rows, values * is_abusive[features], len(toxic))
+    cuts = np.quantile(intensity[toxic == 1], np.arange(1, count) / count)
+    return toxic * (1 + np.searchsorted(cuts, intensity))
+
+
 def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stem hashes by length and word, which are not just a shorter stem again, and text offsets."""
     words = Words(texts)
