@@ -3,8 +3,8 @@
 SELECT
     row_id, fuente, department.key AS departamento,
     if(fuente = 'municipios', town.key, NULL) AS municipio,
-    nullif(idh, 'NaN'::DOUBLE) AS idh,
-    nullif(pobreza_2024, 'NaN'::DOUBLE) AS pobreza,
+    if(isnan(idh), NULL, idh) AS idh,
+    if(isnan(pobreza_2024), NULL, pobreza_2024) AS pobreza,
     TRY_CAST(regexp_extract(
         replace(replace(poblacion, 'Población', ''), '.', ''),
         '^[\pZ\t-\r\x85]*(\d+)[\pZ\t-\r\x85]*$', 1

@@ -95,11 +95,8 @@ def weighted_similarity(first: Column, second: Column) -> Column:
     alike = F.length(long) < PART_RATIO * F.length(short)
     shared = F.sort_array(F.array_intersect(words(first), words(second)))
     ordered = sort_words(first), sort_words(second)
-    merged = [
-        F.array_join(
-            F.array_union(shared, F.sort_array(words(text))), " "
-        ) for text in (first, second)
-    ]
+    vocabularies = (F.sort_array(words(text)) for text in (first, second))
+    merged = [F.array_join(F.array_union(shared, own), " ") for own in vocabularies]
     is_tiny = F.length(long) > TINY_PART_RATIO * F.length(short)
     weight = F.when(is_tiny, TINY_PART_WEIGHT).otherwise(PART_WEIGHT)
 

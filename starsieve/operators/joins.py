@@ -58,6 +58,7 @@ def lookup(
     null_safe: bool = False,
     stored: bool = False,
     skewed_like: DataFrame | None = None,
+    fans_out: bool = False,
 ) -> DataFrame:
     """Join a table to rows whose keys may be heavily skewed, adding the table's other columns.
 
@@ -66,6 +67,7 @@ def lookup(
     it is read straight from files, which makes this needless. With a table that is too large,
     both sides are shuffled, and each hot key is spread over several tasks. Hot keys are counted
     in ``skewed_like`` if given: a table with similar keys that is cheaper to scan than the rows.
+    If the table repeats its keys, ``fans_out`` judges a key by the pairs that it yields.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. With ``null_safe``, null matches null.
     Keys of different types are compared as the wider one.
@@ -77,7 +79,8 @@ def lookup(
     if not small:
         compared_as = rows.select(*keys).union(table.select(*keys)).schema
         key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in compared_as))
-        hot = _hot_keys(rows if skewed_like is None else skewed_like, key_hash)
+        counted = [skewed_like or rows, table] if fans_out else [skewed_like or rows]
+        hot = _hot_keys(counted, key_hash)
         if hot is not None:
             rows, table = _salt(rows, table, key_hash, hot)
             keys.append("_salt")
@@ -92,10 +95,13 @@ def lookup(
     return joined.drop("_salt", *twins.values())
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame | None:
+def _hot_keys(sides: list[DataFrame], key_hash: Column) -> DataFrame | None:
     """The hashes of the hot keys, each with its number of slices; None if no key is hot."""
-    spark = rows.sparkSession
-    counts = rows.groupBy(key_hash).count().where(F.col("count") >= 2 * SLICE_ROWS)
+    counts, *others = (side.groupBy(key_hash.alias("hash")).count() for side in sides)
+    for other in others:
+        both = counts.join(other.withColumnRenamed("count", "partners"), "hash")
+        counts = both.selectExpr("hash", "count * partners AS count")
+    counts, spark = counts.where(F.col("count") >= 2 * SLICE_ROWS), counts.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = [
         (key_hash, min(count // SLICE_ROWS, 4 * tasks))

@@ -120,7 +120,7 @@ class Search:
         """For each text, the first choice with most of its rarest triples and a like length."""
         triple = F.explode(F.slice("grams_3.gram", 1, _GUESS_GRAMS))
         rarest = self.profiles.withColumn("gram", triple)
-        hits = lookup(rarest, self.index, "gram", "inner", stored=True)
+        hits = lookup(rarest, self.index, "gram", "inner", stored=True, fans_out=True)
         gap = F.abs(F.col("length") - F.col("shape.length")).alias("gap")
         pairs = hits.groupBy("text_id", "form", "choice_id", gap).count()
         return first_per_key(pairs, ["text_id"], [-F.col("count"), "gap", "choice_id"])
@@ -169,7 +169,7 @@ class Search:
             *("text_id", "form", "length", "letters", "shape", "needed_1", "plan.least_hits"),
             F.explode("plan.grams").alias("gram"),
         )
-        return lookup(probes, self.index, ["gram", "shape"], "inner", stored=True)
+        return lookup(probes, self.index, ["gram", "shape"], "inner", stored=True, fans_out=True)
 
     @staticmethod
     def _plan(size: int) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -48,5 +49,6 @@ def temporary_setting(spark: SparkSession, key: str, value: str | int) -> Iterat
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit actions that do not depend on each other at once; return their results in order."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in running]

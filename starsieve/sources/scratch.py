@@ -2,11 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starsieve.sources.files import Location
 
+_made_in_scope: ContextVar[list[Location]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -30,11 +35,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, store them as Parquet in the shared folder and read them back.
 
     Unlike a cache, the copy survives lost executors, lets later steps skip columns, and tells
-    the planner its true size. It goes to a new folder, which lasts until the application ends.
+    the planner its true size. It goes to a new folder, which lasts until the enclosing
+    ``scratch_scope``, or else the application, ends.
     """
     spark = rows.sparkSession
     step = new_folder(spark, "step")
     rows.write.parquet(step.uri, mode="errorifexists")
     system, just_written = step.in_hadoop()
     system.deleteOnExit(just_written)
+    _made_in_scope.get([]).append(step)
     return spark.read.schema(rows.schema).parquet(step.uri)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free the tables that ``materialize`` writes in a block, which must publish all it keeps."""
+    made: list[Location] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for step in made:
+            system, own_folder = step.in_hadoop()
+            system.delete(own_folder, True)
+            system.cancelDeleteOnExit(own_folder)

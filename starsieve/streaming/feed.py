@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starsieve.sources.files import Location
 from starsieve.sources.inputs import arriving_files
+from starsieve.sources.scratch import scratch_scope
 
 
 class Feed(ABC):
@@ -38,7 +39,7 @@ class Feed(ABC):
         """Follow the source folder. ``trigger`` takes the arguments of Spark's stream trigger."""
         reader = arriving_files(self.folder.spark).option("maxFilesPerTrigger", files_per_batch)
         prepared = self.prepare(reader.schema(self.source_schema).parquet(source_dir))
-        writer = prepared.writeStream.outputMode("update").foreachBatch(self.apply)
+        writer = prepared.writeStream.outputMode("update").foreachBatch(scratch_scope()(self.apply))
         writer = writer.option("checkpointLocation", (self.folder / "progress").uri)
         return (writer.trigger(**trigger) if trigger else writer).start()
 

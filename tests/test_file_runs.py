@@ -65,9 +65,8 @@ def test_exam_files_reach_the_star_however_late_and_after_a_stop(
 
 def test_application_files_reach_the_reporting_store_with_stable_ids(spark, shipped, out, tmp_path):
     applications = read_table(spark, shipped.dir, "candidates")
-    in_files = applications.repartitionByRange(
-        3, "candidate_id"
-    ).sortWithinPartitions("candidate_id")
+    in_files = applications.repartitionByRange(3, "candidate_id")
+    in_files = in_files.sortWithinPartitions("candidate_id")
     SEMICOLON_SEPARATED.write(in_files.drop("candidate_id").toDF(*SOURCE_COLUMNS), f"{tmp_path}/in")
     ids = sorted(row["candidate_id"] for row in records(applications))
     wanted = records(shipped.expected("hiring/clean_candidates"))

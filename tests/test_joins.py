@@ -77,3 +77,11 @@ def test_repeats_are_marked_on_every_copy(spark):
     rows = small_frame(spark, [(1, None), (2, None), (3, "a")], "id int, key string")
     marked = mark_repeats(rows, ["key"], first=F.min("id"))
     assert tuples(marked) == [(1, None, 2, 1), (2, None, 2, 1), (3, "a", None, None)]
+
+
+def test_a_key_that_is_hot_only_in_the_table_is_salted_too(spark, salted):
+    rows = spark.range(4).withColumn("key", F.lit(1))
+    table = spark.range(50).selectExpr("int(id >= 0) AS key", "id AS value")
+    found = lookup(rows, table, "key", "inner", fans_out=True)
+    assert "_salt" in plan_of(found)
+    assert tuples(found) == [(row, 1, value) for row in range(4) for value in range(50)]

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsieve.exams.jobs import read_exams
+from starsieve.session import run_together
 from starsieve.sources.batches import AppendTable
 from starsieve.sources.delimited import COMMA_SEPARATED, SEMICOLON_SEPARATED, CsvFormat
 from starsieve.sources.files import Location
 from starsieve.sources.inputs import small_frame
 from starsieve.sources.jdbc import JdbcStore
-from starsieve.sources.scratch import materialize, shared_folder
+from starsieve.sources.scratch import materialize, scratch_scope, shared_folder
 from starsieve.sources.stores import copy_table
 from starsieve.sources.upserts import UpsertTable
 from starsieve.sources.warehouse import Warehouse
@@ -244,3 +245,12 @@ def test_only_versions_that_no_table_uses_are_expired(spark, folder):
     for write in (store.replace, store.replace, store.append):
         write("numbers", spark.range(2))
     assert store.expired_folders() == [(store.folder / "numbers/v000001").uri]
+
+
+def test_a_scope_frees_its_own_intermediate_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (inside,) = run_together(spark, [lambda: materialize(outside)])
+        files = [Location(spark, uri) for uri in inside.inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert outside.count() == 3
