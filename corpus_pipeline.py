@@ -15,7 +15,7 @@ from starsieve.llm.repeats import remove_repeats
 from starsieve.llm.simhash import drop_near_duplicates
 from starsieve.llm.toxicity import drop_toxic
 from starsieve.sources.inputs import read_table, spread
-from starsieve.sources.scratch import materialize
+from starsieve.sources.scratch import new_folder, scratch_scope
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,6 +65,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        handover = new_folder(spark, name).uri
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(handover)
+        docs = spark.read.parquet(handover)
     return docs
