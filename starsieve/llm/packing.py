@@ -79,9 +79,9 @@ def bucket_by_length(pieces: DataFrame, batch_tokens: int = 4096) -> DataFrame:
     rank = F.col("place") + F.col("shift")
     per_batch = F.greatest(F.floor(batch_tokens / F.col("length")), F.lit(1))
     return lookup(placed, shifts, ["length", "task"]).select(
-        "piece.*", (
-            rank + in_longer
-        ).alias("sequence_id"), F.floor(rank / per_batch).alias("batch_no")
+        "piece.*",
+        (rank + in_longer).alias("sequence_id"),
+        F.floor(rank / per_batch).alias("batch_no"),
     )
 
 

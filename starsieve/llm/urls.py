@@ -31,6 +31,15 @@ class UrlRule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"A rule can allow or block, not {self.verdict}.")
 
+    def fits(self) -> Column:
+        """Whether the rule applies to a row's ``host`` and ``path``."""
+        is_own_host = F.concat(F.lit("."), "host").endswith(f".{self.host.lower()}")
+        return is_own_host & F.col("path").startswith(self.path)
+
+    def precedence(self) -> tuple:
+        """Of the rules that fit, the one that is greatest in this decides."""
+        return len(self.host + self.path), len(self.host), self.verdict == "block"
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -102,23 +111,10 @@ def judge_urls(
     probability of ``block_at`` on. A null or malformed URL is judged as an empty host and path.
     Each row is judged on its own, and columns of the five names are replaced.
     """
-    host, path = F.col("host"), F.col("path")
-    by_precedence = sorted(
-        rules, key=lambda rule: (
-            len(rule.host + rule.path),
-            len(rule.host),
-            rule.verdict,
-        ), reverse=True
+    fitting = (
+        F.when(rule.fits(), F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)))
+        for rule in sorted(rules, key=UrlRule.precedence, reverse=True)
     )
-    fitting = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(
-                f".{rule.host.lower()}"
-            ) & path.startswith(rule.path),
-            F.array(F.lit(rule.host + rule.path), F.lit(rule.verdict)),
-        )
-        for rule in by_precedence
-    ]
     decisive = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
 
     scored = pages.withColumns(url_parts()).withColumns(

@@ -17,9 +17,8 @@ TAGS = ChatTemplate("<|begin|>", "<|role|>", "<|text|>", "<|more|>", "<|end|>")
 
 
 def turns(spark, rows):
-    return small_frame(
-        spark, rows, "conv_id bigint, turn bigint, role string, text string"
-    ).repartition(3)
+    schema = "conv_id bigint, turn bigint, role string, text string"
+    return small_frame(spark, rows, schema).repartition(3)
 
 
 def digests(rows):
@@ -47,12 +46,11 @@ def test_adjacent_turns_of_a_role_merge_and_only_answers_are_learnt(spark):
         (1, 3, "assistant", "d"),
     ]
     (chat,) = records(format_chats(turns(spark, rows)))
-    assert chat[
-        "formatted"
-    ] == r"<s>[INST]user[/INST]a [b][MORE]<\\s></s>[INST]assistant[/INST]🙂<\/s>[MORE]d</s>"
-    assert [
-        chat["formatted"][span["start"] :][: span["length"]] for span in chat["loss_spans"]
-    ] == [r"🙂<\/s>", "d"]
+    assert chat["formatted"] == (
+        r"<s>[INST]user[/INST]a [b][MORE]<\\s></s>[INST]assistant[/INST]🙂<\/s>[MORE]d</s>"
+    )
+    learnt = [chat["formatted"][span["start"] :][: span["length"]] for span in chat["loss_spans"]]
+    assert learnt == [r"🙂<\/s>", "d"]
     assert chat["n_messages"] == 2
 
 

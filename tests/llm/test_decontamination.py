@@ -104,9 +104,8 @@ def test_long_repeated_and_unnamed_documents(spark):
 
 
 def test_empty_tables(spark):
-    assert drop_contaminated(
-        documents(spark, ODD_TEXTS), benchmark(spark, [])
-    ).count() == len(ODD_TEXTS)
+    kept = drop_contaminated(documents(spark, ODD_TEXTS), benchmark(spark, []))
+    assert kept.count() == len(ODD_TEXTS)
     assert flag_contamination(documents(spark, []), benchmark(spark, ODD_TEXTS)).count() == 0
 
 

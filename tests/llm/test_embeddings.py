@@ -19,9 +19,8 @@ def brute_force(rows, threshold=0.98):
     units = [
         (vec_id, (label, len(vector)), np.array(vector) / np.linalg.norm(vector))
         for vec_id, vector, label in rows
-        if label is not None and vector and None not in vector and np.isfinite(
-            vector
-        ).all() and any(vector)
+        if label is not None and vector and None not in vector
+        if np.isfinite(vector).all() and any(vector)
     ]
     links = [
         (a[0], b[0]) for a, b in combinations(units, 2) if a[1] == b[1] and a[2] @ b[2] >= threshold

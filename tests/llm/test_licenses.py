@@ -97,9 +97,8 @@ def test_the_job_finds_the_notices_of_the_sample(spark, sample):
     }
     for license_id, name in names.items():
         naming = {doc_id for doc_id, text in texts.items() if name in text}
-        assert naming and {
-            row["doc_id"] for row in notices if row["license_id"] == license_id
-        } == naming
+        found = {row["doc_id"] for row in notices if row["license_id"] == license_id}
+        assert naming and found == naming
 
 
 def test_a_template_without_a_fingerprint_is_refused(spark):

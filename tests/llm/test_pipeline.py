@@ -23,9 +23,8 @@ def outputs(spark, docs, data_dir):
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample):
-    toxic = sample.query(
-        "SELECT min(text) FROM documents JOIN labels USING (doc_id) WHERE toxic = 1"
-    )[0][0].as_py()
+    labelled = "documents JOIN labels USING (doc_id)"
+    toxic = sample.query(f"SELECT min(text) FROM {labelled} WHERE toxic = 1")[0][0].as_py()
     item = sample.query("SELECT min(text) FROM benchmark")[0][0].as_py()
     original, passage, rest = prose(1, 2000), prose(2, 60), prose(3, 200)
     texts = [

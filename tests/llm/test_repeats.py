@@ -130,6 +130,5 @@ def test_characters_stay_whole_and_other_columns_pass_through(spark):
 
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_tables_without_any_text(spark, texts):
-    assert [
-        row["removed"] for row in records(repeats.remove_repeats(documents(spark, texts)))
-    ] == [[]] * len(texts)
+    cut = repeats.remove_repeats(documents(spark, texts))
+    assert [row["removed"] for row in records(cut)] == [[]] * len(texts)

@@ -134,6 +134,5 @@ def test_the_packing_job_covers_every_id_once(spark, tiny):
 def test_tables_without_any_text(spark, texts):
     rows, path = documents(spark, texts), tokenizer_file(jobs.COUNTING_TOKENIZER)
     assert [row["n_tokens"] for row in records(count_tokens(rows, path))] == [0] * len(texts)
-    assert [
-        row["ids"] for row in records(bucket_by_length(decompose(rows, path, 2)))
-    ] == [b"\2\0\0\0"] * len(texts)
+    sequences = bucket_by_length(decompose(rows, path, 2))
+    assert [row["ids"] for row in records(sequences)] == [b"\2\0\0\0"] * len(texts)

@@ -54,11 +54,8 @@ def examples(spark, seeds):
     ]
     rows = []
     for seed in seeds:
-        (
-            in_host,
-            in_path,
-            blocked,
-        ), (a, b, c) = random.Random(seed).choice(shapes), prose(seed, 3).split()
+        in_host, in_path, blocked = random.Random(seed).choice(shapes)
+        a, b, c = prose(seed, 3).split()
         rows.append((f"https://{a}{in_host}.test/{b}{in_path}/{c}", blocked))
     return labelled(spark, rows)
 
@@ -82,7 +79,6 @@ def test_held_out_accuracy_without_python_or_a_shuffle(spark):
 )
 def test_labels_that_do_not_differ(spark, known, verdict):
     model = train_url_model(labelled(spark, known))
-    assert {
-        row["verdict"] for row in records(judge_urls(examples(spark, range(5)), model))
-    } == {verdict}
+    judged = judge_urls(examples(spark, range(5)), model)
+    assert {row["verdict"] for row in records(judged)} == {verdict}
     assert judge_urls(labelled(spark, []), model, RULES).count() == 0
