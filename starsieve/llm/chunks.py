@@ -6,19 +6,21 @@ import re
 import unicodedata
 from collections.abc import Callable
 from functools import cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from starsieve.llm.arrays import binary_column, flat_bytes
+from starsieve.llm.arrays import binary_column, flat_bytes, span_hashes
 
 BATCH_BYTES = 1 << 22
 MAX_TOKENIZER_BYTES = 64 << 20
-_MAX_REMEMBERED = 1_300_000
-_LONGEST_REMEMBERED = 48
+MAX_REMEMBERED_BYTES = 64 << 20
+_CHUNKS_AT_ONCE = 1000
 _SPACES, _STOPS = b" \n", b".,;:!?"
 # The split pattern of the vocabularies that mark word ends and drop white space.
 _WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -86,31 +88,53 @@ def _cut_tables() -> tuple[np.ndarray, np.ndarray]:
     return kinds, allowed
 
 
-class ChunkCache[T]:
-    """Applies a function to the chunks of texts, remembering a bounded number of its results."""
+class ChunkCache:
+    """Applies a function to the chunks of texts, remembering a bounded number of its results.
 
-    def __init__(self, tokenizer_json: str, compute: Callable[[list[str]], list[T]]):
+    Chunks and results are kept in flat arrays, found through their sorted hashes, which takes a
+    third of the memory of a dictionary.
+    """
+
+    def __init__(self, tokenizer_json: str, compute: Callable[[list[str]], pa.Array]):
         self._may_cut = _splits_at_words(json.loads(tokenizer_json))
         self._compute = compute
-        self._known: dict[bytes, T] = {}
+        self._forget()
 
-    def __call__(self, texts: pa.Array) -> tuple[list[T], np.ndarray, np.ndarray]:
-        """The distinct results, which one each chunk has, and the texts' offsets among chunks."""
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The result of every chunk, and the texts' offsets among the chunks."""
         data, offsets = flat_bytes(texts)
         cuts = self._cuts(data, offsets)
         encoded = binary_column(data, cuts).dictionary_encode()
-        chunks = encoded.dictionary.to_numpy(zero_copy_only=False)
-
-        if len(self._known) > _MAX_REMEMBERED:
-            self._known.clear()
-        results = list(map(self._known.get, chunks))
-        new = [place for place, result in enumerate(results) if result is None]
-        computed = self._compute([chunks[place].decode(errors="replace") for place in new])
-        for place, result in zip(new, computed):
-            results[place] = result
-            if len(chunks[place]) <= _LONGEST_REMEMBERED:
-                self._known[chunks[place]] = result
-        return results, encoded.indices.to_numpy(), np.searchsorted(cuts, offsets)
+        results = self._results_of(encoded.dictionary).take(encoded.indices)
+        if self._chunks.nbytes + self._results.nbytes > MAX_REMEMBERED_BYTES:
+            self._forget()
+        # The allocators would otherwise hold on to every array that the cache has outgrown.
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+        return results, np.searchsorted(cuts, offsets)
+
+    def _forget(self) -> None:
+        """Start over with the empty chunk alone, under a hash that no other exceeds."""
+        self._chunks, self._results = pa.array([b""], pa.large_binary()), self._compute([""])
+        self._hashes, self._places = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
+
+    def _results_of(self, distinct: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(distinct)
+        hashes = span_hashes(data, offsets[:-1], offsets[1:])
+        ranks = np.searchsorted(self._hashes, hashes)
+        places = self._places[ranks]
+        new = np.flatnonzero(np.asarray(pc.not_equal(self._chunks.take(places), distinct)))
+        new = new[np.argsort(hashes[new])]
+        places[new] = len(self._chunks) + np.arange(len(new))
+
+        unseen = distinct.take(new)
+        decoded = (chunk.decode(errors="replace") for chunk in np.asarray(unseen))
+        computed = [self._compute(list(some)) for some in batched(decoded, _CHUNKS_AT_ONCE)]
+        self._results = pa.concat_arrays([self._results, *computed])
+        self._chunks = pa.concat_arrays([self._chunks, unseen])
+        self._hashes = np.insert(self._hashes, ranks[new], hashes[new])
+        self._places = np.insert(self._places, ranks[new], places[new])
+        return self._results.take(places)
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         begins = np.zeros(len(data) + 1, bool)

@@ -6,7 +6,6 @@ Decomposition" (2024).
 """
 
 from functools import lru_cache
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,8 @@ def decompose(
     tokenizer = chunks.share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def cut(doc_ids: pa.Array, texts: pa.Array) -> tuple:
-        encoded, codes, chunk_offsets = _encoder(tokenizer.value)(texts)
-        data, offsets = arrays.flat_bytes(pa.array(encoded, pa.large_binary()).take(codes))
+        encoded, chunk_offsets = _encoder(tokenizer.value)(texts)
+        data, offsets = arrays.flat_bytes(encoded)
         offsets = offsets[chunk_offsets] // 4
         ids, totals = np.insert(data.view("<u4"), offsets[1:], end_id), np.diff(offsets) + 1
         rows, lengths = _binary_lengths(totals, max_tokens)
@@ -95,19 +94,15 @@ def _binary_lengths(totals: np.ndarray, longest: int) -> tuple[np.ndarray, np.nd
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> chunks.ChunkCache[bytes]:
+def _encoder(tokenizer_json: str) -> chunks.ChunkCache:
     """A worker's encoder from chunks to packed ids."""
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
-    def encode(new: list[str]) -> list[bytes]:
-        packed = []
-        for some in batched(new, 1000):
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            column = arrays.binary_column(np.array(encoding.ids, "<u4"), offsets)
-            packed.extend(column.to_numpy(zero_copy_only=False))
-        return packed
+    def encode(new: list[str]) -> pa.Array:
+        encoding = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
+        return arrays.binary_column(np.array(encoding.ids, "<u4"), offsets)
 
     return chunks.ChunkCache(tokenizer_json, encode)

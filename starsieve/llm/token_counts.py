@@ -27,8 +27,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     _check_supported(json.loads(tokenizer.value))
 
     def count(texts: pa.Array) -> pa.Array:
-        counts, codes, offsets = _counter(tokenizer.value)(texts)
-        return pa.array(np.diff(offsets_of(np.array(counts, np.int64)[codes])[offsets]))
+        counts, offsets = _counter(tokenizer.value)(texts)
+        return pa.array(np.diff(offsets_of(counts.to_numpy())[offsets]))
 
     n_tokens = per_text(documents, count, "bigint", chunks.BATCH_BYTES)
     return documents.withColumn("n_tokens", n_tokens)
@@ -75,7 +75,7 @@ def _check_supported(settings: dict) -> None:
 
 
 @lru_cache(maxsize=1)
-def _counter(tokenizer_json: str) -> chunks.ChunkCache[int]:
+def _counter(tokenizer_json: str) -> chunks.ChunkCache:
     """A worker's counter. The library only normalises and splits; merging is done here."""
     settings, tokenizer = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
     normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
@@ -96,4 +96,4 @@ def _counter(tokenizer_json: str) -> chunks.ChunkCache[int]:
                 total += len(word) - count_merges([*word[:-1], word[-1] + word_end], ranks)
         return total
 
-    return chunks.ChunkCache(tokenizer_json, lambda new: list(map(count, new)))
+    return chunks.ChunkCache(tokenizer_json, lambda new: pa.array(map(count, new), pa.int64()))

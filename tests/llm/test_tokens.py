@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starsieve.llm import jobs
+from starsieve.llm import chunks, jobs
 from starsieve.llm.chunks import ChunkCache, tokenizer_file
 from starsieve.llm.packing import bucket_by_length, decompose
 from starsieve.llm.token_counts import count_merges, count_tokens
@@ -43,9 +43,12 @@ def encoder(path):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_chunks_tokenize_as_the_whole_text_does(path):
+def test_chunks_tokenize_as_the_whole_text_does(path, monkeypatch):
     encode = encoder(path)
-    cache = ChunkCache(Path(path).read_text("utf-8"), lambda chunks: list(map(encode, chunks)))
+    monkeypatch.setattr(chunks, "MAX_REMEMBERED_BYTES", 5000)
+    cache = ChunkCache(
+        Path(path).read_text("utf-8"), lambda new: pa.array(map(encode, new), pa.list_(pa.int32()))
+    )
     parts = [*" \n\t\u00a0\u2009\u0085.,;!'aSé1İΣ\u0301漢", "'s", "<|endoftext|>"]
 
     @effort(deadline=None, database=None, max_examples=500)
@@ -53,8 +56,8 @@ def test_chunks_tokenize_as_the_whole_text_does(path):
         st.lists(st.sampled_from(parts) | st.characters(codec="utf-8"), max_size=30).map("".join)
     )
     def check(text):
-        results, codes, _ = cache(pa.array([text.encode()]))
-        assert [token for code in codes for token in results[code]] == encode(text)
+        results, _ = cache(pa.array([text.encode()]))
+        assert results.flatten().to_pylist() == encode(text)
 
     check()
 
