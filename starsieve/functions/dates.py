@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import as_column
+from starsieve.functions.text import as_column, built_once
 
 ISO_DATE = "yyyy-MM-dd"
 DAY_FIRST_DATE = "dd/MM/yyyy"
@@ -40,6 +40,7 @@ def date_form(text: Column | str) -> Column:
     return F.coalesce(*found, F.lit(UNRECOGNISED))
 
 
+@built_once
 def parse_instant(text: Column | str) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` (also with T, Z or an offset) or ``yyyy/MM/dd HH:mm``.
 
@@ -58,6 +59,7 @@ def parse_instant(text: Column | str) -> Column:
     return with_zone.try_cast("timestamp")
 
 
+@built_once
 def utc_date(instant: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starsieve.functions.text import SPACE, as_column, trim
+from starsieve.functions.text import SPACE, as_column, built_once, trim
 
 MONEY = "decimal(12,2)"
 
 _PLAIN_DECIMAL = rf"\A{SPACE}*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++){SPACE}*+\z"
 
 
+@built_once
 def plain_decimal(text: Column | str) -> Column:
     """Read an optional sign and digits with at most one point; no commas, exponents or NaN."""
     return F.when(as_column(text).rlike(_PLAIN_DECIMAL), trim(text).cast("double"))
@@ -33,6 +34,7 @@ def digits_within(text: Column | str) -> Column:
     return F.when(F.length(digits).between(1, 18), digits.cast("bigint"))
 
 
+@built_once
 def money_amount(text: Column | str, thousands: str = "") -> Column:
     """Read an amount that may carry a dollar or euro sign and a decimal comma.
 
@@ -44,6 +46,7 @@ def money_amount(text: Column | str, thousands: str = "") -> Column:
     return cleaned if thousands else F.coalesce(plain_decimal(text), cleaned)
 
 
+@built_once
 def nan_to_null(number: Column | str) -> Column:
     """Turn NaN, which Spark orders above every number, into null."""
     return F.when(~F.isnan(number), as_column(number))

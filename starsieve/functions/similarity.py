@@ -18,15 +18,20 @@ PART_RATIO = 1.5
 TINY_PART_RATIO = 8
 
 
+def prepared(text: Column) -> Column:
+    """What the scores need of a text, so that it is worked out once rather than for every pair."""
+    vocabulary = F.sort_array(F.array_distinct(words(text)))
+    return F.struct(text.alias("text"), sort_words(text).alias("sorted"), vocabulary.alias("words"))
+
+
 def _edit_ratio(first: Column, second: Column) -> Column:
     longer = F.greatest(F.length(first), F.length(second))
     return F.try_divide((longer - F.levenshtein(first, second)) * 100.0, longer)
 
 
 def edit_similarity(first: Column, second: Column) -> Column:
-    """The share of the longer text that needs no edit, as written or with the words sorted."""
-    reordered = _edit_ratio(sort_words(first), sort_words(second))
-    return F.greatest(_edit_ratio(first, second), reordered)
+    """The share of the longer ``prepared`` text that needs no edit, as written or sorted."""
+    return F.greatest(*(_edit_ratio(first[order], second[order]) for order in ("text", "sorted")))
 
 
 def alphanumeric(text: Column) -> Column:
@@ -82,21 +87,20 @@ def _reading(part: Column, text: Column, sliding: bool, weight: Column | float)
 
 
 def weighted_similarity(first: Column, second: Column) -> Column:
-    """A score for two ``alphanumeric`` texts that tolerates typos, word order and extra words.
+    """Score ``prepared``, ``alphanumeric`` texts, tolerating typos, word order and extra words.
 
     It is the best of several discounted readings: the texts as they are; their sorted and shared
     words; and, for texts of very different length, the shorter against its best stretch of the
     longer. Spark prepares the readings and array code compares them. Scores have 6 decimals.
     """
     ship_package(SparkSession.active())
-    in_order = F.length(first) <= F.length(second)
-    short = F.when(in_order, first).otherwise(second)
-    long = F.when(in_order, second).otherwise(first)
+    in_order = F.length(first["text"]) <= F.length(second["text"])
+    short = F.when(in_order, first["text"]).otherwise(second["text"])
+    long = F.when(in_order, second["text"]).otherwise(first["text"])
     alike = F.length(long) < PART_RATIO * F.length(short)
-    shared = F.sort_array(F.array_intersect(words(first), words(second)))
-    ordered = sort_words(first), sort_words(second)
-    vocabularies = (F.sort_array(words(text)) for text in (first, second))
-    merged = [F.array_join(F.array_union(shared, own), " ") for own in vocabularies]
+    shared = F.array_intersect(first["words"], second["words"])
+    ordered = first["sorted"], second["sorted"]
+    merged = [F.array_join(F.array_union(shared, side["words"]), " ") for side in (first, second)]
     is_tiny = F.length(long) > TINY_PART_RATIO * F.length(short)
     weight = F.when(is_tiny, TINY_PART_WEIGHT).otherwise(PART_WEIGHT)
 

@@ -4,7 +4,7 @@ import functools
 import json
 import re
 import unicodedata
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,18 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Reuse the expression built for a column name; each of its parts costs a call to the JVM."""
+    for_name = functools.lru_cache(maxsize=256)(build)
+
+    @functools.wraps(build)
+    def expression(value: Column | str, *options, **named) -> Column:
+        return (for_name if isinstance(value, str) else build)(value, *options, **named)
+
+    return expression
+
+
+@built_once
 def trim(text: Column | str) -> Column:
     """Remove Unicode white space, not only blanks, from both ends.
 
@@ -38,6 +50,7 @@ def trim(text: Column | str) -> Column:
     return F.when(F.expr(f"{starts_visibly} AND {ends_visibly}"), F.col(text)).otherwise(trimmed)
 
 
+@built_once
 def lower_trimmed(text: Column | str) -> Column:
     """Trim and lower-case; accents and inner spaces stay."""
     return F.lower(trim(text))
@@ -63,6 +76,7 @@ def title_case(text: Column | str) -> Column:
     return F.array_join(capitalised, "")
 
 
+@built_once
 def answer_key(text: Column | str) -> Column:
     """Normalise a questionnaire answer: upper case, trimmed, acute vowels made plain."""
     return F.translate(F.upper(trim(as_column(text))), "ÁÉÍÓÚ", "AEIOU")
@@ -85,6 +99,7 @@ def strip_accents(text: Column | str) -> Column:
     return F.regexp_replace(F.translate(text, *_accent_table()), r"\p{M}+", "")
 
 
+@built_once
 def fold_name(text: Column | str) -> Column:
     """The spelling of a name in upper case, without padding and accents."""
     upper, is_ascii = F.upper(trim(text)), F.length(text) == F.octet_length(text)

@@ -40,13 +40,13 @@ def _sized(table: DataFrame, stored: bool) -> tuple[DataFrame, bool]:
     Parquet can be far smaller than the rows it holds, so the planner's estimate decides only the
     clear cases. Any other table is measured, a derived one after it is written out.
     """
-    limit = _broadcast_limit(table)
-    if limit <= 0 or estimated_bytes(table) * _CLEAR_MARGIN <= limit:
-        return table, limit > 0
-    table = table if stored else materialize(table)
-    on_disk = estimated_bytes(table)
-    clear = on_disk * _CLEAR_MARGIN <= limit
-    return table, clear or on_disk <= limit and bytes_as_rows(table) <= limit
+    limit, estimate = _broadcast_limit(table), estimated_bytes(table)
+    if not stored and 0 < limit < estimate * _CLEAR_MARGIN:
+        table = materialize(table)
+        estimate = estimated_bytes(table)
+    if estimate <= limit < estimate * _CLEAR_MARGIN:
+        estimate = bytes_as_rows(table)
+    return table, estimate <= limit
 
 
 def lookup(
@@ -87,10 +87,8 @@ def lookup(
 
     twins = {key: f"_table_{key}" for key in keys}
     table = table.withColumnsRenamed(twins)
-    equal = [
-        F.col(key).eqNullSafe(F.col(twin)) if null_safe else F.col(key) == F.col(twin)
-        for key, twin in twins.items()
-    ]
+    operator = "<=>" if null_safe else "="
+    equal = F.expr(" AND ".join(f"`{key}` {operator} `{twin}`" for key, twin in twins.items()))
     joined = rows.join(F.broadcast(table) if small else table.hint("merge"), equal, how)
     return joined.drop("_salt", *twins.values())
 

@@ -10,11 +10,12 @@ nothing. A poor guess costs time but never changes the result.
 """
 
 from collections.abc import Sequence
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsieve.functions.similarity import prepared
 from starsieve.operators.columns import compute_once, union_all
 from starsieve.operators.duplicates import first_per_key
 from starsieve.operators.joins import lookup
@@ -38,6 +39,7 @@ _TEXT_BYTES_PER_TASK = 4 * 1024 * 1024
 _REPEATS = ("once", "twice", "thrice")
 
 
+@cache
 def _grams(size: int) -> Column:
     """The hashed grams of ``form`` (see ``scorers``), distinct from those of any other group."""
     padded = F.concat(F.lit(" "), "form", F.lit(" "))
@@ -45,6 +47,7 @@ def _grams(size: int) -> Column:
     return F.transform(grams, lambda gram: F.xxhash64("group", gram))
 
 
+@cache
 def _letters() -> Column:
     """Bit sets of the classes of characters that ``form`` has at least once, twice and thrice."""
 
@@ -70,6 +73,7 @@ class Search:
         self, texts: DataFrame, choices: DataFrame, scorer: Scorer, within: Sequence[str] = ()
     ):
         self.scorer, spark = scorer, texts.sparkSession
+        self.score = scorer.score(F.col("prepared"), F.col("offer")).alias("score")
         texts = self._described(texts, "text", within)
         choices = self._described(choices, "choice", within)
         self.choices = number_rows(choices, "choice_id", ["preference"])
@@ -99,6 +103,7 @@ class Search:
                 "length": F.length("form"),
                 "core": F.length(self.scorer.core(F.col("form"))),
                 "letters": _letters(),
+                "prepared": prepared(F.col("form")),
             }
         )
 
@@ -122,7 +127,7 @@ class Search:
         rarest = self.profiles.withColumn("gram", triple)
         hits = lookup(rarest, self.index, "gram", "inner", stored=True, fans_out=True)
         gap = F.abs(F.col("length") - F.col("shape.length")).alias("gap")
-        pairs = hits.groupBy("text_id", "form", "choice_id", gap).count()
+        pairs = hits.groupBy("text_id", "choice_id", gap).count()
         return first_per_key(pairs, ["text_id"], [-F.col("count"), "gap", "choice_id"])
 
     def _by_tags(self) -> DataFrame:
@@ -132,7 +137,7 @@ class Search:
         per_length = offers.groupBy("tag", "other").agg(F.min("choice_id").alias("choice_id"))
         pairs = lookup(self.profiles.withColumn("tag", F.explode(tags)), per_length, "tag", "inner")
         earned = self.scorer.tag_score(Lengths.of("length", "other"))
-        pairs = pairs.select("text_id", "form", "choice_id", earned.alias("earned")).dropna()
+        pairs = pairs.select("text_id", "choice_id", earned.alias("earned")).dropna()
         return first_per_key(pairs, ["text_id"], [-F.col("earned"), "choice_id"])
 
     def guesses(self) -> DataFrame:
@@ -140,14 +145,14 @@ class Search:
         ways = [self._by_rare_grams]
         if self.scorer.tags(F.col("form")) is not None:
             ways.append(self._by_tags)
-        return union_all(way().select("text_id", "form", "choice_id") for way in ways)
+        return union_all(way().select("text_id", "choice_id") for way in ways)
 
     def scored(self, pairs: DataFrame) -> DataFrame:
         """The pairs with their ``choice`` and ``score``."""
-        choices = self.choices.selectExpr("choice_id", "choice", "form AS choice_form")
-        score = self.scorer.score(F.col("form"), F.col("choice_form")).alias("score")
-        pairs = lookup(pairs, choices, "choice_id", "inner", stored=True)
-        return pairs.select("text_id", "choice_id", "choice", score)
+        choices = self.choices.selectExpr("choice_id", "choice", "prepared AS offer")
+        with_text = pairs.join(self.texts.select("text_id", "prepared"), "text_id")
+        both = lookup(with_text, choices, "choice_id", "inner", stored=True)
+        return both.select("text_id", "choice_id", "choice", self.score)
 
     def hits(self, guessed: DataFrame, threshold: float) -> DataFrame:
         """The join of each text's rarest grams with the choices that could displace its guess."""
@@ -166,7 +171,7 @@ class Search:
         possible = compute_once(per_shape, "needed_1", needed[1]).dropna(subset=["needed_1"])
         possible = possible.withColumns({"needed_2": needed[2], "needed_3": needed[3]})
         probes = compute_once(possible, "plan", F.least(*map(self._plan, _GRAM_PATTERNS))).select(
-            *("text_id", "form", "length", "letters", "shape", "needed_1", "plan.least_hits"),
+            *("text_id", "length", "letters", "shape", "needed_1", "plan.least_hits"),
             F.explode("plan.grams").alias("gram"),
         )
         return lookup(probes, self.index, ["gram", "shape"], "inner", stored=True, fans_out=True)
@@ -192,7 +197,7 @@ class Search:
             F.col("shape.length") - _letters_lacking("offered", "letters"),
         )
         plausible = hits.where(common >= F.col("needed_1"))
-        pairs = plausible.groupBy("text_id", "form", "choice_id", "least_hits")
+        pairs = plausible.groupBy("text_id", "choice_id", "least_hits")
         return pairs.count().where("count >= least_hits")
 
     @staticmethod

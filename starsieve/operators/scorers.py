@@ -40,7 +40,7 @@ class Scorer(ABC):
 
     @abstractmethod
     def score(self, first: Column, second: Column) -> Column:
-        """The score of two forms."""
+        """The score of two forms, each ``similarity.prepared``."""
 
     @abstractmethod
     def grams_needed(self, size: int, forms: Lengths, cores: Lengths, floor: Column) -> Column:
@@ -68,7 +68,7 @@ class FewestEdits(Scorer):
     """Minus the edit distance. Even texts that share nothing are only a rewrite apart."""
 
     def score(self, first: Column, second: Column) -> Column:
-        return -F.levenshtein(first, second)
+        return -F.levenshtein(first["text"], second["text"])
 
     def grams_needed(self, size: int, forms: Lengths, cores: Lengths, floor: Column) -> Column:
         return _grams_after_edits(size, forms, F.floor(-floor))

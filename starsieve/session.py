@@ -19,6 +19,8 @@ SETTINGS = {
     # Deliveries and stream batches repeat the same plans, whose compiled code should be kept.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark renders the plan anew for its listeners after every stage; the short form is cheapest.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -20,7 +20,9 @@ def default_of(field: StructField) -> str | None:
 
 def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
     """Select the schema's columns by name, in its order, with its types and its defaults."""
-    given = {field.name: field.dataType for field in rows.schema}
+    given, wanted = {field.name: field.dataType for field in rows.schema}, as_schema(schema)
+    if list(given.items()) == [(field.name, field.dataType) for field in wanted]:
+        return rows
 
     def value(field: StructField) -> Column | str:
         if given.get(field.name) == field.dataType:
@@ -29,7 +31,7 @@ def conform(rows: DataFrame, schema: StructType | str) -> DataFrame:
         source = F.col(field.name) if default is None else F.expr(default)
         return source.cast(field.dataType).alias(field.name)
 
-    return rows.select(*map(value, as_schema(schema)))
+    return rows.select(*map(value, wanted))
 
 
 class TableStore(ABC):

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from starsieve.functions.similarity import prepared
 from starsieve.operators import matching
 from starsieve.operators.matching import best_matches
 from starsieve.operators.scorers import EditSimilarity, FewestEdits, WeightedSimilarity
@@ -58,7 +59,7 @@ def test_every_pair_scores_as_defined(spark, scorer, score, _):
     long = " ".join(made_up_texts(6, 40, "abcde"))
     texts = [*made_up_texts(3, 40, "abcde"), *ODD_TEXTS, "b" * 64, long[:66], long[9:120]]
     pairs = sorted((first, second) for first in texts for second in texts)
-    forms = scorer.form(F.col("a")), scorer.form(F.col("b"))
+    forms = (prepared(scorer.form(F.col(side))) for side in "ab")
     scored = small_frame(spark, pairs, "a string, b string").select("*", scorer.score(*forms))
     assert tuples(scored) == [(*pair, pytest.approx(score(*pair), abs=1.5e-6)) for pair in pairs]
 
