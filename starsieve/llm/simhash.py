@@ -10,55 +10,48 @@ pair shares, and each shard tallies the positions after them.
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import combinations
+from itertools import combinations, islice, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from starsieve.llm.arrays import portions, ranges, run_offsets
 from starsieve.llm.components import connected_components, smallest_reachable
-from starsieve.llm.expressions import lower_ascii
-from starsieve.llm.tasks import map_batches
+from starsieve.llm.tasks import map_batches, per_text
 from starsieve.operators.joins import lookup
 from starsieve.sources.scratch import materialize
 
 # A larger shard is cut into parts of about this size, and every two parts meet in some task.
 PART_ROWS = 512
-_WORD = r"[^\x20\x09-\x0D]+"
+HASH_SEED = 42
 _PAIRS_AT_ONCE = 1 << 20
 
 
-def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """Each ``doc_id`` with its 64-bit ``fingerprint``.
+def fingerprint(text: bytes, shingle_words: int) -> int:
+    """The SimHash of a UTF-8 text, as a signed 64-bit number.
 
     Words are split at ASCII white space, with A to Z in lower case. A bit is set if it is set in
     the XXH64 of more than half of the shingles, repeats included. A text with fewer words than a
-    shingle is one shingle; a null or wordless text has the fingerprint 0.
+    shingle is one shingle, and one without words has the fingerprint 0.
     """
-    words = F.regexp_extract_all(lower_ascii(F.col("text")), F.lit(_WORD), 0)
-    split = documents.select(F.col("doc_id").cast("long"), words.alias("words"))
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(
-        starts, lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words)))
-    )
-    each_hash = F.explode_outer(F.when(F.size("words") > 0, hashes))
-    shingles = split.select("doc_id", each_hash.alias("h"))
-
-    # Each sum counts two bits at once, one in either half of a long.
-    sums = (F.sum(F.shiftright("h", bit).bitwiseAND(1 << 32 | 1)) for bit in range(32))
-    votes = shingles.groupBy("doc_id").agg(F.count("h").alias("n"), F.array(*sums).alias("sums"))
-    tallies = F.concat(
-        F.transform("sums", lambda both: both.bitwiseAND(0xFFFFFFFF)),
-        F.transform("sums", lambda both: F.shiftright(both, 32)),
-    )
-    fingerprint = F.aggregate(
-        F.reverse(tallies),
-        F.lit(0).cast("long"),
-        lambda bits, tally: F.shiftleft(bits, 1) + F.when(2 * tally > F.col("n"), 1).otherwise(0),
-    )
-    return votes.select("doc_id", fingerprint.alias("fingerprint"))
+    words = text.lower().split()
+    shingles = zip(*(islice(words, skip, None) for skip in range(min(shingle_words, len(words)))))
+    hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)), "<u8")
+    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+    return np.packbits(votes > len(hashes) // 2).view("<i8").item()
+
+
+def fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame:
+    """Each row's ``doc_id`` with the ``fingerprint`` of its whole text; null is empty."""
+
+    def of_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(text, shingle_words) for text in texts.to_pylist()])
+
+    prints = per_text(documents, of_texts, "bigint").alias("fingerprint")
+    return documents.select(F.col("doc_id").cast("long"), prints)
 
 
 def simhash_groups(
@@ -67,12 +60,13 @@ def simhash_groups(
     """Give each ``doc_id`` its ``fingerprint`` and ``component_id``, the smallest id it reaches.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits; no link is missed.
-    Equal fingerprints enter the index once, and null or wordless texts link like any other.
-    Rows that share an id count as one document, and rows without one are left out. Columns other
-    than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
+    Equal fingerprints enter the index once, and null or wordless texts link like any other. Rows
+    that share an id count once, by their lowest fingerprint, and rows without one are left out.
+    Columns other than ``doc_id`` and ``text`` are ignored, and an empty table gives no rows.
     """
     prints = fingerprints(documents.where("doc_id IS NOT NULL"), shingle_words)
-    return fingerprint_groups(prints, max_distance)
+    per_id = prints.groupBy("doc_id").agg(F.min("fingerprint").alias("fingerprint"))
+    return fingerprint_groups(per_id, max_distance)
 
 
 def fingerprint_groups(

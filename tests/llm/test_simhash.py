@@ -44,7 +44,7 @@ def test_the_job_agrees_with_brute_force(spark, sample):
 
 
 def test_odd_texts(spark):
-    texts = [*ODD_TEXTS, "A b C d E", "a B c D e", prose(1, 70_000)]
+    texts = [*ODD_TEXTS, "A b C d E", "a B c D e", prose(1, 400_000)]
     prints = dict(enumerate(map(fingerprint, texts)))
     rows = documents(spark, [*texts, (4, texts[4]), (None, "no id")]).withColumn("words", F.lit(1))
     wanted = [
