@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.llm.expressions import with_value
+from starsieve.operators.joins import lookup
+from starsieve.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -160,19 +162,34 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
         "turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
     )
     learnt = F.array_join(read_loss_texts(template=template), "")
-    part = F.struct("segment", F.array_join(lines, "").alias("lines"), learnt.alias("learnt"))
-    parsed = formatted.withColumn("turns", read_turns(template=template))
-    whole = parsed.groupBy("conv_id").agg(
-        F.sum(F.size("turns")).alias("n_turns"),
-        F.sort_array(F.collect_list(part)).alias("parts"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
+    segments = formatted.withColumn("turns", read_turns(template=template)).select(
+        "conv_id",
+        "segment",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+        F.array_join(lines, "").alias("lines"),
+        learnt.alias("learnt"),
+    )
+
+    def in_order(name: str) -> Column:
+        return F.array_join(F.sort_array(F.collect_list(F.struct("segment", name)))[name], "")
+
+    # Only a conversation of several segments has to be brought together for its digests.
+    continued = materialize(formatted.where("segment > 0").select("conv_id").distinct())
+    single, several = (
+        lookup(segments, continued, "conv_id", how, null_safe=True, stored=True)
+        for how in ("anti", "semi")
+    )
+    joined = several.groupBy("conv_id").agg(
+        F.sum("n_turns"), F.sum("formatted_chars"), in_order("lines"), in_order("learnt")
     )
+    whole = single.drop("segment").union(joined)
     return whole.select(
         "conv_id",
         "n_turns",
-        F.sha2(F.array_join("parts.lines", ""), 256).alias("turns_sha256"),
-        F.length(F.array_join("parts.learnt", "")).cast("long").alias("loss_chars"),
-        F.sha2(F.array_join("parts.learnt", ""), 256).alias("loss_sha256"),
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2("learnt", 256).alias("loss_sha256"),
         "formatted_chars",
     )
 
