@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from starsieve.sources.files import VERSION_GLOB, Location
-from starsieve.sources.inputs import as_schema, small_frame
+from starsieve.sources.inputs import as_schema
 from starsieve.sources.journal import Journal
 from starsieve.sources.stores import TableStore, conform
 
@@ -84,10 +84,8 @@ class Warehouse(TableStore):
 
     def read(self, name: str) -> DataFrame:
         table, root = self._table(name), self.folder / name
-        if not table.folders:
-            return small_frame(self.spark, [], table.schema)
         reader = self.spark.read.schema(table.schema)
-        if table.partition_by:
+        if table.partition_by and table.folders:
             reader = reader.options(basePath=root.uri, ignoreInvalidPartitionPaths=True)
         return reader.parquet(*(one if ":/" in one else (root / one).uri for one in table.folders))
 
