@@ -16,6 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from starsieve.llm.arrays import binary_column, flat_bytes, span_hashes
+from starsieve.llm.tasks import release_memory
 
 BATCH_BYTES = 1 << 22
 MAX_TOKENIZER_BYTES = 64 << 20
@@ -108,9 +109,7 @@ class ChunkCache:
         results = self._results_of(encoded.dictionary).take(encoded.indices)
         if self._chunks.nbytes + self._results.nbytes > MAX_REMEMBERED_BYTES:
             self._forget()
-        # The allocators would otherwise hold on to every array that the cache has outgrown.
-        pa.default_memory_pool().release_unused()
-        pa.system_memory_pool().release_unused()
+        release_memory()
         return results, np.searchsorted(cuts, offsets)
 
     def _forget(self) -> None:

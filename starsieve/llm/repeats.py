@@ -27,7 +27,7 @@ from starsieve.llm import arrays
 from starsieve.llm.expressions import text_bytes
 from starsieve.llm.fragments import NO_OWNER, Fragments, anchored_runs, excerpts
 from starsieve.llm.suffixes import first_owners
-from starsieve.llm.tasks import table_maker
+from starsieve.llm.tasks import release_memory, table_maker
 
 # Fragments of an anchor that occurs more often are spread over all buckets, window by window.
 HOT_OCCURRENCES = 20_000
@@ -83,11 +83,9 @@ def remove_repeats(
     blocks = rows.withColumn("block", block)
 
     def in_blocks(answers: DataFrame, work: Callable, schema: StructType | str) -> DataFrame:
-        as_table = table_maker(rows, schema)
+        task = _as_task(rows, lambda own, told: work(_Block(own, layout), told), schema)
         both = layout.deal(blocks, "block").cogroup(layout.deal(answers, "block"))
-        return both.applyInArrow(
-            lambda own, told: as_table(work(_Block(own, layout), told)), schema
-        )
+        return both.applyInArrow(lambda own, told: task(own, told), schema)
 
     anchors = layout.apply(blocks, "block", lambda own: _Block(own, layout).anchors(), _ANCHORS)
     kinds = layout.apply(anchors, "bucket", layout.classify_anchors, _ANSWERS)
@@ -114,6 +112,17 @@ def _block_count(rows: DataFrame, block_bytes: int) -> int:
     return max(size // block_bytes + 1, min(cores, size // _SMALLEST_BLOCK_BYTES))
 
 
+def _as_task(rows: DataFrame, work: Callable, schema: StructType | str) -> Callable[..., pa.Table]:
+    as_table = table_maker(rows, schema)
+
+    def task(*tables: pa.Table) -> pa.Table:
+        result = as_table(work(*tables))
+        release_memory()
+        return result
+
+    return task
+
+
 def _unpack(column: pa.ChunkedArray, dtype) -> tuple[np.ndarray, np.ndarray]:
     """The packed arrays of a column as one, and the offsets of its rows."""
     data, offsets = arrays.flat_bytes(column)
@@ -136,8 +145,8 @@ class _Layout:
 
     def apply(self, rows: DataFrame, part: str, work: Callable, schema: str) -> DataFrame:
         """Turn the rows of each block or bucket into the columns of new rows."""
-        as_table = table_maker(rows, schema)
-        return self.deal(rows, part).applyInArrow(lambda table: as_table(work(table)), schema)
+        task = _as_task(rows, work, schema)
+        return self.deal(rows, part).applyInArrow(lambda table: task(table), schema)
 
     def as_key(self, hashes: np.ndarray) -> np.ndarray:
         """Keys whose upper half is a bucket. Only the lower half is sent there."""

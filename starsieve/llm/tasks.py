@@ -18,6 +18,12 @@ from starsieve.workers import ship_package
 BATCH_BYTES = 1 << 21
 
 
+def release_memory() -> None:
+    """Hand freed arrays back to the system. A worker otherwise stays as large as it ever was."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def table_maker(rows: DataFrame, schema: StructType | str) -> Callable[[Sequence], pa.Table]:
     """A function for tasks on these rows, which turns columns into a table of the schema."""
     spark = rows.sparkSession
@@ -37,6 +43,7 @@ def map_batches(
         for batch in batches:
             for columns in work(batch):
                 yield from as_table(columns).to_batches()
+            release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -66,6 +73,8 @@ def per_text(
 
     def in_portions(texts: pa.Array) -> pa.Array:
         parts = portions(pc.binary_length(texts).to_numpy() + 1, batch_bytes)
-        return pa.concat_arrays([work(texts[part]) for part in parts])
+        values = pa.concat_arrays([work(texts[part]) for part in parts])
+        release_memory()
+        return values
 
     return F.arrow_udf(in_portions, kind)(text_bytes())
