@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -38,13 +38,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     the planner its true size. It goes to a new folder, which lasts until the enclosing
     ``scratch_scope``, or else the application, ends.
     """
+    folder, stored = _store(rows)
+    _made_in_scope.get([]).append(folder)
+    return stored
+
+
+def hand_on(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn, each to the result of the one before as ``materialize`` stores it.
+
+    Once a result is stored, the previous one and the step's own intermediate tables are freed, so
+    the shared folder never holds more than two results. The rows first given are left alone.
+    """
+    previous: list[Location] = []
+    for step in steps:
+        with scratch_scope():
+            _made_in_scope.get().extend(previous)
+            folder, rows = _store(step(rows))
+        previous = [folder]
+    _made_in_scope.get([]).extend(previous)
+    return rows
+
+
+def _store(rows: DataFrame) -> tuple[Location, DataFrame]:
     spark = rows.sparkSession
-    step = new_folder(spark, "step")
-    rows.write.parquet(step.uri, mode="errorifexists")
-    system, just_written = step.in_hadoop()
+    folder = new_folder(spark, "step")
+    rows.write.parquet(folder.uri, mode="errorifexists")
+    system, just_written = folder.in_hadoop()
     system.deleteOnExit(just_written)
-    _made_in_scope.get([]).append(step)
-    return spark.read.schema(rows.schema).parquet(step.uri)
+    return folder, spark.read.schema(rows.schema).parquet(folder.uri)
 
 
 @contextmanager

@@ -15,7 +15,7 @@ from starsieve.sources.delimited import COMMA_SEPARATED, SEMICOLON_SEPARATED, Cs
 from starsieve.sources.files import Location
 from starsieve.sources.inputs import small_frame
 from starsieve.sources.jdbc import JdbcStore
-from starsieve.sources.scratch import materialize, scratch_scope, shared_folder
+from starsieve.sources.scratch import hand_on, materialize, scratch_scope, shared_folder
 from starsieve.sources.stores import copy_table
 from starsieve.sources.upserts import UpsertTable
 from starsieve.sources.warehouse import Warehouse
@@ -254,3 +254,17 @@ def test_a_scope_frees_its_own_intermediate_tables_only(spark):
         files = [Location(spark, uri) for uri in inside.inputFiles()]
     assert files and not any(file.exists() for file in files)
     assert outside.count() == 3
+
+
+def test_steps_free_each_result_once_the_next_is_stored(spark):
+    inputs, readable = [], []
+
+    def double(rows):
+        inputs.append(Location(spark, rows.inputFiles()[0]))
+        readable.append([file.exists() for file in inputs])
+        return materialize(rows).selectExpr("2 * id AS id")
+
+    result = hand_on(materialize(spark.range(3)), [double] * 3)
+    assert tuples(result) == [(0,), (8,), (16,)]
+    assert readable == [[True], [True, True], [True, False, True]]
+    assert [file.exists() for file in inputs] == [True, False, False]
