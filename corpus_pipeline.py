@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. All but the last return the co
 given; what nulls, repeated rows and empty tables lead to is stated by the operator each one calls.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from starsieve.llm.packing import bucket_by_length, decompose
 from starsieve.llm.repeats import remove_repeats
 from starsieve.llm.simhash import drop_near_duplicates
 from starsieve.llm.toxicity import drop_toxic
+from starsieve.plans.stages import run_stages
 from starsieve.sources.inputs import read_table, spread
-from starsieve.sources.scratch import new_folder, scratch_scope
+from starsieve.sources.outputs import OutputFolder
+from starsieve.sources.scratch import hand_on
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,10 +68,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, handing each result on as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        handover = new_folder(spark, name).uri
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(handover)
-        docs = spark.read.parquet(handover)
-    return docs
+    steps = [lambda docs, stage=stage: stage(spark, docs, sf_dir) for _, stage in STAGES]
+    return hand_on(read_table(spark, sf_dir, "documents"), steps)
+
+
+def publish(spark: SparkSession, sf_dir: str, out_dir: str) -> DataFrame:
+    """As ``run``, but keep each stage's result and row counts in ``out_dir``, under its name.
+
+    A run that was stopped picks up at the first stage that it had not finished.
+    """
+    out = OutputFolder(spark, out_dir)
+
+    def advance(place: int) -> None:
+        name, stage = STAGES[place]
+        if place:
+            docs = out.read_parquet(STAGES[place - 1][0])
+        else:
+            docs = read_table(spark, sf_dir, "documents")
+        result = out.write_parquet(name, stage(spark, docs, sf_dir))
+        out.write_report(f"reports/{name}", {"rows_in": docs.count(), "rows_out": result.count()})
+
+    stages = {name: partial(advance, place) for place, (name, _) in enumerate(STAGES)}
+    run_stages(out.root / "runs", stages)
+    return out.read_parquet(STAGES[-1][0])

@@ -72,3 +72,20 @@ def test_the_whole_run_keeps_most_clean_documents(spark, tiny):
     toxic = {row["doc_id"] for row in records(tiny.query("FROM labels WHERE toxic = 1"))}
     assert packed.isdisjoint(toxic)
     assert len(packed) > 0.6 * read_table(spark, tiny.dir, "documents").count()
+
+
+def test_a_stopped_run_picks_up_at_its_unfinished_stage(spark, tiny, out, monkeypatch):
+    def stop(spark, docs, data_dir):
+        raise InterruptedError
+
+    *_, (first, decontaminate), (last, pack) = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, decontaminate), (last, stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, tiny.dir, out.root.uri)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first, stop), (last, pack)])
+    packed = corpus_pipeline.publish(spark, tiny.dir, out.root.uri)
+    clean = jobs.benchmark_overlaps(spark, tiny.dir).where("NOT contaminated")
+    assert by_id(packed.where("start = 0")).keys() == by_id(clean).keys()
+    counts = {"rows_in": clean.count(), "rows_out": packed.count()}
+    assert out.read_report(f"reports/{last}") == counts
