@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starsieve.llm.expressions import with_value
 from starsieve.operators.joins import lookup
+from starsieve.operators.ordering import number_rows
 from starsieve.sources.scratch import materialize
 
 
@@ -59,16 +60,16 @@ def format_chats(
     Adjacent turns of one role merge into one message, in which ``next_turn`` parts them.
     ``loss_spans`` gives the ``start`` from 0 and the ``length``, in code points, of each assistant
     text. No group grows without bound: a conversation gives one row for each ``segment`` of
-    ``segment_turns`` turn numbers, so all but enormous ones give a single row.
+    ``segment_turns`` turns, however they are numbered, so all but enormous ones give a single row.
 
     Null roles and texts are empty, null turn numbers come first, and ties go by role,
     then text. Repeated rows are repeated turns, and rows without an id form one conversation.
     Other columns are ignored, and an empty table gives no rows.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    segment = F.greatest(F.floor(F.col("turn") / segment_turns), F.lit(0)).alias("segment")
-    in_order = F.sort_array(F.collect_list(F.struct("turn", role, text)))
-    chats = turns.groupBy("conv_id", segment).agg(in_order.alias("turns"))
+    segments = _in_segments(turns.select("conv_id", "turn", role, text), segment_turns)
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
+    chats = segments.groupBy("conv_id", "segment").agg(in_order.alias("turns"))
 
     def role_at(place: Column) -> Column:
         return F.get("turns", place)["role"]
@@ -194,10 +195,32 @@ def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -
     )
 
 
+def _in_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Add ``segment``. Only conversations too long for one are ranked, by a distributed sort."""
+    sizes = turns.groupBy("conv_id").count()
+    enormous = materialize(sizes.where(F.col("count") > segment_turns).select("conv_id"))
+    only_segment = F.lit(0).cast("long")
+    if enormous.isEmpty():
+        return turns.withColumn("segment", only_segment)
+
+    short, long = (
+        lookup(turns, enormous, "conv_id", how, null_safe=True, stored=True)
+        for how in ("anti", "semi")
+    )
+    # Sorting by origin last lets copies of one row fall into different ranges.
+    long = long.withColumn("origin", F.spark_partition_id())
+    ranked = number_rows(long, "rank", long.columns)
+    starts = ranked.groupBy("conv_id").agg(F.min("rank").alias("start"))
+    divided = lookup(ranked, starts, "conv_id", null_safe=True).select(
+        *turns.columns, F.expr(f"(rank - start) DIV {segment_turns}").alias("segment")
+    )
+    return short.withColumn("segment", only_segment).unionByName(divided)
+
+
 def _sums_before(sizes: Column) -> Column:
     """For each element the sum of those before it, and then the sum of all."""
-    return F.aggregate(
-        sizes, F.array(F.lit(0)), lambda sums, size: F.array_append(
-            sums, F.element_at(sums, -1) + size
-        )
-    )
+
+    def extend(sums: Column, size: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + size)
+
+    return F.aggregate(sizes, F.array(F.lit(0)), extend)

@@ -8,9 +8,9 @@ from dataclasses import astuple
 import pytest
 from pyspark.sql import functions as F
 
-from starsieve.llm.chats import ChatTemplate, audit_chats, format_chats
+from starsieve.llm.chats import ChatTemplate, audit_chats, format_chats, read_turns
 from starsieve.sources.inputs import read_table, small_frame
-from tests.helpers import assert_same_rows, plan_of, records
+from tests.helpers import assert_same_rows, plan_of, records, tuples
 from tests.llm.corpus import ODD_TEXTS
 
 TAGS = ChatTemplate("<|begin|>", "<|role|>", "<|text|>", "<|more|>", "<|end|>")
@@ -80,6 +80,24 @@ def test_an_enormous_conversation_is_formatted_in_bounded_segments(spark):
     assert_same_rows(audit_chats(formatted).drop("formatted_chars"), list(digests(rows)))
 
 
+def test_gaps_in_the_turn_numbers_do_not_split_a_conversation(spark):
+    rows = [(1, 5, "user", "a"), (1, 5_000, "user", "b"), (1, 2**40, "assistant", "c")]
+    (chat,) = records(format_chats(turns(spark, rows)))
+    assert chat["formatted"] == "<s>[INST]user[/INST]a[MORE]b</s>[INST]assistant[/INST]c</s>"
+
+
+def test_tied_and_repeated_turns_are_bounded_too(spark, salted):
+    tied = [(None, None, "assistant", str(at)) for at in range(250)]
+    rows = [*tied, *[(1, 0, "user", "again")] * 201, *[(2, 7, "user", "just fits")] * 100]
+    formatted = format_chats(turns(spark, rows), segment_turns=100)
+    assert tuples(formatted.select("conv_id", "segment", F.size(read_turns()))) == [
+        *[(1, 0, 100), (1, 1, 100), (1, 2, 1)],
+        (2, 0, 100),
+        *[(None, 0, 100), (None, 1, 100), (None, 2, 50)],
+    ]
+    assert_same_rows(audit_chats(formatted).drop("formatted_chars"), list(digests(rows)))
+
+
 def test_the_sample_needs_no_python(spark, sample):
     table = read_table(spark, sample.dir, "conversations")
     audit = audit_chats(format_chats(table))
