@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starsieve.session import wide_rows
+from starsieve.sources.batches import AppendTable
 from starsieve.sources.outputs import OutputFolder
 from tests.helpers import plan_of, tuples
 
@@ -63,3 +64,10 @@ def test_a_session_keeps_its_own_settings(plain):
     with wide_rows(plain):
         assert plain.conf.get(OPEN_FILES) == "3"
     assert plain.conf.get(OPEN_FILES) == "3"
+
+
+def test_a_partitioned_batch_is_stored_without_sorting(plain, writes, folder):
+    rows = plain.range(0, 20, 1, 2).selectExpr("id", "if(id % 3 = 0, 'bad', 'good') AS verdict")
+    table = AppendTable(folder, rows.schema, partition_by="verdict")
+    assert tuples(table.write(0, rows)) == tuples(rows)
+    assert [open_files > 2 for _, open_files in writes] == [True]
