@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starsieve.session import wide_rows
 from starsieve.sources.batches import AppendTable
+from starsieve.sources.delimited import SEMICOLON_SEPARATED
 from starsieve.sources.outputs import OutputFolder
 from tests.helpers import plan_of, tuples
 
@@ -71,3 +72,10 @@ def test_a_partitioned_batch_is_stored_without_sorting(plain, writes, folder):
     table = AppendTable(folder, rows.schema, partition_by="verdict")
     assert tuples(table.write(0, rows)) == tuples(rows)
     assert [open_files > 2 for _, open_files in writes] == [True]
+
+
+def test_text_files_per_period_are_written_without_sorting(plain, writes, folder):
+    rows = plain.range(0, 48, 1, 2).selectExpr("id", "id % 12 AS period")
+    SEMICOLON_SEPARATED.write(rows, folder.uri, partition_by=["period"])
+    assert tuples(SEMICOLON_SEPARATED.read(plain, folder.uri, rows.schema)) == tuples(rows)
+    assert [open_files > 12 for _, open_files in writes] == [True]
