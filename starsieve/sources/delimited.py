@@ -17,6 +17,8 @@ from starsieve.sources.inputs import arriving_files
 # A Unicode non-character, for options that cannot be switched off. As the null token it stops Spark
 # from nulling quoted empty text, and as the escape's escape from dropping quoted NUL characters.
 _NO_TOKEN = "\uffff"
+# A file whose values may hold line breaks is read by one task, however large it is.
+VALUES_PER_FILE = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -75,9 +77,14 @@ class CsvFormat:
         return self._load(arriving_files(spark), folder, schema)
 
     def write(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-        """Write rows to a new folder, one file per task. Null and empty text stay distinct."""
+        """Write rows to a new folder. Null and empty text stay distinct.
+
+        A task starts another file after ``VALUES_PER_FILE`` values. Its files are named in order.
+        """
+        rows_per_file = max(1, VALUES_PER_FILE // len(rows.columns))
+        writer = rows.write.options(**self._options(), maxRecordsPerFile=rows_per_file)
         with wide_rows(rows.sparkSession):
-            rows.write.options(**self._options()).partitionBy(*partition_by).csv(folder)
+            writer.partitionBy(*partition_by).csv(folder)
 
 
 COMMA_SEPARATED = CsvFormat()

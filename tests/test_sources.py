@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starsieve.exams.jobs import read_exams
 from starsieve.session import run_together
+from starsieve.sources import delimited
 from starsieve.sources.batches import AppendTable
 from starsieve.sources.delimited import COMMA_SEPARATED, SEMICOLON_SEPARATED, CsvFormat
 from starsieve.sources.files import Location
@@ -26,6 +27,15 @@ AWKWARD = [" padded ", "007", "NA", 'say "hi"', '"', "a\\", "a;b,c", "a\nb", "a\
 SCHEMA = "id int, name string"
 
 
+def test_one_task_writes_csv_files_of_bounded_size_in_order(spark, out, monkeypatch):
+    monkeypatch.setattr(delimited, "VALUES_PER_FILE", 20, raising=False)
+    given = [(number, f"line\n{number}") for number in range(35)]
+    stored = out.write_csv("long", small_frame(spark, given, SCHEMA).coalesce(1))
+    files = sorted(stored.inputFiles())
+    parts = [tuples(COMMA_SEPARATED.read(spark, file, SCHEMA)) for file in files]
+    assert parts == [given[:10], given[10:20], given[20:30], given[30:]]
+
+
 def test_text_survives_csv_and_only_empty_becomes_null(spark, folder):
     rows = small_frame(spark, list(enumerate([*AWKWARD, None, ""])), SCHEMA)
     SEMICOLON_SEPARATED.write(rows, folder.uri)
