exam_percentile_drivers: keep the work per row in compiled code

Symptom: Fitting fifteen factors on 1 million exams took 788 CPU seconds a GB, nearly all of it in two stages.
Evidence: Both ran interpreted. Listing 136 cross products per exam with stack, which Spark compiles only up to 50 rows, took 26 s of JVM CPU; computing the factors in one method of 10,707 bytes, too long for the JIT, took 18 s.
Fix: explained_shares lists the same products with two explodes that compile into the aggregation, and stores its cases under the settings for wide rows, as the other model fits do.
Effect: at 1 GB of input CPU 668 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3051 -> 878 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.18 GB, longest task 113 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 631 -> 284 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -1,7 +1,6 @@
 """How much of a number's variance categorical factors explain, each alone and all together."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 from starsieve.operators.columns import stack
 from starsieve.operators.joins import lookup
 from starsieve.operators.profiling import per_column
+from starsieve.session import wide_rows
 from starsieve.sources.inputs import small_frame
 from starsieve.sources.scratch import materialize
 
@@ -61,7 +61,8 @@ def explained_shares(rows: DataFrame, factors: Sequence[str], target: str) -> Da
     """
     categories = {name: F.xxhash64(F.lit(name), name, F.isnull(name)) for name in factors}
     cases = rows.select(F.col(target).cast("double").alias("y"), *factors).withColumns(categories)
-    cases = materialize(cases).dropna(subset=["y"])
+    with wide_rows(rows.sparkSession):
+        cases = materialize(cases).dropna(subset=["y"])
     widths = F.array(*map(F.approx_count_distinct, factors))
     summary = cases.agg(F.count("*"), F.avg("y"), F.min("y") < F.max("y"), widths)
     n, mean, varies, widths = summary.first()
@@ -96,15 +97,16 @@ def _normal_equations(cases: DataFrame, widest: str, others: list[str]) -> tuple
 
     Returns each place's factor number, the products, and their part that ``widest`` accounts for.
     """
-    terms = [(-1, f"`{widest}`", "1D"), *((n, f"`{name}`", "1D") for n, name in enumerate(others))]
-    terms.append((len(others), "0L", "y"))
-    cells = [
-        f"{one[0]}, {one[1]}, {two[0]}, {two[1]}, {one[2]} * {two[2]}"
-        for one, two in combinations_with_replacement(terms, 2)
-    ]
     cell = ["factor", "category", "other_factor", "other_category"]
-    listed = cases.selectExpr(f"stack({len(cells)}, {', '.join(cells)})").toDF(*cell, "value")
-    sums = materialize(listed.groupBy(cell).agg(F.sum("value").alias("value")))
+    # The terms are numbered from -1, the widest factor, up to y, which has a single category.
+    pairs = cases.select("y", F.array(widest, *others, F.lit(0)).alias("terms"))
+    # Two explodes compile to two short loops, whereas Spark interprets a stack of over 50 rows.
+    for factor, category in (cell[:2], cell[2:]):
+        pairs = pairs.select("*", F.posexplode("terms").alias(factor, category))
+        pairs = pairs.withColumn(factor, F.col(factor) - 1)
+    one, two = (F.expr(f"if({factor} = {len(others)}, y, 1D)") for factor in cell[::2])
+    cells = pairs.where("factor <= other_factor").groupBy(cell)
+    sums = materialize(cells.agg(F.sum(one * two).alias("value")))
 
     diagonal = sums.where("factor = other_factor AND factor >= 0").select(cell[:2])
     places = {key: place for place, key in enumerate(sorted(diagonal.take(MAX_CATEGORIES + 2)))}

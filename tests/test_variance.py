@@ -48,3 +48,22 @@ def test_a_constant_or_absent_result_explains_nothing(spark):
     ]
     assert tuples(explained_shares(rows, ["a"], "y")) == [("a", 2, None, None, None)]
     assert tuples(explained_shares(rows.where("y IS NULL"), ["a"], "y")) == []
+
+
+def test_repeats_count_and_null_and_empty_text_are_different_categories(spark):
+    cases = [("", "u", 1)] * 20 + [(None, "u", 9), (None, None, 4), ("p", "", 2), ("p", None, 7)]
+    cases += [("", "", 5), ("q", "u", 3), ("q", "u", -6)]
+    target = np.array([y for *_, y in cases])
+
+    def share(*places):
+        categories = {(place, case[place]) for case in cases for place in places}
+        design = np.array([[int(case[at] == label) for at, label in categories] for case in cases])
+        error = target - design @ np.linalg.lstsq(design, target, rcond=1e-9)[0]
+        return pytest.approx(1 - error.var() / target.var(), abs=1e-9)
+
+    rows = small_frame(spark, [*cases, ("r", "w", None)], SCHEMA)
+    assert tuples(explained_shares(rows, ["b", "a"], "y")) == [
+        ("a", 27, share(0), share(1), share(0, 1)),
+        ("b", 27, share(1), share(0), share(0, 1)),
+    ]
+    assert tuples(explained_shares(rows, ["a"], "y")) == [("a", 27, share(0), 0, share(0))]

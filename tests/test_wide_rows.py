@@ -5,6 +5,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starsieve.operators.variance import explained_shares
 from starsieve.session import wide_rows
 from starsieve.sources.batches import AppendTable
 from starsieve.sources.delimited import SEMICOLON_SEPARATED
@@ -79,3 +80,14 @@ def test_text_files_per_period_are_written_without_sorting(plain, writes, folder
     SEMICOLON_SEPARATED.write(rows, folder.uri, partition_by=["period"])
     assert tuples(SEMICOLON_SEPARATED.read(plain, folder.uri, rows.schema)) == tuples(rows)
     assert [open_files > 12 for _, open_files in writes] == [True]
+
+
+def test_a_model_of_many_factors_is_summed_in_compiled_code(plain, settings, writes):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    factors = [f"f{number}" for number in range(15)]
+    answers = (f"pmod(hash(id, '{name}'), 3) AS {name}" for name in factors)
+    explained_shares(plain.range(100).selectExpr("id AS y", *answers), factors, "y")
+    (_, open_files), (summing, _) = writes
+    assert open_files > 0, "The factors are computed without the settings for wide rows."
+    generators = [step for step in summing.splitlines() if "Generate" in step]
+    assert generators and all("*(1) Generate" in step for step in generators)
