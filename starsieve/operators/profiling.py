@@ -64,9 +64,15 @@ def value_inventory(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_first(values, ["column_name", "raw_value"], n_rows=F.count("*"))
 
 
-def value_shares(rows: DataFrame, label: str, within: Sequence[str] = ()) -> DataFrame:
-    """Count the rows, ``n``, of each non-null label, and give their ``share_pct`` of the group."""
-    counts = rows.groupBy(*within, label).agg(F.count(label).alias("n")).where(F.col("n") > 0)
+def value_shares(
+    rows: DataFrame, label: str, within: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
+    """Count the rows, ``n``, of each non-null label, and give their ``share_pct`` of the group.
+
+    For rows that are tallies, ``weight`` names the column with the number that each stands for.
+    """
+    n = F.sum(F.when(F.isnotnull(label), F.col(weight))) if weight else F.count(label)
+    counts = rows.groupBy(*within, label).agg(n.alias("n")).where(F.col("n") > 0)
     if not within:
         return counts.withColumn("share_pct", percent("n", counts.agg(F.sum("n")).scalar()))
     counts = materialize(counts)

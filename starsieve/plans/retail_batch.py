@@ -13,6 +13,7 @@ from starsieve.session import run_together
 from starsieve.sources.files import Location
 from starsieve.sources.inputs import spread
 from starsieve.sources.outputs import OutputFolder
+from starsieve.sources.scratch import materialize
 
 
 def _staged(out: OutputFolder, name: str) -> DataFrame:
@@ -44,22 +45,30 @@ def _load(out: OutputFolder) -> None:
     run_together(out.spark, exports)
 
 
-def _profile(out: OutputFolder) -> None:
-    fact = out.warehouse().read(facts.FACT_TABLE)
-    tables = {
-        "monthly_customers": reports.monthly_customers(reports.active_customers(fact)),
-        "category_tickets": reports.ticket_sizes(fact),
-        "rare_pairs": reports.rare_pairs(fact),
+def _category_reports(fact: DataFrame, tallied: bool = False) -> dict[str, DataFrame]:
+    return {
+        "category_tickets": reports.ticket_sizes(fact, tallied),
+        "rare_pairs": reports.rare_pairs(fact, tallied),
     }
+
+
+def _profile(out: OutputFolder, categories: bool = True) -> None:
+    """Without ``categories``, the reports on them are left to ``_report``, to share its scan."""
+    fact = out.warehouse().read(facts.FACT_TABLE)
+    tables = {"monthly_customers": reports.monthly_customers(reports.active_customers(fact))}
+    if categories:
+        tables |= _category_reports(fact)
     run_together(out.spark, [partial(out.write_reports, tables), partial(profile_exports, out)])
 
 
 def _report(out: OutputFolder) -> None:
     fact, daily = map(out.warehouse().snapshot().read, (facts.FACT_TABLE, facts.DAILY_TABLE))
+    tallies = materialize(reports.tally(fact))
     out.write_reports(
         {
-            "currency_mix": value_shares(fact, "currency"),
-            "top_regions": reports.top_regions(fact),
+            **_category_reports(tallies, tallied=True),
+            "currency_mix": value_shares(tallies, "currency", weight="n_facts"),
+            "top_regions": reports.top_regions(tallies),
             "regional_customers": reports.active_customers(fact).where("breakdown = 'region'"),
             "weekly_trend": reports.weekly_trend(daily),
         }
@@ -101,7 +110,7 @@ def run_retail_files(
             "extract": extract,
             "transform": partial(_transform, out),
             "load": partial(_load, out),
-            "profile": partial(_profile, out),
+            "profile": partial(_profile, out, categories=False),
             "report": partial(_report, out),
         },
     )

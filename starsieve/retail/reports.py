@@ -1,6 +1,6 @@
 """Reports on the retail facts, of every status, and on the daily paid totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsieve.operators import distributions
@@ -15,29 +15,60 @@ SMOOTHING_WIDTH = 7
 # 2^15 registers give a standard error of 0.6%, and all but exact counts for small groups.
 _SKETCH_BITS = 15
 _CELLS_PER_BANDWIDTH = 64
+_TICKET_FIGURES = {
+    "n": F.count,
+    "mean_usd": F.avg,
+    "std_usd": F.stddev_samp,
+    "min_usd": F.min,
+    "max_usd": F.max,
+}
+
+
+def _ticket_figures() -> list[Column]:
+    return [figure("amount_usd").alias(name) for name, figure in _TICKET_FIGURES.items()]
+
+
+def tally(facts: DataFrame) -> DataFrame:
+    """Sum the facts up per place and category, per category and per currency, in one scan.
+
+    A row has its ``n_facts``, their total ``amount_usd`` and their ticket sizes. The labels that it
+    is not grouped by are null; ``all_places`` tells such a row from one whose place is unknown.
+    """
+    finest = ["region", "country", "category"]
+    groups = facts.groupingSets([finest, ["category"], ["currency"]], *finest, "currency")
+    return groups.agg(
+        (F.grouping("country") == 1).alias("all_places"),
+        F.count("*").alias("n_facts"),
+        *_ticket_figures(),
+        F.sum("amount_usd").alias("amount_usd"),
+    )
 
 
 def top_regions(facts: DataFrame) -> DataFrame:
-    """The regions with the highest transaction value in dollars."""
+    """The regions with the highest transaction value in dollars, from facts or their ``tally``."""
     totals = facts.dropna(subset=["region"]).groupBy("region").agg(dollar_total())
     return top(totals, LIST_LENGTH, [F.desc("total_usd"), "region"])
 
 
-def rare_pairs(facts: DataFrame) -> DataFrame:
-    """The least frequent combinations of country and category that occur."""
-    pair = ["country", "category"]
-    counts = facts.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("n"))
+def rare_pairs(facts: DataFrame, tallied: bool = False) -> DataFrame:
+    """The least frequent combinations of country and category that occur.
+
+    ``tallied`` says that the facts are given as their ``tally``.
+    """
+    pair, n = ["country", "category"], F.sum("n_facts") if tallied else F.count("*")
+    counts = facts.dropna(subset=pair).groupBy(*pair).agg(n.alias("n"))
     return top(counts, LIST_LENGTH, ["n", *pair])
 
 
-def ticket_sizes(facts: DataFrame) -> DataFrame:
-    """Number, mean, deviation and extremes of the dollar amounts of each category."""
-    figures = {"mean_usd": F.avg, "std_usd": F.stddev_samp, "min_usd": F.min, "max_usd": F.max}
-    categories = facts.dropna(subset=["category"]).groupBy("category")
-    return categories.agg(
-        F.count("amount_usd").alias("n"),
-        *(figure("amount_usd").alias(name) for name, figure in figures.items()),
-    )
+def ticket_sizes(facts: DataFrame, tallied: bool = False) -> DataFrame:
+    """Number, mean, deviation and extremes of the dollar amounts of each category.
+
+    ``tallied`` says that the facts are given as their ``tally``.
+    """
+    known = facts.dropna(subset=["category"])
+    if tallied:
+        return known.where("all_places").select("category", *_TICKET_FIGURES)
+    return known.groupBy("category").agg(*_ticket_figures())
 
 
 def active_customers(facts: DataFrame) -> DataFrame:

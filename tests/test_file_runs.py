@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starsieve.cars import jobs as cars
@@ -10,11 +11,12 @@ from starsieve.exams import curation, layout, star
 from starsieve.exams import jobs as exams
 from starsieve.exams.ingest import ingest_exam_files
 from starsieve.hiring.ingest import SOURCE_COLUMNS
+from starsieve.operators.profiling import value_shares
 from starsieve.plans.car_warehouse import run_car_sources
 from starsieve.plans.exam_warehouse import ROW_REPORT, run_exam_files
 from starsieve.plans.hiring_reporting import run_hiring_files
 from starsieve.plans.retail_batch import run_retail_files
-from starsieve.retail import staging
+from starsieve.retail import reports, staging
 from starsieve.sources.delimited import COMMA_SEPARATED, SEMICOLON_SEPARATED
 from starsieve.sources.inputs import read_table
 from tests.helpers import assert_same_rows, backdate, records
@@ -91,13 +93,46 @@ def test_listing_files_are_priced_from_the_offer_cards(spark, shipped, out, tmp_
     assert_same_rows(overview, shipped.expected("cars/market_overview"))
 
 
-def test_retail_files_reach_the_warehouse_without_row_ids(spark, shipped, out, tmp_path):
+@pytest.fixture
+def retail_files(spark, shipped, tmp_path):
+    """A folder with the five retail sources as CSV."""
     for name, columns in staging.SOURCE_COLUMNS.items():
         rows = staging.read_source(spark, shipped.dir, name)
         if name == staging.MESSAGES:
             rows = rows.repartitionByRange(4, "row_id").sortWithinPartitions("row_id")
         COMMA_SEPARATED.write(rows.select(*columns), f"{tmp_path}/in/{name}.csv")
-    stored = run_retail_files(spark, f"{tmp_path}/in", out.root.uri)
+    return f"{tmp_path}/in"
+
+
+def test_retail_files_reach_the_warehouse_without_row_ids(spark, shipped, out, retail_files):
+    stored = run_retail_files(spark, retail_files, out.root.uri)
     assert_same_rows(stored, shipped.expected("retail/transaction_facts"))
     assert_same_rows(out.warehouse().read("daily_totals"), shipped.expected("retail/daily_totals"))
     assert len(out.root.glob("reports/[a-z]*")) == 9
+
+
+def test_retail_reports_share_a_scan_of_the_fact(spark, shipped, out, retail_files, monkeypatch):
+    inputs = []
+
+    def watched(write):
+        def noting(writer, *arguments, **options):
+            inputs.append(set(writer._df.inputFiles()))
+            write(writer, *arguments, **options)
+
+        return noting
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, watched(getattr(DataFrameWriter, name)))
+    fact = run_retail_files(spark, retail_files, out.root.uri)
+    # The daily totals, the export, the monthly and the regional customers, and the tally.
+    assert inputs.count(set(fact.inputFiles())) == 5
+
+    unshared = [
+        ("currency_mix", "currency_mix", value_shares(fact, "currency")),
+        ("top_regions", "top_regions", reports.top_regions(fact)),
+        ("rare_pairs", "rare_pairs", reports.rare_pairs(fact)),
+        ("category_tickets", "ticket_sizes", reports.ticket_sizes(fact)),
+    ]
+    for name, statement, report in unshared:
+        exported = out.read_csv(f"reports/{name}", report.schema)
+        assert_same_rows(exported, shipped.expected(f"retail/{statement}"))

@@ -2,9 +2,11 @@
 
 import pytest
 
+from starsieve.operators.profiling import value_shares
 from starsieve.operators.quality import QualityError
-from starsieve.retail import facts, jobs, profile, staging
+from starsieve.retail import facts, jobs, profile, reports, staging
 from starsieve.sources.delimited import COMMA_SEPARATED
+from starsieve.sources.inputs import small_frame
 from tests.helpers import assert_same_rows, records
 
 STATEMENTS = {
@@ -30,6 +32,28 @@ def test_jobs_agree_with_sql(spark, data, job):
     assert_same_rows(job(spark, data.dir), data.expected(STATEMENTS[job]))
 
 
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_reports_from_the_tally_equal_those_from_the_facts(spark, copies):
+    sales = [
+        ("EU", "DE", "toys", "EUR", 1.5),
+        ("EU", "DE", "toys", None, -4.0),
+        (None, "DE", "toys", "EUR", 8.0),
+        (None, None, "toys", "USD", 16.0),
+        ("NA", None, None, "USD", 32.0),
+        ("NA", "US", "cars", "USD", float("inf")),
+        ("", "", "", "", None),
+        (None, None, None, None, 64.0),
+    ]
+    schema = "region string, country string, category string, currency string, amount_usd double"
+    rows = small_frame(spark, sales * copies, schema)
+    tallies = reports.tally(rows)
+    for report in (reports.rare_pairs, reports.ticket_sizes):
+        assert_same_rows(report(tallies, tallied=True), report(rows))
+    assert_same_rows(reports.top_regions(tallies), reports.top_regions(rows))
+    shares = value_shares(tallies, "currency", weight="n_facts")
+    assert_same_rows(shares, value_shares(rows, "currency"))
+
+
 def test_estimated_customers_are_within_five_percent(spark, data):
     found = jobs.active_customers_approx(spark, data.dir).toArrow()
     exact = data.expected("retail/exact_customers")
