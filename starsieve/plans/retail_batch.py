@@ -1,6 +1,6 @@
 """The retail job from staging to its profile reports."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,7 +27,8 @@ def _extract(data_dir: str, out: OutputFolder) -> None:
 
 def _transform(out: OutputFolder) -> None:
     messages = _staged(out, staging.MESSAGES)
-    lookups = facts.Lookups(partial(_staged, out)).for_messages(messages)
+    # Opening a table lists its files and runs a job for its schema, so check and join share that.
+    lookups = facts.Lookups(cache(partial(_staged, out))).for_messages(messages)
     lookups.require_unique_keys()
     sales = facts.transactions(spread(messages), *facts.SALE_COLUMNS)
     fact = out.write_parquet(f"staging/{facts.FACT_TABLE}", lookups.enrich(sales))

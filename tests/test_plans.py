@@ -1,6 +1,7 @@
 """End-to-end runs: retries, resuming and the lease."""
 
 import time
+from unittest import mock
 
 import pytest
 
@@ -8,6 +9,8 @@ from starsieve.exams import curation, star
 from starsieve.operators.quality import QualityError
 from starsieve.plans import exam_warehouse, retail_batch
 from starsieve.plans.stages import RunInProgressError, exclusive, run_stages
+from starsieve.retail import staging
+from starsieve.sources.outputs import OutputFolder
 from tests.helpers import assert_same_rows
 
 
@@ -96,3 +99,12 @@ def test_the_retail_run_gives_the_same_totals_resumed_and_repeated(spark, data,
         assert out.latest("staging/retail_transactions").endswith(version)
     reports = ("fact_nulls", "monthly_customers", "category_tickets", "rare_pairs")
     assert all(out.latest(f"reports/{name}") for name in reports)
+
+
+def test_the_retail_run_opens_each_staged_table_once(spark, odd, out):
+    read = OutputFolder.read_parquet
+    with mock.patch.object(OutputFolder, "read_parquet", autospec=True, side_effect=read) as opened:
+        totals = retail_batch.run_retail_batch(spark, odd.dir, out.root.uri)
+    names = sorted(call.args[1] for call in opened.call_args_list)
+    assert names == sorted(f"staging/{name}" for name in staging.SOURCE_COLUMNS)
+    assert_same_rows(totals, odd.expected("retail/daily_totals"))
